@@ -1,0 +1,132 @@
+"""Exact top hits for very many queries, without scoring every doc that matches each of them.
+
+Traffic and store both grow, and most queries hold a word that a large share of the docs has too,
+so joining queries to postings grows with their product. Three things avoid that:
+
+1. Queries with the same indexed words, a *bag*, are answered once. Half-typed words drop out.
+2. Each word has a *head*, its own best docs. A doc that holds only one of a bag's words can place
+   only if it is in that word's head, so the bag's commonest word is never expanded any further.
+3. The last score in a head is a *floor* under the bag's last hit. Further common words are
+   skipped while their best scores add up to less than that floor (MaxScore; Turtle and Flood,
+   1995). Skipped words are looked up only for the docs that can still reach it.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stayatlas.functions.numbers import six_places
+from stayatlas.operators.groups import salt, top_k
+from stayatlas.operators.index import SearchIndex
+from stayatlas.operators.joins import skew_join
+from stayatlas.sources.scratch import materialize
+
+# Scores are compared at six places; a doc this close to a floor may still tie with it.
+_MARGIN = 2e-6
+_POSTINGS_PER_SHARD = 2_000
+
+
+def best_docs(index: SearchIndex, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answer queries given as rows of query_id, term, weight and ``depth``, the last rank needed.
+
+    Returns the ``bag_id`` of each query that has hits, and each bag's rank, doc_id and score down
+    to the greatest depth among its queries.
+    """
+    impacts = materialize(
+        index.term_scores(terms).groupBy("term", "doc_id").agg(F.sum("score").alias("impact"))
+    )
+    bounds = materialize(
+        impacts.groupBy("term").agg(F.count("*").alias("docs"), F.max("impact").alias("ceiling"))
+    )
+    query_bags, bag_terms = _bags(terms, bounds)
+    heads = materialize(_heads(bag_terms, impacts))
+    plans = materialize(_plans(bag_terms, heads))
+    scores = _complete(_candidates(plans, impacts, bounds, heads), plans, impacts)
+    hits = top_k(scores, ["bag_id"], [F.desc("score")], "doc_id", F.col("depth"))
+    return query_bags, hits.select("bag_id", "rank", "doc_id", "score")
+
+
+def _bags(terms: DataFrame, bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each query's bag, and each bag's terms with their ``place``, the commonest at 0."""
+    entry = F.struct("docs", "term", "weight", "ceiling")
+    queries = materialize(
+        skew_join(terms, bounds, "term")
+        .groupBy("query_id", "depth")
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("bag"))
+    )
+    bags = queries.groupBy("bag").agg(
+        F.min("query_id").alias("bag_id"), F.max("depth").alias("depth")
+    )
+    bag_terms = bags.select("bag_id", "depth", F.posexplode("bag").alias("place", "entry"))
+    return (
+        skew_join(queries, bags, "bag").select("query_id", "bag_id"),
+        bag_terms.select("bag_id", "depth", "place", "entry.*"),
+    )
+
+
+def _heads(bag_terms: DataFrame, impacts: DataFrame) -> DataFrame:
+    """The hits that each term, at each weight it is asked with, would have as a query by itself."""
+    needed = bag_terms.groupBy("term", "weight").agg(F.max("depth").alias("depth"))
+    alone = skew_join(impacts, needed, "term").withColumn(
+        "score", six_places(F.col("weight") * F.col("impact"))
+    )
+    ranked = top_k(alone, ["term", "weight"], [F.desc("score")], "doc_id", F.col("depth"))
+    return ranked.select("term", "weight", "rank", "doc_id", "score")
+
+
+def _plans(bag_terms: DataFrame, heads: DataFrame) -> DataFrame:
+    """Marks the ``skipped`` terms of each bag; ``slack`` is the most that they add to a score."""
+    last_scores = heads.select("term", "weight", F.col("rank").alias("depth"), "score")
+    bag = Window.partitionBy("bag_id")
+    bounded = skew_join(bag_terms, last_scores, ["term", "weight", "depth"], "left").withColumns(
+        {
+            "floor": F.coalesce(F.max("score").over(bag), F.lit(0.0)) - _MARGIN,
+            "reach": F.sum(F.col("weight") * F.col("ceiling")).over(bag.orderBy("place")),
+        }
+    )
+    skipped = (F.col("place") == 0) | (F.col("reach") < F.col("floor"))
+    return bounded.withColumns(
+        {"skipped": skipped, "slack": F.max(F.when(skipped, F.col("reach"))).over(bag)}
+    ).drop("score", "reach", "ceiling")
+
+
+def _candidates(
+    plans: DataFrame, impacts: DataFrame, bounds: DataFrame, heads: DataFrame
+) -> DataFrame:
+    """The docs that may place in each bag, with the ``partial`` score of its expanded terms."""
+    # A term can be hot among docs and bags alike, so its postings are salted into shards.
+    shards = F.ceil(F.col("docs") / _POSTINGS_PER_SHARD)
+    postings = skew_join(impacts, bounds, "term").select(
+        "term", salt("doc_id", shards).alias("shard"), "doc_id", "impact"
+    )
+    expanded = (
+        plans.where(~F.col("skipped"))
+        .select("bag_id", "term", "weight", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+        .join(postings.hint("merge"), ["term", "shard"])
+        .select("bag_id", "doc_id", (F.col("weight") * F.col("impact")).alias("partial"))
+    )
+    from_head = (
+        skew_join(plans.where(F.col("place") == 0), heads, ["term", "weight"])
+        .where(F.col("rank") <= F.col("depth"))
+        .select("bag_id", "doc_id", F.lit(0.0))
+    )
+    both = expanded.union(from_head)
+    return both.groupBy("bag_id", "doc_id").agg(F.sum("partial").alias("partial"))
+
+
+def _complete(candidates: DataFrame, plans: DataFrame, impacts: DataFrame) -> DataFrame:
+    """The full ``score`` of the candidates that reach their bag's floor."""
+    hopeful = skew_join(candidates, plans.where("skipped"), "bag_id").where(
+        F.col("partial") + F.col("slack") >= F.col("floor")
+    )
+    rest = F.coalesce(F.sum(F.col("weight") * F.col("impact")), F.lit(0.0))
+    return (
+        hopeful.join(impacts.hint("shuffle_hash"), ["doc_id", "term"], "left")
+        .groupBy("bag_id", "doc_id")
+        .agg(
+            six_places(F.max("partial") + rest).alias("score"),
+            F.max("floor").alias("floor"),
+            F.max("depth").alias("depth"),
+        )
+        .where(F.col("score") >= F.col("floor"))
+        .drop("floor")
+    )
