@@ -86,7 +86,7 @@ def sql(data_dir):
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return lambda query: connection.execute(query).to_arrow_table()
+    return lambda query: connection.sql(query).to_arrow_table()
 
 
 @pytest.fixture(scope="session")

@@ -210,7 +210,7 @@ def test_search_over_a_fresh_crawl(spark, data_dir, plain):
     schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(names, pa.string())})
     docs = [record | {"doc_id": number} for number, record in enumerate(plain.coded_records)]
     connection = duckdb.connect().register("docs", pa.Table.from_pylist(docs, schema))
-    expected = connection.execute(
+    expected = connection.sql(
         f"""WITH saved AS (FROM '{data_dir}/saved_queries.parquet'), {ranking_of("docs", "saved")}
         SELECT * REPLACE (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, url,
             name NULLS FIRST, city NULLS FIRST, country NULLS FIRST) AS rank)

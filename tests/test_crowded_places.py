@@ -54,8 +54,8 @@ def docs(spark):
     ],
 )
 def test_agrees_with_comparing_all_pairs(docs, as_if_large, operator, statement):
-    expected = duckdb.connect().register("hotel_docs", docs.toArrow()).execute(statement)
-    assert_same_table(operator(docs, block_size=6), expected.to_arrow_table())
+    connection = duckdb.connect().register("hotel_docs", docs.toArrow())
+    assert_same_table(operator(docs, block_size=6), connection.sql(statement).to_arrow_table())
 
 
 def test_a_crowd_yields_few_links(docs):

@@ -25,7 +25,7 @@ def expected(spark, statement: str):
     for name, rows in TABLES.items():
         if name in statement:
             connection.register(name, frame(spark, name, rows).toArrow())
-    return connection.execute(statement).to_arrow_table()
+    return connection.sql(statement).to_arrow_table()
 
 
 def deliver(spark, folder: Path, table: str, rows: list[dict]):
