@@ -17,6 +17,11 @@ def distinct_tokens(*texts: Column | str) -> Column:
     return F.array_distinct(tokens(F.concat_ws(" ", *texts)))
 
 
+def digest(text: Column | str) -> Column:
+    """A 128-bit key that stands in for a text of any length in shuffles."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def first_capture(text: Column | str, pattern: str) -> Column:
     """Group 1 of the pattern's first match, or null."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

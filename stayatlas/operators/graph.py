@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import MOST_BROADCAST_ROWS, skew_join
 from stayatlas.sources.scratch import materialize
 
-_MOST_BROADCAST_NODES = 200_000
 _LEVELS_BETWEEN_PRUNINGS = 4
 _CYCLE_STEPS = 6
 
@@ -68,7 +67,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
 
 
 def breadth_first(
-    edges: DataFrame, roots: DataFrame, most_broadcast: int = _MOST_BROADCAST_NODES
+    edges: DataFrame, roots: DataFrame, most_broadcast: int = MOST_BROADCAST_ROWS
 ) -> DataFrame:
     """The ``depth`` of each ``node`` that a root reaches, and its least ``parent`` one level up.
 

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TOP_K_SALTS = 256
-
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
@@ -36,6 +34,7 @@ def top_k(
     order: Sequence[Column | str],
     tiebreak: str,
     k: int | Column,
+    salts: int = 256,
 ) -> DataFrame:
     """The first ``k`` rows of each key by ``order``, then ``tiebreak``, numbered in ``rank``.
 
@@ -48,8 +47,8 @@ def top_k(
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
     native_limit = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if isinstance(k, Column) or k > int(native_limit):
-        rows = cut(rows, *keys, salt(tiebreak, _TOP_K_SALTS))
+    if salts > 1 and (isinstance(k, Column) or k > int(native_limit)):
+        rows = cut(rows, *keys, salt(tiebreak, salts))
     return cut(rows, *keys)
 
 

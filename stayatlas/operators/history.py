@@ -62,16 +62,17 @@ def run_differences(docs: DataFrame) -> DataFrame:
     each side's latest doc and brings the two together.
     """
     runs = run_ids(docs)
-    roles = [(newer, newer, older) for older, newer in zip(runs, runs[1:])]
-    roles += [(older, newer, older) for older, newer in zip(runs, runs[1:])]
-    comparisons = docs.sparkSession.createDataFrame(
-        roles, "stored_by long, run_id long, previous_run_id long"
+    steps = F.arrays_zip(*(F.lit(ids).cast("array<long>") for ids in (runs[1:], runs[:-1])))
+    comparisons = (
+        docs.sparkSession.range(1, numPartitions=1)
+        .select(F.inline(steps).alias("run_id", "previous_run_id"))
+        .withColumn("stored_by", F.explode(F.array("run_id", "previous_run_id")))
     )
-    as_set = F.sort_array(F.array_distinct("pictures"))
     sides = (
         docs.where(has_real_url())
-        .withColumn("pictures", as_set)
-        .select(F.col("run_id").alias("stored_by"), "url", *STORE_ORDER, F.struct(*FIELDS).alias("doc"))
+        .withColumnRenamed("run_id", "stored_by")
+        .withColumn("pictures", F.sort_array(F.array_distinct("pictures")))
+        .withColumn("doc", F.struct(*FIELDS))
         .join(F.broadcast(comparisons), "stored_by")
     )
 

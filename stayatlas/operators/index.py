@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.functions.text import tokens
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import sized, skew_join
 from stayatlas.schemas import SEARCHED_FIELDS
 from stayatlas.sources.scratch import materialize, materialize_columns
 
@@ -23,40 +23,37 @@ def build_postings(
     """One row per ``field``, ``term`` and ``doc_id``: its count ``tf``, the field's length ``dl``.
 
     Terms are counted as runs in each value's sorted tokens, so nothing is shuffled. Given
-    ``only_terms``, all other tokens count as the empty term, which keeps lengths and totals right.
+    ``only_terms``, all other tokens make one posting with a null term, which keeps totals right.
     """
-    words = tokens("value")
-    if only_terms is not None:
-        words = F.transform(words, lambda word: F.when(word.isin(only_terms), word).otherwise(""))
     values = docs.unpivot(["doc_id", *keep], list(fields), "field", "value")
-    ordered = values.withColumn("words", F.sort_array(words))
+    words, length = F.col("tokens"), F.size("tokens")
+    if only_terms is not None:
+        words = F.filter(words, lambda word: word.isin(only_terms))
     run_ends = F.transform(
         "words", lambda word, at: F.when(~word.eqNullSafe(F.get("words", at + 1)), at + 1)
     )
+    rest_end = F.when(F.size("words") < length, length)
     # An inner explode would make Catalyst add a filter that tokenises every value a second time.
     runs = (
-        ordered.withColumn("ends", F.array_compact(run_ends))
+        values.withColumn("tokens", tokens("value"))
+        .withColumn("words", F.sort_array(words))
+        .withColumn("ends", F.array_compact(F.array_append(run_ends, rest_end)))
+        .withColumn("dl", length.cast("long"))
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
         .where(F.col("end").isNotNull())
     )
     end, start = F.col("end"), F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
-    return runs.select(
-        "field",
-        F.get("words", end - 1).alias("term"),
-        "doc_id",
-        (end - start).cast("long").alias("tf"),
-        F.size("words").cast("long").alias("dl"),
-        *keep,
-    )
+    term, count = F.get("words", end - 1), (end - start).cast("long")
+    return runs.select("field", term.alias("term"), "doc_id", count.alias("tf"), "dl", *keep)
 
 
-def field_totals(postings: DataFrame) -> DataFrame:
-    """Per field, the docs that have a token in it, ``n_docs``, and all their ``tokens``.
+def field_totals(postings: DataFrame, *by: str) -> DataFrame:
+    """Per field and ``by``, the docs that have a token in it, ``n_docs``, and their ``tokens``.
 
     The docs of one length hold that many tokens each, which spares a distinct count of docs.
     """
-    by_length = postings.groupBy("field", "dl").agg(F.sum("tf").alias("tokens"))
-    return by_length.groupBy("field").agg(
+    by_length = postings.groupBy("field", *by, "dl").agg(F.sum("tf").alias("tokens"))
+    return by_length.groupBy("field", *by).agg(
         F.sum(F.expr("tokens div dl")).alias("n_docs"), F.sum("tokens").alias("tokens")
     )
 
@@ -83,7 +80,14 @@ class SearchIndex:
     @classmethod
     def of_postings(cls, postings: DataFrame) -> "SearchIndex":
         terms = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
-        return cls(postings, terms, field_totals(postings))
+        totals = field_totals(postings)
+        one_row_per_field = postings.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
+        return cls(postings, terms, one_row_per_field)
+
+    def size(self) -> tuple[int, int]:
+        """The number of docs in the best filled field, and of tokens in all fields."""
+        fields = self.fields.collect()
+        return max((row.n_docs for row in fields), default=0), sum(row.tokens for row in fields)
 
     def restricted_to(self, docs: DataFrame) -> "SearchIndex":
         """The index that the given docs alone would have."""
@@ -101,7 +105,7 @@ class SearchIndex:
         statistics, keys = self.statistics(), ["field", "term"]
         if isinstance(wanted, DataFrame):
             statistics = statistics.join(wanted.select("term").distinct(), "term", "left_semi")
-            scored = skew_join(self.postings, statistics, keys)
+            scored = skew_join(self.postings, sized(statistics), keys)
         else:
             listed = F.col("term").isin(wanted)
             scored = self.postings.where(listed).join(F.broadcast(statistics.where(listed)), keys)

@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayatlas.sources.scratch import materialize
+
+MOST_BROADCAST_ROWS = 300_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -21,6 +25,16 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def sized(lookup: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow join side, and have it broadcast if it is small, or else shuffled.
+
+    Use it opposite exploded rows. Spark's estimates ignore an explode, so left to itself it may
+    broadcast that side, however large it really is.
+    """
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if lookup.count() <= most_rows else lookup.hint("merge")
+
+
 def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
     """All rows if there are at most ``most_rows``; otherwise None, having fetched just one more."""
     head = rows.limit(most_rows + 1).toArrow()

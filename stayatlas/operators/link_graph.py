@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayatlas.operators.elements import match_selectors
 from stayatlas.operators.extraction import RESPONSE, latest_pages, links
 from stayatlas.operators.graph import breadth_first, page_rank
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import sized, skew_join
 from stayatlas.schemas import HOTELS, WORLD
 from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
 from stayatlas.sources.scratch import materialize
@@ -39,6 +39,6 @@ def hotel_link_rank(fetches: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
     linked = pages.select(F.col("node").alias("source"), F.explode("hrefs").alias("href")).select(
         "source", site.localized_url(site.absolute_url(F.col("href"))).alias("url")
     )
-    edges = skew_join(linked, nodes, "url").select("source", F.col("node").alias("target"))
+    edges = skew_join(linked, sized(nodes), "url").selectExpr("source", "node AS target")
     ranks = page_rank(nodes, edges.where("source != target").distinct())
     return nodes.join(ranks, "node").drop("node")

@@ -15,7 +15,7 @@ from stayatlas.functions.text import tokens
 from stayatlas.operators.globe import located_hotels
 from stayatlas.operators.graph import connected_components
 from stayatlas.operators.groups import top_k
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import sized, skew_join
 from stayatlas.operators.proximity import pairs_within
 from stayatlas.operators.records import current_hotels
 from stayatlas.operators.spots import BLOCK_SIZE, SpotBlocks
@@ -135,7 +135,7 @@ def _picture_ties(hotels: DataFrame, most_sharers: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("sharers"))
         .where(F.col("sharers").between(2, most_sharers))
     )
-    return skew_join(shown, rare, "picture").select("doc_id", "first_id")
+    return skew_join(shown, sized(rare), "picture").select("doc_id", "first_id")
 
 
 def _name_ties(hotels: DataFrame, radius_km: float, block_size: int) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from stayatlas.functions.numbers import six_places, sum_if
 from stayatlas.functions.record import dollars, known
 from stayatlas.functions.text import distinct_tokens, tokens
+from stayatlas.operators.bulk_ranking import best_docs
 from stayatlas.operators.groups import top_k, with_computed
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.joins import collect_if_small, skew_join
-from stayatlas.operators.pruning import best_docs
 from stayatlas.operators.records import current_hotels
 from stayatlas.schemas import FIELDS, SEARCHED_FIELDS
 from stayatlas.sources.scratch import materialize

@@ -20,7 +20,8 @@ def score_segments(docs: DataFrame, k: int = 5, most_unsettled: float = 0.02) ->
 
     At most a share ``most_unsettled`` of the hotels is nearer to another segment's mean.
     """
-    points = materialize(current_hotels(docs, *map(known, SCORES)).drop("url").dropna())
+    scores = (known(score).cast("double").alias(score) for score in SCORES)
+    points = materialize(current_hotels(docs, *scores).drop("url").dropna())
     centres = _top_up(points, [], k) or [(0.0,) * len(SCORES)]
     means, _ = _regroup(points, centres, centres)
     while means:
@@ -29,32 +30,32 @@ def score_segments(docs: DataFrame, k: int = 5, most_unsettled: float = 0.02) ->
         if len(means) == len(centres) and unsettled <= most_unsettled:
             break
         centres, means = proposed, next_means
-    distances = F.expr(_squared_distances(means or centres))
-    return points.select(
-        "doc_id",
-        _nearest(centres).alias("segment"),
-        F.sqrt(F.get(distances, _nearest(centres))).alias("distance"),
-    )
-
+    distances = F.array(*map(F.expr, _squared_distances(means or centres)))
+    segmented = points.withColumn("segment", _nearest(centres)["segment"])
+    return segmented.select("doc_id", "segment", F.sqrt(F.get(distances, "segment")).alias("distance"))
 
-def _squared_distances(centres: Points) -> str:
-    def to(centre: tuple[float, ...]) -> str:
-        gaps = (f"({score} - {value!r}D)" for score, value in zip(SCORES, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return f"array({', '.join(map(to, centres))})"
+def _squared_distances(centres: Points) -> list[str]:
+    return [
+        " + ".join(f"pow({score} - {value!r}D, 2D)" for score, value in zip(SCORES, centre))
+        for centre in centres
+    ]
 
 
 def _nearest(centres: Points) -> Column:
-    distances = _squared_distances(centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+    """The ``square`` of the distance to the nearest centre, and its number as ``segment``."""
+    options = (
+        f"struct({square} AS square, {number} AS segment)"
+        for number, square in enumerate(_squared_distances(centres))
+    )
+    return F.array_min(F.array(*map(F.expr, options)))
 
 
 def _top_up(points: DataFrame, centres: Points, k: int) -> Points:
     """k-means++: draw points by their squared distance from all centres, until there are ``k``."""
     centres = list(centres)
     while len(centres) < k:
-        weight = F.expr(f"array_min({_squared_distances(centres)})") if centres else F.lit(1.0)
+        weight = _nearest(centres)["square"] if centres else F.lit(1.0)
         uniform = (F.pmod(F.xxhash64(F.lit(len(centres)), *SCORES), 2**52) + 1) / 2**52
         lottery = points.where(weight > 0).orderBy(-F.log(uniform) / weight, *SCORES)
         drawn = lottery.select(*SCORES).first()
@@ -66,13 +67,13 @@ def _top_up(points: DataFrame, centres: Points, k: int) -> Points:
 
 def _regroup(points: DataFrame, centres: Points, former: Points) -> tuple[Points, float]:
     """The means around the centres that attract any point, and the share of points that moved."""
-    segment = _nearest(centres)
     groups = (
-        points.groupBy(segment.alias("segment"))
+        points.withColumn("segment", _nearest(centres)["segment"])
+        .groupBy("segment")
         .agg(
             F.struct(*map(F.avg, SCORES)).alias("mean"),
             F.count("*").alias("points"),
-            F.count_if(segment != _nearest(former)).alias("moved"),
+            F.count_if(F.col("segment") != _nearest(former)["segment"]).alias("moved"),
         )
         .collect()
     )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from stayatlas.operators.groups import salt, top_k
 from stayatlas.operators.index import build_postings, field_totals
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import sized, skew_join
 from stayatlas.operators.ordered import OrderedGroups
 from stayatlas.operators.records import current_hotels
-from stayatlas.sources.scratch import materialize
+from stayatlas.sources.scratch import materialize, materialize_columns
 
 _AUDITED_HOTELS = 256
 _TERMS_PER_PRODUCT = 2048
@@ -57,11 +57,12 @@ def _vectors(hotels: DataFrame) -> DataFrame:
 
     Terms that no compatriot has count towards a vector's length, but are then left out.
     """
-    postings = materialize(build_postings(hotels, fields=["description"], keep=["country"]))
-    described = field_totals(postings).agg(F.sum("n_docs")).first()[0] or 1
+    postings = materialize_columns(build_postings(hotels, fields=["description"], keep=["country"]))
+    sizes = materialize(field_totals(postings, "country").selectExpr("country", "n_docs AS hotels"))
+    described = sizes.agg(F.sum("hotels")).first()[0] or 1
     by_country = postings.groupBy("country", "term").count()
     overall = by_country.groupBy("term").agg(F.log(described / F.sum("count")).alias("idf"))
-    terms = skew_join(by_country, overall.where("idf > 0"), "term")
+    terms = sized(skew_join(by_country, overall.where("idf > 0").hint("merge"), "term"))
     weight = F.col("tf") * F.col("idf")
     entry = F.struct(weight.alias("weight"), F.xxhash64("term").alias("term"))
     shared = F.collect_list(F.when(F.col("count") > 1, entry))
@@ -80,7 +81,6 @@ def _vectors(hotels: DataFrame) -> DataFrame:
             F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
         )
     )
-    sizes = postings.groupBy("country").agg(F.count_distinct("doc_id").alias("hotels"))
     return skew_join(vectors, sizes, "country")
 
 

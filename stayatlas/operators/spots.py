@@ -20,7 +20,7 @@ from stayatlas.operators.ordered import OrderedGroups
 from stayatlas.operators.proximity import CELL, TIE_MARGIN, in_cell, in_cells_near
 from stayatlas.sources.scratch import materialize
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 256
 _RADII_PER_CELL = 4
 _CURVE_STEPS = 1 << 16
 
@@ -158,19 +158,25 @@ def _unpack(blocks: pa.ListArray) -> Iterator[Block]:
     return zip(np.split(ids, cuts), np.split(np.column_stack(values), cuts))
 
 
-def _distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.square(rows[:, axis, None] - columns[:, axis]) for axis in range(3)))
+def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(rows), len(columns)))
+    gaps = np.empty_like(total)
+    for axis in range(3):
+        np.subtract(rows[:, axis, None], columns[:, axis].copy(), out=gaps)
+        total += np.square(gaps, out=gaps)
+    return total
 
 
 def _sum_and_nearest(home: Block, other: Block, reach: float) -> tuple[np.ndarray, ...]:
     (home_ids, home_values), (other_ids, other_values) = home, other
-    metres = _distances(home_values, other_values)
-    close = metres <= reach
-    millimetres = np.where(close, np.floor(metres * 1000 + 0.5), np.inf)
+    squares = _squared_distances(home_values, other_values)
+    sums = (squares <= reach**2) @ other_values[:, 3:]
     if home_ids[0] == other_ids[0]:
-        np.fill_diagonal(millimetres, np.inf)
-    sums = close @ other_values[:, 3:]
-    return home_ids, millimetres.min(axis=1) / 1e6, other_ids[millimetres.argmin(axis=1)], *sums.T
+        np.fill_diagonal(squares, np.inf)
+    metres = np.sqrt(squares.min(axis=1))
+    millimetres = np.where(metres <= reach, np.floor(metres * 1000 + 0.5), np.inf)
+    tied = squares < np.square((millimetres[:, None] + 0.5) / 1000)
+    return home_ids, millimetres / 1e6, other_ids[tied.argmax(axis=1)], *sums.T
 
 
 def _spanning_links(home: Block, other: Block, reach: float) -> tuple[np.ndarray, np.ndarray]:
@@ -178,10 +184,9 @@ def _spanning_links(home: Block, other: Block, reach: float) -> tuple[np.ndarray
     (home_ids, home_values), (other_ids, other_values) = home, other
     home_cliques, home_leaders = _cliques(home, reach)
     other_cliques, other_leaders = _cliques(other, reach)
-    rows, columns = np.nonzero(_distances(home_values, other_values) <= reach)
-    touching = np.zeros((len(home_leaders), len(other_leaders)), bool)
-    touching[home_cliques[rows], other_cliques[columns]] = True
-    rows, columns = np.nonzero(touching)
+    close = _squared_distances(home_values, other_values) <= reach**2
+    home_members = np.eye(len(home_leaders))[home_cliques]
+    rows, columns = np.nonzero(home_members.T @ close @ np.eye(len(other_leaders))[other_cliques])
     sources, targets = home_leaders[rows], other_leaders[columns]
     if home_ids[0] != other_ids[0]:
         return sources, targets

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayatlas.functions.text import distinct_tokens, tokens
+from stayatlas.functions.text import digest, distinct_tokens, tokens
 from stayatlas.operators.groups import top_k
 from stayatlas.operators.joins import skew_join
 from stayatlas.operators.records import current_hotels
@@ -42,10 +42,10 @@ def zero_hit_phrases(searches: DataFrame, docs: DataFrame) -> DataFrame:
         )
     )
     words = phrases.select(
-        F.sha2("phrase", 256).alias("digest"), F.explode(F.split("phrase", " ")).alias("term")
+        digest("phrase").alias("digest"), F.explode(F.split("phrase", " ")).alias("term")
     )
     with_hits = skew_join(words, vocabulary(docs), "term", "left_semi")
-    return phrases.join(with_hits, F.sha2("phrase", 256) == F.col("digest"), "left_anti")
+    return phrases.join(with_hits, digest("phrase") == F.col("digest"), "left_anti")
 
 
 def corrections(searches: DataFrame, docs: DataFrame, least_length: int = 4) -> DataFrame:
@@ -66,7 +66,8 @@ def corrections(searches: DataFrame, docs: DataFrame, least_length: int = 4) ->
         .agg(F.min(choice).alias("best"))
     )
     asks = _patterns(_of_similar_length(unknown, indexed), _edit(1, ""), _edit(1, "*"), _edit(0, "*"))
-    found = skew_join(asks, offers, "pattern").groupBy("term").agg(F.min("best").alias("best"))
+    met = skew_join(asks, offers.hint("merge"), "pattern")
+    found = met.groupBy("term").agg(F.min("best").alias("best"))
     return unknown.join(found, "term", "left").select(
         F.col("term").alias("token"),
         "searches",

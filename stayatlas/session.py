@@ -10,6 +10,9 @@ SETTINGS = {
     # Joins on popular keys count on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Estimates of compressed or exploded data run low, so measured sizes get the higher limit.
+    "spark.sql.autoBroadcastJoinThreshold": "3m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterative and streaming jobs run the same few hundred stages over and over.

@@ -6,7 +6,7 @@ from stayatlas.schemas import INPUT_TABLES
 from stayatlas.sources import files
 
 _SCAN_BYTES_PER_TASK = 128 << 20
-_LEAST_BYTES_PER_TASK = 256 << 10
+_LEAST_BYTES_PER_TASK = 96 << 10
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

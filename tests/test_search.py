@@ -1,9 +1,11 @@
-"""Ranking, pruning and the stored index."""
+"""Ranking for few and for many queries, and the stored index."""
 
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from stayatlas.operators.bulk_ranking import best_docs
 from stayatlas.operators.index import SearchIndex, build_postings
 from stayatlas.operators.ranking import Queries, facets_by_country, search, search_batch
 from stayatlas.operators.records import compact
@@ -56,11 +58,11 @@ def test_paging_through_a_stored_index(spark, three_hotels):
 
 
 @pytest.mark.parametrize("size", [1, 12])
-def test_pruning_changes_no_hit(spark, as_if_large, size):
-    random, words = Random(size), [f"w{n}" for n in range(60)]
+def test_bulk_ranking_equals_scoring_every_match(spark, as_if_large, size):
+    random, words = Random(size), [f"w{n}" for n in range(400)]
 
     def text(most: int) -> str:
-        weights = [1 / n for n in range(1, 61)]
+        weights = [1 / n for n in range(1, 401)]
         return " ".join(random.choices(words, weights, k=random.randint(0, most)))
 
     rows = [doc(n, country=text(1), name=text(2), description=text(6)) for n in range(1500)]
@@ -68,7 +70,10 @@ def test_pruning_changes_no_hit(spark, as_if_large, size):
     texts = queries_of(spark, [text(5) for _ in range(300)] + [" ".join(words), "absent w0"])
     few, many = Queries.of(texts), Queries.of(texts, most_broadcast=0)
     assert few.few_terms and many.few_terms is None
-    assert_same_rows(search_batch(index, many, size), rows_of(search_batch(index, few, size)))
+    expected = rows_of(search_batch(index, few, size))
+    assert_same_rows(search_batch(index, many, size), expected)
+    bags, hits = best_docs(index, many.terms.withColumn("depth", F.lit(size)), tokens_per_shard=300)
+    assert_same_rows(bags.join(hits, "bag_id").drop("bag_id"), expected)
 
 
 def test_facets_without_broadcast(spark, three_hotels):
