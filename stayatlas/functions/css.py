@@ -12,6 +12,7 @@ _STEP = re.compile(
     rf"""\s*([+,])\s*|(\s+)|([.#]?)({_NAME})"""
     rf"""|\[\s*({_NAME})\s*=\s*(?:"([^"\\]*)"|'([^'\\]*)'|({_NAME}))\s*\]|(.)"""
 )
+_CLASS = re.compile(r"[^ \t\n\f\r]+")
 _WELL_FORMED = re.compile(r"[t.=][.=]*(?:[ +,][t.=][.=]*)*")
 
 
@@ -60,8 +61,4 @@ def _follow(page, found, operation: str, name: str, value: str) -> list[Element]
     likely = [element for element in found if value in element.source or "&" in element.source]
     if operation == "=":
         return [element for element in likely if element.attributes().get(name) == value]
-    return [
-        element
-        for element in likely
-        if value in re.split("[ \t\n\f\r]", element.attributes().get(name, ""))
-    ]
+    return [each for each in likely if value in _CLASS.findall(each.attributes().get(name, ""))]

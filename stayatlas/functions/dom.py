@@ -16,7 +16,8 @@ _INLINE = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
-    figure footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
+    figure footer form header hgroup hr li main menu nav ol p pre section summary
+    table ul""".split()
 )
 _SCOPES = set("applet caption html marquee object table td template th".split())
 _TABLE_PARTS = set("table tbody td tfoot th thead tr".split())
@@ -34,13 +35,14 @@ _IMPLIED_ENDS = {
 }
 
 _TOKEN = re.compile(
-    r"""((?:[^<]++|<(?![a-z!?]|/.))*+)                                            # text, and then
-    (?:<(/)?((?<!/)(script|style|title|textarea)(?=[\s/>])|[a-z][^\s/>]*+)        # a tag,
-        ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)(>?)                 # its attributes,
-        (?(4)(.*?)(?=</\4[\s/>]|\Z))                                              # its raw text;
+    r"""([^<]*+(?:<(?![A-Za-z!?]|/.)[^<]*+)*+)                                    # text, and then
+    (?:<(/)?((?<!/)(?=[sStT])((?i:script|style|title|textarea))(?=[\s/>])         # a raw-text tag
+            |[A-Za-z][^\s/>]*+)                                                   # or another,
+        ([^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+)(>?)           # its attributes,
+        (?(4)([^<]*+(?:<(?!/(?i:\4)[\s/>])[^<]*+)*+))                             # its raw text;
       |(<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?)                               # or a comment
       |\Z)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
@@ -67,8 +69,11 @@ class Element:
 
     def attributes(self) -> dict[str, str]:
         found = {}
-        for name, *values in _ATTRIBUTE.findall(self.source):
-            found.setdefault(name.lower(), _ENTITY.sub(_decode_in_attribute, "".join(values)))
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
+            value = double_quoted or single_quoted or bare
+            if "&" in value:
+                value = _ENTITY.sub(_decode_in_attribute, value)
+            found.setdefault(name.lower(), value)
         return found
 
     def text(self) -> str:
@@ -89,8 +94,10 @@ class _Tree:
         self.interrupted = {}
 
     def open(self, tag: str, source: str = "") -> None:
-        self.end_lead_text()
-        element = Element(tag, source, len(self.elements), self.stack[-1].index, self.pieces)
+        parent = self.stack[-1]
+        element = Element(tag, source, len(self.elements), parent.index, self.pieces)
+        if parent.lead_end is None:
+            parent.lead_end = element.start
         self.elements.append(element)
         self.stack.append(element)
         self.open_tags[tag] += 1
@@ -101,7 +108,7 @@ class _Tree:
         self.open_tags[element.tag] -= 1
         return element
 
-    def end_lead_text(self) -> None:
+    def comment(self) -> None:
         if self.stack[-1].lead_end is None:
             self.stack[-1].lead_end = len(self.pieces)
 
@@ -173,7 +180,7 @@ def read_elements(html: str) -> list[Element]:
                 tree.resume_inline()
             tree.pieces.append(text)
         if comment:
-            tree.end_lead_text()
+            tree.comment()
         elif complete and closing:
             tree.end_tag(tag.lower())
         elif complete:

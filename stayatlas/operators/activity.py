@@ -33,6 +33,16 @@ def timeline(points: DataFrame, width: str = "1 hour") -> DataFrame:
     return _once(points).groupBy(start, "metric").agg(F.sum("value").alias("pages"))
 
 
+def sliding_rates(points: DataFrame) -> DataFrame:
+    """Sums distinct points per run, stage and window of ten minutes that starts every five."""
+    stage = F.coalesce(metric_stage(), F.lit("UNKNOWN")).alias("stage")
+    return (
+        points.groupBy(F.window("ts", "10 minutes", "5 minutes"), "run_id", stage)
+        .agg(F.sum("value").alias("pages"), F.count("*").alias("points"))
+        .select(F.col("window.start").alias("window_start"), "run_id", "stage", "pages", "points")
+    )
+
+
 def _chunk_metrics(points: DataFrame) -> DataFrame:
     """Totals per run and well-formed chunk metric. Metrics are parsed after they are summed."""
     totals = _once(points).groupBy("run_id", "metric").agg(
@@ -45,12 +55,13 @@ def _chunk_metrics(points: DataFrame) -> DataFrame:
 def chunk_progress(points: DataFrame) -> DataFrame:
     """Pages, duration and throughput of every chunk of every run."""
     names = {COUNTRIES: "country_pages", CITIES: "city_pages", HOTELS: "hotel_pages"}
+    pages = (sum_if(F.col("stage") == stage, "pages").alias(name) for stage, name in names.items())
     minutes = seconds_between(F.min("first"), F.max("last")) / 60
     chunks = (
         _chunk_metrics(points)
         .groupBy("run_id", "chunk")
         .agg(
-            *(sum_if(F.col("stage") == stage, "pages").alias(name) for stage, name in names.items()),
+            *pages,
             F.min("first").alias("started_at"),
             F.max("last").alias("ended_at"),
             F.try_divide(F.sum("pages"), minutes).alias("pages_per_minute"),

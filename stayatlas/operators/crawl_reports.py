@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.functions.numbers import sum_if
@@ -45,7 +45,7 @@ def stage_counts(directory: Directory) -> DataFrame:
     return directory.requests.groupBy("chunk").agg(*_frontier_sizes())
 
 
-def _frontier_sizes():
+def _frontier_sizes() -> list[Column]:
     names = {COUNTRIES: "countries", CITIES: "cities", HOTELS: "hotel_links"}
     return [F.count_if(F.col("stage") == stage).alias(name) for stage, name in names.items()]
 
@@ -55,8 +55,8 @@ def log_activity(directory: Directory) -> DataFrame:
     stage, chunk = F.col("stage"), F.col("chunk")
     asked = directory.requests.groupBy("stage", "url").agg(F.min("chunk").alias("chunk"))
     pages = directory.pages.where(stage.isin(WORLD, COUNTRIES, CITIES, HOTELS))
-    reached = pages.join(asked, ["stage", "url"], "left").where((stage == WORLD) | chunk.isNotNull())
-    return reached.select(
+    with_chunk = pages.join(asked, ["stage", "url"], "left")
+    return with_chunk.where((stage == WORLD) | chunk.isNotNull()).select(
         "stage",
         "url",
         F.col("fetched_at").alias("ts"),
@@ -104,10 +104,8 @@ def orphan_pages(directory: Directory, fetches: DataFrame) -> DataFrame:
     Hotel pages need not be extracted for this: a directory read down to CITIES is enough.
     """
     stage, site, page = F.col("stage"), directory.site, ["stage", "url"]
-    fetched = (
-        fetches.where(stage.isin(COUNTRIES, CITIES, HOTELS) & F.col("html").isNotNull())
-        .select(*page, "fetched_at")
-    )
+    answered = stage.isin(COUNTRIES, CITIES, HOTELS) & F.col("html").isNotNull()
+    fetched = fetches.where(answered).select(*page, "fetched_at")
     target = site.absolute_url(F.col("href"))
     listed = (
         directory.pages.where(stage.isin(COUNTRIES, CITIES))

@@ -25,7 +25,11 @@ def rollup(docs: DataFrame) -> DataFrame:
     by_price = materialize(
         current_hotels(docs, *CITY, known("rate"), dollars())
         .groupBy(*CITY, "dollars")
-        .agg(F.count("*").alias("hotels"), F.count("rate").alias("rated"), F.sum("rate").alias("rates"))
+        .agg(
+            F.count("*").alias("hotels"),
+            F.count("rate").alias("rated"),
+            F.sum("rate").alias("rates"),
+        )
     )
     level, place = F.col("level"), ["level", *CITY]
     at_levels = by_price.withColumn("level", F.explode(F.lit(["city", "country", "world"])))

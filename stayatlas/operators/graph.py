@@ -83,7 +83,7 @@ def breadth_first(
         if not size:
             return _union_all(levels).select("node", "depth", "parent")
         small = size <= most_broadcast
-        reached = F.broadcast(level.select("node")) if small else level.select("node")
+        reached = level.select("node").hint("broadcast" if small else "merge")
         edges = skew_join(edges, reached.toDF("target"), "target", "left_anti")
         if not small or len(levels) % _LEVELS_BETWEEN_PRUNINGS == 0:
             edges = materialize(edges)

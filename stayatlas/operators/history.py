@@ -82,9 +82,10 @@ def run_differences(docs: DataFrame) -> DataFrame:
     paired = sides.groupBy("run_id", "url", "previous_run_id").agg(
         latest_of("previous_run_id").alias("old"), latest_of("run_id").alias("new")
     )
-    differing = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(FIELDS))
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+    old, new = F.col("old"), F.col("new")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(FIELDS))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return paired.where(~old.eqNullSafe(new)).select(
         "run_id",
         "url",
         "previous_run_id",

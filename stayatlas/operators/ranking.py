@@ -82,7 +82,7 @@ def explain_matches(docs: DataFrame, text: str) -> DataFrame:
     """Every doc that matches a text, with each field's share of its score."""
     queries = Queries.of_text(docs.sparkSession, text)
     shares = [
-        sum_if(F.col("field") == field, "share").alias(f"{field}_score") for field in SEARCHED_FIELDS
+        sum_if(F.col("field") == name, "share").alias(f"{name}_score") for name in SEARCHED_FIELDS
     ]
     matched_terms = F.count_distinct("term").cast("int").alias("matched_terms")
     return score_matches(queries.index(docs), queries, *shares, matched_terms).drop("query_id")

@@ -30,9 +30,10 @@ def score_segments(docs: DataFrame, k: int = 5, most_unsettled: float = 0.02) ->
         if len(means) == len(centres) and unsettled <= most_unsettled:
             break
         centres, means = proposed, next_means
-    distances = F.array(*map(F.expr, _squared_distances(means or centres)))
+    squares = F.array(*map(F.expr, _squared_distances(means or centres)))
+    distance = F.sqrt(F.get(squares, "segment")).alias("distance")
     segmented = points.withColumn("segment", _nearest(centres)["segment"])
-    return segmented.select("doc_id", "segment", F.sqrt(F.get(distances, "segment")).alias("distance"))
+    return segmented.select("doc_id", "segment", distance)
 
 
 def _squared_distances(centres: Points) -> list[str]:

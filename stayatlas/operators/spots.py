@@ -72,11 +72,9 @@ class SpotBlocks:
             .join(self._blocks.select("block_id", "members.spot_id"), "block_id")
             .select(F.explode("spot_id").alias("spot_id"), *measures)
         )
-        measured = self._measure(
-            pairs.where(~settled),
-            _sum_and_nearest,
-            {"spot_id": "long", "km": "double", "other": "long"} | dict.fromkeys(measures, "double"),
-        )
+        columns = {"spot_id": "long", "km": "double", "other": "long"}
+        columns |= dict.fromkeys(measures, "double")
+        measured = self._measure(pairs.where(~settled), _sum_and_nearest, columns)
         other = F.when(F.col("km") < float("inf"), F.struct("km", F.col("other").alias("spot_id")))
         return (
             measured.unionByName(wholesale, allowMissingColumns=True)

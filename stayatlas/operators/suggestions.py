@@ -65,7 +65,8 @@ def corrections(searches: DataFrame, docs: DataFrame, least_length: int = 4) ->
         .groupBy("pattern")
         .agg(F.min(choice).alias("best"))
     )
-    asks = _patterns(_of_similar_length(unknown, indexed), _edit(1, ""), _edit(1, "*"), _edit(0, "*"))
+    deleted, replaced, inserted = _edit(1, ""), _edit(1, "*"), _edit(0, "*")
+    asks = _patterns(_of_similar_length(unknown, indexed), deleted, replaced, inserted)
     met = skew_join(asks, offers.hint("merge"), "pattern")
     found = met.groupBy("term").agg(F.min("best").alias("best"))
     return unknown.join(found, "term", "left").select(

@@ -18,7 +18,7 @@ from stayatlas.plans.fetcher import fetch_levels
 from stayatlas.plans.loader import Loader
 from stayatlas.schemas import FIELDS, HOTELS, WORLD
 from stayatlas.site_profile import SITE_PREFIX, SiteProfile
-from stayatlas.sources.http import HttpClient
+from stayatlas.sources.http import DEFAULT_CLIENT, HttpClient
 from stayatlas.sources.index_store import IndexStore
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.scratch import materialize
@@ -46,11 +46,10 @@ def crawl_and_load(
     to complete it after a stop, or a new id to append a new run. Returns the store, or for a
     ``dry_run``, which stores no record, what each chunk would load. Both log the activity.
     """
-    directory = Directory.read(_fetches(spark, data_dir), SiteProfile(site_prefix))
-    loader = Loader(Workspace(spark, out_dir))
+    loader = Loader(Workspace(spark, out_dir), SiteProfile(site_prefix))
     if dry_run:
-        return loader.dry_run(directory, run_id)
-    loader.load(directory, run_id)
+        return loader.dry_run(_fetches(spark, data_dir), run_id)
+    loader.load(_fetches(spark, data_dir), run_id)
     return loader.store.read().select("chunk", *FIELDS)
 
 
@@ -67,10 +66,10 @@ def crawl_resume(
     The attempts share only the input and the folder. Returns the store, with the ``attempt``
     that saved each row; nothing in it is lost or doubled.
     """
-    directory, workspace = Directory.read(_fetches(spark, data_dir)), Workspace(spark, out_dir)
-    Loader(workspace).load(directory, run_id=1, stop_at_chunk=stop_at_chunk)
+    fetches, workspace = _fetches(spark, data_dir), Workspace(spark, out_dir)
+    Loader(workspace).load(fetches, run_id=1, stop_at_chunk=stop_at_chunk)
     restarted = Loader(workspace)
-    restarted.load(directory, run_id=1)
+    restarted.load(fetches, run_id=1)
     return restarted.store.read().select(*_LINK, "rate", "hotel_clean", "price", "attempt")
 
 
@@ -88,8 +87,8 @@ def crawl_redo_chunk(
     """
     fetches, loader = _fetches(spark, data_dir), Loader(Workspace(spark, out_dir))
     earlier = fetches.where(F.col("fetched_at") < F.lit(loaded_at).cast("timestamp"))
-    loader.load(Directory.read(earlier), run_id=1)
-    loader.redo(Directory.read(fetches), run_id=2, chunk=chunk)
+    loader.load(earlier, run_id=1)
+    loader.redo(fetches, run_id=2, chunk=chunk)
     redone = (F.col("run_id") == 2).alias("redone")
     return loader.store.read().select(*_LINK, "rate", "address", "hotel_clean", "price", redone)
 
@@ -99,7 +98,7 @@ def crawl_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     docs, loader = read_input(spark, data_dir, "hotel_docs"), Loader(Workspace(spark, out_dir))
     run_id = max(run_ids(docs), default=0) + 1
     loader.store.import_docs(docs)
-    loader.load(Directory.read(_fetches(spark, data_dir)), run_id)
+    loader.load(_fetches(spark, data_dir), run_id)
     return rerun_report(loader.store.read(), run_id)
 
 
@@ -129,11 +128,14 @@ def crawl_typed_records(
     return Workspace(spark, out_dir).publish("typed_hotels", records, partition_by=["chunk"])
 
 
-def crawl_activity_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crawl_activity_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: int = 1
+) -> DataFrame:
     """Log one point per directory or hotel page that the crawl reaches, by stage and chunk."""
     loader = Loader(Workspace(spark, out_dir))
-    loader.log_activity(Directory.read(_fetches(spark, data_dir), down_to=HOTELS), run_id=1)
-    return loader.activity.read().drop("run_id")
+    directory = Directory.read(_fetches(spark, data_dir), down_to=HOTELS)
+    loader.log_activity(directory, run_id, f"run {run_id}")
+    return loader.activity.read().drop("point_id", "run_id")
 
 
 def crawl_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,7 +148,7 @@ def crawl_index_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     loader, index = Loader(workspace), IndexStore(workspace)
     loader.reset()
     index.clear()
-    loader.load(Directory.read(_fetches(spark, data_dir)), run_id=1)
+    loader.load(_fetches(spark, data_dir), run_id=1)
     docs, ties = loader.store.read(), ["url", "name", "city", "country"]
     queries = Queries.of(read_input(spark, data_dir, "saved_queries"))
     shown = docs.select("doc_id", *ties, "price")
@@ -159,18 +161,23 @@ def crawl_fetch_levels(
     data_dir: str,
     out_dir: str | None = None,
     site_prefix: str = SITE_PREFIX,
+    root_path: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Fetch the directory anew from the logged root urls, and list how each request ended.
+    """Fetch the directory level by level, each url once, and list how each request ended.
 
-    Without a ``transport``, the fetch log itself gives the answers. The responses are kept in
-    the table ``responses``, which can be loaded like any fetch log.
+    The crawl starts at ``root_path``, or else at the root urls of the fetch log. Without a
+    ``transport``, that log also gives the answers. The responses become the table ``fetches`` of
+    ``out_dir``, which other jobs can take as their input folder.
     """
-    fetches = read_input(spark, data_dir, "fetches")
+    if root_path:
+        roots = spark.range(1).select(F.lit(site_prefix + root_path).alias("url"))
+    else:
+        roots = read_input(spark, data_dir, "fetches").where(F.col("stage") == WORLD)
     responses = fetch_levels(
-        fetches.where(F.col("stage") == WORLD),
-        transport or RecordedTransport(fetches),
-        Workspace(spark, out_dir).table("responses"),
+        roots,
+        transport or RecordedTransport(read_input(spark, data_dir, "fetches")),
+        Workspace(spark, out_dir).table("fetches"),
         SiteProfile(site_prefix),
     )
     return responses.select(
@@ -188,10 +195,11 @@ def crawl_live_site(
     data_dir: str,
     site_prefix: str,
     out_dir: str | None = None,
+    root_path: str | None = None,
     workers: int = 128,
     requests_per_second: float = 50.0,
-    client: HttpClient = HttpClient(),
+    client: HttpClient = DEFAULT_CLIENT,
 ) -> DataFrame:
     """Fetch the directory over HTTP. This sends real requests, so the site must be named."""
     transport = HttpTransport(site_prefix, client, workers, requests_per_second)
-    return crawl_fetch_levels(spark, data_dir, out_dir, site_prefix, transport)
+    return crawl_fetch_levels(spark, data_dir, out_dir, site_prefix, root_path, transport)

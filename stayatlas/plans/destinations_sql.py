@@ -23,7 +23,8 @@ offers AS (
     WHERE COLUMNS(*) IS NOT NULL)
 FROM offers a WHERE NOT EXISTS (
     FROM offers b WHERE a.country = b.country AND a.city = b.city
-    AND b.dollars <= a.dollars AND b.rate >= a.rate AND (b.dollars < a.dollars OR b.rate > a.rate))"""
+    AND b.dollars <= a.dollars AND b.rate >= a.rate
+    AND (b.dollars < a.dollars OR b.rate > a.rate))"""
 
 MISPLACED_HOTELS = f"""WITH {PLACED},
 cities AS (

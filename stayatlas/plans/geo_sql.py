@@ -23,7 +23,8 @@ FROM (SELECT doc_id, CASE WHEN {LOCATED} THEN {position()} END AS xyz
 
 GLOBE_TILES = f"""WITH {PLACED}
 SELECT level::INT AS level,
-    least(floor((longitude::DOUBLE + 180) / (180 / 2 ** level)), 2 ** (level + 1) - 1)::INT AS tile_x,
+    least(floor((longitude::DOUBLE + 180) / (180 / 2 ** level)), 2 ** (level + 1) - 1)::INT
+        AS tile_x,
     least(floor((latitude::DOUBLE + 90) / (180 / 2 ** level)), 2 ** level - 1)::INT AS tile_y,
     count(*) AS hotels, avg(latitude::DOUBLE) AS latitude, avg(longitude::DOUBLE) AS longitude,
     first(doc_id ORDER BY known_rate DESC, doc_id) FILTER (known_rate IS NOT NULL) AS best_doc_id

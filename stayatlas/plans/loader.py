@@ -1,50 +1,64 @@
 """Saves a crawl into a workspace, in a way that can be stopped and taken up again."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.operators.crawl_reports import chunk_report, log_activity, stage_counts
 from stayatlas.operators.directory import Directory
+from stayatlas.operators.extraction import extract_pages
 from stayatlas.operators.records import encode_sentinels
+from stayatlas.schemas import STAGES
+from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
 from stayatlas.sources.hotel_store import HotelStore
+from stayatlas.sources.scratch import materialize_columns
 from stayatlas.sources.table import Workspace
 
 log = logging.getLogger(__name__)
 
 
 class Loader:
-    """Fills a workspace's hotel ``store`` and ``activity`` log.
+    """Fills a workspace's hotel ``store`` and ``activity`` log from a fetch log.
 
     ``chunks_per_write`` chunks share one Spark job. Fewer lose less work at a stop; more keep a
     large cluster busier.
     """
 
-    def __init__(self, workspace: Workspace, chunks_per_write: int = 8):
+    def __init__(
+        self, workspace: Workspace, site: SiteProfile = DEFAULT_SITE, chunks_per_write: int = 8
+    ):
         self.store = HotelStore(workspace)
-        self.activity = workspace.table("activity")
-        self._chunks_per_write = chunks_per_write
+        self.activity = workspace.table("activity_points")
+        self._pages = workspace.table("extracted_pages", partition_by=["stage"])
+        self._site, self._chunks_per_write = site, chunks_per_write
 
     def reset(self) -> None:
-        """Empty the store and the activity log."""
-        self.store.clear()
-        self.activity.clear()
+        """Empty the store and the activity log, and forget all runs."""
+        for table in (self.store, self.activity, self._pages):
+            table.clear()
 
-    def load(self, directory: Directory, run_id: int, stop_at_chunk: int | None = None) -> None:
+    def load(self, fetches: DataFrame, run_id: int, stop_at_chunk: int | None = None) -> None:
         """Append the chunks of run ``run_id`` that are not saved yet, in order.
 
-        With ``stop_at_chunk``, the load ends before it marks that chunk finished.
+        A run's pages are extracted once and kept, so a later attempt skips that work and sees the
+        same pages. With ``stop_at_chunk``, the load ends before it marks that chunk finished.
         """
+        run = f"run {run_id}"
+        pages = self._pages.append(extract_pages(fetches, STAGES, self._site), run).read(run)
+        directory = Directory(pages, self._site)
+        self.log_activity(directory, run_id, run)
+
         finished = self.store.finished_chunks(run_id)
         attempt = 1 + max(finished.values(), default=0)
         sizes = {row.chunk: row for row in stage_counts(directory).collect()}
         pending = sorted(sizes.keys() - finished.keys())
-        self.log_activity(directory, run_id)
+        records = encode_sentinels(directory.only(pending).records)
+        if len(pending) > self._chunks_per_write:
+            records = materialize_columns(records, "chunk")
         for start in range(0, len(pending), self._chunks_per_write):
             chunks = pending[start : start + self._chunks_per_write]
-            staged = self._stage(directory, chunks, run_id, attempt)
+            staged = self.store.stage(records.where(F.col("chunk").isin(chunks)), run_id, attempt)
             for chunk in chunks:
                 if chunk == stop_at_chunk:
                     log.info("run %d stopped before finishing chunk %d", run_id, chunk)
@@ -52,22 +66,23 @@ class Loader:
                 self.store.finish_chunk(staged, run_id, attempt, chunk)
                 log.info("saved chunk %d: %d countries, %d cities, %d hotels", *sizes[chunk])
 
-    def redo(self, directory: Directory, run_id: int, chunk: int) -> None:
+    def redo(self, fetches: DataFrame, run_id: int, chunk: int) -> None:
         """Replace all stored rows of one chunk, even by none. Other chunks are not touched."""
-        self.log_activity(directory.only([chunk]), run_id, label=f"run {run_id} chunk {chunk}")
-        staged = self._stage(directory, [chunk], run_id, attempt=1)
-        self.store.finish_chunk(staged, run_id, 1, chunk, replace=True)
+        directory = Directory.read(fetches, self._site).only([chunk])
+        self.log_activity(directory, run_id, f"run {run_id} chunk {chunk}")
+        staged = self.store.stage(encode_sentinels(directory.records), run_id, attempt=1)
+        self.store.finish_chunk(staged, run_id, attempt=1, chunk=chunk, replace=True)
 
-    def dry_run(self, directory: Directory, run_id: int) -> DataFrame:
+    def dry_run(self, fetches: DataFrame, run_id: int) -> DataFrame:
         """Compute every field of every record and log the activity, but store no record."""
-        self.log_activity(directory, run_id, label=f"dry run {run_id}")
+        directory = Directory.read(fetches, self._site)
+        self.log_activity(directory, run_id, f"dry run {run_id}")
         encode_sentinels(directory.records).write.format("noop").mode("append").save()
         return chunk_report(directory)
 
-    def log_activity(self, directory: Directory, run_id: int, label: str | None = None) -> None:
-        """Append a run's activity points, unless an earlier attempt did."""
-        points = log_activity(directory).withColumn("run_id", F.lit(run_id).cast("long"))
-        self.activity.append(points, label or f"run {run_id}")
-
-    def _stage(self, directory: Directory, chunks: Sequence[int], run_id: int, attempt: int) -> str:
-        return self.store.stage(encode_sentinels(directory.only(chunks).records), run_id, attempt)
+    def log_activity(self, directory: Directory, run_id: int, label: str) -> None:
+        """Append a run's activity points, unless they were logged under this label before."""
+        if label not in self.activity.segments():
+            points = log_activity(directory).withColumn("run_id", F.lit(run_id).cast("long"))
+            point_id = self.activity.new_ids("point_id")
+            self.activity.append(points.withColumn("point_id", point_id), label)

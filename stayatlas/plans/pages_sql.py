@@ -3,7 +3,8 @@
 from stayatlas.plans.terms_sql import utc_day
 
 _TRIES = """tries AS (
-    SELECT *, row_number() OVER (PARTITION BY stage, url ORDER BY fetched_at DESC, fetch_id DESC) AS age,
+    SELECT *,
+        row_number() OVER (PARTITION BY stage, url ORDER BY fetched_at DESC, fetch_id DESC) AS age,
         CASE WHEN html IS NULL THEN 'no_answer'
             WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'http_error'
             WHEN html = '' THEN 'empty' ELSE 'ok' END AS outcome

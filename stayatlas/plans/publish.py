@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stayatlas.operators import cards
 from stayatlas.sources import files
-from stayatlas.sources.http import HttpClient
+from stayatlas.sources.http import DEFAULT_CLIENT, HttpClient
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.servers import Server, send_activity, send_documents
 from stayatlas.sources.table import Workspace
@@ -37,7 +37,7 @@ def publish_to_servers(
     series_url: str,
     credentials_file: str | None = None,
     out_dir: str | None = None,
-    client: HttpClient = HttpClient(),
+    client: HttpClient = DEFAULT_CLIENT,
 ) -> DataFrame:
     """Send the docs to a search server's bulk url and the activity to a time-series write url.
 

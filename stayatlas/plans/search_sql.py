@@ -57,9 +57,11 @@ GROUP BY query_id, country"""
 PREFIX_SUGGESTIONS = f"""WITH {HOTELS},
 terms AS (
     SELECT term, count(DISTINCT doc_id) AS hotels
-    FROM (SELECT doc_id, unnest({tokens("concat_ws(' ', city, country, name)")}) AS term FROM hotels)
+    FROM (SELECT doc_id, unnest({tokens("concat_ws(' ', city, country, name)")}) AS term
+          FROM hotels)
     GROUP BY term)
 SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY hotels DESC, term)::INT AS rank,
     term, hotels
-FROM (SELECT *, left(term, unnest(generate_series(1, least(length(term), 10)))) AS prefix FROM terms)
+FROM (SELECT *, left(term, unnest(generate_series(1, least(length(term), 10)))) AS prefix
+      FROM terms)
 QUALIFY rank <= 5"""

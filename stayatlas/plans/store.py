@@ -22,9 +22,9 @@ def load_document_lines(
     A ``delivery``, by default named after its folder, is loaded only once. Returns each of its
     lines with the verdict and, if that is 'ok', the 19 fields.
     """
-    lines, workspace = read_input(spark, data_dir, "doc_lines"), Workspace(spark, out_dir)
-    judged, label = materialize(validate_lines(lines)), delivery or data_dir
-    sound = F.col("verdict") == OK
+    lines = read_input(spark, data_dir, "doc_lines", spread=True)
+    workspace, label = Workspace(spark, out_dir), delivery or data_dir
+    judged, sound = materialize(validate_lines(lines)), F.col("verdict") == OK
     accepted = workspace.table("loaded_docs").append(judged.where(sound).drop("body"), label)
     refused = workspace.table("refused_lines").append(judged.where(~sound).drop(*FIELDS), label)
     stored = accepted.read(label).unionByName(refused.read(label), allowMissingColumns=True)

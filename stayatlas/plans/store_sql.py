@@ -93,5 +93,6 @@ SELECT run_id, country, count(*) AS docs,
     count(*) FILTER ({SHOWN} AND hotel_clean IN (-2, -3)) AS reviews_failed,
     count(*) FILTER ({SHOWN} AND {DOLLARS} IS NULL) AS unpriced,
     count(*) FILTER ({SHOWN}
-        AND coalesce(len(list_filter(pictures, lambda p: p NOT IN ('', '#'))), 0) = 0) AS no_pictures
+        AND coalesce(len(list_filter(pictures, lambda p: p NOT IN ('', '#'))), 0) = 0)
+        AS no_pictures
 FROM hotel_docs GROUP BY run_id, country"""

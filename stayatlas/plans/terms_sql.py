@@ -77,11 +77,13 @@ def ranking_of(docs: str, texts: str) -> str:
     {docs}_shares AS (
         SELECT text, doc_id, field, term,
             idf * tf * 2.2e0 / (tf + 1.2e0 * (0.25e0 + 0.75e0 * dl / avgdl)) AS share
-        FROM (SELECT text, unnest({tokens("text")}) AS term FROM (SELECT DISTINCT text FROM {texts}))
+        FROM (SELECT text, unnest({tokens("text")}) AS term
+              FROM (SELECT DISTINCT text FROM {texts}))
         JOIN {docs}_postings USING (term) JOIN {docs}_statistics USING (field, term)),
     {docs}_ranking AS (
         SELECT *, row_number() OVER (PARTITION BY text ORDER BY score DESC, doc_id)::INT AS rank
-        FROM (SELECT text, doc_id, round(sum(share), 6) AS score FROM {docs}_shares GROUP BY ALL))"""
+        FROM (SELECT text, doc_id, round(sum(share), 6) AS score
+              FROM {docs}_shares GROUP BY ALL))"""
 
 
 def _page_bound(member: str, default: int) -> str:
@@ -110,8 +112,8 @@ def _fits(field: str) -> str:
         return f"{kind} IN ('NULL', 'VARCHAR')"
     if FIELD_TYPES[field] == FLOAT:
         return f"{kind} IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')"
-    elements = f"json_type(doc, '$.{field}[*]')"
-    return f"({kind} = 'NULL' OR {kind} = 'ARRAY' AND list_has_all(['NULL', 'VARCHAR'], {elements}))"
+    only_strings = f"list_has_all(['NULL', 'VARCHAR'], json_type(doc, '$.{field}[*]'))"
+    return f"({kind} = 'NULL' OR {kind} = 'ARRAY' AND {only_strings})"
 
 
 def _value(field: str) -> str:
@@ -131,7 +133,8 @@ JUDGED_LINES = f"""judged_lines AS (
 def sessions_of(rows: str, key: str, pause_seconds: int) -> str:
     """The table ``sessions``: searches numbered by ``session`` within their key."""
     return f"""sessions AS (
-        SELECT *, count_if(opens) OVER (PARTITION BY {key} ORDER BY requested_at, request_id) AS session
+        SELECT *, count_if(opens)
+            OVER (PARTITION BY {key} ORDER BY requested_at, request_id) AS session
         FROM (SELECT *, coalesce(epoch_us(requested_at) - lag(epoch_us(requested_at))
                 OVER (PARTITION BY {key} ORDER BY requested_at, request_id)
                 > {pause_seconds * 1_000_000}, true) AS opens FROM {rows}))"""

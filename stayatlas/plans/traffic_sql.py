@@ -55,7 +55,8 @@ FROM searched WHERE 200 * searched.searches >= (SELECT count(*) FROM searches)""
 SPELLING_SUGGESTIONS = f"""WITH {SEARCHES}, {_SEARCHED_TERMS}, {VOCABULARY},
 missing AS (FROM searched ANTI JOIN vocabulary USING (term) WHERE length(term) >= 4),
 shortened AS (
-    SELECT term, place, if(place = 0, term, left(term, place - 1) || substr(term, place + 1)) AS rest
+    SELECT term, place,
+        if(place = 0, term, left(term, place - 1) || substr(term, place + 1)) AS rest
     FROM (SELECT term, unnest(generate_series(0, length(term))) AS place
           FROM (SELECT term FROM missing UNION SELECT term FROM vocabulary))),
 candidates AS (

@@ -13,14 +13,14 @@ _SAVED_CHUNK = re.compile(r"run (?P<run>-?\d+) chunk (?P<chunk>\d+) attempt (?P<
 
 
 class HotelStore:
-    """Docs in the layout of ``hotel_docs``, plus the ``chunk`` and ``attempt`` that saved them.
+    """A workspace's ``hotel_docs``, with the ``chunk`` and ``attempt`` that saved each doc.
 
     The commit that shows a chunk's rows is also the record that the chunk is finished, so the
     two cannot disagree.
     """
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.table("hotel_store", _SCHEMA, partition_by=["chunk"])
+        self._table = workspace.table("hotel_docs", _SCHEMA, partition_by=["chunk"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -40,9 +40,8 @@ class HotelStore:
 
     def stage(self, records: DataFrame, run_id: int, attempt: int) -> str:
         """Write coded records under new doc ids. No reader sees them before `finish_chunk`."""
-        last_id = self.read().agg(F.max("doc_id")).first()[0] if self._table.segments() else None
         stamps = {
-            "doc_id": F.monotonically_increasing_id() + (last_id or 0) + 1,
+            "doc_id": self._table.new_ids("doc_id"),
             "run_id": F.lit(run_id).cast("long"),
             "stored_at": F.current_timestamp(),
             "attempt": F.lit(attempt),

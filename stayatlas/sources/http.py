@@ -86,3 +86,6 @@ class HttpClient:
             except LookupError:
                 text = content.decode("utf-8", "replace")
             return Answer(response.status, text)
+
+
+DEFAULT_CLIENT = HttpClient()

@@ -88,9 +88,10 @@ class IndexStore:
             return
         version = F.struct(*STORE_ORDER)
         held = self._versions.read().groupBy("url").agg(F.max(version).alias("held"))
-        offered = latest(docs.where(has_real_url()).select("url", *STORE_ORDER), ["url"], STORE_ORDER)
+        offered = docs.where(has_real_url()).select("url", *STORE_ORDER)
         accepted = materialize(
-            offered.join(held, "url", "left")
+            latest(offered, ["url"], STORE_ORDER)
+            .join(held, "url", "left")
             .where(F.col("held").isNull() | (version > F.col("held")))
             .select("url", *STORE_ORDER, F.col("held.doc_id").alias("replaced_id"))
         )

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayatlas.schemas import INPUT_TABLES
 from stayatlas.sources import files
+from stayatlas.sources.table import Workspace
 
 _SCAN_BYTES_PER_TASK = 128 << 20
 _LEAST_BYTES_PER_TASK = 96 << 10
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``, or else the table ``name`` that a job stored there.
 
     Ask for ``spread`` ahead of parsing or tokenising. It shuffles a table that is too small for
     its scan to occupy every core, and leaves larger tables as they are.
     """
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
+    if files.exists(spark, path):
+        rows = spark.read.schema(schema).parquet(path)
+    else:
+        rows = Workspace(spark, data_dir).table(name).read().select(schema.names)
     return _spread(rows) if spread else rows
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stayatlas.operators.documents import document_fields
 from stayatlas.schemas import INT, LONG, STRING, struct_of
-from stayatlas.sources.http import Answer, HttpClient
+from stayatlas.sources.http import DEFAULT_CLIENT, Answer, HttpClient
 
 _RECEIPT = struct_of(records=LONG, rejected=LONG, status=INT, error=STRING)
 
@@ -25,7 +25,7 @@ class Server:
     """An endpoint that takes POSTs of about ``request_bytes`` from ``connections`` tasks."""
 
     url: str
-    client: HttpClient = HttpClient()
+    client: HttpClient = DEFAULT_CLIENT
     connections: int = 8
     request_bytes: int = 1 << 20
 
@@ -42,10 +42,8 @@ def protocol_lines(points: DataFrame, measurement: str = "crawl_activity") -> Da
     summed = once.groupBy("run_id", "metric", "ts").agg(F.sum("value").alias("pages"))
     one_line = F.regexp_replace("metric", r"[\r\n]|\A\z", "_")
     field = F.regexp_replace(one_line, r"[,= \\]", r"\\$0")
-    line = F.format_string(
-        "%s,run_id=%d %s=%d %d000", F.lit(measurement), "run_id", field, "pages", F.unix_micros("ts")
-    )
-    return summed.select(line.alias("payload"))
+    parts = F.lit(measurement), "run_id", field, "pages", F.unix_micros("ts")
+    return summed.select(F.format_string("%s,run_id=%d %s=%d %d000", *parts).alias("payload"))
 
 
 def send_documents(docs: DataFrame, server: Server) -> DataFrame:

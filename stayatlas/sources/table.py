@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,11 @@ class Table:
         if self.segments():
             self.commit({})
 
+    def new_ids(self, column: str) -> Column:
+        """Distinct ids for the rows of the next write, above all that ``column`` holds."""
+        greatest = self.read().agg(F.max(column)).first()[0] if self.segments() else None
+        return F.monotonically_increasing_id() + (greatest or 0) + 1
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows that fit the schema to a new folder, which stays unseen until committed."""
         self._schema = self._schema or rows.schema

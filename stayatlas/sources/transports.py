@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from stayatlas.operators.groups import latest
 from stayatlas.schemas import INT, STRING, TIMESTAMP, struct_of
-from stayatlas.sources.http import Answer, HttpClient
+from stayatlas.sources.http import DEFAULT_CLIENT, Answer, HttpClient
 
 Transport = Callable[[str, DataFrame], DataFrame]
 
@@ -52,7 +52,7 @@ class HttpTransport:
     """
 
     site_prefix: str
-    client: HttpClient = HttpClient()
+    client: HttpClient = DEFAULT_CLIENT
     workers: int = 128
     requests_per_second: float = 50.0
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.functions.numbers import seconds_between, time_slot
-from stayatlas.operators.activity import metric_stage
+from stayatlas.operators.activity import sliding_rates
 from stayatlas.operators.extraction import extract_responses
 from stayatlas.operators.groups import earliest, latest
 from stayatlas.operators.joins import skew_join
@@ -14,37 +14,48 @@ from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
 from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.table import Workspace
-from stayatlas.streaming.base import StreamJob, within_range_of
+from stayatlas.streaming.base import FirstDeliveries, StreamJob, within_range_of
+
+_RATE_KEY = ("window_start", "run_id", "stage")
 
 
 class ActivityRates(StreamJob):
-    """Pages per run and stage in windows of ten minutes that start every five.
+    """Pages per run and stage in sliding windows. A point counts however late it is."""
+
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        self._points = FirstDeliveries(workspace, "points", "point_id")
+        self._rates = IncrementalTable(
+            workspace,
+            "rates",
+            lambda rows: rows.groupBy(*_RATE_KEY).agg(F.sum("pages").alias("pages")),
+        )
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self._rates.add(sliding_rates(self._points.of(batch, label)), label)
 
-    By default a point counts however late it is, and Spark's state keeps every id. A ``lateness``
-    such as '3 days' bounds that state, and later points are then dropped.
+    def result(self) -> DataFrame:
+        return self._rates.current()
+
+
+class WatermarkedActivityRates(StreamJob):
+    """`ActivityRates` without a table of all points, for those up to ``lateness`` late.
+
+    Spark holds the ids and windows of that span, such as '3 days', as state and drops later points.
     """
 
     output_mode = "update"
-    _KEY = ("window_start", "run_id", "stage")
 
-    def __init__(self, workspace: Workspace, lateness: str | None = None):
+    def __init__(self, workspace: Workspace, lateness: str):
         super().__init__(workspace)
         self._lateness = lateness
         self._rates = IncrementalTable(
-            workspace, "rates", lambda rows: latest(rows, self._KEY, ["points"])
+            workspace, "rates", lambda rows: latest(rows, _RATE_KEY, ["points"])
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self._lateness:
-            stream = stream.withWatermark("ts", self._lateness)
-        stage = F.coalesce(metric_stage(), F.lit("UNKNOWN")).alias("stage")
-        return (
-            stream.dropDuplicates(["point_id", "ts"])
-            .groupBy(F.window("ts", "10 minutes", "5 minutes"), "run_id", stage)
-            .agg(F.sum("value").alias("pages"), F.count("*").alias("points"))
-            .withColumn("window_start", F.col("window.start"))
-            .select(*self._KEY, "pages", "points")
-        )
+        recent = stream.withWatermark("ts", self._lateness)
+        return sliding_rates(recent.dropDuplicates(["point_id", "ts"]))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if label in self._rates.segments():
@@ -146,11 +157,15 @@ class ReviewPairs(StreamJob):
 
 
 def stream_activity_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
-    """Stream the activity points into a table of pages per stage in sliding windows."""
-    points = read_input(spark, data_dir, "activity_points")
-    return ActivityRates(Workspace(spark, out_dir)).backfill(points)
+    """Stream the activity points into a table of pages per stage in sliding windows.
+
+    All points count, unless a ``lateness`` such as '3 days' is given.
+    """
+    workspace = Workspace(spark, out_dir)
+    job = WatermarkedActivityRates(workspace, lateness) if lateness else ActivityRates(workspace)
+    return job.backfill(read_input(spark, data_dir, "activity_points"))
 
 
 def stream_hotel_details(

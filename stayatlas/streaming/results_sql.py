@@ -23,7 +23,8 @@ FROM (SELECT DISTINCT *, unnest([0, 1]) AS back FROM activity_points) GROUP BY A
 UPSERTED_DOCUMENTS = f"""WITH {HOTELS}, {JUDGED_LINES}
 FROM (SELECT {ALL_FIELDS}, stored_at AS updated_at, NULL::BIGINT AS line_id FROM hotels
       UNION ALL SELECT {ALL_FIELDS}, sent_at, line_id FROM judged_lines WHERE url <> '#')
-QUALIFY row_number() OVER (PARTITION BY url ORDER BY updated_at DESC, line_id DESC NULLS LAST) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY url ORDER BY updated_at DESC, line_id DESC NULLS LAST) = 1"""
 
 INDEX_STATISTICS = f"""WITH {index_of("hotel_docs")}
 SELECT field, term, df, min(stored_at) AS first_stored_at, n_docs, avgdl

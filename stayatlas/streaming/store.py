@@ -108,7 +108,7 @@ def stream_document_upsert(
 ) -> DataFrame:
     """Stream the JSON lines into the store's hotel table, quarantining those that don't apply."""
     job = DocumentUpsert(Workspace(spark, out_dir)).seed(read_input(spark, data_dir, "hotel_docs"))
-    return job.backfill(read_input(spark, data_dir, "doc_lines"))
+    return job.backfill(read_input(spark, data_dir, "doc_lines", spread=True))
 
 
 def stream_index_documents(

@@ -13,7 +13,10 @@ from tests.support.tables import at, fetch
 
 NAN, INFINITY = float("nan"), float("inf")
 WORDS = "spa pool garden Inn quiet Averlo CAFÉ cafe 森川月 free_wifi m² 𝔞𝔟𝔠𝔡 hotel motel x".split()
-RATINGS = [None, NAN, INFINITY, -4, -3, -2, -1, -0.5, 0, 0.5, 7.5, 7.5, 8.4, 8.5, 10, 10.5, 83, 3e30]
+RATINGS = [
+    *(None, NAN, INFINITY, -4, -3, -2, -1, -0.5),
+    *(0, 0.5, 7.5, 7.5, 8.4, 8.5, 10, 10.5, 83, 3e30),
+]
 PRICES = [
     *(None, "", "N/A", "From €", "From $0", "From $007", "From $1,25", "From $1234567890"),
     *("From $80", "From $80", "From $95", "From $1,250", "From $999,999,999", "From $80\n"),
@@ -50,7 +53,7 @@ def odd_docs(random: Random) -> list[dict]:
                 "country": random.choice(["Hot", "Hot", "Hot", "Kühl", "", None]),
                 "city": random.choice(["Big", "Big", "Big", "Port Averlo", "", None]),
                 "name": random.choice([None, " Twin INN\n", "twin, inn", "?", _text(random, 3)]),
-                "url": random.choice(["odd/hot"] * 4 + [own] * 7 + [random.choice(["#", None, ""])]),
+                "url": random.choice(["odd/hot"] * 12 + [own] * 21 + ["#", None, ""]),
                 "latitude": latitude,
                 "longitude": longitude,
                 "address": random.choice([None, "", "\n1 Quay\n"]),
@@ -69,7 +72,8 @@ def _lines(random: Random) -> list[dict]:
     sound = [{"url": f"odd/{n}", "rate": n % 11, "pictures": ["a", None]} for n in range(30)]
     sound += [{"url": "odd/hot", "name": f"n{n}", "extra": {"a": [1]}} for n in range(20)]
     others = [{}, {"url": "#"}, {"URL": "x"}, {"rate": "8"}, {"name": 5}, {"pictures": [1]}, [{}]]
-    bodies = [*map(json.dumps, sound + others), None, "", " ", "null", '{"url":"cut', "{}{}", "{} x"]
+    broken = [None, "", " ", "null", '{"url":"cut', "{}{}", "{} x"]
+    bodies = [*map(json.dumps, sound + others), *broken]
     return [
         {"line_id": -n, "sent_at": at(random.choice([-5, 0, 60, 86_400])), "body": body}
         for n, body in enumerate(bodies, start=1)
@@ -82,8 +86,8 @@ def _points(random: Random) -> list[dict]:
     points, clock = [], 0.0
     for number in range(1, 121):
         clock += random.choice([0, 1, 150, 299.5, 300, 300, 300.000001, 4000])
-        point = {"point_id": -number, "run_id": 9, "ts": at(clock)}
-        points.append(point | {"metric": random.choice(metrics), "value": random.choice([1, 0, -2, 7])})
+        point = {"point_id": -number, "ts": at(clock), "metric": random.choice(metrics)}
+        points.append(point | {"run_id": 9, "value": random.choice([1, 0, -2, 7])})
     points.append(points[0] | {"point_id": -200, "run_id": 11, "metric": "junk"})
     points.append(points[0] | {"point_id": -201, "run_id": 12, "metric": "CITIES_chunk0"})
     return points + points[::7]
@@ -168,13 +172,14 @@ def _fetches(random: Random) -> list[dict]:
         '<span class="x hp_address_subtitle"> 1 &amp; 2<!-- c --> Quay</span>',
     ]
     countries = [(f"/odd/country{n % 4}", name) for n, name in enumerate(["Côte d'Or (N)", ""] * 6)]
-    cities = {"/odd/city0": "Old <b>Town</b>", "/odd/city1?a=1&amp;b=2": "<b>x</b>", "/odd/gone": ""}
-    hotels = {f"/hotel/en-gb/odd{n}.en-gb.html": random.choice(["", "Inn", "spa"]) for n in range(24)}
+    cities = {"/odd/city0": "Old <b>Town</b>", "/odd/city1?a=1&amp;b=2": "<b>x</b>", "/gone": ""}
+    city_list, names = link_list("cities", cities), ["", "Inn", "spa"]
+    hotels = {f"/hotel/en-gb/odd{n}.en-gb.html": random.choice(names) for n in range(24)}
     pages = [
         ("WORLD", "/odd/root", root_page(countries)),
         ("WORLD", "/odd/failed-root", None),
-        ("COUNTRIES", "/odd/country0", link_list("cities", cities)),
-        ("COUNTRIES", "/odd/country1", link_list("cities", cities).replace("</h3>", "</h3><p></p>")),
+        ("COUNTRIES", "/odd/country0", city_list),
+        ("COUNTRIES", "/odd/country1", city_list.replace("</h3>", "</h3><p></p>")),
         ("COUNTRIES", "/odd/country2", ""),
         ("COUNTRIES", "/odd/unlinked", link_list("cities", {"/odd/city2": "Lost"})),
         ("CITIES", "/odd/city0", link_list("hotels", hotels)),
@@ -194,9 +199,8 @@ def _fetches(random: Random) -> list[dict]:
         )
         path = f"/hotel/en-us/odd{number}.en-us.html"
         pages.append(("HOTELS", path, random.choice([html] * 8 + [None, ""])))
-    pages += [
-        ("REVIEWS", "/odd/shared", random.choice([review_page(clean=str(n)), None])) for n in range(24)
-    ]
+    for number in range(24):
+        pages.append(("REVIEWS", "/odd/shared", random.choice([review_page(clean=number), None])))
     ids, times = count(-1, -1), [0, 0, 300, 300.000001, 900, 1500]
     rows = [
         fetch(next(ids), *page, random.choice(times), status=random.choice([200, 200, 503, None]))
@@ -208,8 +212,10 @@ def _fetches(random: Random) -> list[dict]:
 def odd_tables() -> dict[str, list[dict]]:
     random = Random(7)
     texts = [None, "", "spa spa SPA", "x", "lastword", "𝔞𝔟𝔠𝔡 m²", "twin inn", " ".join(WORDS)]
-    cameras = [(NAN, 0, 0), (0, 0, INFINITY), (91, 0, 0), (0, 180, 0), (89.9, 0, -10), (-1, -1, 4e8)]
-    bodies = [None, "", "<NAV><A>no href<nav><a href='?a&amp;b'>&lt;x</a>", "<article><h1></h1><h1>"]
+    cameras = [(NAN, 0, 0), (0, 0, INFINITY), (91, 0, 0)]
+    cameras += [(0, 180, 0), (89.9, 0, -10), (-1, -1, 4e8)]
+    bodies = [None, "", "<NAV><A>no href<nav><a href='?a&amp;b'>&lt;x</a>"]
+    bodies += ["<article><h1></h1><h1>"]
     return {
         "fetches": _fetches(random),
         "hotel_docs": odd_docs(random),

@@ -105,7 +105,9 @@ SELECTORS = {
     "review_total": lambda n: (
         n.is_a("div", "review_list_score") and n.attrs.get("id") == "review_list_main_score"
     ),
-    "score_breakdown": lambda n: (n.tag, n.attrs.get("id")) == ("ul", "review_list_score_breakdown"),
+    "score_breakdown": lambda n: (
+        n.tag == "ul" and n.attrs.get("id") == "review_list_score_breakdown"
+    ),
     "unsupported": lambda n: False,
     "anchor": lambda n: n.tag == "a",
     "nav_link": lambda n: n.tag == "a" and _inside(n, "nav"),

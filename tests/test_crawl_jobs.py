@@ -145,7 +145,7 @@ def test_load_stores_records_and_logs_activity(spark, data_dir, plain, tmp_path)
 
 def test_dry_run_logs_but_stores_nothing(spark, data_dir, plain, tmp_path):
     assert_same_rows(crawl.crawl_dry_run(spark, data_dir, str(tmp_path)), chunk_counts(plain))
-    assert [path.name for path in tmp_path.iterdir()] == ["activity"]
+    assert [path.name for path in tmp_path.iterdir()] == ["activity_points"]
 
 
 def test_typed_records(spark, data_dir, plain):

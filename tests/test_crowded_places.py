@@ -50,7 +50,7 @@ def docs(spark):
     [
         pytest.param(neighbourhoods.neighbours, geo_sql.HOTEL_NEIGHBOURS, id="neighbours"),
         pytest.param(neighbourhoods.districts, geo_sql.HOTEL_DISTRICTS, id="districts"),
-        pytest.param(neighbourhoods.duplicate_listings, geo_sql.DUPLICATE_LISTINGS, id="duplicates"),
+        pytest.param(neighbourhoods.duplicate_listings, geo_sql.DUPLICATE_LISTINGS, id="twins"),
     ],
 )
 def test_agrees_with_comparing_all_pairs(docs, as_if_large, operator, statement):
@@ -66,6 +66,7 @@ def test_a_crowd_yields_few_links(docs):
 def test_positions_of_the_axes(spark):
     places = [(0, 0), (0, 90), (90, 0), (-1, 0)]
     rows = [doc(n, latitude=north, longitude=east) for n, (north, east) in enumerate(places)]
-    found = [value for row in sorted(positions(frame(spark, "hotel_docs", rows)).collect()) for value in row[1:]]
+    placed = sorted(positions(frame(spark, "hotel_docs", rows)).collect())
+    found = [value for row in placed for value in row[1:]]
     expected = [6378137, 0, 0, 0, 6378137, 0, 0, 0, 6356752.314, None, None, None]
     assert found == pytest.approx(expected, abs=1e-3)

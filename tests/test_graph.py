@@ -38,7 +38,8 @@ def test_breadth_first(spark, most_broadcast):
 
 def test_page_rank_keeps_its_bound_on_a_hub_behind_a_chain(spark):
     size = 400
-    edges = [(n, 20) for n in range(40, 390)] + [(n, n - 1) for n in range(1, 21)] + [(0, 4), (30, 31)]
+    edges = [(n, 20) for n in range(40, 390)] + [(n, n - 1) for n in range(1, 21)]
+    edges += [(0, 4), (30, 31)]
     out_links = np.bincount([source for source, _ in edges], minlength=size)
     moves = np.tile((out_links == 0) / size, (size, 1))
     for source, target in edges:

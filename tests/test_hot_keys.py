@@ -45,7 +45,9 @@ def test_running_aggregates_carry_across_slices(rows, groups):
     ordered = OrderedGroups.of(rows, ["key"], ["id"])
     assert ordered.sliced.where("key = 'hot'").select("_slice").distinct().count() >= 4
     result = ordered.with_running(
-        total=before(F.sum, F.col("value")), least=after(F.min, F.col("value")), prior=ordered.previous()
+        total=before(F.sum, F.col("value")),
+        least=after(F.min, F.col("value")),
+        prior=ordered.previous(),
     )
     expected = []
     for group in groups.values():
@@ -55,8 +57,8 @@ def test_running_aggregates_carry_across_slices(rows, groups):
                 for part in (group[:place], group[place + 1 :])
             )
             prior = {"id": group[place - 1]["id"]} if place else None
-            total = sum(earlier) if earlier else None
-            expected.append(row | {"total": total, "least": min(later, default=None), "prior": prior})
+            total, least = sum(earlier) if earlier else None, min(later, default=None)
+            expected.append(row | {"total": total, "least": least, "prior": prior})
     assert_same_rows(result.rows, expected)
 
 

@@ -13,14 +13,15 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import cloudpickle
 
-from stayatlas.operators.directory import Directory
-from stayatlas.plans.crawl import crawl_live_site
+from stayatlas.plans.activity import chunk_progress
+from stayatlas.plans.crawl import crawl_and_load, crawl_live_site
 from stayatlas.plans.publish import publish_to_servers
+from stayatlas.plans.search import search_top_hotels
 from stayatlas.site_profile import SITE_PREFIX
 from stayatlas.sources.http import HttpClient, web_opener
-from stayatlas.sources.table import Workspace
+from stayatlas.sources.inputs import read_input
 from tests.support.odd_rows import hotel_page, link_list, review_page, root_page
-from tests.support.tables import at, doc, fetch, write_tables
+from tests.support.tables import at, doc, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,8 +65,8 @@ def requests_in(journal: Path) -> list[dict]:
     return sorted(notes, key=lambda note: note["url"])
 
 
-def test_live_crawl(spark, tmp_path):
-    countries = [("/a", "A"), ("/a", "Again"), ("/busy", "B"), ("/slow", "C"), (".other.example/", "D")]
+def test_live_crawl_can_be_loaded_and_searched(spark, tmp_path):
+    countries = [(href, "Land") for href in ("/a", "/a", "/busy", "/slow", ".other.example/")]
     latin = ("Content-Type", "text/html; charset=latin-1")
     script = {
         "/": (200, root_page(countries)),
@@ -76,10 +77,9 @@ def test_live_crawl(spark, tmp_path):
         "/h.en-us": (200, hotel_page(reviews="/r")),
         "/r": (200, review_page()),
     }
-    data_dir = write_tables(tmp_path / "in", fetches=[fetch(1, "WORLD", "/", None)])
-    out_dir, client = str(tmp_path / "out"), client_for(script, tmp_path)
+    folder, client = str(tmp_path / "out"), client_for(script, tmp_path)
     for _ in range(2):
-        result = crawl_live_site(spark, data_dir, SITE_PREFIX, out_dir, 2, 1000.0, client)
+        result = crawl_live_site(spark, folder, SITE_PREFIX, folder, "/", 2, 1000.0, client)
     statuses = {row.url.removeprefix(SITE_PREFIX): row.status for row in result.collect()}
     failures = {"/busy": 503, "/gone": 404, "/slow": None, ".other.example/": None}
     assert statuses == dict.fromkeys(["/", "/a", "/città", "/h.en-us", "/r"], 200) | failures
@@ -89,11 +89,13 @@ def test_live_crawl(spark, tmp_path):
     assert paths == sorted([*script, "/busy", "/slow", "/slow"])
     assert {note["Accept-encoding"] for note in sent} == {"identity"}
 
-    responses = Workspace(spark, out_dir).table("responses").read()
-    errors = {row.error for row in responses.collect()}
+    errors = {row.error for row in read_input(spark, folder, "fetches").collect()}
     assert errors == {None, "TimeoutError: timed out", "outside the site"}
-    loaded = Directory.read(responses).records.where("page_status = 'ok'")
-    assert loaded.select("city", "hotel_clean").collect() == [("Città", 9.0)] * 2
+
+    crawl_and_load(spark, folder, out_dir=folder)
+    hits = search_top_hotels(spark, folder, "inn")
+    assert hits.select("city", "hotel_clean").collect() == [("Città", 9.0)] * 2
+    assert [row.hotel_pages for row in chunk_progress(spark, folder).collect()] == [2]
 
 
 def test_credentials_stay_with_their_server(tmp_path):

@@ -54,7 +54,8 @@ def test_other_selectors_match_nothing(css):
 
 
 @pytest.mark.parametrize(
-    ("inside", "lead"), [("Old <b>Town</b>", "Old "), ("<b>x</b>y", None), ("a<!---->b", "a"), ("", None)]
+    ("inside", "lead"),
+    [("Old <b>Town</b>", "Old "), ("<b>x</b>y", None), ("a<!---->b", "a"), ("", None)],
 )
 def test_lead_text(inside, lead):
     assert found(f"<a>{inside}</a>", "a")[0].lead_text() == lead
@@ -75,7 +76,9 @@ def test_any_text_can_be_read(html):
         element.attributes()
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "<p><b>", "&#9", "<a b='", "<script>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<!--", "<div>", "<p><b>", "&#9", "<a b='", "<script>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     for element in found("<main>" + piece * 50_000 + "9" * 9_000, "main, div div a"):

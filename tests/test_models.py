@@ -123,7 +123,8 @@ def test_reranking_keeps_every_card(spark, data_dir, sql):
 
 
 def test_too_few_rows_to_learn_from(spark):
-    rows = [doc(n, hotel_wifi=6.0, rate=rate, price=f"From ${n}") for n, rate in [(1, 5), (2, 7), (5, 9)]]
+    rates = {1: 5, 2: 7, 5: 9}
+    rows = [doc(n, hotel_wifi=6.0, rate=rate, price=f"From ${n}") for n, rate in rates.items()]
     for known_rows, rate in ((rows, 6.0), (rows[1:], 7.0), (rows[2:], 6.0)):
         predicted = learning.predict_ratings(frame(spark, "hotel_docs", known_rows))
         assert {row.predicted_rate for row in predicted.collect()} == {rate}
@@ -151,13 +152,15 @@ def test_segments_are_settled_and_repeatable(spark, data_dir, sql):
 def test_each_of_few_profiles_gets_a_segment(spark, levels):
     rows = [doc(n, **dict.fromkeys(SCORES, level)) for n, level in enumerate(levels)]
     result = segments.score_segments(frame(spark, "hotel_docs", rows)).collect()
-    assert {(row.segment, row.distance) for row in result} == {(n, 0) for n in range(len(set(levels)))}
+    assert {row.segment for row in result} == set(range(len(set(levels))))
+    assert {row.distance for row in result} == {0}
 
 
 def share_of_best(result, hotels: list[dict]) -> float:
     """Checks each pair against its true cosine; returns the sum over that of the best five."""
     df = Counter(word for hotel in hotels for word in set(hotel["words"]))
-    columns, described = {word: n for n, word in enumerate(df)}, sum(bool(h["words"]) for h in hotels)
+    columns = {word: n for n, word in enumerate(df)}
+    described = sum(bool(hotel["words"]) for hotel in hotels)
     weights = np.zeros((len(hotels), len(df)))
     for row, hotel in enumerate(hotels):
         for word in hotel["words"]:
@@ -177,7 +180,7 @@ def share_of_best(result, hotels: list[dict]) -> float:
 
 
 def test_similar_hotels_are_exact_in_small_countries(spark, data_dir, sql):
-    hotels = sql(f"WITH {HOTELS} SELECT doc_id, country, {tokens('description')} AS words FROM hotels")
+    hotels = sql(f"WITH {HOTELS} SELECT *, {tokens('description')} AS words FROM hotels")
     result = models.similar_hotels(spark, data_dir)
     assert share_of_best(result, hotels.to_pylist()) == pytest.approx(1, abs=1e-5)
 

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stayatlas.operators.directory import Directory
 from stayatlas.plans import crawl, store, traffic
 from stayatlas.plans.loader import Loader
 from stayatlas.site_profile import SiteProfile
@@ -20,7 +19,9 @@ from tests.support.tables import at, doc, fetch, frame, write_tables
 
 SITE = [
     fetch(1, "WORLD", "/", root_page([("/a", "A"), ("/b", "B"), ("/c", "C")])),
-    *(fetch(2 + n, "COUNTRIES", f"/{c}", link_list("cities", {"/t": "T"})) for n, c in enumerate("abc")),
+    fetch(2, "COUNTRIES", "/a", link_list("cities", {"/t": "T"})),
+    fetch(3, "COUNTRIES", "/b", link_list("cities", {"/t": "T"})),
+    fetch(4, "COUNTRIES", "/c", link_list("cities", {"/t": "T"})),
     fetch(5, "CITIES", "/t", link_list("hotels", {"/h": "Inn", "/gone": "Gone"})),
     fetch(6, "HOTELS", "/h", hotel_page()),
 ]
@@ -82,28 +83,29 @@ def test_a_cluster_needs_a_shared_folder():
 
 
 def test_stop_resume_append_and_redo(spark, workspace):
-    def directory(rows: list[dict]) -> Directory:
-        return Directory.read(frame(spark, "fetches", rows), SiteProfile(countries_per_chunk=1))
+    def loader(**options) -> Loader:
+        return Loader(workspace, SiteProfile(countries_per_chunk=1), **options)
 
     def saved() -> list[tuple]:
-        rows = Loader(workspace).store.read().groupBy("run_id", "chunk", "attempt").count()
+        rows = loader().store.read().groupBy("run_id", "chunk", "attempt").count()
         return sorted(map(tuple, rows.collect()))
 
-    whole = directory(SITE)
-    Loader(workspace, chunks_per_write=2).load(whole, run_id=1, stop_at_chunk=1)
+    whole = frame(spark, "fetches", SITE)
+    emptied = frame(spark, "fetches", [*SITE, fetch(7, "COUNTRIES", "/b", "", seconds=1)])
+    loader(chunks_per_write=2).load(whole, run_id=1, stop_at_chunk=1)
     assert saved() == [(1, 0, 1, 2)]
     assert any(path.name == "chunk=1" for path in files_in(workspace))
-    Loader(workspace, chunks_per_write=1).load(whole, run_id=1)
+    # The second attempt keeps to the pages of the first, though newer ones have come in.
+    loader(chunks_per_write=1).load(emptied, run_id=1)
     assert saved() == [(1, 0, 1, 2), (1, 1, 2, 2), (1, 2, 2, 2)]
 
     written = files_in(workspace)
-    Loader(workspace).load(whole, run_id=1)
+    loader().load(whole, run_id=1)
     assert files_in(workspace) == written
 
-    Loader(workspace).load(whole, run_id=2)
-    assert Loader(workspace).store.read().select("doc_id").distinct().count() == 12
-    emptied = directory([*SITE, fetch(7, "COUNTRIES", "/b", "", seconds=1)])
-    Loader(workspace).redo(emptied, run_id=3, chunk=1)
+    loader().load(whole, run_id=2)
+    assert loader().store.read().select("doc_id").distinct().count() == 12
+    loader().redo(emptied, run_id=3, chunk=1)
     assert saved() == [(1, 0, 1, 2), (1, 2, 2, 2), (2, 0, 1, 2), (2, 2, 1, 2)]
     assert files_in(workspace) > written
 
@@ -118,7 +120,7 @@ def test_running_again_gives_the_same_rows(spark, tmp_path, workspace, job):
 
 
 def test_exporting_again_adds_only_new_docs(spark, tmp_path, workspace):
-    docs = [doc(1, name='a\n"b" ', rate=float("nan")), doc(2, run_id=4, pictures=[None, ""])]
+    docs = [doc(1, name='a\n"b"\u2028', rate=float("nan")), doc(2, run_id=4, pictures=[None, ""])]
     for number in (1, 2, 2):
         data_dir = write_tables(tmp_path / f"in{number}", hotel_docs=docs[:number])
         store.export_document_lines(spark, data_dir, workspace.folder)
@@ -127,7 +129,7 @@ def test_exporting_again_adds_only_new_docs(spark, tmp_path, workspace):
         for path in Path(workspace.folder).rglob("*.json")
     }
     assert lines == {
-        "run_id=1": [{"doc_id": 1, "url": "u1", "name": 'a\n"b" '}],
+        "run_id=1": [{"doc_id": 1, "url": "u1", "name": 'a\n"b"\u2028'}],
         "run_id=4": [{"doc_id": 2, "url": "u2", "pictures": [None, ""]}],
     }
 

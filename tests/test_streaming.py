@@ -1,5 +1,6 @@
 """Streams with rows in random order, copies in later batches, and a crash after each batch."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,12 @@ from pyspark.errors import StreamingQueryException
 from stayatlas.schemas import INPUT_TABLES
 from stayatlas.sources.table import Workspace
 from stayatlas.streaming import results_sql
-from stayatlas.streaming.crawl import ActivityRates, HotelDetails, ReviewPairs
+from stayatlas.streaming.crawl import (
+    ActivityRates,
+    HotelDetails,
+    ReviewPairs,
+    WatermarkedActivityRates,
+)
 from stayatlas.streaming.store import DocumentIndexer, DocumentUpsert, PriceChanges
 from stayatlas.streaming.visitors import SearchSessions, TrendingCities
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of
@@ -59,6 +65,12 @@ def run_roughly(spark, folder: Path, table: str, make_job):
     ("make_job", "table", "statement"),
     [
         pytest.param(ActivityRates, "activity_points", results_sql.ACTIVITY_RATES, id="rates"),
+        pytest.param(
+            partial(WatermarkedActivityRates, lateness="3 days"),
+            "activity_points",
+            results_sql.ACTIVITY_RATES,
+            id="watermarked rates",
+        ),
         pytest.param(DocumentIndexer, "hotel_docs", results_sql.INDEX_STATISTICS, id="index"),
         pytest.param(PriceChanges, "hotel_docs", results_sql.PRICE_CHANGES, id="prices"),
         pytest.param(SearchSessions, "search_requests", results_sql.SEARCH_SESSIONS, id="sessions"),
@@ -92,7 +104,7 @@ def test_responses_give_the_same_as_in_one_batch(spark, tmp_path, make_job):
 
 
 def test_a_bound_on_lateness_drops_only_later_points(spark, tmp_path):
-    job = ActivityRates(Workspace(spark, str(tmp_path)), lateness="1 hour")
+    job = WatermarkedActivityRates(Workspace(spark, str(tmp_path)), lateness="1 hour")
     for hours in ([10], [9.5, 2]):
         points = [
             {"point_id": int(h * 2), "run_id": 1, "ts": at(h * 3600), "metric": "WORLD", "value": 1}

@@ -14,7 +14,7 @@ from tests.support.tables import at, frame
 NOT_OBJECTS = [
     *(None, "", " ", "null", "1", '"x"', "[]", "[{}]", "{", "{}}", "{}]", "{},", "{},{}", "{} x"),
     *('{},{"end":1}]', '{}],"x":[{}', "{'name':'a'}", '{"rate":NaN}', '{"rate":01}', '{"a":1,}'),
-    *('{"name":"\t"}', '{"name":"\\x"}', '{"x":"\\x"}', "﻿{}", "{/**/}", "{a:1}", '{"a":+1}'),
+    *('{"name":"\t"}', '{"name":"\\x"}', '{"x":"\\x"}', "\ufeff{}", "{/**/}", "{a:1}", '{"a":+1}'),
 ]
 VALUES = [
     *("null", "true", "0", "-0", "7", "10001", "-1", "7.0", "1e2", "-2.5E-1", "1" + "0" * 30),
@@ -35,10 +35,11 @@ def _strict(body: str | None) -> dict | None:
 
 
 def _objects(random: Random, names: list[str], values: list[str], number: int) -> list[str]:
-    def member() -> str:
-        return f'"{random.choice(names)}" : {random.choice(values)}'
+    def members() -> str:
+        count = random.randint(0, 3)
+        return ",".join(f'"{random.choice(names)}" : {random.choice(values)}' for _ in range(count))
 
-    whole = [f" {{{','.join(member() for _ in range(random.randint(0, 3)))}}}\n" for _ in range(number)]
+    whole = [f" {{{members()}}}\n" for _ in range(number)]
     return whole + [body[: random.randrange(len(body))] for body in whole[::10]]
 
 
@@ -48,11 +49,12 @@ def _judge_line(body: str | None) -> dict:
         return nothing | {"verdict": "not_object"}
     for name, kind in FIELD_TYPES.items():
         value = members.get(name)
+        is_strings = type(value) is list and {*map(type, value)} <= {str, type(None)}
         if kind == FLOAT and type(value) in (int, float):
             values[name] = float(np.float32(value))
         elif value is None or (kind == STRING and isinstance(value, str)):
             values[name] = value
-        elif name == "pictures" and type(value) is list and {*map(type, value)} <= {str, type(None)}:
+        elif name == "pictures" and is_strings:
             values[name] = value
         else:
             return nothing | {"verdict": "wrong_type"}
