@@ -68,27 +68,34 @@ def run_differences(docs: DataFrame) -> DataFrame:
         .select(F.inline(steps).alias("run_id", "previous_run_id"))
         .withColumn("stored_by", F.explode(F.array("run_id", "previous_run_id")))
     )
-    sides = (
-        docs.where(has_real_url())
-        .withColumnRenamed("run_id", "stored_by")
-        .withColumn("pictures", F.sort_array(F.array_distinct("pictures")))
-        .withColumn("doc", F.struct(*FIELDS))
-        .join(F.broadcast(comparisons), "stored_by")
-    )
+    stored = docs.withColumnRenamed("run_id", "stored_by")
+    sides = stored.join(F.broadcast(comparisons), "stored_by")
+    is_new = F.col("stored_by") == F.col("run_id")
+    return _differences(sides, ["run_id", "url", "previous_run_id"], is_new)
+
+
+def changes_to_store(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """How ``records``, which are unique by url, differ from the hotels of a store."""
+    sides = docs.unionByName(records, allowMissingColumns=True)
+    return _differences(sides, ["url"], is_new=F.isnull("doc_id"))
 
-    def latest_of(run: str) -> Column:
-        return F.max_by("doc", F.when(F.col("stored_by") == F.col(run), F.struct(*STORE_ORDER)))
 
-    paired = sides.groupBy("run_id", "url", "previous_run_id").agg(
-        latest_of("previous_run_id").alias("old"), latest_of("run_id").alias("new")
+def _differences(sides: DataFrame, keys: list[str], is_new: Column) -> DataFrame:
+    """Per key, the ``change`` from the latest old doc to the latest new one, if there is any."""
+    real = sides.where(has_real_url())
+    comparable = real.withColumn("pictures", F.sort_array(F.array_distinct("pictures")))
+
+    def latest_of(side: Column) -> Column:
+        return F.max_by(F.struct(*FIELDS), F.when(side, F.struct(*STORE_ORDER)))
+
+    paired = comparable.groupBy(*keys).agg(
+        latest_of(~is_new).alias("old"), latest_of(is_new).alias("new")
     )
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(FIELDS))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return paired.where(~old.eqNullSafe(new)).select(
-        "run_id",
-        "url",
-        "previous_run_id",
+        *keys,
         change.alias("change"),
         F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_fields"),
     )

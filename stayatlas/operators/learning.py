@@ -13,14 +13,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.functions.numbers import six_places, sum_if
 from stayatlas.functions.record import dollars, known
 from stayatlas.functions.text import distinct_tokens
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.joins import skew_join
-from stayatlas.operators.ranking import count_terms
 from stayatlas.operators.records import current_hotels
-from stayatlas.operators.serving import mark_opened, serve
+from stayatlas.operators.serving import Pages, mark_opened
 from stayatlas.schemas import SCORES, SEARCHED_FIELDS
 from stayatlas.sources.scratch import materialize
 
@@ -134,13 +134,14 @@ def rerank(searches: DataFrame, views: DataFrame, docs: DataFrame) -> DataFrame:
 
     A logistic model weighs each field's relevance, the hotel's rate and the place it was shown in.
     """
-    followed_up = views.select("request_id").distinct()
-    viewed = materialize(searches.join(followed_up, "request_id", "left_semi"))
-    index = SearchIndex.of(docs)
+    viewed = searches.join(views.select("request_id").distinct(), "request_id", "left_semi")
+    index, pages = together(
+        docs.sparkSession, lambda: SearchIndex.of(docs), lambda: Pages.of(viewed)
+    )
     # A search shows a bounded page, so these windows are bounded too.
     search = Window.partitionBy("request_id")
     cards = materialize(
-        mark_opened(serve(viewed, docs, index, "rate"), views)
+        mark_opened(pages.serve(docs, index, "rate"), views)
         .withColumn("fruitful", F.max("opened").over(search))
         .where("fruitful")
         .withColumns({"label": F.col("opened").cast("double"), "rate": known("rate")})
@@ -153,7 +154,7 @@ def rerank(searches: DataFrame, views: DataFrame, docs: DataFrame) -> DataFrame:
         *_with_gaps("rate", 0.0),
         F.log(F.row_number().over(search.orderBy("rank"))),
     ]
-    explained = cards.join(_field_relevance(cards, viewed, index), ["request_id", "doc_id"])
+    explained = cards.join(_field_relevance(cards, pages, index), ["request_id", "doc_id"])
     examples = materialize(explained.withColumn("features", _vector(features)))
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
     likeliest = search.orderBy(F.desc("prediction"), "rank")
@@ -167,14 +168,13 @@ def rerank(searches: DataFrame, views: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _field_relevance(cards: DataFrame, searches: DataFrame, index: SearchIndex) -> DataFrame:
+def _field_relevance(cards: DataFrame, pages: Pages, index: SearchIndex) -> DataFrame:
     """Each card's relevance to its search, in one column per searched field."""
-    queries = searches.selectExpr("request_id AS query_id", "search_text AS text")
-    terms = count_terms(queries).withColumnRenamed("query_id", "request_id")
+    terms = skew_join(pages.ranks, pages.terms, "query_id").select("request_id", "term", "weight")
     asked = cards.select("request_id", "doc_id").join(terms, "request_id")
     field, share = F.col("field"), F.col("weight") * F.col("score")
     return (
-        skew_join(asked, index.term_scores(terms), ["term", "doc_id"])
+        skew_join(asked, index.term_scores(pages.terms), ["term", "doc_id"])
         .groupBy("request_id", "doc_id")
         .agg(*(six_places(sum_if(field == name, share)).alias(name) for name in SEARCHED_FIELDS))
     )

@@ -21,6 +21,7 @@ from stayatlas.operators.proximity import CELL, TIE_MARGIN, in_cell, in_cells_ne
 from stayatlas.sources.scratch import materialize
 
 BLOCK_SIZE = 256
+_BLOCKS_PER_STRIPE = 64
 _RADII_PER_CELL = 4
 _CURVE_STEPS = 1 << 16
 
@@ -97,6 +98,9 @@ class SpotBlocks:
     def _pairs(self) -> DataFrame:
         """The blocks whose boxes have a ``gap`` within reach; ``whole`` if all their spots are."""
         others = self._blocks.drop("members").withColumnRenamed("block_id", "other_id")
+        # The blocks of a crowded cell are dealt into stripes, each joined in a task of its own.
+        others = others.withColumn("stripe", F.floor(F.col("block") / _BLOCKS_PER_STRIPE))
+        stripes = others.select(*self._keys, "stripe").distinct()
         homes = self._blocks.selectExpr(
             *self._keys, "block_id AS home_id", "low AS home_low", "high AS home_high"
         )
@@ -108,7 +112,7 @@ class SpotBlocks:
         span = across("greatest(high.{0}, home_high.{0}) - least(low.{0}, home_low.{0})")
         gap = across("greatest(low.{0} - home_high.{0}, home_low.{0} - high.{0}, 0)")
         return (
-            skew_join(near, others, self._keys)
+            skew_join(skew_join(near, stripes, self._keys), others, stripes.columns)
             .select(
                 "home_id",
                 "other_id",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.functions.record import is_placeholder
 from stayatlas.operators.directory import Directory
-from stayatlas.operators.history import rerun_report, run_ids
+from stayatlas.operators.history import changes_to_store, rerun_report, run_ids
 from stayatlas.operators.ranking import Queries, search_records
 from stayatlas.operators.records import (
     current_hotels,
@@ -110,12 +111,28 @@ def upsert_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     workspace = Workspace(spark, out_dir)
     table = workspace.table("hotels")
-    if not table.segments():
-        docs = read_input(spark, data_dir, "hotel_docs")
-        table.replace(current_hotels(docs, *FIELDS).select(*FIELDS, F.lit("kept").alias("action")))
-    records = materialize(encode_sentinels(Directory.read(_fetches(spark, data_dir)).records))
-    workspace.publish("placeholders", records.where(is_placeholder()))
-    return table.replace(merge_by_url(table.read(), one_record_per_url(records))).read()
+
+    def start_table() -> None:
+        if not table.segments():
+            hotels = current_hotels(read_input(spark, data_dir, "hotel_docs"), *FIELDS)
+            table.replace(hotels.select(*FIELDS, F.lit("kept").alias("action")))
+
+    def crawl() -> DataFrame:
+        records = materialize(encode_sentinels(Directory.read(_fetches(spark, data_dir)).records))
+        workspace.publish("placeholders", records.where(is_placeholder()))
+        return one_record_per_url(records)
+
+    _, changes = together(spark, start_table, crawl)
+    return table.replace(merge_by_url(table.read(), changes)).read()
+
+
+def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge: the hotels that the crawl adds, changes or no longer finds. Stores nothing.
+
+    A flood of 'removed' urls, or of changes to one field, means that the crawl or a selector broke.
+    """
+    records = encode_sentinels(Directory.read(_fetches(spark, data_dir)).records)
+    return changes_to_store(read_input(spark, data_dir, "hotel_docs"), one_record_per_url(records))
 
 
 def crawl_typed_records(

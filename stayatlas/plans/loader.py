@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.operators.crawl_reports import chunk_report, log_activity, stage_counts
 from stayatlas.operators.directory import Directory
 from stayatlas.operators.extraction import extract_pages
@@ -47,8 +48,13 @@ class Loader:
         run = f"run {run_id}"
         pages = self._pages.append(extract_pages(fetches, STAGES, self._site), run).read(run)
         directory = Directory(pages, self._site)
-        self.log_activity(directory, run_id, run)
+        together(
+            fetches.sparkSession,
+            lambda: self._save_chunks(directory, run_id, stop_at_chunk),
+            lambda: self.log_activity(directory, run_id, run),
+        )
 
+    def _save_chunks(self, directory: Directory, run_id: int, stop_at_chunk: int | None) -> None:
         finished = self.store.finished_chunks(run_id)
         attempt = 1 + max(finished.values(), default=0)
         sizes = {row.chunk: row for row in stage_counts(directory).collect()}

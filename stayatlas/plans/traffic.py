@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.operators import serving, suggestions, traffic
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.requests import SEARCH_COLUMNS, is_search, screen, searches_in
+from stayatlas.operators.serving import Pages
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.scratch import materialize
 from stayatlas.sources.table import Workspace
@@ -19,6 +21,12 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "hotel_docs", spread=True)
 
 
+def _cards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    docs, searches = _docs(spark, data_dir), _searches(spark, data_dir)
+    index, pages = together(spark, lambda: SearchIndex.of(docs), lambda: Pages.of(searches))
+    return pages.serve(docs, index, *columns)
+
+
 def screen_search_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -28,22 +36,29 @@ def screen_search_requests(
     judged = screen(requests).withColumn("body", F.when(refused, F.col("body")))
     judged, workspace = materialize(judged.distinct()), Workspace(spark, out_dir)
     quarantined = judged.where(refused).select(*requests.columns, "verdict")
-    workspace.publish("searches", judged.where(is_search()).select(*SEARCH_COLUMNS))
-    workspace.publish("refused_requests", quarantined)
+    together(
+        spark,
+        lambda: workspace.publish("searches", judged.where(is_search()).select(*SEARCH_COLUMNS)),
+        lambda: workspace.publish("refused_requests", quarantined),
+    )
     return judged.select("request_id", "verdict", "search_text", "page_from", "page_size")
 
 
 def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search with the result list it shows. The store is only read."""
-    docs = _docs(spark, data_dir)
-    return serving.serve(_searches(spark, data_dir), docs, SearchIndex.of(docs), "name", "price")
+    return _cards(spark, data_dir, "name", "price")
 
 
 def open_rate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure ranking quality: how often the card at each rank is opened."""
-    docs = _docs(spark, data_dir)
-    cards = serving.serve(_searches(spark, data_dir), docs, SearchIndex.of(docs))
-    return serving.open_rate_by_rank(cards, read_input(spark, data_dir, "card_views"))
+    views = read_input(spark, data_dir, "card_views")
+    return serving.open_rate_by_rank(_cards(spark, data_dir), views)
+
+
+def hotel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each hotel is shown and opened, to find those that no search brings up."""
+    views, docs = (read_input(spark, data_dir, name) for name in ("card_views", "hotel_docs"))
+    return serving.exposure(_cards(spark, data_dir, "url"), views, docs)
 
 
 def settled_searches(spark: SparkSession, data_dir: str, pause_seconds: int = 3) -> DataFrame:

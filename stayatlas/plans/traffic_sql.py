@@ -1,6 +1,7 @@
 """The exact jobs of `stayatlas.plans.traffic` in DuckDB SQL."""
 
 from stayatlas.plans.terms_sql import (
+    HOTELS,
     SEARCHES,
     SHOWN,
     VOCABULARY,
@@ -28,6 +29,14 @@ FROM ({SERVE_SEARCH_REQUESTS})
 LEFT JOIN (SELECT DISTINCT request_id, doc_id, true AS seen FROM card_views)
 USING (request_id, doc_id) GROUP BY rank"""
 
+HOTEL_EXPOSURE = f"""WITH {HOTELS},
+cards AS (
+    SELECT url, rank, seen FROM ({SERVE_SEARCH_REQUESTS}) JOIN hotel_docs USING (doc_id)
+    LEFT JOIN (SELECT DISTINCT request_id, doc_id, true AS seen FROM card_views)
+    USING (request_id, doc_id))
+SELECT url, doc_id, count(rank) AS shown, count(seen) AS opened, min(rank) AS best_rank
+FROM hotels LEFT JOIN cards USING (url) GROUP BY url, doc_id"""
+
 SETTLED_SEARCHES = f"""WITH {SEARCHES},
 typed AS (SELECT *, if(visitor_id IS NULL, request_id, NULL) AS alone FROM searches),
 {sessions_of("typed", "visitor_id, alone", 3)}

@@ -1,8 +1,11 @@
 """A stored full-text index that is built at once or kept current batch by batch."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.functions.record import has_real_url
 from stayatlas.operators.groups import latest
 from stayatlas.operators.index import SearchIndex, build_postings, field_totals
@@ -12,6 +15,7 @@ from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.scratch import materialize
 from stayatlas.sources.table import Workspace
 
+_PURGED = "purged up to here"
 _VERSIONS = struct_of(url=STRING, stored_at=TIMESTAMP, doc_id=LONG, replaced_id=LONG)
 
 
@@ -54,8 +58,9 @@ class IndexStore:
 
     def read(self) -> SearchIndex:
         postings = self._postings.read()
-        if self._versions.segments():
-            postings = postings.join(_replaced(self._versions.read()), "doc_id", "left_anti")
+        if batches := self._unpurged():
+            superseded = _replaced(self._versions.read(*batches))
+            postings = postings.join(superseded, "doc_id", "left_anti")
         terms, fields = self._terms.current(), self._fields.current()
         return SearchIndex(postings, terms.where("df > 0"), fields.where("n_docs > 0"))
 
@@ -66,8 +71,11 @@ class IndexStore:
     def rebuild(self, docs: DataFrame) -> "IndexStore":
         """Index exactly these docs."""
         postings = self._postings.restart_with(build_postings(docs, keep=["stored_at"]))
-        self._terms.restart_with(_term_changes(postings))
-        self._fields.restart_with(field_totals(postings))
+        together(
+            docs.sparkSession,
+            lambda: self._terms.restart_with(_term_changes(postings)),
+            lambda: self._fields.restart_with(field_totals(postings)),
+        )
         self._versions.clear()
         return self
 
@@ -76,8 +84,11 @@ class IndexStore:
         changes = self._postings.add(build_postings(docs, keep=["stored_at"]), label)
         if dropped is not None:
             changes = changes.unionByName(dropped.withColumn("tf", -F.col("tf")))
-        self._terms.add(_term_changes(changes), label)
-        self._fields.add(field_totals(changes), label)
+        together(
+            changes.sparkSession,
+            lambda: self._terms.add(_term_changes(changes), label),
+            lambda: self._fields.add(field_totals(changes), label),
+        )
 
     def upsert(self, docs: DataFrame, label: str) -> None:
         """Index the docs of a batch that are the latest of their real url, in place of older ones.
@@ -105,7 +116,15 @@ class IndexStore:
 
     def purge(self) -> None:
         """Rewrite the postings without those of superseded docs."""
-        self._postings.restart_with(self.read().postings)
+        if self._unpurged():
+            self._postings.restart_with(self.read().postings)
+            batches = self._versions.segments()
+            batches.pop(_PURGED, None)
+            self._versions.commit({**batches, _PURGED: None})
+
+    def _unpurged(self) -> list[str]:
+        """The batches that were upserted after the last purge."""
+        return list(takewhile(lambda label: label != _PURGED, reversed(self._versions.segments())))
 
 
 def _replaced(versions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from stayatlas.plans import crawl, frontier, links, pages
 from stayatlas.plans.loader import Loader
 from stayatlas.plans.terms_sql import HOTELS, ranking_of
+from stayatlas.schemas import FIELDS
 from stayatlas.site_profile import SITE_PREFIX
 from stayatlas.sources.table import Workspace
 from stayatlas.streaming.crawl import stream_hotel_details, stream_review_join
@@ -139,8 +140,9 @@ def test_selector_drift(spark, data_dir, plain):
 
 def test_load_stores_records_and_logs_activity(spark, data_dir, plain, tmp_path):
     assert_same_rows(crawl.crawl_and_load(spark, data_dir, str(tmp_path)), plain.coded_records)
-    loader = Loader(Workspace(spark, str(tmp_path)))
-    assert_same_rows(loader.activity.read(), activity_points(plain))
+    logged = Loader(Workspace(spark, str(tmp_path))).activity.read()
+    assert_same_rows(logged.drop("point_id"), activity_points(plain))
+    assert logged.select("point_id").distinct().count() == logged.count()
 
 
 def test_dry_run_logs_but_stores_nothing(spark, data_dir, plain, tmp_path):
@@ -192,17 +194,28 @@ def test_rerun_report(spark, data_dir, plain):
     assert_same_rows(crawl.crawl_rerun_append(spark, data_dir), expected)
 
 
-def test_upsert(spark, data_dir, plain, hotels):
+def test_upsert_and_its_preview(spark, data_dir, plain, hotels):
     def place(record: dict) -> list:
         return [(record[name] is None, record[name] or "") for name in ("country", "city", "name")]
 
+    def comparable(value):
+        return set(value) if isinstance(value, list) else value
+
     stored = {hotel["url"]: hotel | {"action": "kept"} for hotel in hotels}
-    changes = {
+    crawled = {
         record["url"]: record | {"action": "updated" if record["url"] in stored else "inserted"}
         for record in sorted(plain.coded_records, key=place, reverse=True)
         if record["url"] != "#"
     }
-    assert_same_rows(crawl.upsert_crawl(spark, data_dir), list((stored | changes).values()))
+    assert_same_rows(crawl.upsert_crawl(spark, data_dir), list((stored | crawled).values()))
+
+    changes = [(url, "added", None) for url in crawled.keys() - stored.keys()]
+    changes += [(url, "removed", None) for url in stored.keys() - crawled.keys()]
+    for url in stored.keys() & crawled.keys():
+        names = [n for n in FIELDS if comparable(stored[url][n]) != comparable(crawled[url][n])]
+        changes += [(url, "changed", ",".join(sorted(names)))] if names else []
+    expected = [dict(zip(("url", "change", "changed_fields"), change)) for change in changes]
+    assert_same_rows(crawl.crawl_changes(spark, data_dir), expected)
 
 
 def test_search_over_a_fresh_crawl(spark, data_dir, plain):
