@@ -97,15 +97,12 @@ def lost_subtrees(directory: Directory, docs: DataFrame) -> DataFrame:
     )
 
 
-def orphan_pages(directory: Directory, fetches: DataFrame) -> DataFrame:
+def orphan_pages(directory: Directory) -> DataFrame:
     """The country, city and hotel pages that no path from a root leads to.
 
     Such a page is ``listed`` if a page above links to it, which is then an orphan as well.
-    Hotel pages need not be extracted for this: a directory read down to CITIES is enough.
     """
     stage, site, page = F.col("stage"), directory.site, ["stage", "url"]
-    answered = stage.isin(COUNTRIES, CITIES, HOTELS) & F.col("html").isNotNull()
-    fetched = fetches.where(answered).select(*page, "fetched_at")
     target = site.absolute_url(F.col("href"))
     listed = (
         directory.pages.where(stage.isin(COUNTRIES, CITIES))
@@ -116,18 +113,13 @@ def orphan_pages(directory: Directory, fetches: DataFrame) -> DataFrame:
             F.lit(True).alias("listed"),
         )
     )
-    reached = directory.requests.select(*page, F.lit(True).alias("reached"))
-    facts = (
-        fetched.unionByName(listed, allowMissingColumns=True)
-        .unionByName(reached, allowMissingColumns=True)
-        .groupBy(*page)
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            (F.count("listed") > 0).alias("listed"),
-            (F.count("reached") > 0).alias("reached"),
-        )
+    return (
+        directory.pages.where(stage.isin(COUNTRIES, CITIES, HOTELS))
+        .select(*page, "fetched_at")
+        .join(directory.requests.select(*page).distinct(), page, "left_anti")
+        .join(listed.distinct(), page, "left")
+        .fillna(False, ["listed"])
     )
-    return facts.where(F.col("fetched_at").isNotNull() & ~F.col("reached")).drop("reached")
 
 
 def assign_workers(frontier: DataFrame, keys: Sequence[str], workers: int) -> DataFrame:

@@ -39,6 +39,13 @@ class Directory:
         pages = extract_pages(fetches, STAGES[: STAGES.index(down_to) + 1], site)
         return cls(pages if down_to == WORLD else materialize_columns(pages, "stage"), site)
 
+    @classmethod
+    def outline(cls, fetches: DataFrame, site: SiteProfile = DEFAULT_SITE) -> "Directory":
+        """Read the links, and only note which hotel pages there are. Not for `records`."""
+        skipped = (F.col("stage") == HOTELS) & F.col("html").isNotNull()
+        blanked = fetches.withColumn("html", F.when(skipped, "").otherwise(F.col("html")))
+        return cls.read(blanked, site, down_to=HOTELS)
+
     def only(self, chunks: Sequence[int]) -> "Directory":
         """The part of the directory below the countries of some chunks."""
         return Directory(self.pages, self.site, chunks)

@@ -85,23 +85,26 @@ def predict_ratings(docs: DataFrame) -> DataFrame:
 def predict_prices(docs: DataFrame) -> DataFrame:
     """For each hotel, the dollar price that its words, ratings and place suggest.
 
-    A ridge regression explains the log price by the commonest words of names and descriptions.
-    What is left is averaged per country and then per city, so any number of places fits.
+    A ridge regression explains the log price by the commonest countries and words of names and
+    descriptions. What is left is averaged per country and per city, so any number of places fits.
     """
     hotels = current_hotels(
         docs, "country", "city", "name", "description", dollars(), *map(known, ("rate", *SCORES))
     )
     kept = ["doc_id", "country", "city", "dollars", "label"]
     named = F.transform(distinct_tokens("name"), lambda word: F.concat(F.lit("name:"), word))
+    country = F.array(F.concat_ws("", F.lit("country:"), "country"))
     described = materialize(
         hotels.withColumns({"label": F.log("dollars"), "mean_score": _mean_score()}).select(
             *kept,
             _role("doc_id", "unpriced").alias("role"),
-            F.concat(named, distinct_tokens("description")).alias("words"),
+            F.concat(country, named, distinct_tokens("description")).alias("words"),
             _vector([*_with_gaps("rate", 0.0), *_with_gaps("mean_score", 0.0)]).alias("features"),
         )
     )
-    model = LinearRegression(regParam=0.02, solver="normal")
+    # The fewer hotels there are per word, the more the words' weights are held back.
+    penalty = _MOST_PRICE_WORDS / (described.where(_TRAINING).count() + 1)
+    model = LinearRegression(regParam=penalty, solver="normal")
     fitted = _predict(_with_common_words(described), model, default=F.lit(_DEFAULT_LOG_PRICE))
     fitted = fitted.select(*kept, "role", "prediction")
     for place in (["country"], ["country", "city"]):

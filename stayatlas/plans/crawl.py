@@ -17,7 +17,7 @@ from stayatlas.operators.records import (
 )
 from stayatlas.plans.fetcher import fetch_levels
 from stayatlas.plans.loader import Loader
-from stayatlas.schemas import FIELDS, HOTELS, WORLD
+from stayatlas.schemas import FIELDS, WORLD
 from stayatlas.site_profile import SITE_PREFIX, SiteProfile
 from stayatlas.sources.http import DEFAULT_CLIENT, HttpClient
 from stayatlas.sources.index_store import IndexStore
@@ -150,7 +150,7 @@ def crawl_activity_log(
 ) -> DataFrame:
     """Log one point per directory or hotel page that the crawl reaches, by stage and chunk."""
     loader = Loader(Workspace(spark, out_dir))
-    directory = Directory.read(_fetches(spark, data_dir), down_to=HOTELS)
+    directory = Directory.outline(read_input(spark, data_dir, "fetches"))
     loader.log_activity(directory, run_id, f"run {run_id}")
     return loader.activity.read().drop("point_id", "run_id")
 

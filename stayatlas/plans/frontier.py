@@ -77,5 +77,4 @@ def lost_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fetched pages that no path from a root leads to."""
-    fetches = read_input(spark, data_dir, "fetches")
-    return crawl_reports.orphan_pages(_directory(spark, data_dir), fetches)
+    return crawl_reports.orphan_pages(Directory.outline(read_input(spark, data_dir, "fetches")))

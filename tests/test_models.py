@@ -49,10 +49,10 @@ def test_price_quantiles(spark, data_dir, sql):
             assert min(abs(place - share * count) for place in places) <= 0.01 * count + 1
 
 
-def error_ratio(rows: pd.DataFrame, truth: pd.Series, predicted: pd.Series) -> float:
+def error_ratio(rows: pd.DataFrame, truth: pd.Series, predicted: pd.Series, least=500) -> float:
     """The held-out error as a share of that of always predicting the training mean."""
     test, mean = rows.role == "test", truth[rows.role == "train"].mean()
-    assert test.sum() >= 500
+    assert test.sum() >= least
     return (predicted - truth)[test].abs().mean() / (mean - truth)[test].abs().mean()
 
 
@@ -66,6 +66,11 @@ def test_held_out_prices(spark, data_root):
     assert error_ratio(rows, np.log(rows.dollars), np.log(rows.predicted_dollars)) <= 0.8
 
 
+def test_prices_beat_the_mean_in_a_small_store(spark, data_root):
+    rows = models.learn_prices(spark, str(data_root / "sf0.01")).where("dollars > 0").toPandas()
+    assert error_ratio(rows, np.log(rows.dollars), np.log(rows.predicted_dollars), 50) < 1
+
+
 def test_held_out_ranking(spark, data_root):
     cards = models.learn_ranking(spark, str(data_root / "sf0.1")).where("role = 'test' AND opened")
     best = cards.toPandas().groupby("request_id")[["base_rank", "new_rank"]].min()
