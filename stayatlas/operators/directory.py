@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stayatlas.functions.text import normalize_country
 from stayatlas.operators.extraction import extract_pages
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import sized, skew_join
 from stayatlas.schemas import CITIES, COUNTRIES, FETCH_FAILED, HOTELS, OK, REVIEWS, STAGES, WORLD
 from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
-from stayatlas.sources.scratch import materialize_columns
+from stayatlas.sources.scratch import materialize, materialize_columns
 
 
 def chunk_of(country_pos: Column, site: SiteProfile) -> Column:
@@ -39,6 +39,23 @@ class Directory:
         pages = extract_pages(fetches, STAGES[: STAGES.index(down_to) + 1], site)
         return cls(pages if down_to == WORLD else materialize_columns(pages, "stage"), site)
 
+    @classmethod
+    def read_chunks(
+        cls, fetches: DataFrame, chunks: Sequence[int], site: SiteProfile = DEFAULT_SITE
+    ) -> "Directory":
+        """Some chunks alone. Of hotel and review pages, only those that they lead to are parsed."""
+
+        def pages_at(stage: str, urls: DataFrame) -> DataFrame:
+            of_stage = fetches.where(F.col("stage") == stage)
+            wanted = skew_join(of_stage, sized(urls.toDF("url").distinct()), "url", "left_semi")
+            return materialize(extract_pages(wanted, [stage], site))
+
+        listed = cls.read(fetches, site, down_to=CITIES).only(chunks)
+        hotels = pages_at(HOTELS, listed.hotel_links.select("fetch_url"))
+        reviews = pages_at(REVIEWS, hotels.select("details.values.reviews_url"))
+        below = hotels.unionByName(reviews, allowMissingColumns=True)
+        return cls(listed.pages.unionByName(below, allowMissingColumns=True), site, chunks)
+
     @classmethod
     def outline(cls, fetches: DataFrame, site: SiteProfile = DEFAULT_SITE) -> "Directory":
         """Read the links, and only note which hotel pages there are. Not for `records`."""

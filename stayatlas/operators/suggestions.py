@@ -34,18 +34,15 @@ def completions(docs: DataFrame, longest_prefix: int = 10, per_prefix: int = 5)
 
 def zero_hit_phrases(searches: DataFrame, docs: DataFrame) -> DataFrame:
     """The searched phrases none of whose words any doc holds, with how often they were tried."""
-    phrases = materialize(
-        searches.groupBy(F.array_join(tokens("search_text"), " ").alias("phrase")).agg(
-            F.count("*").alias("searches"),
-            F.count_distinct("visitor_id").alias("visitors"),
-            F.max("requested_at").alias("last_at"),
-        )
-    )
-    words = phrases.select(
-        digest("phrase").alias("digest"), F.explode(F.split("phrase", " ")).alias("term")
+    counted = searches.groupBy(F.array_join(tokens("search_text"), " ").alias("phrase")).agg(
+        F.count("*").alias("searches"),
+        F.count_distinct("visitor_id").alias("visitors"),
+        F.max("requested_at").alias("last_at"),
     )
+    phrases = materialize(counted.withColumn("digest", digest("phrase")))
+    words = phrases.select("digest", F.explode(F.split("phrase", " ")).alias("term"))
     with_hits = skew_join(words, vocabulary(docs), "term", "left_semi")
-    return phrases.join(with_hits, digest("phrase") == F.col("digest"), "left_anti")
+    return phrases.join(with_hits, "digest", "left_anti").drop("digest")
 
 
 def corrections(searches: DataFrame, docs: DataFrame, least_length: int = 4) -> DataFrame:

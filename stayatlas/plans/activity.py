@@ -7,21 +7,36 @@ from stayatlas.sources.inputs import read_input
 
 
 def activity_timeline(spark: SparkSession, data_dir: str, width: str = "1 hour") -> DataFrame:
-    """Chart crawl activity: the pages fetched per window of time and metric."""
+    """Chart crawl activity: the pages fetched per window of time and metric.
+
+    All runs count together. Malformed metrics are kept as they are, and empty windows give no row.
+    """
     return activity.timeline(read_input(spark, data_dir, "activity_points"), width)
 
 
 def chunk_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size, duration and throughput of every chunk of every run."""
+    """Report the size, duration and throughput of every chunk of every run.
+
+    ``hotel_pages_so_far`` adds up the run's chunks in numeric order. Malformed metrics are left
+    out.
+    """
     return activity.chunk_progress(read_input(spark, data_dir, "activity_points"))
 
 
 def activity_stalls(spark: SparkSession, data_dir: str, pause_seconds: int = 300) -> DataFrame:
-    """Find the periods in which a running crawl fetched nothing."""
+    """Find the periods in which a running crawl fetched nothing.
+
+    One row per gap between consecutive points of a run that is longer than ``pause_seconds``, with
+    the metrics on either side.
+    """
     return activity.stalls(read_input(spark, data_dir, "activity_points"), pause_seconds)
 
 
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each run's log against what it stored, which exposes dry runs and lost work."""
+    """Check each run's log against what it stored, which exposes dry runs and lost work.
+
+    Each logged hotel page should have left one doc; ``unexplained`` is the difference. The verdict
+    is 'nothing_stored', 'balanced' or 'differs'.
+    """
     points = read_input(spark, data_dir, "activity_points")
     return activity.reconcile(points, read_input(spark, data_dir, "hotel_docs"))

@@ -55,7 +55,11 @@ def crawl_and_load(
 
 
 def crawl_dry_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract everything without storing it, and count each chunk's links, pages and pictures."""
+    """Extract everything without storing it, and count each chunk's links, pages and pictures.
+
+    One row per chunk. Its hotel links split into pages that are ok, missing and unreadable, which
+    shows a broken selector before any record is saved.
+    """
     return crawl_and_load(spark, data_dir, out_dir, dry_run=True)
 
 
@@ -95,7 +99,11 @@ def crawl_redo_chunk(
 
 
 def crawl_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the crawl to the docs of earlier runs, and report per country how much repeats."""
+    """Append the crawl to the docs of earlier runs, and report per country how much repeats.
+
+    The store has no key, so nothing is replaced. ``repeats`` counts the docs beyond the first of
+    each real url, and ``new_urls`` the urls that the country did not have before.
+    """
     docs, loader = read_input(spark, data_dir, "hotel_docs"), Loader(Workspace(spark, out_dir))
     run_id = max(run_ids(docs), default=0) + 1
     loader.store.import_docs(docs)
@@ -138,7 +146,11 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_typed_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one record per hotel link, with nulls and page statuses in place of codes."""
+    """Store one record per hotel link, with nulls and page statuses in place of codes.
+
+    ``page_status`` and ``review_status`` are 'ok', 'fetch_failed' or 'parse_failed'. The values of
+    a page that is not 'ok' are null; the link's own columns are always there.
+    """
     records = Directory.read(_fetches(spark, data_dir)).records.select(
         "chunk", *FIELDS, "review_total", "page_status", "review_status"
     )
@@ -148,7 +160,11 @@ def crawl_typed_records(
 def crawl_activity_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: int = 1
 ) -> DataFrame:
-    """Log one point per directory or hotel page that the crawl reaches, by stage and chunk."""
+    """Log one point per directory or hotel page that the crawl reaches, by stage and chunk.
+
+    A page counts once, under the least chunk that links to it, with a metric such as
+    'CITIES_chunk2'. Missing pages and review pages give no point.
+    """
     loader = Loader(Workspace(spark, out_dir))
     directory = Directory.outline(read_input(spark, data_dir, "fetches"))
     loader.log_activity(directory, run_id, f"run {run_id}")

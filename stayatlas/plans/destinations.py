@@ -7,25 +7,44 @@ from stayatlas.sources.inputs import read_input
 
 
 def destination_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up supply, mean rating and median price for every city, every country and the world."""
+    """Sum up supply, mean rating and median price for every city, every country and the world.
+
+    Current hotels count. A null country or city is a place of its own, which ``level`` tells from a
+    total. Codes enter no mean or median.
+    """
     return destinations.rollup(read_input(spark, data_dir, "hotel_docs"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the price bands of every country: its 10th, 50th, 90th and 99th percentile."""
+    """Estimate the price bands of every country: its 10th, 50th, 90th and 99th percentile.
+
+    Only current hotels with a dollar price count. Each estimate is an amount that occurs in the
+    country.
+    """
     return destinations.price_quantiles(read_input(spark, data_dir, "hotel_docs"))
 
 
 def top_hotels_per_city(spark: SparkSession, data_dir: str, per_city: int = 3) -> DataFrame:
-    """List each city's best hotels, overall and for each review score."""
+    """List each city's best hotels, overall and for each review score.
+
+    One row per city, ``aspect`` and rank. Namesake cities in different countries stay apart, and
+    ties go to the least doc_id.
+    """
     return destinations.top_hotels(read_input(spark, data_dir, "hotel_docs"), per_city)
 
 
 def best_value_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hotels in each city that no other beats on both price and rating."""
+    """Find the hotels in each city that no other beats on both price and rating.
+
+    Hotels that are equal in both stay or go together. Within a city, dearer rows have higher rates.
+    """
     return destinations.best_value(read_input(spark, data_dir, "hotel_docs"))
 
 
 def misplaced_hotels(spark: SparkSession, data_dir: str, radius_km: float = 100.0) -> DataFrame:
-    """Flag the hotels whose coordinates put them far from the rest of their city."""
+    """Flag the hotels whose coordinates put them far from the rest of their city.
+
+    A city's centre is the median of its hotels' positions, and it needs at least three. ``swapped``
+    tells whether exchanging latitude and longitude would fix a hotel.
+    """
     return destinations.misplaced(read_input(spark, data_dir, "hotel_docs"), radius_km)

@@ -19,17 +19,28 @@ def _directory(spark: SparkSession, data_dir: str, down_to: str = CITIES) -> Dir
 
 
 def country_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each root page's country links in order, grouped in chunks of nine."""
+    """List each root page's country links in order, grouped in chunks of nine.
+
+    Links without an href are skipped and take no ``country_pos``. In ``country``, each run of
+    characters other than ASCII letters, digits and '_' becomes one '_'.
+    """
     return _directory(spark, data_dir, WORLD).countries
 
 
 def city_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every country link into the city links on its page."""
+    """Expand every country link into the city links on its page.
+
+    ``city`` is the link's text up to its first child element. A city that is linked twice, or
+    reached through two country links, has two rows.
+    """
     return _directory(spark, data_dir, COUNTRIES).cities
 
 
 def hotel_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every city link into hotel links, each with the url at which it is fetched."""
+    """Expand every city link into hotel links, each with the url at which it is fetched.
+
+    Repeats at any level multiply. ``fetch_url`` is the url in the locale that quotes dollars.
+    """
     return _directory(spark, data_dir).hotel_links
 
 
@@ -41,7 +52,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_frontier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workers: int = 128
 ) -> DataFrame:
-    """Hand the hotel links to fetch workers, one folder each, and report each worker's load."""
+    """Hand the hotel links to fetch workers, one folder each, and report each worker's load.
+
+    Links that agree in country, city and name share a ``worker``; ``worker_rows`` counts that
+    worker's links. The job fails if a row is lost or doubled on the way.
+    """
     links = _directory(spark, data_dir).hotel_links.select(*HOTEL_KEY, "url")
     assigned = crawl_reports.assign_workers(links, HOTEL_KEY, workers).hint("rebalance", "worker")
     handed = Workspace(spark, out_dir).publish("frontier", assigned, partition_by=["worker"])
@@ -53,7 +68,10 @@ def rebalance_frontier(
 
 
 def partition_sizes(spark: SparkSession, data_dir: str, partitions: int = 128) -> DataFrame:
-    """Count each frontier's rows per physical partition, before and after rebalancing."""
+    """Count each frontier's rows per physical partition, before and after rebalancing.
+
+    One row per frontier, phase and non-empty partition. A few large ones expose skew.
+    """
     directory = _directory(spark, data_dir)
     frontiers = {
         "countries": directory.countries,
@@ -70,11 +88,19 @@ def partition_sizes(spark: SparkSession, data_dir: str, partitions: int = 128) -
 
 
 def lost_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the countries and cities that yield nothing, and count the known hotels lost there."""
+    """Find the countries and cities that yield nothing, and count the known hotels lost there.
+
+    One row per distinct link whose page is missing or lists nothing, as ``cause`` tells.
+    ``known_hotels`` counts the store's hotels with that country and, for a city link, that city.
+    """
     docs = read_input(spark, data_dir, "hotel_docs")
     return crawl_reports.lost_subtrees(_directory(spark, data_dir), docs)
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fetched pages that no path from a root leads to."""
+    """Find the fetched pages that no path from a root leads to.
+
+    One row per country, city or hotel page. It is ``listed`` if an unreached page above links to
+    it, so that it was lost with its subtree.
+    """
     return crawl_reports.orphan_pages(Directory.outline(read_input(spark, data_dir, "fetches")))

@@ -14,25 +14,39 @@ def globe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def globe_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a pyramid of map tiles by level, so that the globe can show hotels at any zoom."""
+    """Store a pyramid of map tiles by level, so that the globe can show hotels at any zoom.
+
+    Level 0 has two tiles of 180 degrees, and each level down to 10 halves their sides. A tile has
+    its hotels' number, their mean coordinates and the best rated of them.
+    """
     tiles = globe.tile_pyramid(read_input(spark, data_dir, "hotel_docs"))
     return Workspace(spark, out_dir).publish("tiles", tiles, partition_by=["level"])
 
 
 def flight_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute how far the camera flies, in a straight line, for every opened card."""
+    """Compute how far the camera flies, in a straight line, for every opened card.
+
+    The flight ends 700 m above the doc. Every view has a row; its distance is null if the doc is
+    unknown or not located, or the camera's position is impossible.
+    """
     views = read_input(spark, data_dir, "card_views")
     return globe.flight_distances(views, read_input(spark, data_dir, "hotel_docs"))
 
 
 def best_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the camera flies for each saved query: high above its first hit."""
+    """Find where the camera flies for each saved query: high above its first hit.
+
+    The first hit may be a placeholder or lack coordinates; x, y and z are then null.
+    """
     queries = Queries.of(read_input(spark, data_dir, "saved_queries"))
     return globe.best_hit_locations(read_input(spark, data_dir, "hotel_docs", spread=True), queries)
 
 
 def nearest_hotels(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Find the hotels closest to each viewpoint, however far away they are."""
+    """Find the hotels closest to each viewpoint, however far away they are.
+
+    Distances are straight lines from the viewpoint at its height. Ties go to the least doc_id.
+    """
     viewpoints = read_input(spark, data_dir, "viewpoints")
     return globe.nearest_hotels(read_input(spark, data_dir, "hotel_docs"), viewpoints, count)
 
@@ -40,24 +54,40 @@ def nearest_hotels(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
 def search_near_viewpoints(
     spark: SparkSession, data_dir: str, text: str = "spa pool garden", radius_km: float = 50.0
 ) -> DataFrame:
-    """Find the hotels that best match a text around each viewpoint."""
+    """Find the hotels that best match a text around each viewpoint.
+
+    Up to 50 per viewpoint, by relevance. Statistics come from all current hotels, so a hotel has
+    the same score for every viewpoint.
+    """
     docs = read_input(spark, data_dir, "hotel_docs", spread=True)
     return globe.search_near(docs, read_input(spark, data_dir, "viewpoints"), text, radius_km)
 
 
 def hotel_neighbours(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
-    """Compare every hotel with those around it: their number, the nearest, price and rating."""
+    """Compare every hotel with those around it: their number, the nearest, price and rating.
+
+    One row per located hotel, whatever its city. Hotels on the same spot are neighbours, and the
+    means leave the hotel itself out.
+    """
     return neighbourhoods.neighbours(read_input(spark, data_dir, "hotel_docs"), radius_km)
 
 
 def hotel_districts(
     spark: SparkSession, data_dir: str, radius_km: float = 0.5, least_hotels: int = 5
 ) -> DataFrame:
-    """Find the dense hotel districts, and tell core hotels from border ones and from noise."""
+    """Find the dense hotel districts, and tell core hotels from border ones and from noise.
+
+    A hotel is core if ``least_hotels``, itself included, lie within the radius. Chains of core
+    hotels form a district, which is named after its least core doc_id.
+    """
     docs = read_input(spark, data_dir, "hotel_docs")
     return neighbourhoods.districts(docs, radius_km, least_hotels)
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the urls under which one house is listed, by shared pictures or by name and place."""
+    """Group the urls under which one house is listed, by shared pictures or by name and place.
+
+    One row per hotel. A picture that more than five hotels show is stock and ties nothing;
+    namesakes must lie within 100 m. ``group_id`` is the group's least doc_id.
+    """
     return neighbourhoods.duplicate_listings(read_input(spark, data_dir, "hotel_docs"))

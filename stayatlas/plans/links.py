@@ -7,10 +7,18 @@ from stayatlas.sources.inputs import read_input
 
 
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow all links from the roots to any depth, to see what a free crawl would reach."""
+    """Follow all links from the roots to any depth, to see what a free crawl would reach.
+
+    One row per url that has a page. ``depth`` is its least number of links from a root, null if
+    there is no path, and ``parent_url`` the least url one step nearer that links to it.
+    """
     return link_graph.link_depths(read_input(spark, data_dir, "fetches", spread=True))
 
 
 def hotel_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank hotel pages by the links between them, to within 1%, to pick which to refetch first."""
+    """Rank hotel pages by the links between them, to within 1%, to pick which to refetch first.
+
+    ``importance`` is PageRank with damping 0.85, scaled to mean 1. Repeated links count once, and
+    links of a page to itself not at all.
+    """
     return link_graph.hotel_link_rank(read_input(spark, data_dir, "fetches", spread=True))

@@ -74,7 +74,7 @@ class Loader:
 
     def redo(self, fetches: DataFrame, run_id: int, chunk: int) -> None:
         """Replace all stored rows of one chunk, even by none. Other chunks are not touched."""
-        directory = Directory.read(fetches, self._site).only([chunk])
+        directory = Directory.read_chunks(fetches, [chunk], self._site)
         self.log_activity(directory, run_id, f"run {run_id} chunk {chunk}")
         staged = self.store.stage(encode_sentinels(directory.records), run_id, attempt=1)
         self.store.finish_chunk(staged, run_id, attempt=1, chunk=chunk, replace=True)

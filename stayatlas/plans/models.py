@@ -8,17 +8,28 @@ from stayatlas.sources.inputs import read_input
 
 
 def learn_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the overall rating from the review scores, to fill it in where a page showed none."""
+    """Learn the overall rating from the review scores, to fill it in where a page showed none.
+
+    One row per hotel with any score. Its ``role`` is 'unrated', 'test' (held out) or 'train'.
+    """
     return learning.predict_ratings(read_input(spark, data_dir, "hotel_docs"))
 
 
 def learn_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a dollar price for every hotel, including those whose label gives none."""
+    """Estimate a dollar price for every hotel, including those whose label gives none.
+
+    The model sees place, name, description and ratings. A hotel's ``role`` is 'unpriced', 'test'
+    (held out) or 'train'.
+    """
     return learning.predict_prices(read_input(spark, data_dir, "hotel_docs"))
 
 
 def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from opened cards how to weigh field matches and ratings, and reorder result lists."""
+    """Learn from opened cards how to weigh field matches and ratings, and reorder result lists.
+
+    One row per card of each search that led to an opened card, with the ``base_rank`` it was shown
+    at and its ``new_rank``. Searches with the role 'test' are held out.
+    """
     return learning.rerank(
         searches_in(read_input(spark, data_dir, "search_requests", spread=True)),
         read_input(spark, data_dir, "card_views"),
@@ -27,10 +38,17 @@ def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Group hotels into segments by their profile of review scores."""
+    """Group hotels into segments by their profile of review scores.
+
+    One row per hotel with all seven scores, with its ``distance`` from the mean of its segment.
+    """
     return segments.score_segments(read_input(spark, data_dir, "hotel_docs"), count)
 
 
 def similar_hotels(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Offer for each hotel the others in its country with the most similar descriptions."""
+    """Offer for each hotel the others in its country with the most similar descriptions.
+
+    ``similarity`` is the true cosine of TF-IDF weights. The choice of partners is exact in small
+    countries; in large ones it is approximate and audited against an exact search.
+    """
     return similarity.similar_hotels(read_input(spark, data_dir, "hotel_docs"), count)

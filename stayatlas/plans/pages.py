@@ -17,14 +17,23 @@ from stayatlas.sources.table import Workspace
 
 
 def page_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the fetch log to a table of one page per stage and url, and describe its rows."""
+    """Reduce the fetch log to a table of one page per stage and url, and describe its rows.
+
+    The page is the latest fetch with a body; a later failure does not displace it. A url whose
+    ``attempts`` were all ``failures`` keeps its row, without a page.
+    """
     pages = fetch_log.snapshot(read_input(spark, data_dir, "fetches"))
     stored = Workspace(spark, out_dir).publish("pages", pages, partition_by=["stage"])
     return stored.withColumn("html_chars", F.length("html").cast("long")).drop("html")
 
 
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the elements that each selector of ``page_selectors`` finds in its stage's pages."""
+    """List the elements that each selector of ``page_selectors`` finds in its stage's pages.
+
+    One row per selector, page and element, with ``pos`` in document order. ``lead_text`` ends at
+    the first child element or comment; ``text`` is all text inside. A selector outside the
+    supported part of CSS matches nothing.
+    """
     selectors = selectors_by_stage(read_input(spark, data_dir, "page_selectors"))
     responses = read_input(spark, data_dir, "fetches", spread=True).select(*RESPONSE, "html")
     found = list_elements(latest_pages(match_stage_selectors(responses, selectors)), "url")
@@ -35,7 +44,10 @@ def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_foreign_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull navigation links and article headings from ``pages``, another site's malformed HTML."""
+    """Pull navigation links and article headings from ``pages``, another site's malformed HTML.
+
+    One row per page, selector and element, with its text and its unresolved href.
+    """
     pages = read_input(spark, data_dir, "pages", spread=True).select("page_id", "html")
     matched = match_selectors(pages, {"nav_link": "nav a", "heading": "article h1"})
     return list_elements(matched, "page_id").select(
@@ -63,17 +75,29 @@ def extract_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how requests ended and how long they took, per day and stage."""
+    """Report how requests ended and how long they took, per day and stage.
+
+    The ``outcome`` is 'no_answer', 'http_error', 'empty' or 'ok'. Retries and refetches all count,
+    and the shares of a day and stage add up to 1.
+    """
     return fetch_log.failure_report(read_input(spark, data_dir, "fetches"))
 
 
 def retry_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store, by stage, the urls to fetch again because their latest request failed."""
+    """Store, by stage, the urls to fetch again because their latest request failed.
+
+    Only a 2xx answer with a body is good. ``failures`` counts the requests since the last good one,
+    so that hopeless urls can be given up.
+    """
     urls = fetch_log.urls_to_retry(read_input(spark, data_dir, "fetches"))
     return Workspace(spark, out_dir).publish("retries", urls, partition_by=["stage"])
 
 
 def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notice a redesign: each selector's daily hit rate, next to that of all earlier days."""
+    """Notice a redesign: each selector's daily hit rate, next to that of all earlier days.
+
+    Every 2xx response with a body counts, not only a url's latest. A ``share`` far below
+    ``earlier_share`` means that the markup has changed.
+    """
     selectors = selectors_by_stage(read_input(spark, data_dir, "page_selectors"))
     return fetch_log.selector_drift(read_input(spark, data_dir, "fetches", spread=True), selectors)

@@ -15,18 +15,29 @@ from stayatlas.sources.table import Workspace
 
 
 def result_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the card shown for each doc but placeholders: stars, cover, price and links."""
+    """Store the card shown for each doc but placeholders: stars, cover, price and links.
+
+    Each point of the rating, to the nearest whole one, is half a star; the cover is the first
+    picture. Repeated urls each keep their card.
+    """
     shown = cards.result_cards(read_input(spark, data_dir, "hotel_docs"))
     return Workspace(spark, out_dir).publish("cards", shown)
 
 
 def picture_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every doc's gallery slides with their captions."""
+    """List every doc's gallery slides with their captions.
+
+    Null, empty and '#' pictures are skipped, but still count in titles such as '2 / 5'.
+    """
     return cards.picture_gallery(read_input(spark, data_dir, "hotel_docs"))
 
 
 def format_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn stored descriptions into the HTML of the detail view."""
+    """Turn stored descriptions into the HTML of the detail view.
+
+    The text is trimmed and escaped. Line feeds become blank lines, except in the closing list of
+    languages and facts, which is set tight.
+    """
     return cards.format_descriptions(read_input(spark, data_dir, "hotel_docs"))
 
 

@@ -22,7 +22,11 @@ def _saved_queries(spark: SparkSession, data_dir: str) -> Queries:
 
 
 def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store postings and statistics of city, country, name and description; return the postings."""
+    """Store postings and statistics of city, country, name and description; return the postings.
+
+    A posting counts a term in one field of one doc (``tf``), next to that field's length (``dl``).
+    Every doc is indexed. There is no stemming, stop list or accent folding.
+    """
     index = IndexStore(Workspace(spark, out_dir)).rebuild(_docs(spark, data_dir)).read()
     return index.postings.select("field", "term", "doc_id", "tf", "dl")
 
@@ -47,7 +51,11 @@ def update_search_index(
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute, per field and term, the corpus statistics that relevance ranking needs."""
+    """Compute, per field and term, the corpus statistics that relevance ranking needs.
+
+    ``df`` counts the docs that hold the term. ``n_docs`` and the mean length ``avgdl`` cover the
+    docs with any token in the field.
+    """
     return SearchIndex.of(_docs(spark, data_dir)).statistics()
 
 
@@ -70,12 +78,19 @@ def search_top_hotels(
 def score_matches(
     spark: SparkSession, data_dir: str, text: str = "Belmovra garden Inn, garden Averlo"
 ) -> DataFrame:
-    """Score every doc that matches a text, and show what each field contributes."""
+    """Score every doc that matches a text, and show what each field contributes.
+
+    This explains a ranking: the four field scores add up to ``score``, and ``matched_terms`` counts
+    the distinct words found. A word that the text repeats weighs that much more.
+    """
     return ranking.explain_matches(_docs(spark, data_dir), text)
 
 
 def search_batch(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Find the best docs for every saved query."""
+    """Find the best docs for every saved query.
+
+    Every doc competes, placeholders and repeated urls included. Texts without a match give no rows.
+    """
     queries = _saved_queries(spark, data_dir)
     return ranking.search_batch(queries.index(_docs(spark, data_dir)), queries, size)
 
@@ -89,11 +104,19 @@ def search_distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up all matches of each saved query by country."""
+    """Sum up all matches of each saved query by country.
+
+    Current hotels count, each once and however they rank. ``all_terms`` counts those that hold
+    every word of the text.
+    """
     return ranking.facets_by_country(_docs(spark, data_dir), _saved_queries(spark, data_dir))
 
 
 def prefix_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store up to five completions for every prefix of a word in a place or hotel name."""
+    """Store up to five completions for every prefix of a word in a place or hotel name.
+
+    The search box sends every keystroke, but only whole words match. Prefixes have up to ten
+    characters, and words that more hotels have come first.
+    """
     suggestions = completions(read_input(spark, data_dir, "hotel_docs"))
     return Workspace(spark, out_dir).publish("completions", suggestions)

@@ -35,7 +35,11 @@ def load_document_lines(
 def export_document_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the store as JSON Lines, one folder per run, and return what the files read as."""
+    """Export the store as JSON Lines, one folder per run, and return what the files read as.
+
+    Null fields are left out, as are NaN and infinity, which JSON cannot hold. Exporting to the same
+    place again adds only the docs that it lacks.
+    """
     docs = read_input(spark, data_dir, "hotel_docs")
     folder = Workspace(spark, out_dir).path("documents")
     export_documents(docs, folder)
@@ -45,33 +49,56 @@ def export_document_lines(
 
 
 def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store only the latest doc of each url; docs without a real url get a table of their own."""
+    """Store only the latest doc of each url; docs without a real url get a table of their own.
+
+    The survivor is unchanged, codes and all. ``copies`` counts the url's docs, and
+    ``first_stored_at`` is when the first of them came.
+    """
     docs, workspace = read_input(spark, data_dir, "hotel_docs"), Workspace(spark, out_dir)
     workspace.publish("docs_without_url", docs.where(~has_real_url()))
     return workspace.publish("compacted_docs", records.compact(docs))
 
 
 def decode_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored failure codes into nulls and statuses, and price labels into numbers."""
+    """Turn the stored failure codes into nulls and statuses, and price labels into numbers.
+
+    One row per doc, fit for averaging. Ratings outside 0 to 10 and impossible coordinates become
+    null too; a placeholder keeps only its ``page_status``.
+    """
     return records.decode_sentinels(read_input(spark, data_dir, "hotel_docs"))
 
 
 def hotel_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each hotel's versions of name, rating and price, with the time each was valid."""
+    """Store each hotel's versions of name, rating and price, with the time each was valid.
+
+    A version is a stretch of consecutive docs that agree in all three, so a return to earlier
+    values starts a new one. The open version has no ``valid_to``.
+    """
     versions = history.versions(read_input(spark, data_dir, "hotel_docs"))
     return Workspace(spark, out_dir).publish("hotel_history", versions)
 
 
 def run_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hotels that each run added, removed or changed, and the fields that changed."""
+    """List the hotels that each run added, removed or changed, and the fields that changed.
+
+    Within a run, a url's latest doc stands for it. Pictures compare as sets. The first run has
+    nothing to be compared with and gives no rows.
+    """
     return history.run_differences(read_input(spark, data_dir, "hotel_docs"))
 
 
 def last_good_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair hotels whose latest review fetch failed with the scores that an earlier run got."""
+    """Repair hotels whose latest review fetch failed with the scores that an earlier run got.
+
+    All seven come from one doc, ``source_doc_id``: the url's latest with any score in 0 to 10.
+    ``repaired`` tells whether that is an older doc.
+    """
     return history.last_good_scores(read_input(spark, data_dir, "hotel_docs"))
 
 
 def store_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count failures, gaps, repeats and impossible values per run and country."""
+    """Count failures, gaps, repeats and impossible values per run and country.
+
+    Placeholders count as failed pages and in no column of gaps. Any other doc may count in several.
+    """
     return history.quality_report(read_input(spark, data_dir, "hotel_docs"))

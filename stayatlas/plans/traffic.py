@@ -30,7 +30,11 @@ def _cards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def screen_search_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge every request; store the searches, and quarantine denied and malformed requests."""
+    """Screen every request; store the searches, and quarantine denied and malformed requests.
+
+    One row per request. PUT and DELETE are 'denied', and all else but a POST to the search path is
+    'other'. A 'search' has a strict JSON body with a text, and page bounds from 0 to 10,000 if any.
+    """
     requests = read_input(spark, data_dir, "search_requests", spread=True)
     refused = F.col("verdict").isin("denied", "malformed")
     judged = screen(requests).withColumn("body", F.when(refused, F.col("body")))
@@ -45,44 +49,74 @@ def screen_search_requests(
 
 
 def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged search with the result list it shows. The store is only read."""
+    """Answer every logged search with the result list it shows. The store is only read.
+
+    One row per request and card on its page. Placeholders are hidden after ranking, which leaves
+    gaps in ``rank``.
+    """
     return _cards(spark, data_dir, "name", "price")
 
 
 def open_rate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure ranking quality: how often the card at each rank is opened."""
+    """Measure ranking quality: how often the card at each rank is opened.
+
+    A card counts as opened once, however often it was. Views of docs that the search did not show
+    are ignored.
+    """
     views = read_input(spark, data_dir, "card_views")
     return serving.open_rate_by_rank(_cards(spark, data_dir), views)
 
 
 def hotel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each hotel is shown and opened, to find those that no search brings up."""
+    """Count how often each hotel is shown and opened, to find those that no search brings up.
+
+    One row per hotel. The cards of all docs with its url count; ``best_rank`` is null if none was
+    shown.
+    """
     views, docs = (read_input(spark, data_dir, name) for name in ("card_views", "hotel_docs"))
     return serving.exposure(_cards(spark, data_dir, "url"), views, docs)
 
 
 def settled_searches(spark: SparkSession, data_dir: str, pause_seconds: int = 3) -> DataFrame:
-    """Collapse keystroke-by-keystroke requests into the texts that visitors meant."""
+    """Collapse keystroke-by-keystroke requests into the texts that visitors meant.
+
+    One row per burst of a visitor's searches, with the id and text of the last. A search by an
+    unknown visitor is a burst of its own.
+    """
     return traffic.settled_searches(_searches(spark, data_dir), pause_seconds)
 
 
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the phrases for which visitors were told that no hotel matches."""
+    """Find the phrases for which visitors were told that no hotel matches.
+
+    A phrase is a text's words, lower-cased and joined by spaces. It has no hits if no doc holds any
+    of them.
+    """
     return suggestions.zero_hit_phrases(_searches(spark, data_dir), _docs(spark, data_dir))
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest an indexed word, one edit away, for each searched word that the index lacks."""
+    """Suggest an indexed word, one edit away, for each searched word that the index lacks.
+
+    One row per word of at least four characters. Of several candidates, the one in the most docs
+    wins; without any, the suggestion is null.
+    """
     return suggestions.corrections(_searches(spark, data_dir), _docs(spark, data_dir))
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct visitors and texts per day, and visitors per trailing week."""
+    """Estimate distinct visitors and texts per day, and visitors per trailing week.
+
+    The number of searches is exact. The estimates have a standard error of 0.4%.
+    """
     return traffic.daily_reach(_searches(spark, data_dir))
 
 
 def frequent_search_terms(
     spark: SparkSession, data_dir: str, least_share: float = 0.005
 ) -> DataFrame:
-    """Find the words that dominate search traffic."""
+    """Find the words that dominate search traffic.
+
+    One row per word that at least ``least_share`` of all searches hold, with their exact number.
+    """
     return traffic.frequent_terms(_searches(spark, data_dir), least_share)

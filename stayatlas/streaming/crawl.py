@@ -171,12 +171,20 @@ def stream_activity_rates(
 def stream_hotel_details(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the fetch log into a table of each hotel page's current details."""
+    """Stream the fetch log into a table of each hotel page's current details.
+
+    A url's latest answer wins, even an unreadable one. An older answer that comes late changes
+    nothing.
+    """
     fetches = read_input(spark, data_dir, "fetches", spread=True)
     return HotelDetails(Workspace(spark, out_dir)).backfill(fetches)
 
 
 def stream_review_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the fetch log into pairs of a hotel page and the review page fetched right after."""
+    """Stream the fetch log into pairs of a hotel page and the review page fetched right after.
+
+    One row per readable hotel response. Without a review response within five minutes after it, its
+    status is 'fetch_failed'. Either side may arrive first.
+    """
     fetches = read_input(spark, data_dir, "fetches", spread=True)
     return ReviewPairs(Workspace(spark, out_dir)).backfill(fetches)

@@ -106,7 +106,11 @@ class PriceChanges(StreamJob):
 def stream_document_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the JSON lines into the store's hotel table, quarantining those that don't apply."""
+    """Stream the JSON lines into the store's hotel table, quarantining those that don't apply.
+
+    Per url, the latest version gives all 19 fields, so a late line never overwrites a newer one.
+    ``line_id`` is null where the stored doc stayed.
+    """
     job = DocumentUpsert(Workspace(spark, out_dir)).seed(read_input(spark, data_dir, "hotel_docs"))
     return job.backfill(read_input(spark, data_dir, "doc_lines", spread=True))
 
@@ -114,7 +118,10 @@ def stream_document_upsert(
 def stream_index_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the docs into a full-text index whose ranking statistics stay current."""
+    """Stream the docs into a full-text index whose ranking statistics stay current.
+
+    Returns the statistics per field and term, with the time at which the term was first stored.
+    """
     docs = read_input(spark, data_dir, "hotel_docs", spread=True)
     return DocumentIndexer(Workspace(spark, out_dir)).backfill(docs)
 
@@ -122,6 +129,9 @@ def stream_index_documents(
 def stream_price_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the docs into a table of price changes, which late docs correct."""
+    """Stream the docs into a table of price changes, which late docs correct.
+
+    One row per doc whose dollar price differs from that of the url's priced doc before it.
+    """
     docs = read_input(spark, data_dir, "hotel_docs")
     return PriceChanges(Workspace(spark, out_dir)).backfill(docs)
