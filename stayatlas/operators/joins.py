@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.sources.scratch import materialize
@@ -25,6 +25,19 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], stripe: Column
+) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Its input is too small for adaptive execution to split. So each left row is first copied to
+    the values of ``stripe`` that its key has on the right, and then joined with each on its own.
+    """
+    right = right.withColumn("_stripe", stripe)
+    stripes = right.select(*keys, "_stripe").distinct()
+    return skew_join(skew_join(left, stripes, keys), right, stripes.columns).drop("_stripe")
+
+
 def sized(lookup: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """Count a narrow join side, and have it broadcast if it is small, or else shuffled.
 

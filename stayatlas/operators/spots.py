@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.functions.geo import AXES, length
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import fan_out_join
 from stayatlas.operators.ordered import OrderedGroups
 from stayatlas.operators.proximity import CELL, TIE_MARGIN, in_cell, in_cells_near
 from stayatlas.sources.scratch import materialize
@@ -98,9 +98,6 @@ class SpotBlocks:
     def _pairs(self) -> DataFrame:
         """The blocks whose boxes have a ``gap`` within reach; ``whole`` if all their spots are."""
         others = self._blocks.drop("members").withColumnRenamed("block_id", "other_id")
-        # The blocks of a crowded cell are dealt into stripes, each joined in a task of its own.
-        others = others.withColumn("stripe", F.floor(F.col("block") / _BLOCKS_PER_STRIPE))
-        stripes = others.select(*self._keys, "stripe").distinct()
         homes = self._blocks.selectExpr(
             *self._keys, "block_id AS home_id", "low AS home_low", "high AS home_high"
         )
@@ -112,7 +109,7 @@ class SpotBlocks:
         span = across("greatest(high.{0}, home_high.{0}) - least(low.{0}, home_low.{0})")
         gap = across("greatest(low.{0} - home_high.{0}, home_low.{0} - high.{0}, 0)")
         return (
-            skew_join(skew_join(near, stripes, self._keys), others, stripes.columns)
+            fan_out_join(near, others, self._keys, F.floor(F.col("block") / _BLOCKS_PER_STRIPE))
             .select(
                 "home_id",
                 "other_id",

@@ -93,10 +93,12 @@ class IndexStore:
     def upsert(self, docs: DataFrame, label: str) -> None:
         """Index the docs of a batch that are the latest of their real url, in place of older ones.
 
-        The postings of a superseded doc disappear for readers at once, and from disk at `purge`.
+        The postings of a superseded doc are hidden from readers at once, and dropped at `purge`.
         """
         if label in self._versions.segments():
             return
+        if not self._versions.segments() and self._postings.segments().keys() - {label}:
+            raise ValueError("this index holds every doc of each url; clear it before upserting")
         version = F.struct(*STORE_ORDER)
         held = self._versions.read().groupBy("url").agg(F.max(version).alias("held"))
         offered = docs.where(has_real_url()).select("url", *STORE_ORDER)

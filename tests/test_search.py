@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,15 @@ def test_paging_through_a_stored_index(spark, three_hotels):
         search(three_hotels, "paris", size=10_001)
 
 
+def test_a_full_build_is_sorted_by_term_and_takes_no_upserts(spark, three_hotels, tmp_path):
+    store = IndexStore(Workspace(spark, str(tmp_path))).rebuild(three_hotels.coalesce(1))
+    (postings,) = (tmp_path / "index" / "postings").rglob("*.parquet")
+    terms = pq.read_table(postings)["term"].to_pylist()
+    assert terms and terms == sorted(terms)
+    with pytest.raises(ValueError, match="clear it"):
+        store.upsert(three_hotels, "run 1")
+
+
 @pytest.mark.parametrize("size", [1, 12])
 def test_bulk_ranking_equals_scoring_every_match(spark, as_if_large, size):
     random, words = Random(size), [f"w{n}" for n in range(400)]
@@ -72,7 +82,7 @@ def test_bulk_ranking_equals_scoring_every_match(spark, as_if_large, size):
     assert few.few_terms and many.few_terms is None
     expected = rows_of(search_batch(index, few, size))
     assert_same_rows(search_batch(index, many, size), expected)
-    bags, hits = best_docs(index, many.terms.withColumn("depth", F.lit(size)), tokens_per_shard=300)
+    bags, hits = best_docs(index, many.terms.withColumn("depth", F.lit(size)), tokens_per_shard=40)
     assert_same_rows(bags.join(hits, "bag_id").drop("bag_id"), expected)
 
 

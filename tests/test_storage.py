@@ -76,10 +76,16 @@ def test_small_batches_are_merged_as_they_pile_up(spark, workspace):
     assert len(reopened().segments()) <= 4
 
 
-def test_a_cluster_needs_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_uses_the_shared_folder_that_it_names():
+    folders = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(cluster) == shared_folder(cluster) == "hdfs:///shared"
+    assert folders == [None, "hdfs:///shared"]
 
 
 def test_stop_resume_append_and_redo(spark, workspace):
