@@ -31,7 +31,7 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, {"table"})),
     "option": ({"option"}, _SPECIAL),
-    "body": ({"head"}, ()),
+    "body": ({"head"}, set()),
 }
 
 _TOKEN = re.compile(
@@ -112,12 +112,14 @@ class _Tree:
         if self.stack[-1].lead_end is None:
             self.stack[-1].lead_end = len(self.pieces)
 
-    def close(self, tags, shields) -> bool:
+    def close(self, tags: set[str], shields: set[str]) -> None:
         """End the innermost open element among ``tags``, unless a shield is nested deeper."""
+        if not any(map(self.open_tags.get, tags)):
+            return
         depth = len(self.stack) - 1
         while self.stack[depth].tag not in tags:
-            if not depth or self.stack[depth].tag in shields:
-                return False
+            if self.stack[depth].tag in shields:
+                return
             depth -= 1
         closing, inner = self.stack[depth].tag, self.stack[depth + 1 :]
         if closing not in _INLINE or not any(element.tag in _SPECIAL for element in inner):
@@ -126,7 +128,6 @@ class _Tree:
                 if element.tag in _INLINE and closing not in _TABLE_PARTS:
                     self.interrupted[element.tag] = element.source
         self.finish(depth)
-        return True
 
     def resume_inline(self) -> None:
         """Inline elements that another tag cut short go on where content goes on."""

@@ -77,7 +77,7 @@ def test_any_text_can_be_read(html):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<!--", "<div>", "<p><b>", "&#9", "<a b='", "<script>"]
+    "piece", ["<", "<a ", "<!--", "<div>", "<div><li></li>", "<p><b>", "&#9", "<a b='", "<script>"]
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
