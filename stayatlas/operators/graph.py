@@ -58,12 +58,18 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
     shuffled = ends * (random.Random(seed).getrandbits(63) | 1)
     priority, seen_at, places = np.unique(shuffled, return_index=True, return_inverse=True)
     nodes, (one, other) = ends[seen_at], places.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = least_connected(len(nodes), one, other)
+    yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priority[root]})
+
+
+def least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes below ``count``, the least one that these in-memory edges lead to."""
+    root = np.arange(count)
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priority[root]})
+    return root
 
 
 def breadth_first(

@@ -90,6 +90,13 @@ class OrderedGroups:
         return replace(self, sliced=scanned.where("_real").drop("_real"))
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place in its group as ``name``, gapless from 0; ties come in any order."""
+    wrapped = rows.select(*keys, *order, F.struct("*").alias("_row"))
+    counted = OrderedGroups.of(wrapped, keys, order).with_running(_ahead=before(F.sum, F.lit(1)))
+    return counted.rows.select("_row.*", F.coalesce("_ahead", F.lit(0)).alias(name))
+
+
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1
 ) -> DataFrame:

@@ -13,18 +13,18 @@ _LEAST_BYTES_PER_TASK = 96 << 10
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or else the table ``name`` that a job stored there.
 
-    Ask for ``spread`` ahead of parsing or tokenising. It shuffles a table that is too small for
-    its scan to occupy every core, and leaves larger tables as they are.
+    Ask for ``spread`` ahead of parsing or tokenising; see `spread_small`.
     """
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
     if files.exists(spark, path):
         rows = spark.read.schema(schema).parquet(path)
     else:
         rows = Workspace(spark, data_dir).table(name).read().select(schema.names)
-    return _spread(rows) if spread else rows
+    return spread_small(rows) if spread else rows
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def spread_small(rows: DataFrame) -> DataFrame:
+    """Shuffle a table that is too small for its scan to occupy every core; leave a larger one."""
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(paths) >= cores:
