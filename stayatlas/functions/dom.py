@@ -1,14 +1,18 @@
 """Reads one page into a flat list of elements. Runs inside tasks, because Spark's XPath
 functions reject the unclosed tags of real pages.
 
-It follows HTML5 on tokens, entities, raw text, void elements, implied end tags and unclosed
-inline tags. It does not invent a missing html, head, body or tbody, nor move misplaced content.
+It follows HTML5 on tokens, entities, raw text, templates, implied tags and misnested inline tags,
+in time proportional to the page. It does not invent a missing html, head or body, nor move
+misplaced content out of a table.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from html.entities import html5
+from itertools import takewhile
+from operator import attrgetter
 
 # Element categories of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,26 +24,39 @@ _BLOCKS = _HEADINGS | set(
     table ul""".split()
 )
 _SCOPES = set("applet caption html marquee object table td template th".split())
-_TABLE_PARTS = set("table tbody td tfoot th thead tr".split())
+_ROW_GROUPS = {"tbody", "tfoot", "thead"}
+_TABLE_PARTS = _ROW_GROUPS | set("caption col colgroup table td th tr".split())
 _SPECIAL = _BLOCKS | _SCOPES | _TABLE_PARTS | {"body", "button", "head", "select"}
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _SPECIAL - {"address", "div", "p"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, {"table"})),
     "option": ({"option"}, _SPECIAL),
     "body": ({"head"}, set()),
 }
 
+# For a part of a table: the parts that may hold it, and the one that is implied if none is open.
+_HOLDERS = {
+    **dict.fromkeys(("td", "th"), ({"tr"}, "tr")),
+    "tr": (_ROW_GROUPS, "tbody"),
+    "col": ({"colgroup"}, "colgroup"),
+}
+# The standard's bound on how many blocks one misnested end tag moves.
+_MOST_HOISTS = 8
+
+# Inside a comment in a script, a nested script's end tag does not end the outer one.
+_SCRIPT = r"script[\s/>]"
+_IN_COMMENT = rf"(?!-->|</{_SCRIPT})."
+_SCRIPT_COMMENT = rf"<!(?=--)(?:<{_SCRIPT}(?:{_IN_COMMENT})*+(?:</{_SCRIPT})?|{_IN_COMMENT})*+"
 _TOKEN = re.compile(
-    r"""([^<]*+(?:<(?![A-Za-z!?]|/.)[^<]*+)*+)                                    # text, and then
-    (?:<(/)?((?<!/)(?=[sStT])((?i:script|style|title|textarea))(?=[\s/>])         # a raw-text tag
+    rf"""([^<]*+(?:<(?![A-Za-z!?]|/.)[^<]*+)*+)                                   # text, and then
+    (?:<(/)?((?<!/)(?i:(?=[instx])((script)|style|title|textarea                  # a raw-text tag
+                                   |iframe|noembed|noframes|xmp))(?=[\s/>])
             |[A-Za-z][^\s/>]*+)                                                   # or another,
         ([^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+)(>?)           # its attributes,
-        (?(4)([^<]*+(?:<(?!/(?i:\4)[\s/>])[^<]*+)*+))                             # its raw text;
+        (?(5)(?i:[^<]++|{_SCRIPT_COMMENT}|<(?!/{_SCRIPT}))*+                      # its script
+            |(?(4)([^<]*+(?:<(?!/(?i:\4)[\s/>])[^<]*+)*+)))                       # or raw text;
       |(<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?)                               # or a comment
       |\Z)""",
     re.ASCII | re.DOTALL | re.VERBOSE,
@@ -61,11 +78,12 @@ def _decode_in_attribute(entity: re.Match) -> str:
 class Element:
     """Its descendants are the elements of the page after ``index`` and before ``stop``."""
 
-    __slots__ = ("tag", "source", "index", "stop", "parent", "pieces", "start", "lead_end", "end")
+    __slots__ = "tag source parent children opened index stop pieces start end".split()
 
-    def __init__(self, tag: str, source: str, index: int, parent: int, pieces: list[str]):
-        self.tag, self.source, self.index, self.parent = tag, source, index, parent
-        self.pieces, self.start, self.lead_end = pieces, len(pieces), None
+    def __init__(self, tag: str, source: str, parent: "Element | None", opened: float):
+        self.tag, self.source, self.parent, self.opened = tag, source, parent, opened
+        # Elements, texts, and None for each comment.
+        self.children = []
 
     def attributes(self) -> dict[str, str]:
         found = {}
@@ -82,52 +100,74 @@ class Element:
 
     def lead_text(self) -> str | None:
         """The text before the first child element or comment, if there is any."""
-        end = self.end if self.lead_end is None else self.lead_end
-        return "".join(map(_decode, self.pieces[self.start : end])) or None
+        lead = takewhile(lambda child: isinstance(child, str), self.children)
+        return "".join(map(_decode, lead)) or None
 
 
 class _Tree:
+    """The open elements are ``top`` and its ancestors. ``opened`` grows inwards; 0 is closed."""
+
     def __init__(self):
-        self.elements, self.pieces = [], []
-        self.stack = [Element("", "", -1, -1, self.pieces)]
-        self.open_tags = defaultdict(int)
+        self.root = self.top = Element("", "", None, 1)
+        self.by_tag = defaultdict(list)
         self.interrupted = {}
 
     def open(self, tag: str, source: str = "") -> None:
-        parent = self.stack[-1]
-        element = Element(tag, source, len(self.elements), parent.index, self.pieces)
-        if parent.lead_end is None:
-            parent.lead_end = element.start
-        self.elements.append(element)
-        self.stack.append(element)
-        self.open_tags[tag] += 1
-
-    def finish(self, depth: int = -1) -> Element:
-        element = self.stack.pop(depth)
-        element.stop, element.end = len(self.elements), len(self.pieces)
-        self.open_tags[element.tag] -= 1
-        return element
-
-    def comment(self) -> None:
-        if self.stack[-1].lead_end is None:
-            self.stack[-1].lead_end = len(self.pieces)
-
-    def close(self, tags: set[str], shields: set[str]) -> None:
+        element = Element(tag, source, self.top, self.top.opened + 1)
+        self.top.children.append(element)
+        self.by_tag[tag].append(element)
+        self.top = element
+
+    def finish(self) -> None:
+        self.forget(self.top)
+        self.top = self.top.parent
+
+    def forget(self, element: Element) -> None:
+        element.opened, alike = 0, self.by_tag[element.tag]
+        while alike and not alike[-1].opened:
+            alike.pop()
+
+    def innermost(self, tags: Iterable[str]) -> Element:
+        """The innermost open element among ``tags``, or the root."""
+        found = (alike[-1] for alike in map(self.by_tag.get, tags) if alike)
+        return max(found, key=attrgetter("opened"), default=self.root)
+
+    def unwind(self, holder: Element) -> None:
+        """End everything that is open inside an element."""
+        while self.top is not holder:
+            if self.top.tag in _INLINE and holder.tag not in _TABLE_PARTS | {"template"}:
+                self.interrupted = {self.top.tag: self.top.source} | self.interrupted
+            self.finish()
+
+    def close(self, tags: Iterable[str], shields: Iterable[str]) -> None:
         """End the innermost open element among ``tags``, unless a shield is nested deeper."""
-        if not any(map(self.open_tags.get, tags)):
+        closing = self.innermost(tags)
+        if closing is self.root:
             return
-        depth = len(self.stack) - 1
-        while self.stack[depth].tag not in tags:
-            if self.stack[depth].tag in shields:
-                return
-            depth -= 1
-        closing, inner = self.stack[depth].tag, self.stack[depth + 1 :]
-        if closing not in _INLINE or not any(element.tag in _SPECIAL for element in inner):
-            for element in inner:
+        if closing is not self.top and self.innermost(shields).opened > closing.opened:
+            return
+        for _ in range(_MOST_HOISTS):
+            if closing.tag not in _INLINE or self.innermost(_SPECIAL).opened < closing.opened:
+                self.unwind(closing)
                 self.finish()
-                if element.tag in _INLINE and closing not in _TABLE_PARTS:
-                    self.interrupted[element.tag] = element.source
-        self.finish(depth)
+                return
+            closing = self.hoist(closing)
+
+    def hoist(self, inline: Element) -> Element:
+        """Move the first open block out of an inline element, whose copy wraps its content."""
+        block = inline
+        while block.tag not in _SPECIAL:
+            self.forget(block)
+            block = block.children[-1]
+        inline.parent.children.append(block.parent.children.pop())
+        copy = Element(inline.tag, inline.source, block, block.opened + 0.5)
+        block.parent, block.children, copy.children = inline.parent, [copy], block.children
+        if self.top is block:
+            self.top = copy
+        else:
+            copy.children[-1].parent = copy
+        self.by_tag[copy.tag].append(copy)
+        return copy
 
     def resume_inline(self) -> None:
         """Inline elements that another tag cut short go on where content goes on."""
@@ -136,26 +176,39 @@ class _Tree:
         self.interrupted = {}
 
     def start_tag(self, tag: str, source: str) -> None:
-        if tag in _IMPLIED_ENDS:
+        if tag in _TABLE_PARTS and tag != "table":
+            if not self.make_room_in_table(tag):
+                return
+        elif tag in _IMPLIED_ENDS:
             self.close(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS and self.open_tags["p"]:
+        if tag in _BLOCKS and self.by_tag["p"]:
             self.close({"p"}, _SCOPES)
-        if tag == "a" or (tag in _HEADINGS and self.stack[-1].tag in _HEADINGS):
+        if tag == "a" or (tag in _HEADINGS and self.top.tag in _HEADINGS):
             self.end_tag(tag)
         if self.interrupted and tag not in _SPECIAL:
             self.resume_inline()
         self.open(tag, source)
-        if tag in _VOID or (self.open_tags["svg"] and source.endswith("/")):
+        if tag in _VOID or (self.by_tag["svg"] and source.endswith("/")):
             self.finish()
 
+    def make_room_in_table(self, part: str) -> bool:
+        """Make the top a fit holder for a part of a table; outside of a table there is none."""
+        holders, implied = _HOLDERS.get(part, ({"table"}, None))
+        holder = self.innermost([*holders, "table", "template"])
+        if holder.tag in holders:
+            self.unwind(holder)
+        elif holder.tag == "table":
+            self.start_tag(implied, "")
+        return holder.tag in _TABLE_PARTS
+
     def end_tag(self, tag: str) -> None:
         if tag in ("body", "html") or self.interrupted.pop(tag, None) is not None:
             return
-        if self.stack[-1].tag == tag:
+        if self.top.tag == tag:
             self.finish()
         elif tag in _HEADINGS:
             self.close(_HEADINGS, _SCOPES)
-        elif self.open_tags[tag]:
+        elif self.by_tag[tag]:
             self.close({tag}, _shields(tag))
         elif tag in ("p", "br"):
             self.open(tag)
@@ -164,30 +217,54 @@ class _Tree:
 
 def _shields(tag: str) -> set[str]:
     """The elements that an end tag cannot reach out of."""
+    if tag == "template":
+        return set()
     if tag in _TABLE_PARTS:
-        return {"table"}
+        return {"table", "template"}
     if tag == "li":
         return _SCOPES | {"ol", "ul"}
     return _SCOPES if tag in _SPECIAL or tag in _INLINE else _SPECIAL
 
 
+def _in_order(root: Element) -> list[Element]:
+    """Number the elements and their texts; from here on, ``parent`` is a number too."""
+    page, pieces, root.index = [], [], -1
+    pending = [(root, iter(root.children))]
+    while pending:
+        element, children = pending[-1]
+        for child in children:
+            if isinstance(child, str):
+                pieces.append(child)
+            elif child:
+                child.index, child.parent = len(page), element.index
+                child.pieces, child.start = pieces, len(pieces)
+                if child.tag == "template":
+                    child.children = []
+                page.append(child)
+                pending.append((child, iter(child.children)))
+                break
+        else:
+            element.stop, element.end = len(page), len(pieces)
+            pending.pop()
+    return page
+
+
 def read_elements(html: str) -> list[Element]:
     """The elements of a page in document order. Any text can be read."""
     tree = _Tree()
     tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, closing, tag, raw, source, complete, content, comment in tokens:
+    for text, closing, tag, raw, _, source, complete, content, comment in tokens:
         if text:
             if tree.interrupted:
                 tree.resume_inline()
-            tree.pieces.append(text)
+            tree.top.children.append(text)
         if comment:
-            tree.comment()
+            tree.top.children.append(None)
         elif complete and closing:
             tree.end_tag(tag.lower())
         elif complete:
             tree.start_tag(tag.lower(), source)
-            if raw and raw.lower() not in ("script", "style"):
-                tree.pieces.append(content)
-    while tree.stack:
-        tree.finish()
-    return tree.elements
+            if content and raw.lower() != "style":
+                has_entities = raw.lower() in ("title", "textarea")
+                tree.top.children.append(content if has_entities else content.replace("&", "&amp;"))
+    return _in_order(tree.root)

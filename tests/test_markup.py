@@ -42,6 +42,17 @@ def found(html: str, css: str) -> list:
         ("<p title='a, b > c'>1<p title=&#97;>2", '[title="a, b > c"], [ TITLE = a ]', ["1", "2"]),
         ("<i class=a>1</i><b class=a>2</b>", "b, .a", ["1", "2"]),
         ("<nav><nav><a>1</a></nav></nav><a>2</a>", "nav a", ["1"]),
+        ("<script><!-- w('<script></script><i>1</i>') --></script><i>2</i>", "i", ["2"]),
+        ("<script><!-- </script><i>1</i><script><!--><script></script><i>2</i>", "i", ["1", "2"]),
+        ("<script><!--<script>--></script><i>1</i>", "i", ["1"]),
+        ("<iframe><i>&lt;</i></iframe><i>2</i>", "i, iframe", ["<i>&lt;</i>", "2"]),
+        ("<p>a<template><i>1<td><table></template>b", "i, p, template", ["ab", ""]),
+        ("<div>A<td>B</div><footer>FOOT</footer>", "div, td", ["AB"]),
+        ("<b><h3>H</b></h3><div>x</div>", "h3 + div", ["x"]),
+        ("<b>1<div>2<p>3</b>4</p>5</div>", "b, b + div", ["1", "2345", "2", "3"]),
+        ("<table><tr><td>x</table>", "tbody td", ["x"]),
+        ("<table><caption>c<td>x<tfoot><th>y</table>", "caption + tbody tr, tfoot tr", ["x", "y"]),
+        ("<table><td>a<table><td>b</table>c<td>d", "td", ["abc", "b", "d"]),
     ],
 )
 def test_selected_text(html, css, texts):
@@ -66,7 +77,7 @@ def test_attributes():
     assert link.attributes() == {"href": "?a=1&b&copy=2", "hidden": "", "title": 'a>"b', "n": "1/"}
 
 
-_PIECES = "< > / </ <! <!-- --> a p li b div script svg td = ' \" & &# 9 ; \0 \n".split(" ")
+_PIECES = "< > / </ <! <!-- --> a p li b div script svg td table template <b> </b> <p> = ' \" & &# 9 ; \0 \n".split(" ")
 
 
 @given(st.lists(st.sampled_from([*_PIECES, " "]) | st.text(max_size=3), max_size=60).map("".join))
@@ -84,3 +95,18 @@ def test_hostile_pages_take_linear_time(piece):
     for element in found("<main>" + piece * 50_000 + "9" * 9_000, "main, div div a"):
         element.text()
     assert time.monotonic() - started < 5
+
+
+@pytest.mark.parametrize(
+    ("start", "opening", "closing"),
+    [
+        ("<span><div>", "<i>", "</span>"),
+        ("<li><table>", "<i>", "<li></li>"),
+        ("<b>", "<div>", "</b>"),
+        ("", "<b><div><q>", "</b>"),
+    ],
+)
+def test_end_tags_do_not_walk_the_open_elements(start, opening, closing):
+    times, started = 160_000 // len(opening + closing), time.process_time()
+    read_elements(start + opening * times + closing * times)
+    assert time.process_time() - started < 1
