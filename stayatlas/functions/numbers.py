@@ -9,9 +9,9 @@ MICROS = 1_000_000
 def six_places(value: Column) -> Column:
     """A non-negative score or distance to six places, so that float noise cannot break a tie.
 
-    This stays in doubles; the built-in `round` builds a BigDecimal for every row.
+    This stays in doubles: `round` builds a BigDecimal for every row, and `floor` a long that clips.
     """
-    return F.floor(value * 1e6 + 0.5) / 1e6
+    return F.rint(value * 1e6) / 1e6
 
 
 def sum_if(condition: Column, value: Column | str) -> Column:

@@ -21,10 +21,18 @@ def skew_join(
     case, it silently gives up. Joining on the key's hash as well gives the join its own shuffles.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_route", F.xxhash64(*keys)) for side in (left, right))
+    route = F.xxhash64(*(_in_common_type(left, right, key) for key in keys))
+    left, right = (side.withColumn("_route", route) for side in (left, right))
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def _in_common_type(left: DataFrame, right: DataFrame, key: str) -> Column:
+    """Equal values of different types hash differently, so both sides hash the wider type."""
+    if left.schema[key].dataType == right.schema[key].dataType:
+        return F.col(key)
+    return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], stripe: Column
 ) -> DataFrame:
@@ -48,6 +56,12 @@ def sized(lookup: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= most_rows else lookup.hint("merge")
 
 
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the values between a batch's least and greatest, which lets scans skip files."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))
+
+
 def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
     """All rows if there are at most ``most_rows``; otherwise None, having fetched just one more."""
     head = rows.limit(most_rows + 1).toArrow()
