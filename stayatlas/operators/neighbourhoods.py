@@ -4,6 +4,7 @@ Hotels that share a position are gathered into one spot first, so a default coor
 large share of the store has costs no more than any other.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from stayatlas.operators.globe import located_hotels
 from stayatlas.operators.graph import connected_components
 from stayatlas.operators.groups import top_k
 from stayatlas.operators.joins import sized, skew_join
-from stayatlas.operators.proximity import pairs_within
+from stayatlas.operators.proximity import CELL, in_cell, pairs_within
 from stayatlas.operators.records import current_hotels
 from stayatlas.operators.spots import BLOCK_SIZE, SpotBlocks
 from stayatlas.sources.scratch import materialize
@@ -79,10 +80,7 @@ def districts(
     reach, and then takes the least such district, or else 'noise'.
     """
     hotels = materialize(located_hotels(docs).select("doc_id", "position"))
-    crowding = SpotBlocks(_spots(hotels), radius_km, ["hotels"], (), block_size).sums()
-    core = crowding.select("spot_id", (F.col("hotels") >= least_hotels).alias("core"))
-    spots = materialize(_spots(hotels).join(core, "spot_id"))
-
+    spots = materialize(_with_core(materialize(_spots(hotels)), radius_km, least_hotels))
     chains = SpotBlocks(spots.where("core"), radius_km, block_size=block_size).links()
     cores = materialize(
         spots.where("core")
@@ -98,6 +96,19 @@ def districts(
     )
 
 
+def _with_core(spots: DataFrame, radius_km: float, least_hotels: int) -> DataFrame:
+    """Add whether each spot is ``core``, measuring distances only from those in sparse cubes.
+
+    All hotels of a cube whose diagonal is the radius reach each other, so a full cube is core.
+    """
+    cubed = in_cell(spots, (radius_km - _HALF_A_MILLIMETRE_KM) * 1000 / math.sqrt(3))
+    thin = cubed.groupBy(CELL).agg(F.sum("hotels").alias("held")).where(F.col("held") < least_hotels)
+    doubtful = skew_join(cubed, thin, CELL, "left_semi").selectExpr("spot_id", "position AS origin")
+    around = pairs_within(doubtful, spots.drop("spot_id"), radius_km).groupBy("spot_id")
+    verdicts = around.agg((F.sum("hotels") >= least_hotels).alias("core"))
+    return spots.join(verdicts, "spot_id", "left").fillna(True, ["core"])
+
+
 def duplicate_listings(
     docs: DataFrame, radius_km: float = 0.1, most_sharers: int = 5, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

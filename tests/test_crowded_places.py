@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from stayatlas.operators import neighbourhoods
-from stayatlas.operators.globe import located_hotels, positions
+from stayatlas.operators.globe import located_hotels, nearest_hotels, positions
 from stayatlas.operators.spots import SpotBlocks
 from stayatlas.plans import geo_sql
 from tests.support.compare import assert_same_table
@@ -70,3 +70,10 @@ def test_positions_of_the_axes(spark):
     found = [value for row in placed for value in row[1:]]
     expected = [6378137, 0, 0, 0, 6378137, 0, 0, 0, 6356752.314, None, None, None]
     assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_distances_from_far_out_are_not_clipped(spark):
+    hotel = frame(spark, "hotel_docs", [doc(1, latitude=0, longitude=0)])
+    camera = {"viewpoint_id": 1, "latitude": 0, "longitude": 0, "height": 1e17}
+    [hit] = nearest_hotels(hotel, frame(spark, "viewpoints", [camera])).collect()
+    assert hit.distance_km == pytest.approx(1e14)
