@@ -1,18 +1,21 @@
 """Jobs that prepare or send what the site shows."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.operators import cards
-from stayatlas.sources import files
+from stayatlas.sources import files, servers
 from stayatlas.sources.http import DEFAULT_CLIENT, HttpClient
 from stayatlas.sources.inputs import read_input
-from stayatlas.sources.servers import Server, send_activity, send_documents
 from stayatlas.sources.table import Workspace
 
+_TARGETS = {
+    "search": ("hotel_docs", servers.bulk_actions, servers.send_documents),
+    "series": ("activity_points", servers.protocol_lines, servers.send_activity),
+}
+
 
 def result_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the card shown for each doc but placeholders: stars, cover, price and links.
@@ -49,28 +52,35 @@ def publish_to_servers(
     credentials_file: str | None = None,
     out_dir: str | None = None,
     client: HttpClient = DEFAULT_CLIENT,
+    connections: int | None = None,
+    only_rejected: bool = False,
 ) -> DataFrame:
     """Send the docs to a search server's bulk url and the activity to a time-series write url.
 
     ``credentials_file`` is a JSON object that holds an Authorization header under 'search',
-    'series' or both. Receipts are stored, and returned as totals per target.
+    'series' or both. ``connections`` limits the senders per server. Receipts are stored with the
+    keys of rejected records, which ``only_rejected`` sends again. Returns totals per target.
     """
     credentials = json.loads(files.read_text(spark, credentials_file)) if credentials_file else {}
-
-    def receipts(target: str, url: str, send: Callable[..., DataFrame], table: str) -> DataFrame:
-        server = Server(url, client.authorized(credentials.get(target)))
-        return send(read_input(spark, data_dir, table), server).withColumn("target", F.lit(target))
-
-    sent = receipts("search", search_url, send_documents, "hotel_docs").union(
-        receipts("series", series_url, send_activity, "activity_points")
-    )
+    receipts = Workspace(spark, out_dir).table("receipts")
+
+    def send_to(target: str, url: str) -> DataFrame:
+        table, payloads_of, send = _TARGETS[target]
+        payloads = payloads_of(read_input(spark, data_dir, table, spread=True))
+        if only_rejected:
+            earlier = receipts.read().where(F.col("target") == target)
+            keys = earlier.select(F.explode("rejected").alias("key")).hint("merge")
+            payloads = payloads.join(keys, "key", "left_semi")
+        server = servers.Server(url, client.authorized(credentials.get(target)), connections)
+        return send(payloads, server).withColumn("target", F.lit(target))
+
+    receipts.replace(send_to("search", search_url).union(send_to("series", series_url)))
     return (
-        Workspace(spark, out_dir)
-        .publish("receipts", sent)
+        receipts.read()
         .groupBy("target")
         .agg(
             F.count("*").alias("requests"),
             F.sum("records").alias("records"),
-            F.sum("rejected").alias("rejected"),
+            F.sum(F.size("rejected")).alias("rejected"),
         )
     )

@@ -12,87 +12,102 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from stayatlas.operators.documents import document_fields
 from stayatlas.schemas import INT, LONG, STRING, struct_of
 from stayatlas.sources.http import DEFAULT_CLIENT, Answer, HttpClient
 
-_RECEIPT = struct_of(records=LONG, rejected=LONG, status=INT, error=STRING)
+Keys = list[str]
+
+_RECEIPT = struct_of(records=LONG, rejected=ArrayType(STRING), status=INT, error=STRING)
 
 
 @dataclass(frozen=True)
 class Server:
-    """An endpoint that takes POSTs of about ``request_bytes`` from ``connections`` tasks."""
+    """An endpoint that takes POSTs of about ``request_bytes``.
+
+    Each task sends the rows that it reads, unless ``connections`` asks for fewer senders.
+    """
 
     url: str
     client: HttpClient = DEFAULT_CLIENT
-    connections: int = 8
+    connections: int | None = None
     request_bytes: int = 1 << 20
 
 
 def bulk_actions(docs: DataFrame) -> DataFrame:
-    """One ``payload`` per doc: an action that indexes it under its doc_id, then its fields."""
+    """One ``key`` and ``payload`` per doc: an action that indexes it by id, then its fields."""
     action = F.format_string('{"index":{"_id":"%d"}}\n', "doc_id")
-    return docs.select(F.concat(action, F.to_json(F.struct(*document_fields()))).alias("payload"))
+    payload = F.concat(action, F.to_json(F.struct(*document_fields())))
+    return docs.select(F.col("doc_id").cast("string").alias("key"), payload.alias("payload"))
 
 
 def protocol_lines(points: DataFrame, measurement: str = "crawl_activity") -> DataFrame:
-    """One ``payload`` per run, metric and instant. The server would keep one of several."""
+    """One ``key`` and ``payload`` per run, metric and instant, of which a server keeps one."""
     once = points.select("point_id", "run_id", "metric", "ts", "value").distinct()
     summed = once.groupBy("run_id", "metric", "ts").agg(F.sum("value").alias("pages"))
     one_line = F.regexp_replace("metric", r"[\r\n]|\A\z", "_")
     field = F.regexp_replace(one_line, r"[,= \\]", r"\\$0")
     parts = F.lit(measurement), "run_id", field, "pages", F.unix_micros("ts")
-    return summed.select(F.format_string("%s,run_id=%d %s=%d %d000", *parts).alias("payload"))
+    return summed.select(
+        F.concat_ws(" ", "run_id", F.unix_micros("ts"), "metric").alias("key"),
+        F.format_string("%s,run_id=%d %s=%d %d000", *parts).alias("payload"),
+    )
+
 
+def send_documents(actions: DataFrame, server: Server) -> DataFrame:
+    """Send `bulk_actions`, and get one receipt per request with the keys that were ``rejected``.
 
-def send_documents(docs: DataFrame, server: Server) -> DataFrame:
-    """One receipt per request. Requests go out whenever the result is computed, so store it."""
-    return _deliver(bulk_actions(docs), server, "application/x-ndjson", _refused_items)
+    Requests go out whenever the result is computed, so store it.
+    """
+    return _deliver(actions, server, "application/x-ndjson", _refused_items)
 
 
-def send_activity(points: DataFrame, server: Server) -> DataFrame:
-    """Like `send_documents`, for activity points."""
-    return _deliver(protocol_lines(points), server, "text/plain; charset=utf-8", lambda *_: 0)
+def send_activity(lines: DataFrame, server: Server) -> DataFrame:
+    """Like `send_documents`, for `protocol_lines`."""
+    return _deliver(lines, server, "text/plain; charset=utf-8", lambda *_: [])
 
 
-def _refused_items(answer: Answer, sent: int) -> int:
+def _refused_items(answer: Answer, keys: Keys) -> Keys:
     """A bulk request succeeds as a whole even if single documents fail."""
     try:
-        return sent - sum("error" not in item["index"] for item in json.loads(answer.body)["items"])
+        outcomes = zip(keys, json.loads(answer.body)["items"], strict=True)
+        return [key for key, item in outcomes if "error" in item["index"]]
     except (ValueError, KeyError, TypeError):
-        return sent
+        return keys
 
 
-def _bundles(payloads: Iterable[str], most_bytes: int) -> Iterator[list[bytes]]:
-    bundle, size = [], 0
-    for payload in payloads:
-        bundle.append(f"{payload}\n".encode())
-        size += len(bundle[-1])
-        if size >= most_bytes:
-            yield bundle
-            bundle, size = [], 0
-    if bundle:
-        yield bundle
+def _bundles(rows: Iterable[dict], most_bytes: int) -> Iterator[tuple[Keys, bytes]]:
+    keys, body = [], bytearray()
+    for row in rows:
+        keys.append(row["key"])
+        body += f"{row['payload']}\n".encode()
+        if len(body) >= most_bytes:
+            yield keys, bytes(body)
+            keys, body = [], bytearray()
+    if keys:
+        yield keys, bytes(body)
 
 
 def _deliver(
-    payloads: DataFrame, server: Server, content_type: str, refused: Callable[[Answer, int], int]
+    payloads: DataFrame, server: Server, content_type: str, refused: Callable[[Answer, Keys], Keys]
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(_RECEIPT)
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         send = server.client.connect()
-        texts = (text for batch in batches for text in batch["payload"].to_pylist())
-        for bundle in _bundles(texts, server.request_bytes):
-            answer = send(server.url, b"".join(bundle), content_type)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for keys, body in _bundles(rows, server.request_bytes):
+            answer = send(server.url, body, content_type)
             accepted = answer.status is not None and 200 <= answer.status <= 299
             receipt = {
-                "records": len(bundle),
-                "rejected": refused(answer, len(bundle)) if accepted else len(bundle),
+                "records": len(keys),
+                "rejected": refused(answer, keys) if accepted else keys,
                 "status": answer.status,
                 "error": answer.error,
             }
             yield pa.RecordBatch.from_pylist([receipt], arrow_schema)
 
-    return payloads.repartition(server.connections, "payload").mapInArrow(post_all, _RECEIPT)
+    senders = payloads.coalesce(server.connections) if server.connections else payloads
+    return senders.mapInArrow(post_all, _RECEIPT)
