@@ -1,77 +1,58 @@
 """Finds the hotels of a country whose descriptions are most alike, by TF-IDF cosine.
 
-Hotels are compared in *tiles* of bounded size: one matrix product per tile, of which only each
-hotel's best partners leave the task. A small country is tiled exhaustively, so its result is
-exact. In a large one, a hotel meets those that give a like weight to one of its heaviest terms,
-which takes linear time. That result is audited against the exact one for a few hundred hotels.
-While it falls short, the search is widened, if need be until it is exhaustive too.
+Several times over, every hotel draws two words from its whole description, each in proportion to
+its squared weight. The draws are consistent: hotels that weigh a word alike tend to draw it
+together. A country's hotels are put in order of their draw and cut into *tiles* of bounded size,
+with one matrix product per tile, of which only each hotel's best partners leave the task. The
+work per hotel is the same in a country of any size.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayatlas.operators.groups import salt, top_k
+from stayatlas.operators.groups import top_k
 from stayatlas.operators.index import build_postings, field_totals
 from stayatlas.operators.joins import sized, skew_join
-from stayatlas.operators.ordered import OrderedGroups
+from stayatlas.operators.ordered import numbered
 from stayatlas.operators.records import current_hotels
 from stayatlas.sources.scratch import materialize, materialize_columns
 
-_AUDITED_HOTELS = 256
 _TERMS_PER_PRODUCT = 2048
 
 
-def similar_hotels(
-    docs: DataFrame,
-    k: int = 5,
-    least_quality: float = 0.93,
-    key_terms: int = 10,
-    stripe_size: int = 256,
-) -> DataFrame:
+def similar_hotels(docs: DataFrame, k: int = 5, draws: int = 16, tile_size: int = 256) -> DataFrame:
     """Up to ``k`` partners per hotel: doc_id, rank, similar_doc_id and their true ``similarity``.
 
-    The audited hotels' similarities add up to at least ``least_quality`` of the best possible.
+    Each hotel is compared with up to ``draws`` times ``tile_size`` others.
     """
     vectors = materialize(_vectors(current_hotels(docs, "country", "description")))
-    stripes = F.ceil(F.col("hotels") / stripe_size)
-    for effort in (2**step for step in count()):
-        terms, block_size = key_terms * effort, stripe_size * effort
-        # Up to this size, comparing a whole country costs no more than searching it by terms.
-        is_small = F.col("hotels") <= terms * block_size
-        exact = _best_partners(_tiles(vectors.where(is_small), F.lit(0), stripes), k)
-        large = vectors.where(~is_small)
-        if large.isEmpty():
-            return exact
-        blocks = _term_blocks(large, terms, block_size)
-        found = materialize(_best_partners(_tiles(blocks, F.col("block"), F.lit(effort)), k))
-        if _quality(found, large, k, stripes) >= least_quality:
-            return exact.union(found)
+    drawn = materialize(_drawn_terms(vectors, draws))
+    placed = numbered(drawn, ["country", "draw"], ["drawn", "doc_id"], "place")
+    tile = F.struct("draw", F.floor(F.col("place") / tile_size).alias("block"))
+    seats = placed.groupBy("doc_id").agg(F.collect_list(tile).alias("tiles"))
+    return _best_partners(vectors.join(seats, "doc_id").withColumn("tile", F.explode("tiles")), k)
 
 
 def _vectors(hotels: DataFrame) -> DataFrame:
-    """Each hotel's unit vector, heaviest first, and the number of ``hotels`` in its country.
+    """Each hotel's unit vector.
 
     Terms that no compatriot has count towards a vector's length, but are then left out.
     """
     postings = materialize_columns(build_postings(hotels, fields=["description"], keep=["country"]))
-    sizes = materialize(field_totals(postings, "country").selectExpr("country", "n_docs AS hotels"))
-    described = sizes.agg(F.sum("hotels")).first()[0] or 1
+    described = field_totals(postings).agg(F.sum("n_docs")).first()[0] or 1
     by_country = postings.groupBy("country", "term").count()
     overall = by_country.groupBy("term").agg(F.log(described / F.sum("count")).alias("idf"))
     terms = sized(skew_join(by_country, overall.where("idf > 0").hint("merge"), "term"))
     weight = F.col("tf") * F.col("idf")
-    entry = F.struct(weight.alias("weight"), F.xxhash64("term").alias("term"))
-    shared = F.collect_list(F.when(F.col("count") > 1, entry))
-    vectors = (
+    entry = F.struct(F.xxhash64("term").alias("term"), weight.alias("weight"))
+    return (
         skew_join(postings, terms, ["country", "term"])
         .groupBy("country", "doc_id")
         .agg(
             F.sqrt(F.sum(weight * weight)).alias("norm"),
-            F.sort_array(shared, asc=False).alias("entries"),
+            F.collect_list(F.when(F.col("count") > 1, entry)).alias("entries"),
         )
         .where(F.size("entries") > 0)
         .select(
@@ -81,42 +62,19 @@ def _vectors(hotels: DataFrame) -> DataFrame:
             F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
         )
     )
-    return skew_join(vectors, sizes, "country")
-
 
-def _term_blocks(vectors: DataFrame, terms: int, block_size: int) -> DataFrame:
-    """Files each vector under its heaviest terms, and cuts that index into blocks."""
-    heaviest = F.arrays_zip(*(F.slice(name, 1, terms).alias(name) for name in ("terms", "weights")))
-    entries = vectors.select("country", "doc_id", F.inline(heaviest).alias("term", "weight"))
-    by_term = OrderedGroups.of(entries, ["country"], ["term", "weight", "doc_id"])
-    blocks = by_term.in_blocks(block_size).select("block", "doc_id")
-    return blocks.join(vectors.hint("merge"), "doc_id")
 
+def _drawn_terms(vectors: DataFrame, draws: int) -> DataFrame:
+    """Per hotel and ``draw``, the first two terms in a race with exponential waiting times."""
 
-def _tiles(vectors: DataFrame, group: Column, stripes: Column) -> DataFrame:
-    """Deals each group's vectors into stripes, and makes a tile of every two stripes."""
-    own, other = salt("doc_id", stripes), F.col("other")
-    copies = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), stripes - 1)))
-    # A stripe also meets itself in each of its tiles, so it needs one of its own only if alone.
-    return copies.where((own != other) | (stripes == 1)).withColumn(
-        "tile", F.struct(group, F.least(own, other), F.greatest(own, other))
-    )
-
-
-def _quality(found: DataFrame, vectors: DataFrame, k: int, stripes: Column) -> float:
-    """For some hotels, the similarity found as a share of what an exact search finds."""
-    audited = materialize(vectors.orderBy(F.hash("doc_id"), "doc_id").limit(_AUDITED_HOTELS))
-    striped = vectors.join(F.broadcast(audited), "country", "left_semi").withColumn(
-        "tile", salt("doc_id", stripes)
-    )
-    visits = striped.select("country", "tile").distinct().join(F.broadcast(audited), "country")
-
-    def total(partners: DataFrame) -> float:
-        theirs = partners.join(F.broadcast(audited), "doc_id", "left_semi")
-        return theirs.agg(F.sum("similarity")).first()[0] or 0.0
+    def runner(term: Column, weight: Column) -> Column:
+        ticket = F.xxhash64("draw", term)
+        uniform = (F.shiftrightunsigned(F.xxhash64(ticket), 11) + 1) / 2.0**53
+        return F.struct((-F.log(uniform) / weight**2).alias("wait"), ticket.alias("ticket"))
 
-    possible = total(_best_partners(striped.unionByName(visits), k))
-    return total(found) / possible if possible else 1.0
+    race = F.sort_array(F.zip_with("terms", "weights", runner))
+    raced = vectors.withColumn("draw", F.explode(F.lit(list(range(draws)))))
+    return raced.select("country", "draw", "doc_id", F.slice(race, 1, 2)["ticket"].alias("drawn"))
 
 
 def _best_partners(tiles: DataFrame, k: int) -> DataFrame:
@@ -140,7 +98,7 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     rows = terms.value_parent_indices().to_numpy()
     cosines = _gram_matrix(len(ids), rows, terms.flatten().to_numpy(), weights.flatten().to_numpy())
     np.fill_diagonal(cosines, 0)
-    scores = np.where(cosines > 0, np.floor(cosines * 1e6 + 0.5) / 1e6, -1)
+    scores = np.where(cosines > 0, np.rint(cosines * 1e6) / 1e6, -1)
     everyone, picks = np.arange(len(ids)), []
     for _ in range(k):
         partner = scores.argmax(axis=1)
