@@ -97,6 +97,21 @@ def lost_subtrees(directory: Directory, docs: DataFrame) -> DataFrame:
     )
 
 
+def listing_verdicts(directory: Directory, docs: DataFrame) -> DataFrame:
+    """Each hotel's url, country and city, with a ``verdict`` on whether it is still listed.
+
+    A hotel that is not 'listed' is 'retired' if the crawl read its city without a loss, and else
+    'unverified'.
+    """
+    links, place = directory.hotel_links, ["country", "city"]
+    listed = links.select("url", F.lit("listed").alias("by_url")).distinct()
+    read = links.select(*place, F.lit("retired").alias("by_place")).distinct()
+    read = read.join(lost_subtrees(directory, docs.limit(0)), place, "left_anti")
+    hotels = current_hotels(docs, *place).join(listed, "url", "left")
+    verdict = F.coalesce("by_url", "by_place", F.lit("unverified")).alias("verdict")
+    return skew_join(hotels, read, place, "left").select("url", *place, verdict)
+
+
 def orphan_pages(directory: Directory) -> DataFrame:
     """The country, city and hotel pages that no path from a root leads to.
 

@@ -67,6 +67,13 @@ class Directory:
         """The part of the directory below the countries of some chunks."""
         return Directory(self.pages, self.site, chunks)
 
+    def with_stored_links(self) -> "Directory":
+        """The same directory for several uses, whose frontiers are then joined only once."""
+        stored = Directory(self.pages, self.site, self._chunks)
+        stored.cities = materialize(stored.cities)
+        stored.hotel_links = materialize(stored.hotel_links)
+        return stored
+
     def pages_of(self, stage: str) -> DataFrame:
         return self.pages.where(F.col("stage") == stage)
 

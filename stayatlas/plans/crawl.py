@@ -1,12 +1,16 @@
 """Jobs that crawl the directory and load its hotels."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.concurrency import together
 from stayatlas.functions.record import is_placeholder
+from stayatlas.operators.crawl_reports import listing_verdicts
 from stayatlas.operators.directory import Directory
-from stayatlas.operators.history import changes_to_store, rerun_report, run_ids
+from stayatlas.operators.history import changes_to_store, rerun_report
+from stayatlas.operators.joins import skew_join
 from stayatlas.operators.ranking import Queries, search_records
 from stayatlas.operators.records import (
     current_hotels,
@@ -15,39 +19,72 @@ from stayatlas.operators.records import (
     one_record_per_url,
     valid_hotels,
 )
-from stayatlas.plans.fetcher import fetch_levels
+from stayatlas.plans.fetcher import Fetcher
 from stayatlas.plans.loader import Loader
-from stayatlas.schemas import FIELDS, WORLD
-from stayatlas.site_profile import SITE_PREFIX, SiteProfile
+from stayatlas.plans.row_counts import require_rows
+from stayatlas.schemas import CITIES, FIELDS, WORLD
+from stayatlas.site_profile import SiteProfile
+from stayatlas.sources.hotel_store import HotelStore
 from stayatlas.sources.http import DEFAULT_CLIENT, HttpClient
 from stayatlas.sources.index_store import IndexStore
 from stayatlas.sources.inputs import read_input
+from stayatlas.sources.profiles import saved_site
 from stayatlas.sources.scratch import materialize
+from stayatlas.sources.searchable_hotels import SearchableHotels
 from stayatlas.sources.table import Workspace
 from stayatlas.sources.transports import HttpTransport, RecordedTransport, Transport
 
 _LINK = ("chunk", "country", "city", "name", "url")
+_FIRST_DAYS_END = "2024-04-06T00:00:00Z"
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "fetches", spread=True)
 
 
+def _before(fetches: DataFrame, time: str) -> DataFrame:
+    return fetches.where(F.col("fetched_at") < F.lit(time).cast("timestamp"))
+
+
+def _site(
+    spark: SparkSession, data_dir: str, out_dir: str | None, prefix: str | None = None
+) -> SiteProfile:
+    site = saved_site(spark, out_dir, data_dir)
+    return replace(site, prefix=prefix) if prefix else site
+
+
+def _loader(spark: SparkSession, data_dir: str, out_dir: str | None) -> Loader:
+    return Loader(Workspace(spark, out_dir), _site(spark, data_dir, out_dir))
+
+
+def _coded_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    directory = Directory.read(_fetches(spark, data_dir), _site(spark, data_dir, out_dir))
+    return encode_sentinels(directory.records)
+
+
+def _outcomes(responses: DataFrame, *leading: str) -> DataFrame:
+    length = F.length("html").cast("long").alias("html_chars")
+    return responses.select(*leading, F.isnull("html").alias("failed"), "status", length)
+
+
 def crawl_and_load(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    site_prefix: str = SITE_PREFIX,
+    site_prefix: str | None = None,
     dry_run: bool = False,
-    run_id: int = 1,
+    run_id: int | None = None,
+    chunks_per_write: int = 8,
 ) -> DataFrame:
     """Walk the fetched directory and append one coded record per hotel link to the store.
 
-    Chunks of countries are saved on their own, and their sizes are logged. Give a run's id again
-    to complete it after a stop, or a new id to append a new run. Returns the store, or for a
+    Chunks of countries are saved on their own, and their sizes are logged. Without a ``run_id``,
+    a stopped run is completed, or else a new one is appended. Returns the store, or for a
     ``dry_run``, which stores no record, what each chunk would load. Both log the activity.
     """
-    loader = Loader(Workspace(spark, out_dir), SiteProfile(site_prefix))
+    site = _site(spark, data_dir, out_dir, site_prefix)
+    loader = Loader(Workspace(spark, out_dir), site, chunks_per_write)
+    run_id = loader.store.next_run_id() if run_id is None else run_id
     if dry_run:
         return loader.dry_run(_fetches(spark, data_dir), run_id)
     loader.load(_fetches(spark, data_dir), run_id)
@@ -72,7 +109,7 @@ def crawl_resume(
     that saved each row; nothing in it is lost or doubled.
     """
     fetches, workspace = _fetches(spark, data_dir), Workspace(spark, out_dir)
-    Loader(workspace).load(fetches, run_id=1, stop_at_chunk=stop_at_chunk)
+    _loader(spark, data_dir, workspace.folder).load(fetches, run_id=1, stop_at_chunk=stop_at_chunk)
     restarted = Loader(workspace)
     restarted.load(fetches, run_id=1)
     return restarted.store.read().select(*_LINK, "rate", "hotel_clean", "price", "attempt")
@@ -83,18 +120,19 @@ def crawl_redo_chunk(
     data_dir: str,
     out_dir: str | None = None,
     chunk: int = 0,
-    loaded_at: str = "2024-04-06T00:00:00Z",
+    loaded_at: str = _FIRST_DAYS_END,
 ) -> DataFrame:
     """Replace one chunk of the store by what the newest pages give, and leave the others alone.
 
-    The store is first loaded from the fetches before ``loaded_at``, unless it holds that load.
+    The store is first loaded from the fetches before ``loaded_at``, if it is empty.
     ``redone`` marks the replaced rows.
     """
-    fetches, loader = _fetches(spark, data_dir), Loader(Workspace(spark, out_dir))
-    earlier = fetches.where(F.col("fetched_at") < F.lit(loaded_at).cast("timestamp"))
-    loader.load(earlier, run_id=1)
-    loader.redo(fetches, run_id=2, chunk=chunk)
-    redone = (F.col("run_id") == 2).alias("redone")
+    fetches, loader = _fetches(spark, data_dir), _loader(spark, data_dir, out_dir)
+    if (run_id := loader.store.next_run_id()) == 1:
+        loader.load(_before(fetches, loaded_at), run_id)
+        run_id += 1
+    loader.redo(fetches, run_id, chunk)
+    redone = (F.col("run_id") == run_id).alias("redone")
     return loader.store.read().select(*_LINK, "rate", "address", "hotel_clean", "price", redone)
 
 
@@ -102,11 +140,12 @@ def crawl_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append the crawl to the docs of earlier runs, and report per country how much repeats.
 
     The store has no key, so nothing is replaced. ``repeats`` counts the docs beyond the first of
-    each real url, and ``new_urls`` the urls that the country did not have before.
+    each real url, and ``new_urls`` the urls that the country did not have before. Every call is a
+    new run, unless it completes one that was stopped.
     """
-    docs, loader = read_input(spark, data_dir, "hotel_docs"), Loader(Workspace(spark, out_dir))
-    run_id = max(run_ids(docs), default=0) + 1
-    loader.store.import_docs(docs)
+    loader = _loader(spark, data_dir, out_dir)
+    loader.store.import_docs(read_input(spark, data_dir, "hotel_docs"))
+    run_id = loader.store.next_run_id()
     loader.load(_fetches(spark, data_dir), run_id)
     return rerun_report(loader.store.read(), run_id)
 
@@ -126,7 +165,7 @@ def upsert_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             table.replace(hotels.select(*FIELDS, F.lit("kept").alias("action")))
 
     def crawl() -> DataFrame:
-        records = materialize(encode_sentinels(Directory.read(_fetches(spark, data_dir)).records))
+        records = materialize(_coded_records(spark, data_dir, out_dir))
         workspace.publish("placeholders", records.where(is_placeholder()))
         return one_record_per_url(records)
 
@@ -134,12 +173,66 @@ def upsert_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return table.replace(merge_by_url(table.read(), changes)).read()
 
 
+def crawl_refresh_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the crawl into a searchable hotel table, and show how each saved query's results move.
+
+    The table starts from the store's hotels, and only those that the crawl inserts or updates are
+    indexed anew. One row per query and url among the first 50 before or after, with both ranks.
+    """
+    hotels = SearchableHotels(Workspace(spark, out_dir))
+    queries = Queries.of(read_input(spark, data_dir, "saved_queries"))
+
+    def hits(age: str) -> DataFrame:
+        return hotels.search(queries).toDF("query_id", "url", f"{age}_rank", f"{age}_score")
+
+    def hits_before() -> DataFrame:
+        if not hotels.is_started():
+            hotels.merge(current_hotels(read_input(spark, data_dir, "hotel_docs"), *FIELDS))
+        return materialize(hits("old"))
+
+    before, records = together(spark, hits_before, lambda: _coded_records(spark, data_dir, out_dir))
+    hotels.merge(one_record_per_url(records))
+    return before.join(hits("new"), ["query_id", "url"], "full")
+
+
+def retire_delisted_hotels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Move the hotels that the directory no longer lists from the store to an archive.
+
+    One row per hotel, with its ``verdict`` and where its docs now are. A hotel whose city the crawl
+    failed to read is 'unverified' and stays, so a broken or empty crawl retires nothing.
+    """
+    workspace = Workspace(spark, out_dir)
+    store = HotelStore(workspace)
+    store.import_docs(read_input(spark, data_dir, "hotel_docs"))
+    archive = workspace.table("archived_docs", store.read().schema)
+    site, before = _site(spark, data_dir, out_dir), store.read().union(archive.read())
+    directory = Directory.read(read_input(spark, data_dir, "fetches"), site, down_to=CITIES)
+    verdicts = materialize(listing_verdicts(directory.with_stored_links(), before))
+
+    # The archive comes first, so that a stop between the two steps loses nothing.
+    retired = skew_join(store.read(), verdicts.where("verdict = 'retired'"), "url", "left_semi")
+    if not retired.isEmpty():
+        archive.append(retired.join(archive.read(), "doc_id", "left_anti"))
+        store.remove(retired.select("doc_id"))
+    after = store.read().select("url", F.lit(True).alias("kept"))
+    after = after.union(archive.read().select("url", F.lit(False)))
+    require_rows("retiring hotels", before.select("doc_id").distinct().count(), after.count())
+    counts = after.groupBy("url").agg(
+        F.count_if("kept").alias("docs_kept"), F.count_if(~F.col("kept")).alias("docs_archived")
+    )
+    return verdicts.join(counts, "url")
+
+
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: the hotels that the crawl adds, changes or no longer finds. Stores nothing.
 
     A flood of 'removed' urls, or of changes to one field, means that the crawl or a selector broke.
     """
-    records = encode_sentinels(Directory.read(_fetches(spark, data_dir)).records)
+    records = _coded_records(spark, data_dir)
     return changes_to_store(read_input(spark, data_dir, "hotel_docs"), one_record_per_url(records))
 
 
@@ -151,7 +244,8 @@ def crawl_typed_records(
     ``page_status`` and ``review_status`` are 'ok', 'fetch_failed' or 'parse_failed'. The values of
     a page that is not 'ok' are null; the link's own columns are always there.
     """
-    records = Directory.read(_fetches(spark, data_dir)).records.select(
+    directory = Directory.read(_fetches(spark, data_dir), _site(spark, data_dir, out_dir))
+    records = directory.records.select(
         "chunk", *FIELDS, "review_total", "page_status", "review_status"
     )
     return Workspace(spark, out_dir).publish("typed_hotels", records, partition_by=["chunk"])
@@ -165,8 +259,8 @@ def crawl_activity_log(
     A page counts once, under the least chunk that links to it, with a metric such as
     'CITIES_chunk2'. Missing pages and review pages give no point.
     """
-    loader = Loader(Workspace(spark, out_dir))
-    directory = Directory.outline(read_input(spark, data_dir, "fetches"))
+    loader, site = Loader(Workspace(spark, out_dir)), _site(spark, data_dir, out_dir)
+    directory = Directory.outline(read_input(spark, data_dir, "fetches"), site)
     loader.log_activity(directory, run_id, f"run {run_id}")
     return loader.activity.read().drop("point_id", "run_id")
 
@@ -178,7 +272,7 @@ def crawl_index_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranks but are not shown.
     """
     workspace = Workspace(spark, out_dir)
-    loader, index = Loader(workspace), IndexStore(workspace)
+    loader, index = _loader(spark, data_dir, workspace.folder), IndexStore(workspace)
     loader.reset()
     index.clear()
     loader.load(_fetches(spark, data_dir), run_id=1)
@@ -193,34 +287,54 @@ def crawl_fetch_levels(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    site_prefix: str = SITE_PREFIX,
+    site_prefix: str | None = None,
     root_path: str | None = None,
     transport: Transport | None = None,
+    chunks_per_write: int = 8,
 ) -> DataFrame:
     """Fetch the directory level by level, each url once, and list how each request ended.
 
     The crawl starts at ``root_path``, or else at the root urls of the fetch log. Without a
     ``transport``, that log also gives the answers. The responses become the table ``fetches`` of
-    ``out_dir``, which other jobs can take as their input folder.
+    ``out_dir``, which other jobs can take as their input folder. After a stop, another call asks
+    only for the chunks of a level that are not saved.
     """
+    site = _site(spark, data_dir, out_dir, site_prefix)
     if root_path:
-        roots = spark.range(1).select(F.lit(site_prefix + root_path).alias("url"))
+        roots = spark.range(1).select(F.lit(site.prefix + root_path).alias("url"))
     else:
         roots = read_input(spark, data_dir, "fetches").where(F.col("stage") == WORLD)
-    responses = fetch_levels(
-        roots,
-        transport or RecordedTransport(read_input(spark, data_dir, "fetches")),
-        Workspace(spark, out_dir).table("fetches"),
-        SiteProfile(site_prefix),
-    )
-    return responses.select(
-        "stage",
-        "url",
-        "chunk",
-        F.isnull("html").alias("failed"),
-        "status",
-        F.length("html").cast("long").alias("html_chars"),
-    )
+    transport = transport or RecordedTransport(read_input(spark, data_dir, "fetches"))
+    fetcher = Fetcher(Workspace(spark, out_dir), transport, site, chunks_per_write)
+    fetcher.by_level(roots)
+    return _outcomes(fetcher.responses.read(), "stage", "url", "chunk")
+
+
+def crawl_fetch_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stop_in_chunk: int = 2,
+    stopped_at: str = _FIRST_DAYS_END,
+    chunk_again: int = 0,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Fetch chunk by chunk in three attempts: stop midway, complete the rest, and repeat a chunk.
+
+    Without a ``transport``, the fetch log answers, and for the first attempt only as it stood at
+    ``stopped_at``. Returns how each stored request ended, with the ``attempt`` that saved it.
+    """
+    fetches, workspace = read_input(spark, data_dir, "fetches"), Workspace(spark, out_dir)
+    roots, site = fetches.where(F.col("stage") == WORLD), _site(spark, data_dir, out_dir)
+
+    def attempt(log: DataFrame) -> Fetcher:
+        return Fetcher(workspace, transport or RecordedTransport(log), site)
+
+    attempt(_before(fetches, stopped_at)).by_chunk(roots, stop_in_chunk)
+    attempt(fetches).by_chunk(roots)
+    last = attempt(fetches)
+    last.again(chunk_again)
+    return _outcomes(last.responses.read(), "chunk", "stage", "url", "attempt")
 
 
 def crawl_live_site(

@@ -1,47 +1,122 @@
-"""Fetches a directory level by level through a transport."""
+"""Fetches a directory through a transport, and saves the responses chunk by chunk."""
+
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayatlas.operators.directory import chunk_of
 from stayatlas.operators.extraction import extract_responses
-from stayatlas.schemas import CITIES, HOTELS, STAGES, WORLD
-from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
-from stayatlas.sources.table import Table
+from stayatlas.schemas import CITIES, HOTELS, INPUT_TABLES, INT, STAGES, WORLD, struct_of
+from stayatlas.site_profile import SiteProfile
+from stayatlas.sources.profiles import save_site, saved_site
+from stayatlas.sources.scratch import materialize
+from stayatlas.sources.table import Workspace
 from stayatlas.sources.transports import Transport
 
+_SCHEMA = StructType([*INPUT_TABLES["fetches"], *struct_of(attempt=INT, chunk=INT)])
+
 
-def fetch_levels(
-    roots: DataFrame, transport: Transport, responses: Table, site: SiteProfile = DEFAULT_SITE
-) -> DataFrame:
-    """Request the ``url`` of each root and everything below it, each url once per level.
+class Fetcher:
+    """One attempt to fill a workspace's ``responses``: a fetch log with ``chunk`` and ``attempt``.
 
-    Returns a fetch log with an extra ``chunk``. Each level is committed to ``responses`` before
-    it is read, so no later step repeats a request and a restart skips the finished levels.
+    Responses are written before they are read, so no later step repeats a request, and a later
+    attempt asks only for what is not saved. ``chunks_per_write`` chunks share one Spark job.
     """
-    for level, stage in enumerate(STAGES):
-        if stage in responses.segments():
-            continue
-        if stage == WORLD:
-            links = roots.select("url", F.lit(None).cast("int").alias("chunk"))
-        else:
-            above = STAGES[level - 1]
-            links = _onward_links(responses.read(above), above, site)
-        requests = links.groupBy("url").agg(F.min("chunk").alias("chunk"))
-        answers = transport(stage, requests.withColumn("stage", F.lit(stage)))
-        fetch_id = F.monotonically_increasing_id() * len(STAGES) + level
-        responses.append(answers.withColumn("fetch_id", fetch_id), label=stage)
-    return responses.read()
-
-
-def _onward_links(answers: DataFrame, stage: str, site: SiteProfile) -> DataFrame:
-    """The ``url`` and ``chunk`` of every link from a level's answers to the next level."""
-    pages = extract_responses(answers, [stage], site, keep=("stage", "chunk"))
-    if stage == HOTELS:
-        reviews = pages.select(F.col("details.values.reviews_url").alias("url"), "chunk")
-        return reviews.where(F.col("url").isNotNull())
-    url, chunk = site.absolute_url(F.col("link.href")), F.col("chunk")
-    return pages.select("chunk", F.posexplode("links").alias("pos", "link")).select(
-        (site.localized_url(url) if stage == CITIES else url).alias("url"),
-        (chunk_of(F.col("pos"), site) if stage == WORLD else chunk).alias("chunk"),
-    )
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        transport: Transport,
+        site: SiteProfile | None = None,
+        chunks_per_write: int = 8,
+    ):
+        self.responses = workspace.table("fetches", _SCHEMA, partition_by=["chunk"])
+        self._transport, self._chunks_per_write = transport, chunks_per_write
+        self._site = site or saved_site(workspace.spark, workspace.folder)
+        save_site(workspace.spark, workspace.folder, self._site)
+        segments = self.responses.segments()
+        self._attempt = 1 + sum(label.startswith("attempt ") for label in segments)
+        self.responses.commit({**segments, f"attempt {self._attempt}": None})
+
+    def by_level(self, roots: DataFrame) -> None:
+        """Request the ``url`` of each root and all below it, a url once under its least chunk."""
+        self._fetch_roots(roots)
+        for above, stage in zip(STAGES, STAGES[1:]):
+            labels = [label for label in self.responses.segments() if label.startswith(above)]
+            links = self._onward_links(self.responses.read(WORLD, *labels), above)
+            requests = materialize(links.groupBy("url").agg(F.min("chunk").alias("chunk")))
+            for chunks in self._unfinished(requests, stage):
+                asked = requests.where(F.col("chunk").isin(chunks))
+                self._finish(chunks, {stage: self._request(stage, asked, self._free_id())})
+
+    def by_chunk(self, roots: DataFrame, stop_in_chunk: int | None = None) -> None:
+        """Request each chunk from its countries down to its reviews, a url once in every chunk.
+
+        With ``stop_in_chunk``, the attempt ends before it marks that chunk finished.
+        """
+        self._fetch_roots(roots)
+        countries = materialize(self._onward_links(self.responses.read(WORLD), WORLD))
+        for chunks in self._unfinished(countries, STAGES[-1]):
+            folders = self._descend(countries, chunks)
+            if stop_in_chunk in chunks:
+                return self._finish(chunks[: chunks.index(stop_in_chunk)], folders)
+            self._finish(chunks, folders)
+
+    def again(self, chunk: int) -> None:
+        """Fetch one chunk anew from the saved roots, in place of all its responses."""
+        countries = self._onward_links(self.responses.read(WORLD), WORLD)
+        self._finish([chunk], self._descend(countries, [chunk]))
+
+    def _fetch_roots(self, roots: DataFrame) -> None:
+        if WORLD not in (segments := self.responses.segments()):
+            requests = roots.select("url", F.lit(None).cast("int").alias("chunk")).distinct()
+            folder = self._request(WORLD, requests, self._free_id())
+            self.responses.commit({**segments, WORLD: folder})
+
+    def _descend(self, countries: DataFrame, chunks: list[int]) -> dict[str, str]:
+        """Write every level below some chunks' country links; return the folders by stage."""
+        links, folders, free_id = countries.where(F.col("chunk").isin(chunks)), {}, self._free_id()
+        for stage in STAGES[1:]:
+            folders[stage] = self._request(stage, links.distinct(), free_id)
+            if stage != STAGES[-1]:
+                links = self._onward_links(self.responses.read_folders([folders[stage]]), stage)
+        return folders
+
+    def _request(self, stage: str, requests: DataFrame, free_id: int) -> str:
+        answers = self._transport(stage, requests.withColumn("stage", F.lit(stage)))
+        fetch_id = free_id + F.monotonically_increasing_id() * len(STAGES) + STAGES.index(stage)
+        stamps = {"fetch_id": fetch_id, "attempt": F.lit(self._attempt)}
+        return self.responses.stage(answers.withColumns(stamps))
+
+    def _finish(self, chunks: Sequence[int], folders: dict[str, str]) -> None:
+        """Show the written levels of some chunks in one commit, in place of any older ones."""
+        segments = self.responses.segments()
+        for chunk in chunks:
+            for stage, folder in folders.items():
+                segments[f"{stage} chunk {chunk}"] = self.responses.staged_partition(folder, chunk)
+        self.responses.commit(segments)
+
+    def _unfinished(self, requests: DataFrame, stage: str) -> Iterator[list[int]]:
+        """The chunks that have requests but no saved level ``stage``, a write's worth at a time."""
+        saved, asked = self.responses.segments(), requests.select("chunk").distinct().collect()
+        pending = sorted(row.chunk for row in asked if f"{stage} chunk {row.chunk}" not in saved)
+        for start in range(0, len(pending), self._chunks_per_write):
+            yield pending[start : start + self._chunks_per_write]
+
+    def _free_id(self) -> int:
+        return self.responses.first_free_id("fetch_id")
+
+    def _onward_links(self, answers: DataFrame, stage: str) -> DataFrame:
+        """The ``url`` and ``chunk`` of every link from a level's answers to the next level."""
+        site = self._site
+        pages = extract_responses(answers, [stage], site, keep=("stage", "chunk"))
+        if stage == HOTELS:
+            reviews = pages.select(F.col("details.values.reviews_url").alias("url"), "chunk")
+            return reviews.where(F.col("url").isNotNull())
+        url, chunk = site.absolute_url(F.col("link.href")), F.col("chunk")
+        return pages.select("chunk", F.posexplode("links").alias("pos", "link")).select(
+            (site.localized_url(url) if stage == CITIES else url).alias("url"),
+            (chunk_of(F.col("pos"), site) if stage == WORLD else chunk).alias("chunk"),
+        )

@@ -11,11 +11,13 @@ from stayatlas.operators.directory import Directory
 from stayatlas.plans.row_counts import require_rows
 from stayatlas.schemas import CITIES, COUNTRIES, WORLD
 from stayatlas.sources.inputs import read_input
+from stayatlas.sources.profiles import saved_site
 from stayatlas.sources.table import Workspace
 
 
 def _directory(spark: SparkSession, data_dir: str, down_to: str = CITIES) -> Directory:
-    return Directory.read(read_input(spark, data_dir, "fetches"), down_to=down_to)
+    fetches = read_input(spark, data_dir, "fetches")
+    return Directory.read(fetches, saved_site(spark, data_dir), down_to)
 
 
 def country_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +105,5 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per country, city or hotel page. It is ``listed`` if an unreached page above links to
     it, so that it was lost with its subtree.
     """
-    return crawl_reports.orphan_pages(Directory.outline(read_input(spark, data_dir, "fetches")))
+    fetches = read_input(spark, data_dir, "fetches")
+    return crawl_reports.orphan_pages(Directory.outline(fetches, saved_site(spark, data_dir)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayatlas.operators import link_graph
 from stayatlas.sources.inputs import read_input
+from stayatlas.sources.profiles import saved_site
 
 
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,7 +13,8 @@ def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per url that has a page. ``depth`` is its least number of links from a root, null if
     there is no path, and ``parent_url`` the least url one step nearer that links to it.
     """
-    return link_graph.link_depths(read_input(spark, data_dir, "fetches", spread=True))
+    fetches = read_input(spark, data_dir, "fetches", spread=True)
+    return link_graph.link_depths(fetches, saved_site(spark, data_dir))
 
 
 def hotel_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,4 +23,5 @@ def hotel_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     ``importance`` is PageRank with damping 0.85, scaled to mean 1. Repeated links count once, and
     links of a page to itself not at all.
     """
-    return link_graph.hotel_link_rank(read_input(spark, data_dir, "fetches", spread=True))
+    fetches = read_input(spark, data_dir, "fetches", spread=True)
+    return link_graph.hotel_link_rank(fetches, saved_site(spark, data_dir))

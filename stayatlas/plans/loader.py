@@ -11,8 +11,9 @@ from stayatlas.operators.directory import Directory
 from stayatlas.operators.extraction import extract_pages
 from stayatlas.operators.records import encode_sentinels
 from stayatlas.schemas import STAGES
-from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
+from stayatlas.site_profile import SiteProfile
 from stayatlas.sources.hotel_store import HotelStore
+from stayatlas.sources.profiles import save_site, saved_site
 from stayatlas.sources.scratch import materialize_columns
 from stayatlas.sources.table import Workspace
 
@@ -23,16 +24,17 @@ class Loader:
     """Fills a workspace's hotel ``store`` and ``activity`` log from a fetch log.
 
     ``chunks_per_write`` chunks share one Spark job. Fewer lose less work at a stop; more keep a
-    large cluster busier.
+    large cluster busier. ``site`` is saved with the first records, and need not be given again.
     """
 
     def __init__(
-        self, workspace: Workspace, site: SiteProfile = DEFAULT_SITE, chunks_per_write: int = 8
+        self, workspace: Workspace, site: SiteProfile | None = None, chunks_per_write: int = 8
     ):
         self.store = HotelStore(workspace)
         self.activity = workspace.table("activity_points")
         self._pages = workspace.table("extracted_pages", partition_by=["stage"])
-        self._site, self._chunks_per_write = site, chunks_per_write
+        self._workspace, self._chunks_per_write = workspace, chunks_per_write
+        self._site = site or saved_site(workspace.spark, workspace.folder)
 
     def reset(self) -> None:
         """Empty the store and the activity log, and forget all runs."""
@@ -45,9 +47,10 @@ class Loader:
         A run's pages are extracted once and kept, so a later attempt skips that work and sees the
         same pages. With ``stop_at_chunk``, the load ends before it marks that chunk finished.
         """
+        save_site(fetches.sparkSession, self._workspace.folder, self._site)
         run = f"run {run_id}"
         pages = self._pages.append(extract_pages(fetches, STAGES, self._site), run).read(run)
-        directory = Directory(pages, self._site)
+        directory = Directory(pages, self._site).with_stored_links()
         together(
             fetches.sparkSession,
             lambda: self._save_chunks(directory, run_id, stop_at_chunk),
@@ -59,7 +62,7 @@ class Loader:
         attempt = 1 + max(finished.values(), default=0)
         sizes = {row.chunk: row for row in stage_counts(directory).collect()}
         pending = sorted(sizes.keys() - finished.keys())
-        records = encode_sentinels(directory.only(pending).records)
+        records = encode_sentinels(directory.records).where(F.col("chunk").isin(pending))
         if len(pending) > self._chunks_per_write:
             records = materialize_columns(records, "chunk")
         for start in range(0, len(pending), self._chunks_per_write):
@@ -71,19 +74,25 @@ class Loader:
                     return
                 self.store.finish_chunk(staged, run_id, attempt, chunk)
                 log.info("saved chunk %d: %d countries, %d cities, %d hotels", *sizes[chunk])
+        self.store.finish_run(run_id)
 
     def redo(self, fetches: DataFrame, run_id: int, chunk: int) -> None:
         """Replace all stored rows of one chunk, even by none. Other chunks are not touched."""
+        save_site(fetches.sparkSession, self._workspace.folder, self._site)
         directory = Directory.read_chunks(fetches, [chunk], self._site)
         self.log_activity(directory, run_id, f"run {run_id} chunk {chunk}")
         staged = self.store.stage(encode_sentinels(directory.records), run_id, attempt=1)
         self.store.finish_chunk(staged, run_id, attempt=1, chunk=chunk, replace=True)
+        self.store.finish_run(run_id)
 
     def dry_run(self, fetches: DataFrame, run_id: int) -> DataFrame:
         """Compute every field of every record and log the activity, but store no record."""
-        directory = Directory.read(fetches, self._site)
-        self.log_activity(directory, run_id, f"dry run {run_id}")
-        encode_sentinels(directory.records).write.format("noop").mode("append").save()
+        directory = Directory.read(fetches, self._site).with_stored_links()
+        together(
+            fetches.sparkSession,
+            lambda: self.log_activity(directory, run_id, f"dry run {run_id}"),
+            encode_sentinels(directory.records).write.format("noop").mode("append").save,
+        )
         return chunk_report(directory)
 
     def log_activity(self, directory: Directory, run_id: int, label: str) -> None:

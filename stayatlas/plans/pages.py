@@ -13,9 +13,15 @@ from stayatlas.operators.elements import (
 from stayatlas.operators.extraction import RESPONSE, extract_pages, latest_pages
 from stayatlas.schemas import HOTELS, REVIEWS
 from stayatlas.sources.inputs import read_input
+from stayatlas.sources.profiles import saved_site
 from stayatlas.sources.table import Workspace
 
 
+def _extracted(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+    fetches = read_input(spark, data_dir, "fetches", spread=True)
+    return extract_pages(fetches, [stage], saved_site(spark, data_dir))
+
+
 def page_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the fetch log to a table of one page per stage and url, and describe its rows.
 
@@ -61,7 +67,7 @@ def extract_hotel_details(spark: SparkSession, data_dir: str) -> DataFrame:
     A page without a description or a reviews link, or with an unreadable number, is
     'parse_failed' and has no details.
     """
-    pages = extract_pages(read_input(spark, data_dir, "fetches", spread=True), [HOTELS])
+    pages = _extracted(spark, data_dir, HOTELS)
     return pages.select("url", "details.page_status", "details.values.*")
 
 
@@ -70,7 +76,7 @@ def extract_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page without a total or a breakdown is 'parse_failed'; a single bad number is just null.
     """
-    pages = extract_pages(read_input(spark, data_dir, "fetches", spread=True), [REVIEWS])
+    pages = _extracted(spark, data_dir, REVIEWS)
     return pages.selectExpr("url AS reviews_url", "review.review_status", "review.values.*")
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayatlas.concurrency import together
 from stayatlas.functions.record import has_real_url
 from stayatlas.operators import history, records
 from stayatlas.operators.documents import validate_lines
+from stayatlas.operators.joins import within_range_of
 from stayatlas.plans.row_counts import require_rows
 from stayatlas.schemas import FIELDS, OK
 from stayatlas.sources.inputs import read_input
@@ -15,20 +17,32 @@ from stayatlas.sources.table import Workspace
 
 
 def load_document_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append the JSON lines that fit the schema to a hotel table, and quarantine the others.
 
-    A ``delivery``, by default named after its folder, is loaded only once. Returns each of its
-    lines with the verdict and, if that is 'ok', the 19 fields.
+    A ``line_id`` is loaded only once, however often it is delivered. Returns each input line as
+    stored, with its verdict and, if that is 'ok', the 19 fields.
     """
     lines = read_input(spark, data_dir, "doc_lines", spread=True)
-    workspace, label = Workspace(spark, out_dir), delivery or data_dir
-    judged, sound = materialize(validate_lines(lines)), F.col("verdict") == OK
-    accepted = workspace.table("loaded_docs").append(judged.where(sound).drop("body"), label)
-    refused = workspace.table("refused_lines").append(judged.where(~sound).drop(*FIELDS), label)
-    stored = accepted.read(label).unionByName(refused.read(label), allowMissingColumns=True)
-    require_rows("loading lines", lines.count(), stored.count())
+    workspace, sound = Workspace(spark, out_dir), F.col("verdict") == OK
+    judged = materialize(validate_lines(lines))
+    nearby = within_range_of(judged, "line_id")
+
+    def add_new(name: str, rows: DataFrame) -> DataFrame:
+        table = workspace.table(name, rows.schema)
+        table.append(rows.join(table.read().where(nearby), "line_id", "left_anti"))
+        return table.read().where(nearby)
+
+    accepted, refused = together(
+        spark,
+        lambda: add_new("loaded_docs", judged.where(sound).drop("body")),
+        lambda: add_new("refused_lines", judged.where(~sound).drop(*FIELDS)),
+    )
+    stored = accepted.unionByName(refused, allowMissingColumns=True)
+    stored = stored.join(judged.select("line_id"), "line_id", "left_semi")
+    stored_once = stored.groupBy("line_id").count().where("count = 1")
+    require_rows("loading lines", *together(spark, lines.count, stored_once.count))
     return stored.select("line_id", "verdict", *FIELDS)
 
 

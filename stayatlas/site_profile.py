@@ -22,6 +22,10 @@ class SiteProfile:
     fetched_locale: str = "en-us"
     hotel_path: str = "/hotel/"
 
+    # Large pictures lie under this path on any subdomain of this host.
+    picture_host: str = ".img.example"
+    picture_path: str = "/images/hotel/max1024x768/"
+
     # CSS selectors of the elements that carry data.
     country_link: str = "a.dest-sitemap__country-anchor"
     city_link: str = "[name=cities] + h3 + .general a"
@@ -36,11 +40,12 @@ class SiteProfile:
     # Java patterns for values in a hotel page's raw source; (?d) ends lines at line feeds only.
     latitude_pattern: str = r"booking\.env\.b_map_center_latitude = ([-.0-9]+)"
     longitude_pattern: str = r"booking\.env\.b_map_center_longitude = ([-.0-9]+)"
-    picture_pattern: str = (
-        r"""https://[a-z0-9.-]+\.img\.example/images/hotel/max1024x768/[^\s"'<>]+\.jpg"""
-    )
     price_pattern: str = r"(?d)start at U*S*(.+?) .+"
 
+    @property
+    def picture_pattern(self) -> str:
+        return rf"""https://[a-z0-9.-]+\Q{self.picture_host}{self.picture_path}\E[^\s"'<>]+\.jpg"""
+
     def selectors(self, stage: str) -> dict[str, str]:
         """The named selectors that the pages of a stage are read with."""
         return {

@@ -29,15 +29,40 @@ class HotelStore:
         self._table.clear()
 
     def import_docs(self, docs: DataFrame) -> None:
-        """Take over the docs of earlier runs, once. They belong to no chunk."""
-        unknown = dict.fromkeys(("attempt", "chunk"), F.lit(None).cast("int"))
-        self._table.append(docs.select(*DOC_TYPES).withColumns(unknown), label="imported")
+        """Start an empty store with the docs of earlier runs. They belong to no chunk."""
+        if not self._table.segments():
+            unknown = dict.fromkeys(("attempt", "chunk"), F.lit(None).cast("int"))
+            self._table.append(docs.select(*DOC_TYPES).withColumns(unknown), label="imported")
 
     def finished_chunks(self, run_id: int) -> dict[int, int]:
         """The saved chunks of a run, each with the attempt that saved it."""
         saved = filter(None, map(_SAVED_CHUNK.fullmatch, self._table.segments()))
         return {int(s["chunk"]): int(s["attempt"]) for s in saved if int(s["run"]) == run_id}
 
+    def next_run_id(self) -> int:
+        """The id of the latest run if that was stopped, or else one above all runs in the store."""
+        segments = self._table.segments()
+        runs = [int(saved["run"]) for saved in filter(None, map(_SAVED_CHUNK.fullmatch, segments))]
+        if runs and f"run {max(runs)} complete" not in segments:
+            return max(runs)
+        return max([self._table.first_free_id("run_id"), *(run + 1 for run in runs)])
+
+    def finish_run(self, run_id: int) -> None:
+        if (label := f"run {run_id} complete") not in (segments := self._table.segments()):
+            self._table.commit({**segments, label: None})
+
+    def remove(self, doc_ids: DataFrame) -> None:
+        """Rewrite the store without some docs, in one commit. Finished chunks stay finished."""
+        segments = dict.fromkeys(self._table.segments())
+        staged = self._table.stage(self.read().join(doc_ids, "doc_id", "left_anti"))
+        holders = {
+            (saved := _SAVED_CHUNK.fullmatch(label)) and int(saved["chunk"]): label
+            for label, folder in self._table.segments().items()
+            if folder
+        }
+        moved = {label: self._table.staged_partition(staged, n) for n, label in holders.items()}
+        self._table.commit(segments | moved)
+
     def stage(self, records: DataFrame, run_id: int, attempt: int) -> str:
         """Write coded records under new doc ids. No reader sees them before `finish_chunk`."""
         stamps = {

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from stayatlas.sources import files
 from stayatlas.sources.scratch import fresh_folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table:
     """A table at ``path``. Without ``schema``, its first write decides the columns."""
@@ -52,7 +54,10 @@ class Table:
         segments = self.segments()
         if self._schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = [segments[label] for label in labels or segments if segments[label]]
+        return self.read_folders([segments[each] for each in labels or segments if segments[each]])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some writes, whether or not they are committed."""
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(0).select(nulls).limit(0)
@@ -80,8 +85,11 @@ class Table:
 
     def new_ids(self, column: str) -> Column:
         """Distinct ids for the rows of the next write, above all that ``column`` holds."""
+        return F.monotonically_increasing_id() + self.first_free_id(column)
+
+    def first_free_id(self, column: str) -> int:
         greatest = self.read().agg(F.max(column)).first()[0] if self.segments() else None
-        return F.monotonically_increasing_id() + (greatest or 0) + 1
+        return (greatest or 0) + 1
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows that fit the schema to a new folder, which stays unseen until committed."""
@@ -93,9 +101,9 @@ class Table:
         rows.write.partitionBy(*self._partition_by).parquet(self._data(folder))
         return folder
 
-    def staged_partition(self, folder: str, value: int) -> str | None:
+    def staged_partition(self, folder: str, value: int | None) -> str | None:
         """The part of a staged folder that holds one partition value, if it got any rows."""
-        part = f"{folder}/{self._partition_by[0]}={value}"
+        part = f"{folder}/{self._partition_by[0]}={_NULL_PARTITION if value is None else value}"
         return part if files.exists(self.spark, self._data(part)) else None
 
     def commit(self, segments: Mapping[str, str | None]) -> None:
