@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stayatlas.functions.geo import camera_position, distance_km, position
 from stayatlas.functions.record import is_located, known
 from stayatlas.operators.groups import top_k
+from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.joins import skew_join
 from stayatlas.operators.proximity import nearest, pairs_within
 from stayatlas.operators.ranking import PAGE_SIZE, Queries, score_matches, search_batch
@@ -49,9 +50,11 @@ def flight_distances(views: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def best_hit_locations(docs: DataFrame, queries: Queries) -> DataFrame:
+def best_hit_locations(
+    docs: DataFrame, queries: Queries, index: SearchIndex | None = None
+) -> DataFrame:
     """Each query's first hit, and the point above it that the camera flies to."""
-    first_hits = search_batch(queries.index(docs), queries, size=1)
+    first_hits = search_batch(index or queries.index(docs), queries, size=1)
     places = docs.select("doc_id", "latitude", "longitude", _above_doc(OVERVIEW_HEIGHT))
     return queries.look_up(first_hits, places).select(
         "query_id", "doc_id", "latitude", "longitude", "position.*"

@@ -23,12 +23,13 @@ _TRACKED = ("name", "rate", "price")
 _MOST_RUNS = 100_000
 
 
-def run_ids(docs: DataFrame) -> list[int]:
-    """The runs that stored docs, ascending."""
-    runs = collect_if_small(docs.select("run_id").distinct(), _MOST_RUNS)
+def run_marks(docs: DataFrame) -> dict[int, str]:
+    """The runs that stored docs, ascending, each with a mark that changes when its docs do."""
+    mark = F.concat_ws(" ", F.count("*"), F.hex(F.bit_xor(F.xxhash64("doc_id"))))
+    runs = collect_if_small(docs.groupBy("run_id").agg(mark), _MOST_RUNS)
     if runs is None:
         raise ValueError(f"a store holds at most {_MOST_RUNS} runs")
-    return sorted(runs["run_id"].to_pylist())
+    return dict(sorted(zip(*runs.to_pydict().values())))
 
 
 def versions(docs: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def run_differences(docs: DataFrame) -> DataFrame:
     Every doc goes to two comparisons, as the newer and as the older side, so one aggregate picks
     each side's latest doc and brings the two together.
     """
-    runs = run_ids(docs)
+    runs = list(run_marks(docs))
     steps = F.arrays_zip(*(F.lit(ids).cast("array<long>") for ids in (runs[1:], runs[:-1])))
     comparisons = (
         docs.sparkSession.range(1, numPartitions=1)

@@ -1,13 +1,13 @@
 """Linear models that fill in ratings and prices, and that reorder result lists.
 
-Rows whose id is divisible by five are held out: they get predictions, but shape no model. All
-models are fitted by normal equations, which need no random start and few passes over the data.
+Rows whose id is divisible by five are held out: they get predictions, but shape no model. No
+model has a random start, so the same input gives the same predictions.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +25,9 @@ from stayatlas.schemas import SCORES, SEARCHED_FIELDS
 from stayatlas.sources.scratch import materialize
 
 _TRAINING = "role = 'train'"
-_MOST_PRICE_WORDS = 500
-_LEAST_HOTELS_PER_WORD = 5
+_PRICE_WORD_SLOTS = 1 << 15
+# A word's weight is shrunk as if this many more hotels had it at the price expected without it.
+_WORD_PRIOR = 20
 # A place's price level is shrunk as if it had this many more hotels of the expected price.
 _PLACE_PRIOR = 2
 # About $100, for a store without prices, and the most that a price label can hold.
@@ -85,8 +86,8 @@ def predict_ratings(docs: DataFrame) -> DataFrame:
 def predict_prices(docs: DataFrame) -> DataFrame:
     """For each hotel, the dollar price that its words, ratings and place suggest.
 
-    A ridge regression explains the log price by the commonest countries and words of names and
-    descriptions. What is left is averaged per country and per city, so any number of places fits.
+    A ridge regression explains the log price by the country and all hashed words of name and
+    description. What is left is averaged per country and per city, so any number of places fits.
     """
     hotels = current_hotels(
         docs, "country", "city", "name", "description", dollars(), *map(known, ("rate", *SCORES))
@@ -102,10 +103,9 @@ def predict_prices(docs: DataFrame) -> DataFrame:
             _vector([*_with_gaps("rate", 0.0), *_with_gaps("mean_score", 0.0)]).alias("features"),
         )
     )
-    # The fewer hotels there are per word, the more the words' weights are held back.
-    penalty = _MOST_PRICE_WORDS / (described.where(_TRAINING).count() + 1)
-    model = LinearRegression(regParam=penalty, solver="normal")
-    fitted = _predict(_with_common_words(described), model, default=F.lit(_DEFAULT_LOG_PRICE))
+    penalty = _WORD_PRIOR / (described.where(_TRAINING).count() + 1)
+    model = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=30)
+    fitted = _predict(_with_words(described), model, default=F.lit(_DEFAULT_LOG_PRICE))
     fitted = fitted.select(*kept, "role", "prediction")
     for place in (["country"], ["country", "city"]):
         fitted = _with_price_level(materialize(fitted), place)
@@ -113,16 +113,12 @@ def predict_prices(docs: DataFrame) -> DataFrame:
     return fitted.select("doc_id", "role", "dollars", price.alias("predicted_dollars"))
 
 
-def _with_common_words(hotels: DataFrame) -> DataFrame:
-    """Extend ``features`` by one flag for each of the commonest ``words`` of the training rows."""
-    seen = hotels.where(_TRAINING).select(F.explode("words").alias("word")).groupBy("word").count()
-    common = seen.where(F.col("count") >= _LEAST_HOTELS_PER_WORD).orderBy(F.desc("count"), "word")
-    words = [row.word for row in common.take(_MOST_PRICE_WORDS)]
-    if not words:
-        return hotels
-    flags = CountVectorizerModel.from_vocabulary(words, "words", "flags", binary=True)
+def _with_words(hotels: DataFrame) -> DataFrame:
+    """Extend ``features`` by a sparse flag for each of a hotel's ``words``."""
+    flags = HashingTF(inputCol="words", outputCol="flags", binary=True)
+    flagged = flags.setNumFeatures(_PRICE_WORD_SLOTS).transform(hotels)
     both = VectorAssembler(inputCols=["numbers", "flags"], outputCol="features")
-    return both.transform(flags.transform(hotels.withColumnRenamed("features", "numbers")))
+    return both.transform(flagged.withColumnRenamed("features", "numbers"))
 
 
 def _with_price_level(fitted: DataFrame, place: Sequence[str]) -> DataFrame:
@@ -132,14 +128,16 @@ def _with_price_level(fitted: DataFrame, place: Sequence[str]) -> DataFrame:
     return skew_join(fitted, levels, place, "left").withColumn("prediction", adjusted).drop("level")
 
 
-def rerank(searches: DataFrame, views: DataFrame, docs: DataFrame) -> DataFrame:
+def rerank(
+    searches: DataFrame, views: DataFrame, docs: DataFrame, stored: SearchIndex | None = None
+) -> DataFrame:
     """Reorder the cards of each search that led to an opened card, likeliest to be opened first.
 
     A logistic model weighs each field's relevance, the hotel's rate and the place it was shown in.
     """
     viewed = searches.join(views.select("request_id").distinct(), "request_id", "left_semi")
     index, pages = together(
-        docs.sparkSession, lambda: SearchIndex.of(docs), lambda: Pages.of(viewed)
+        docs.sparkSession, lambda: stored or SearchIndex.of(docs), lambda: Pages.of(viewed)
     )
     # A search shows a bounded page, so these windows are bounded too.
     search = Window.partitionBy("request_id")

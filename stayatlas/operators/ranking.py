@@ -10,6 +10,7 @@ from stayatlas.functions.numbers import six_places, sum_if
 from stayatlas.functions.record import dollars, known
 from stayatlas.functions.text import distinct_tokens, tokens
 from stayatlas.operators.bulk_ranking import best_docs
+from stayatlas.operators.cards import result_cards
 from stayatlas.operators.groups import top_k, with_computed
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.joins import collect_if_small, skew_join
@@ -78,14 +79,15 @@ def score_matches(index: SearchIndex, queries: Queries, *details: Column) -> Dat
     )
 
 
-def explain_matches(docs: DataFrame, text: str) -> DataFrame:
+def explain_matches(docs: DataFrame, text: str, index: SearchIndex | None = None) -> DataFrame:
     """Every doc that matches a text, with each field's share of its score."""
     queries = Queries.of_text(docs.sparkSession, text)
     shares = [
         sum_if(F.col("field") == name, "share").alias(f"{name}_score") for name in SEARCHED_FIELDS
     ]
     matched_terms = F.count_distinct("term").cast("int").alias("matched_terms")
-    return score_matches(queries.index(docs), queries, *shares, matched_terms).drop("query_id")
+    index = index or queries.index(docs)
+    return score_matches(index, queries, *shares, matched_terms).drop("query_id")
 
 
 def search_batch(index: SearchIndex, queries: Queries, size: int = PAGE_SIZE) -> DataFrame:
@@ -106,11 +108,8 @@ def search(
     index: SearchIndex | None = None,
 ) -> DataFrame:
     """One page of full records for a text. Pass a stored ``index`` to spare tokenising the docs."""
-    if not (0 <= offset <= MOST_RESULTS and 0 <= size <= MOST_RESULTS):
-        raise ValueError(f"offset and size must lie in 0 to {MOST_RESULTS}")
     queries = Queries.of_text(docs.sparkSession, text)
-    hits = search_batch(index or queries.index(docs), queries, offset + size)
-    page = hits.where(F.col("rank") > offset)
+    page = _page(index or queries.index(docs), queries, offset, size)
     return queries.look_up(page, docs).select("rank", "score", "doc_id", *FIELDS)
 
 
@@ -121,9 +120,32 @@ def search_records(
     ties_by: Sequence[str],
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Like `search_batch`, with the columns of ``records``, and ties broken by some of them."""
-    matches = skew_join(score_matches(index, queries), records, "doc_id")
-    return top_k(matches, ["query_id"], [F.desc("score"), *ties_by], "doc_id", size)
+    """Like `search_batch`, with the columns of ``records``, and ties broken by some of them.
+
+    Only the matches that reach a query's last placed score are joined with their records.
+    """
+    matches = score_matches(index, queries)
+    placed = top_k(matches, ["query_id"], [F.desc("score")], "doc_id", size)
+    bars = placed.groupBy("query_id").agg(F.min("score").alias("bar"))
+    bars = bars if queries.few_terms is None else F.broadcast(bars)
+    contenders = skew_join(matches, bars, "query_id").where("score >= bar").drop("bar")
+    hits = skew_join(contenders, records, "doc_id")
+    return top_k(hits, ["query_id"], [F.desc("score"), *ties_by], "doc_id", size)
+
+
+def search_cards(
+    index: SearchIndex, queries: Queries, docs: DataFrame, offset: int = 0, size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of result cards per query. Placeholders take up ranks but have no card."""
+    cards = result_cards(docs)
+    hits = queries.look_up(_page(index, queries, offset, size), cards)
+    return hits.select("query_id", "rank", "doc_id", "score", *cards.columns[1:])
+
+
+def _page(index: SearchIndex, queries: Queries, offset: int, size: int) -> DataFrame:
+    if not (0 <= offset <= MOST_RESULTS and 0 <= size <= MOST_RESULTS):
+        raise ValueError(f"offset and size must lie in 0 to {MOST_RESULTS}")
+    return search_batch(index, queries, offset + size).where(F.col("rank") > offset)
 
 
 def search_distinct_hotels(docs: DataFrame, queries: Queries) -> DataFrame:

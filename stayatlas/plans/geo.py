@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayatlas.operators import globe, neighbourhoods
 from stayatlas.operators.ranking import Queries
+from stayatlas.sources.index_store import stored_index
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.table import Workspace
 
@@ -33,13 +34,16 @@ def flight_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return globe.flight_distances(views, read_input(spark, data_dir, "hotel_docs"))
 
 
-def best_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_hit_location(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Find where the camera flies for each saved query: high above its first hit.
 
     The first hit may be a placeholder or lack coordinates; x, y and z are then null.
     """
     queries = Queries.of(read_input(spark, data_dir, "saved_queries"))
-    return globe.best_hit_locations(read_input(spark, data_dir, "hotel_docs", spread=True), queries)
+    docs = read_input(spark, data_dir, "hotel_docs", spread=True)
+    return globe.best_hit_locations(docs, queries, stored_index(spark, index_dir))
 
 
 def nearest_hotels(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

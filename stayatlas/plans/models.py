@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayatlas.operators import learning, segments, similarity
 from stayatlas.operators.requests import searches_in
+from stayatlas.sources.index_store import stored_index
 from stayatlas.sources.inputs import read_input
 
 
@@ -24,7 +25,7 @@ def learn_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.predict_prices(read_input(spark, data_dir, "hotel_docs"))
 
 
-def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_ranking(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Learn from opened cards how to weigh field matches and ratings, and reorder result lists.
 
     One row per card of each search that led to an opened card, with the ``base_rank`` it was shown
@@ -34,6 +35,7 @@ def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         searches_in(read_input(spark, data_dir, "search_requests", spread=True)),
         read_input(spark, data_dir, "card_views"),
         read_input(spark, data_dir, "hotel_docs", spread=True),
+        stored_index(spark, index_dir),
     )
 
 
@@ -48,7 +50,7 @@ def score_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 def similar_hotels(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Offer for each hotel the others in its country with the most similar descriptions.
 
-    ``similarity`` is the true cosine of TF-IDF weights. The choice of partners is exact in small
-    countries; in large ones it is approximate and audited against an exact search.
+    ``similarity`` is the true cosine of TF-IDF weights. Partners are sought among the hotels
+    that share randomly drawn words, so the choice is approximate.
     """
     return similarity.similar_hotels(read_input(spark, data_dir, "hotel_docs"), count)

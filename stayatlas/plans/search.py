@@ -1,14 +1,17 @@
-"""Jobs that index the store and search it."""
+"""Jobs that index the store and search it.
+
+``index_dir`` is the output folder of an indexing job. Without it, docs are indexed on the fly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.operators import ranking
-from stayatlas.operators.history import run_ids
+from stayatlas.operators.history import run_marks
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.ranking import PAGE_SIZE, Queries
 from stayatlas.operators.suggestions import completions
-from stayatlas.sources.index_store import IndexStore
+from stayatlas.sources.index_store import IndexStore, stored_index
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.table import Workspace
 
@@ -21,6 +24,13 @@ def _saved_queries(spark: SparkSession, data_dir: str) -> Queries:
     return Queries.of(read_input(spark, data_dir, "saved_queries"))
 
 
+def _updated_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> IndexStore:
+    docs, store = _docs(spark, data_dir), IndexStore(Workspace(spark, out_dir))
+    for run_id, mark in (run_marks(docs) or {0: "empty"}).items():
+        store.upsert(docs.where(F.col("run_id") == run_id), label=f"run {run_id} {mark}")
+    return store
+
+
 def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store postings and statistics of city, country, name and description; return the postings.
 
@@ -36,13 +46,10 @@ def update_search_index(
 ) -> DataFrame:
     """Bring a stored index up to date run by run, so that it holds each url's latest doc.
 
-    Runs that it has seen are skipped. Returns what the index then holds per field and term.
+    A run is skipped if it has the same docs as when it was last applied. Returns what the index
+    then holds per field and term.
     """
-    docs, store = _docs(spark, data_dir), IndexStore(Workspace(spark, out_dir))
-    for run_id in run_ids(docs) or [0]:
-        store.upsert(docs.where(F.col("run_id") == run_id), label=f"run {run_id}")
-    store.purge()
-    postings = store.read().postings
+    postings = _updated_index(spark, data_dir, out_dir).read().postings
     return postings.groupBy("field", "term").agg(
         F.count("*").alias("df"),
         F.sum("tf").alias("occurrences"),
@@ -50,6 +57,18 @@ def update_search_index(
     )
 
 
+def purge_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a stored index up to date, and rewrite it without the postings of superseded docs.
+
+    Updates only hide those, which slows searches as they pile up. Returns the ``postings`` and
+    ``docs`` that are left per field.
+    """
+    store = _updated_index(spark, data_dir, out_dir)
+    store.purge()
+    left = store.read().postings.groupBy("field")
+    return left.agg(F.count("*").alias("postings"), F.count_distinct("doc_id").alias("docs"))
+
+
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute, per field and term, the corpus statistics that relevance ranking needs.
 
@@ -67,32 +86,52 @@ def search_top_hotels(
     size: int = PAGE_SIZE,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Answer one search text with a page of the most relevant full records.
+    """Answer one search text with a page of the most relevant full records."""
+    index = stored_index(spark, index_dir)
+    return ranking.search(_docs(spark, data_dir), text, offset, size, index)
+
 
-    ``index_dir`` is the output folder of an indexing job; without it, docs are indexed on the fly.
+def search_cards(
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    offset: int = 0,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Answer the saved queries as a visitor sees them: ranked cards with stars, cover and links.
+
+    If ``index_dir`` holds no index yet, one is written there for later calls to use. Placeholders
+    are hidden after ranking, which leaves gaps in ``rank``.
     """
-    index = IndexStore(Workspace(spark, index_dir)).read() if index_dir else None
-    return ranking.search(_docs(spark, data_dir), text, offset, size, index)
+    index = IndexStore(Workspace(spark, index_dir)).read_or_build(_docs(spark, data_dir))
+    docs = read_input(spark, data_dir, "hotel_docs")
+    return ranking.search_cards(index, _saved_queries(spark, data_dir), docs, offset, size)
 
 
 def score_matches(
-    spark: SparkSession, data_dir: str, text: str = "Belmovra garden Inn, garden Averlo"
+    spark: SparkSession,
+    data_dir: str,
+    text: str = "Belmovra garden Inn, garden Averlo",
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Score every doc that matches a text, and show what each field contributes.
 
     This explains a ranking: the four field scores add up to ``score``, and ``matched_terms`` counts
     the distinct words found. A word that the text repeats weighs that much more.
     """
-    return ranking.explain_matches(_docs(spark, data_dir), text)
+    return ranking.explain_matches(_docs(spark, data_dir), text, stored_index(spark, index_dir))
 
 
-def search_batch(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
+def search_batch(
+    spark: SparkSession, data_dir: str, size: int = PAGE_SIZE, index_dir: str | None = None
+) -> DataFrame:
     """Find the best docs for every saved query.
 
     Every doc competes, placeholders and repeated urls included. Texts without a match give no rows.
     """
     queries = _saved_queries(spark, data_dir)
-    return ranking.search_batch(queries.index(_docs(spark, data_dir)), queries, size)
+    index = stored_index(spark, index_dir) or queries.index(_docs(spark, data_dir))
+    return ranking.search_batch(index, queries, size)
 
 
 def search_distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The jobs of `stayatlas.plans.search`, with their default arguments, in DuckDB SQL."""
 
+from stayatlas.plans.publish_sql import RESULT_CARDS
 from stayatlas.plans.terms_sql import (
     ALL_FIELDS,
     HOTELS,
@@ -18,6 +19,10 @@ UPDATE_SEARCH_INDEX = f"""WITH {HOTELS}, {index_of("hotels")}
 SELECT field, term, count(*) AS df, sum(tf)::BIGINT AS occurrences, min(doc_id) AS least_doc_id
 FROM hotels_postings GROUP BY field, term"""
 
+PURGE_SEARCH_INDEX = f"""WITH {HOTELS}, {index_of("hotels")}
+SELECT field, count(*) AS postings, count(DISTINCT doc_id) AS docs
+FROM hotels_postings GROUP BY field"""
+
 SEARCH_TOP_HOTELS = f"""
 WITH asked AS (SELECT 'quiet spa Port Averlo' AS text), {ranking_of("hotel_docs", "asked")}
 SELECT rank, score, doc_id, {ALL_FIELDS}
@@ -37,6 +42,8 @@ SEARCH_BATCH = f"""WITH {ranking_of("hotel_docs", "saved_queries")}
 SELECT query_id, rank, doc_id, score
 FROM saved_queries JOIN hotel_docs_ranking USING (text) WHERE rank <= 50"""
 
+SEARCH_CARDS = f"FROM ({SEARCH_BATCH}) JOIN ({RESULT_CARDS}) USING (doc_id)"
+
 SEARCH_DISTINCT_HOTELS = f"""
 WITH {HOTELS}, {ranking_of("hotels", "saved_queries")}, {ranking_of("hotel_docs", "saved_queries")},
 raw AS (

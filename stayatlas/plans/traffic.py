@@ -1,13 +1,17 @@
-"""Jobs on the requests that the search proxy received."""
+"""Jobs on the requests that the search proxy received.
+
+``index_dir`` is the output folder of an indexing job. Without it, docs are indexed on the fly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.concurrency import together
-from stayatlas.operators import serving, suggestions, traffic
+from stayatlas.operators import co_opening, serving, suggestions, traffic
 from stayatlas.operators.index import SearchIndex
 from stayatlas.operators.requests import SEARCH_COLUMNS, is_search, screen, searches_in
 from stayatlas.operators.serving import Pages
+from stayatlas.sources.index_store import stored_index
 from stayatlas.sources.inputs import read_input
 from stayatlas.sources.scratch import materialize
 from stayatlas.sources.table import Workspace
@@ -21,9 +25,13 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "hotel_docs", spread=True)
 
 
-def _cards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _cards(spark: SparkSession, data_dir: str, index_dir: str | None, *columns: str) -> DataFrame:
     docs, searches = _docs(spark, data_dir), _searches(spark, data_dir)
-    index, pages = together(spark, lambda: SearchIndex.of(docs), lambda: Pages.of(searches))
+    index, pages = together(
+        spark,
+        lambda: stored_index(spark, index_dir) or SearchIndex.of(docs),
+        lambda: Pages.of(searches),
+    )
     return pages.serve(docs, index, *columns)
 
 
@@ -48,33 +56,47 @@ def screen_search_requests(
     return judged.select("request_id", "verdict", "search_text", "page_from", "page_size")
 
 
-def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_search_requests(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Answer every logged search with the result list it shows. The store is only read.
 
     One row per request and card on its page. Placeholders are hidden after ranking, which leaves
     gaps in ``rank``.
     """
-    return _cards(spark, data_dir, "name", "price")
+    return _cards(spark, data_dir, index_dir, "name", "price")
 
 
-def open_rate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_rate_by_rank(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Measure ranking quality: how often the card at each rank is opened.
 
     A card counts as opened once, however often it was. Views of docs that the search did not show
     are ignored.
     """
     views = read_input(spark, data_dir, "card_views")
-    return serving.open_rate_by_rank(_cards(spark, data_dir), views)
+    return serving.open_rate_by_rank(_cards(spark, data_dir, index_dir), views)
 
 
-def hotel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_exposure(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Count how often each hotel is shown and opened, to find those that no search brings up.
 
     One row per hotel. The cards of all docs with its url count; ``best_rank`` is null if none was
     shown.
     """
     views, docs = (read_input(spark, data_dir, name) for name in ("card_views", "hotel_docs"))
-    return serving.exposure(_cards(spark, data_dir, "url"), views, docs)
+    return serving.exposure(_cards(spark, data_dir, index_dir, "url"), views, docs)
+
+
+def also_opened_hotels(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Offer for each hotel the others that visitors most often open from the same result list.
+
+    ``together`` counts the requests that opened both urls, through any of their docs, and ``share``
+    relates that to all requests that opened the first. Ties go by url.
+    """
+    views, docs = (read_input(spark, data_dir, name) for name in ("card_views", "hotel_docs"))
+    return co_opening.also_opened(views, docs, count)
 
 
 def settled_searches(spark: SparkSession, data_dir: str, pause_seconds: int = 3) -> DataFrame:

@@ -37,6 +37,17 @@ cards AS (
 SELECT url, doc_id, count(rank) AS shown, count(seen) AS opened, min(rank) AS best_rank
 FROM hotels LEFT JOIN cards USING (url) GROUP BY url, doc_id"""
 
+ALSO_OPENED_HOTELS = """
+WITH opened AS (
+    SELECT *, count(*) OVER (PARTITION BY url) AS requests
+    FROM (SELECT DISTINCT request_id, url FROM card_views JOIN hotel_docs USING (doc_id)
+          WHERE request_id IS NOT NULL AND url <> '#'))
+SELECT url, row_number() OVER (PARTITION BY url ORDER BY together DESC, other_url)::INT AS rank,
+    other_url, together, together / requests AS share
+FROM (SELECT a.url, a.requests, b.url AS other_url, count(*) AS together
+      FROM opened a JOIN opened b USING (request_id) WHERE a.url <> b.url GROUP BY ALL)
+QUALIFY rank <= 5"""
+
 SETTLED_SEARCHES = f"""WITH {SEARCHES},
 typed AS (SELECT *, if(visitor_id IS NULL, request_id, NULL) AS alone FROM searches),
 {sessions_of("typed", "visitor_id, alone", 3)}

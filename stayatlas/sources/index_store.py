@@ -2,21 +2,28 @@
 
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.concurrency import together
 from stayatlas.functions.record import has_real_url
 from stayatlas.operators.groups import latest
 from stayatlas.operators.index import SearchIndex, build_postings, field_totals
+from stayatlas.operators.joins import within_range_of
 from stayatlas.operators.records import STORE_ORDER
-from stayatlas.schemas import LONG, STRING, TIMESTAMP, struct_of
+from stayatlas.schemas import LONG, SEARCHED_FIELDS, STRING, TIMESTAMP, struct_of
 from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.scratch import materialize
 from stayatlas.sources.table import Workspace
 
 _PURGED = "purged up to here"
-_VERSIONS = struct_of(url=STRING, stored_at=TIMESTAMP, doc_id=LONG, replaced_id=LONG)
+_VERSIONS = struct_of(
+    url=STRING,
+    stored_at=TIMESTAMP,
+    doc_id=LONG,
+    replaced_id=LONG,
+    **dict.fromkeys(SEARCHED_FIELDS, STRING),
+)
 
 
 def _by_term(postings: DataFrame) -> DataFrame:
@@ -64,6 +71,11 @@ class IndexStore:
         terms, fields = self._terms.current(), self._fields.current()
         return SearchIndex(postings, terms.where("df > 0"), fields.where("n_docs > 0"))
 
+    def read_or_build(self, docs: DataFrame) -> SearchIndex:
+        """The stored index; if there is no whole one yet, that of ``docs`` is stored first."""
+        is_whole = all(table.segments() for table in (self._postings, self._terms, self._fields))
+        return (self if is_whole else self.rebuild(docs)).read()
+
     def clear(self) -> None:
         for table in (self._postings, self._terms, self._fields, self._versions):
             table.clear()
@@ -94,27 +106,29 @@ class IndexStore:
         """Index the docs of a batch that are the latest of their real url, in place of older ones.
 
         The postings of a superseded doc are hidden from readers at once, and dropped at `purge`.
+        No stored posting is read: what leaves the statistics is found from the superseded texts.
         """
         if label in self._versions.segments():
             return
         if not self._versions.segments() and self._postings.segments().keys() - {label}:
             raise ValueError("this index holds every doc of each url; clear it before upserting")
-        version = F.struct(*STORE_ORDER)
-        held = self._versions.read().groupBy("url").agg(F.max(version).alias("held"))
-        offered = docs.where(has_real_url()).select("url", *STORE_ORDER)
-        accepted = materialize(
-            latest(offered, ["url"], STORE_ORDER)
-            .join(held, "url", "left")
-            .where(F.col("held").isNull() | (version > F.col("held")))
-            .select("url", *STORE_ORDER, F.col("held.doc_id").alias("replaced_id"))
-        )
-        dropped = None
-        if self._postings.segments():
-            superseded = self._postings.read().join(_replaced(accepted), "doc_id", "left_semi")
-            dropped = materialize(superseded)
-        self.add(docs.join(accepted, "doc_id", "left_semi"), label, dropped)
+        offered = docs.where(has_real_url()).select("url", *STORE_ORDER, *SEARCHED_FIELDS)
+        offered = materialize(latest(offered, ["url"], STORE_ORDER))
+        accepted, dropped = offered.withColumn("replaced_id", F.lit(None).cast("long")), None
+        if self._versions.segments():
+            version = F.struct(*STORE_ORDER)
+            held = self._versions.read().where(within_range_of(offered, "url"))
+            newest = held.join(offered, "url", "left_semi").groupBy("url")
+            accepted = materialize(
+                offered.join(newest.agg(F.max(version).alias("held")), "url", "left")
+                .where(F.col("held").isNull() | (version > F.col("held")))
+                .select(*offered.columns, F.col("held.doc_id").alias("replaced_id"))
+            )
+            superseded = held.join(_replaced(accepted), "doc_id", "left_semi")
+            dropped = materialize(build_postings(superseded, keep=["stored_at"]))
+        self.add(accepted, label, dropped)
         # Last, so that a repeat after a failure finds the same docs to accept and to drop.
-        self._versions.append(accepted, label)
+        self._versions.append(accepted.sortWithinPartitions("url"), label)
 
     def purge(self) -> None:
         """Rewrite the postings without those of superseded docs."""
@@ -129,5 +143,10 @@ class IndexStore:
         return list(takewhile(lambda label: label != _PURGED, reversed(self._versions.segments())))
 
 
+def stored_index(spark: SparkSession, index_dir: str | None) -> SearchIndex | None:
+    """The index in the output folder of an indexing job, if such a folder is named."""
+    return IndexStore(Workspace(spark, index_dir)).read() if index_dir else None
+
+
 def _replaced(versions: DataFrame) -> DataFrame:
     return versions.select(F.col("replaced_id").alias("doc_id")).dropna()

@@ -5,17 +5,20 @@ from itertools import pairwise
 from random import Random
 from statistics import median
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayatlas.operators.co_opening import also_opened
 from stayatlas.operators.crawl_reports import partition_sizes, rebalance
 from stayatlas.operators.groups import latest, top_k
 from stayatlas.operators.joins import collect_if_small, skew_join
 from stayatlas.operators.ordered import OrderedGroups, after, before, exact_medians
 from stayatlas.operators.sessions import as_spans, merge_spans, sessionize
-from tests.support.compare import assert_same_rows
-from tests.support.tables import at
+from stayatlas.plans.traffic_sql import ALSO_OPENED_HOTELS
+from tests.support.compare import assert_same_rows, assert_same_table
+from tests.support.tables import at, doc, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -101,6 +104,10 @@ def test_hot_join_key_is_split_even_next_to_an_aggregate(spark, settings):
     assert "skew=true" in final_plan(skew_join(facts, sizes, "key", "left"))
 
 
+def test_keys_of_different_types_still_match(spark):
+    assert skew_join(spark.range(5).selectExpr("int(id) AS id"), spark.range(9), "id").count() == 5
+
+
 def test_rebalance_puts_each_key_in_its_workers_partition(rows):
     spread = rebalance(rows, ["key", "id"], 6)
     assert spread.where(F.col("worker") != F.spark_partition_id()).isEmpty()
@@ -129,3 +136,14 @@ def test_sessions_cross_slots_and_blocks(spark):
     pieces = merge_spans(halves[0], "key", 3).union(merge_spans(halves[1], "key", 3))
     for spans in (sessionize(events, "key", event, 3), merge_spans(pieces, "key", 3)):
         assert_same_rows(spans.selectExpr("first.n AS first", "last.n AS last", "events"), expected)
+
+
+def test_requests_that_open_hundreds_of_hotels_count_exactly(spark):
+    random = Random(5)
+    docs = frame(spark, "hotel_docs", [doc(n, url=f"u{n % 280}") for n in range(300)])
+    requests = [random.choice([0, 0, 1, 2, random.randrange(60), None]) for _ in range(1500)]
+    opened = [{"request_id": each, "doc_id": random.randrange(310)} for each in requests]
+    views = frame(spark, "card_views", opened)
+    connection = duckdb.connect().register("hotel_docs", docs.toArrow())
+    expected = connection.register("card_views", views.toArrow()).sql(ALSO_OPENED_HOTELS)
+    assert_same_table(also_opened(views, docs, most_listed=5), expected.to_arrow_table())

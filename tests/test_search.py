@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stayatlas.cli import find_jobs
 from stayatlas.operators.bulk_ranking import best_docs
 from stayatlas.operators.index import SearchIndex, build_postings
 from stayatlas.operators.ranking import Queries, facets_by_country, search, search_batch
@@ -13,8 +14,8 @@ from stayatlas.operators.records import compact
 from stayatlas.sources.index_store import IndexStore
 from stayatlas.sources.table import Table, Workspace
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.odd_rows import odd_docs
-from tests.support.tables import doc, frame
+from tests.support.odd_rows import odd_docs, search_body
+from tests.support.tables import at, doc, frame, write_tables
 
 
 def queries_of(spark, texts):
@@ -115,3 +116,47 @@ def test_interrupted_and_repeated_updates_equal_a_fresh_index(spark, monkeypatch
     updated, fresh = IndexStore(workspace).read(), SearchIndex.of(compact(docs))
     assert_same_rows(fresh.postings, rows_of(updated.postings))
     assert_same_rows(fresh.statistics(), rows_of(updated.statistics()))
+
+
+def test_an_update_neither_reads_nor_rewrites_stored_postings(spark, three_hotels, tmp_path):
+    store = IndexStore(Workspace(spark, str(tmp_path)))
+    store.upsert(three_hotels, "first")
+    stored = {path: path.read_bytes() for path in (tmp_path / "index/postings").rglob("*.parquet")}
+    # The files are made unreadable on purpose while the update runs.
+    for path in stored:
+        path.write_bytes(b"unreadable")
+    store.upsert(frame(spark, "hotel_docs", [doc(9, url="u3", name="Mill")]), "second")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    added = set((tmp_path / "index/postings").rglob("*.parquet")) - stored.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 1
+    assert {row.doc_id for row in store.read().postings.collect()} == {1, 2, 9}
+    assert store.read().terms.where("term = 'lyon'").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def indexed_tables(spark, three_hotels, tmp_path_factory) -> tuple[str, str]:
+    """Indexed tables, and the same without the texts that only the index now knows."""
+    request = {"request_id": 1, "requested_at": at(0), "method": "POST", "path": "/api/_search"}
+    others = {
+        "saved_queries": [{"query_id": 1, "text": "garden lyon"}],
+        "search_requests": [request | {"body": search_body("garden lyon")}],
+        "card_views": [{"view_id": 1, "viewed_at": at(1), "request_id": 1, "doc_id": 1}],
+    }
+    docs = [row | {"description": "garden " * row["doc_id"]} for row in rows_of(three_hotels)]
+    blanked = [row | {"city": None, "description": None} for row in docs]
+    whole = write_tables(tmp_path_factory.mktemp("whole"), hotel_docs=docs, **others)
+    find_jobs()["build_search_index"](spark, whole, out_dir=whole)
+    return whole, write_tables(tmp_path_factory.mktemp("blanked"), hotel_docs=blanked, **others)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """search_batch search_cards score_matches best_hit_location serve_search_requests
+    open_rate_by_rank hotel_exposure learn_ranking""".split(),
+)
+def test_jobs_answer_from_a_stored_index_without_the_texts(spark, indexed_tables, name):
+    job, (whole, blanked) = find_jobs()[name], indexed_tables
+    expected = rows_of(job(spark, whole))
+    assert expected
+    assert_same_rows(job(spark, blanked, index_dir=whole), expected)
