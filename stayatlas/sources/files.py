@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
     system, location = _locate(spark, spark._jvm.java.net.URI(uri))

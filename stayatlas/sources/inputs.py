@@ -23,6 +23,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_small(rows) if spread else rows
 
 
+def input_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of an input table if it is a folder that holds Parquet files."""
+    path = f"{data_dir}/{name}.parquet"
+    is_filled = files.is_folder(spark, path) and read_input(spark, data_dir, name).inputFiles()
+    return path if is_filled else None
+
+
 def spread_small(rows: DataFrame) -> DataFrame:
     """Shuffle a table that is too small for its scan to occupy every core; leave a larger one."""
     spark, paths = rows.sparkSession, rows.inputFiles()

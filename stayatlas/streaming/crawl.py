@@ -7,14 +7,14 @@ from stayatlas.functions.numbers import seconds_between, time_slot
 from stayatlas.operators.activity import sliding_rates
 from stayatlas.operators.extraction import extract_responses
 from stayatlas.operators.groups import earliest, latest
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import skew_join, within_range_of
 from stayatlas.operators.ordered import OrderedGroups, after
 from stayatlas.schemas import FETCH_FAILED, HOTELS, REVIEWS
 from stayatlas.site_profile import DEFAULT_SITE, SiteProfile
 from stayatlas.sources.incremental import IncrementalTable
-from stayatlas.sources.inputs import read_input
+from stayatlas.sources.profiles import saved_site
 from stayatlas.sources.table import Workspace
-from stayatlas.streaming.base import FirstDeliveries, StreamJob, within_range_of
+from stayatlas.streaming.base import FirstDeliveries, StreamJob
 
 _RATE_KEY = ("window_start", "run_id", "stage")
 
@@ -22,6 +22,8 @@ _RATE_KEY = ("window_start", "run_id", "stage")
 class ActivityRates(StreamJob):
     """Pages per run and stage in sliding windows. A point counts however late it is."""
 
+    table = "activity_points"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self._points = FirstDeliveries(workspace, "points", "point_id")
@@ -44,6 +46,7 @@ class WatermarkedActivityRates(StreamJob):
     Spark holds the ids and windows of that span, such as '3 days', as state and drops later points.
     """
 
+    table = "activity_points"
     output_mode = "update"
 
     def __init__(self, workspace: Workspace, lateness: str):
@@ -70,6 +73,8 @@ class WatermarkedActivityRates(StreamJob):
 class HotelDetails(StreamJob):
     """The details on each hotel url's latest page."""
 
+    table = "fetches"
+
     def __init__(self, workspace: Workspace, site: SiteProfile = DEFAULT_SITE):
         super().__init__(workspace)
         self._site = site
@@ -77,6 +82,9 @@ class HotelDetails(StreamJob):
             workspace, "details", lambda rows: latest(rows, ["url"], ["fetched_at", "fetch_id"])
         )
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return _answered(rows, HOTELS)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_responses(stream, [HOTELS], self._site).select(
             "url", "fetch_id", "fetched_at", "details.page_status", "details.values.*"
@@ -97,6 +105,8 @@ class ReviewPairs(StreamJob):
     share is never joined with all of them. Of a hotel's pairs, that with the earliest partner wins.
     """
 
+    table = "fetches"
+
     def __init__(
         self, workspace: Workspace, site: SiteProfile = DEFAULT_SITE, wait_seconds: int = 300
     ):
@@ -109,6 +119,9 @@ class ReviewPairs(StreamJob):
             lambda rows: earliest(rows, ["fetch_id"], [F.isnull("partner"), "partner"]),
         )
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return _answered(rows, HOTELS, REVIEWS)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_review = F.col("stage") == REVIEWS
         review = F.struct(
@@ -156,6 +169,11 @@ class ReviewPairs(StreamJob):
         )
 
 
+def _answered(fetches: DataFrame, *stages: str) -> DataFrame:
+    wanted = F.col("stage").isin(*stages) & F.col("html").isNotNull()
+    return fetches.where(wanted).select("fetch_id", "stage", "url", "fetched_at", "html")
+
+
 def stream_activity_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
@@ -165,7 +183,7 @@ def stream_activity_rates(
     """
     workspace = Workspace(spark, out_dir)
     job = WatermarkedActivityRates(workspace, lateness) if lateness else ActivityRates(workspace)
-    return job.backfill(read_input(spark, data_dir, "activity_points"))
+    return job.backfill(data_dir)
 
 
 def stream_hotel_details(
@@ -176,8 +194,8 @@ def stream_hotel_details(
     A url's latest answer wins, even an unreadable one. An older answer that comes late changes
     nothing.
     """
-    fetches = read_input(spark, data_dir, "fetches", spread=True)
-    return HotelDetails(Workspace(spark, out_dir)).backfill(fetches)
+    site = saved_site(spark, data_dir)
+    return HotelDetails(Workspace(spark, out_dir), site).backfill(data_dir)
 
 
 def stream_review_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,5 +204,5 @@ def stream_review_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per readable hotel response. Without a review response within five minutes after it, its
     status is 'fetch_failed'. Either side may arrive first.
     """
-    fetches = read_input(spark, data_dir, "fetches", spread=True)
-    return ReviewPairs(Workspace(spark, out_dir)).backfill(fetches)
+    site = saved_site(spark, data_dir)
+    return ReviewPairs(Workspace(spark, out_dir), site).backfill(data_dir)

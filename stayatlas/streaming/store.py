@@ -9,7 +9,7 @@ from stayatlas.operators.groups import latest
 from stayatlas.operators.joins import skew_join
 from stayatlas.operators.ordered import OrderedGroups
 from stayatlas.operators.records import STORE_ORDER, compact
-from stayatlas.schemas import FIELDS, OK
+from stayatlas.schemas import FIELDS, OK, SEARCHED_FIELDS
 from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.index_store import IndexStore
 from stayatlas.sources.inputs import read_input
@@ -21,6 +21,8 @@ from stayatlas.streaming.base import StreamJob
 class DocumentUpsert(StreamJob):
     """The latest version of each url among stored docs and JSON lines; a line wins a tie."""
 
+    table = "doc_lines"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self._hotels = IncrementalTable(
@@ -53,10 +55,15 @@ class DocumentUpsert(StreamJob):
 class DocumentIndexer(StreamJob):
     """A full-text ``index`` of every doc that has arrived; the result is its statistics."""
 
+    table = "hotel_docs"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.index = IndexStore(workspace)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "stored_at", *SEARCHED_FIELDS)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         self.index.add(batch, label)
 
@@ -72,6 +79,8 @@ class PriceChanges(StreamJob):
     That corrects a change, or withdraws it if the amounts now agree.
     """
 
+    table = "hotel_docs"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self._prices = IncrementalTable(workspace, "prices")
@@ -79,6 +88,9 @@ class PriceChanges(StreamJob):
             workspace, "steps", lambda rows: latest(rows, ["doc_id"], ["previous"])
         )
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "stored_at", "url", "price").dropna()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_real_url()).select("url", *STORE_ORDER, dollars()).dropna()
 
@@ -112,7 +124,7 @@ def stream_document_upsert(
     ``line_id`` is null where the stored doc stayed.
     """
     job = DocumentUpsert(Workspace(spark, out_dir)).seed(read_input(spark, data_dir, "hotel_docs"))
-    return job.backfill(read_input(spark, data_dir, "doc_lines", spread=True))
+    return job.backfill(data_dir)
 
 
 def stream_index_documents(
@@ -122,8 +134,7 @@ def stream_index_documents(
 
     Returns the statistics per field and term, with the time at which the term was first stored.
     """
-    docs = read_input(spark, data_dir, "hotel_docs", spread=True)
-    return DocumentIndexer(Workspace(spark, out_dir)).backfill(docs)
+    return DocumentIndexer(Workspace(spark, out_dir)).backfill(data_dir)
 
 
 def stream_price_changes(
@@ -133,5 +144,4 @@ def stream_price_changes(
 
     One row per doc whose dollar price differs from that of the url's priced doc before it.
     """
-    docs = read_input(spark, data_dir, "hotel_docs")
-    return PriceChanges(Workspace(spark, out_dir)).backfill(docs)
+    return PriceChanges(Workspace(spark, out_dir)).backfill(data_dir)

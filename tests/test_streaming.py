@@ -8,6 +8,8 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayatlas.operators.index import SearchIndex
+from stayatlas.plans.traffic_sql import SERVE_SEARCH_REQUESTS
 from stayatlas.schemas import INPUT_TABLES
 from stayatlas.sources.table import Workspace
 from stayatlas.streaming import results_sql
@@ -18,10 +20,10 @@ from stayatlas.streaming.crawl import (
     WatermarkedActivityRates,
 )
 from stayatlas.streaming.store import DocumentIndexer, DocumentUpsert, PriceChanges
-from stayatlas.streaming.visitors import SearchSessions, TrendingCities
+from stayatlas.streaming.visitors import SearchResults, SearchSessions, TrendingCities
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of
 from tests.support.odd_rows import odd_tables
-from tests.support.tables import at, frame
+from tests.support.tables import at, frame, write_tables
 
 TABLES = odd_tables()
 
@@ -39,6 +41,17 @@ def deliver(spark, folder: Path, table: str, rows: list[dict]):
     return spark.readStream.schema(INPUT_TABLES[table]).parquet(str(folder / "inbox"))
 
 
+def doomed(job):
+    apply = job.apply
+
+    def apply_and_die(batch, label):
+        apply(batch, label)
+        raise OSError("power cut")
+
+    job.apply = apply_and_die
+    return job
+
+
 def run_roughly(spark, folder: Path, table: str, make_job):
     """Two shuffled deliveries. The second is applied, but the job dies before Spark records it."""
     rows = Random(9).sample(TABLES[table], len(TABLES[table]))
@@ -46,16 +59,9 @@ def run_roughly(spark, folder: Path, table: str, make_job):
     stream = deliver(spark, folder, table, rows[::2])
     make_job(workspace).start(stream, availableNow=True).awaitTermination()
 
-    stream, doomed = deliver(spark, folder, table, rows[1::2]), make_job(workspace)
-    apply = doomed.apply
-
-    def apply_and_die(batch, label):
-        apply(batch, label)
-        raise OSError("power cut")
-
-    doomed.apply = apply_and_die
+    stream = deliver(spark, folder, table, rows[1::2])
     with pytest.raises(StreamingQueryException, match="power cut"):
-        doomed.start(stream, availableNow=True).awaitTermination()
+        doomed(make_job(workspace)).start(stream, availableNow=True).awaitTermination()
     job = make_job(workspace)
     job.start(stream, availableNow=True).awaitTermination()
     return job
@@ -87,6 +93,34 @@ def test_trending_cities(spark, tmp_path):
     assert_same_table(job.result(), expected(spark, results_sql.TRENDING_CITIES))
 
 
+def test_search_results(spark, tmp_path):
+    docs = frame(spark, "hotel_docs", TABLES["hotel_docs"])
+    make_job = partial(SearchResults, docs=docs, index=SearchIndex.of(docs))
+    job = run_roughly(spark, tmp_path, "search_requests", make_job)
+    assert_same_table(job.result(), expected(spark, SERVE_SEARCH_REQUESTS))
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_a_stopped_backfill_catches_up_with_a_grown_table(spark, tmp_path, layout):
+    docs, workspace = TABLES["hotel_docs"], Workspace(spark, str(tmp_path / "out"))
+
+    def grow(old: list[dict], new: list[dict]) -> None:
+        if layout == "file":
+            write_tables(tmp_path, hotel_docs=old + new)
+        else:
+            added = frame(spark, "hotel_docs", new).repartition(2)
+            added.write.parquet(str(tmp_path / "hotel_docs.parquet"), mode="append")
+
+    grow([], docs[::2])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        doomed(DocumentIndexer(workspace)).backfill(str(tmp_path), batch_bytes=1)
+    grow(docs[::2], docs[1::2])
+    result = DocumentIndexer(workspace).backfill(str(tmp_path), batch_bytes=1)
+    assert_same_table(result, expected(spark, results_sql.INDEX_STATISTICS))
+    assert len(workspace.table("index/postings").segments()) >= 4
+    assert (tmp_path / "out" / "inbox").exists() == (layout == "file")
+
+
 def test_upsert_quarantines_each_line_once(spark, tmp_path):
     docs = frame(spark, "hotel_docs", TABLES["hotel_docs"])
     job = run_roughly(spark, tmp_path, "doc_lines", lambda space: DocumentUpsert(space).seed(docs))
