@@ -102,11 +102,11 @@ def _with_core(spots: DataFrame, radius_km: float, least_hotels: int) -> DataFra
     All hotels of a cube whose diagonal is the radius reach each other, so a full cube is core.
     """
     cubed = in_cell(spots, (radius_km - _HALF_A_MILLIMETRE_KM) * 1000 / math.sqrt(3))
-    thin = cubed.groupBy(CELL).agg(F.sum("hotels").alias("held")).where(F.col("held") < least_hotels)
+    is_core = (F.sum("hotels") >= least_hotels).alias("core")
+    thin = cubed.groupBy(CELL).agg(is_core).where("NOT core")
     doubtful = skew_join(cubed, thin, CELL, "left_semi").selectExpr("spot_id", "position AS origin")
     around = pairs_within(doubtful, spots.drop("spot_id"), radius_km).groupBy("spot_id")
-    verdicts = around.agg((F.sum("hotels") >= least_hotels).alias("core"))
-    return spots.join(verdicts, "spot_id", "left").fillna(True, ["core"])
+    return spots.join(around.agg(is_core), "spot_id", "left").fillna(True, ["core"])
 
 
 def duplicate_listings(

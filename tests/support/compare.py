@@ -44,4 +44,4 @@ def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)
         return both_nan or math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-8)
-    return one == other
+    return one == other and isinstance(one, float) == isinstance(other, float)

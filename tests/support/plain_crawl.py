@@ -59,6 +59,15 @@ class _Builder(HTMLParser):
             self.node = child
 
     def handle_endtag(self, tag):
+        block, link = self.node, self.node.parent
+        if tag == "a" and block.tag == "nav" and link.tag == "a":
+            # HTML5 moves the open block out of the link, and wraps its content in a copy of that.
+            link.content.pop()
+            self.node = Node(block.tag, block.attrs, link.parent)
+            link.parent.content.append(self.node)
+            block.tag, block.attrs, block.parent = link.tag, link.attrs, self.node
+            self.node.content.append(block)
+            return
         opened = (node for node in (self.node, *self.node.ancestors()) if node.tag == tag)
         self.node = next((node.parent for node in opened), self.node)
 

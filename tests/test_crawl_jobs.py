@@ -17,6 +17,7 @@ from stayatlas.sources.table import Workspace
 from stayatlas.streaming.crawl import stream_hotel_details, stream_review_join
 from tests.support import plain_crawl
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import run
 from tests.support.plain_crawl import PlainCrawl, find, hotel_details, review_scores
 from tests.support.tables import read_rows
 
@@ -72,17 +73,25 @@ def request_outcomes(plain: PlainCrawl) -> list[dict]:
     ]
 
 
+def one_record_per_url(plain: PlainCrawl) -> dict[str, dict]:
+    def place(record: dict) -> list:
+        return [(record[name] is None, record[name] or "") for name in ("country", "city", "name")]
+
+    least_last = sorted(plain.coded_records, key=place, reverse=True)
+    return {record["url"]: record for record in least_last if record["url"] != "#"}
+
+
 def test_frontiers(spark, data_dir, plain):
-    assert_same_rows(frontier.country_frontier(spark, data_dir), plain.countries)
-    assert_same_rows(frontier.city_frontier(spark, data_dir), plain.cities)
-    assert_same_rows(frontier.hotel_frontier(spark, data_dir), plain.hotel_links)
-    assert_same_rows(frontier.stage_counts(spark, data_dir), chunk_counts(plain))
+    assert_same_rows(run(frontier.country_frontier, spark, data_dir), plain.countries)
+    assert_same_rows(run(frontier.city_frontier, spark, data_dir), plain.cities)
+    assert_same_rows(run(frontier.hotel_frontier, spark, data_dir), plain.hotel_links)
+    assert_same_rows(run(frontier.stage_counts, spark, data_dir), chunk_counts(plain))
 
 
 def test_hotel_details_in_batch_and_streamed(spark, data_dir, plain):
     expected = [page | hotel_details(page["html"]) for page in plain.pages_of("HOTELS")]
-    assert_same_rows(pages.extract_hotel_details(spark, data_dir), expected)
-    assert_same_rows(stream_hotel_details(spark, data_dir), expected)
+    assert_same_rows(run(pages.extract_hotel_details, spark, data_dir), expected)
+    assert_same_rows(run(stream_hotel_details, spark, data_dir), expected)
 
 
 def test_review_scores(spark, data_dir, plain):
@@ -90,7 +99,7 @@ def test_review_scores(spark, data_dir, plain):
         {"reviews_url": page["url"], **review_scores(page["html"])}
         for page in plain.pages_of("REVIEWS")
     ]
-    assert_same_rows(pages.extract_review_scores(spark, data_dir), expected)
+    assert_same_rows(run(pages.extract_review_scores, spark, data_dir), expected)
 
 
 def test_selected_elements(spark, data_dir, plain):
@@ -108,7 +117,7 @@ def test_selected_elements(spark, data_dir, plain):
         for page in plain.pages_of(row["stage"])
         for pos, node in enumerate(find(page["html"], row["selector"]))
     ]
-    assert_same_rows(pages.select_elements(spark, data_dir), expected)
+    assert_same_rows(run(pages.select_elements, spark, data_dir), expected)
 
 
 def test_foreign_elements(spark, data_dir):
@@ -118,7 +127,7 @@ def test_foreign_elements(spark, data_dir):
         for name in ("nav_link", "heading")
         for pos, node in enumerate(find(page["html"], name))
     ]
-    assert_same_rows(pages.select_foreign_elements(spark, data_dir), expected)
+    assert_same_rows(run(pages.select_foreign_elements, spark, data_dir), expected)
 
 
 def test_selector_drift(spark, data_dir, plain):
@@ -135,32 +144,32 @@ def test_selector_drift(spark, data_dir, plain):
             shares = {"share": sum(found) / len(found), "earlier_share": before}
             expected.append(selector | counts | shares)
             earlier += found
-    assert_same_rows(pages.selector_drift(spark, data_dir), expected)
+    assert_same_rows(run(pages.selector_drift, spark, data_dir), expected)
 
 
 def test_load_stores_records_and_logs_activity(spark, data_dir, plain, tmp_path):
-    assert_same_rows(crawl.crawl_and_load(spark, data_dir, str(tmp_path)), plain.coded_records)
+    assert_same_rows(run(crawl.crawl_and_load, spark, data_dir, str(tmp_path)), plain.coded_records)
     logged = Loader(Workspace(spark, str(tmp_path))).activity.read()
     assert_same_rows(logged.drop("point_id"), activity_points(plain))
     assert logged.select("point_id").distinct().count() == logged.count()
 
 
 def test_dry_run_logs_but_stores_nothing(spark, data_dir, plain, tmp_path):
-    assert_same_rows(crawl.crawl_dry_run(spark, data_dir, str(tmp_path)), chunk_counts(plain))
+    assert_same_rows(run(crawl.crawl_dry_run, spark, data_dir, str(tmp_path)), chunk_counts(plain))
     assert [path.name for path in tmp_path.iterdir()] == ["activity_points"]
 
 
 def test_typed_records(spark, data_dir, plain):
-    assert_same_rows(crawl.crawl_typed_records(spark, data_dir), plain.typed_records)
+    assert_same_rows(run(crawl.crawl_typed_records, spark, data_dir), plain.typed_records)
 
 
 def test_activity_log(spark, data_dir, plain):
-    assert_same_rows(crawl.crawl_activity_log(spark, data_dir), activity_points(plain))
+    assert_same_rows(run(crawl.crawl_activity_log, spark, data_dir), activity_points(plain))
 
 
 def test_resumed_load_equals_an_uninterrupted_one(spark, data_dir, plain):
     expected = [row | {"attempt": 2 if row["chunk"] else 1} for row in plain.coded_records]
-    assert_same_rows(crawl.crawl_resume(spark, data_dir), expected)
+    assert_same_rows(run(crawl.crawl_resume, spark, data_dir), expected)
 
 
 def test_redone_chunk(spark, data_dir, plain):
@@ -168,7 +177,7 @@ def test_redone_chunk(spark, data_dir, plain):
     earlier = PlainCrawl([row for row in plain.fetches if row["fetched_at"] < cutoff])
     expected = [row | {"redone": False} for row in earlier.coded_records if row["chunk"]]
     expected += [row | {"redone": True} for row in plain.coded_records if not row["chunk"]]
-    assert_same_rows(crawl.crawl_redo_chunk(spark, data_dir), expected)
+    assert_same_rows(run(crawl.crawl_redo_chunk, spark, data_dir), expected)
 
 
 def test_rerun_report(spark, data_dir, plain):
@@ -191,23 +200,19 @@ def test_rerun_report(spark, data_dir, plain):
                 "repeats": len(real) - len(set(real)),
             }
         )
-    assert_same_rows(crawl.crawl_rerun_append(spark, data_dir), expected)
+    assert_same_rows(run(crawl.crawl_rerun_append, spark, data_dir), expected)
 
 
 def test_upsert_and_its_preview(spark, data_dir, plain, hotels):
-    def place(record: dict) -> list:
-        return [(record[name] is None, record[name] or "") for name in ("country", "city", "name")]
-
     def comparable(value):
         return set(value) if isinstance(value, list) else value
 
     stored = {hotel["url"]: hotel | {"action": "kept"} for hotel in hotels}
     crawled = {
-        record["url"]: record | {"action": "updated" if record["url"] in stored else "inserted"}
-        for record in sorted(plain.coded_records, key=place, reverse=True)
-        if record["url"] != "#"
+        url: record | {"action": "updated" if url in stored else "inserted"}
+        for url, record in one_record_per_url(plain).items()
     }
-    assert_same_rows(crawl.upsert_crawl(spark, data_dir), list((stored | crawled).values()))
+    assert_same_rows(run(crawl.upsert_crawl, spark, data_dir), list((stored | crawled).values()))
 
     changes = [(url, "added", None) for url in crawled.keys() - stored.keys()]
     changes += [(url, "removed", None) for url in stored.keys() - crawled.keys()]
@@ -215,7 +220,7 @@ def test_upsert_and_its_preview(spark, data_dir, plain, hotels):
         names = [n for n in FIELDS if comparable(stored[url][n]) != comparable(crawled[url][n])]
         changes += [(url, "changed", ",".join(sorted(names)))] if names else []
     expected = [dict(zip(("url", "change", "changed_fields"), change)) for change in changes]
-    assert_same_rows(crawl.crawl_changes(spark, data_dir), expected)
+    assert_same_rows(run(crawl.crawl_changes, spark, data_dir), expected)
 
 
 def test_search_over_a_fresh_crawl(spark, data_dir, plain):
@@ -231,15 +236,69 @@ def test_search_over_a_fresh_crawl(spark, data_dir, plain):
     )
     hits = expected.to_arrow_table().to_pylist()
     shown = [hit for hit in hits if hit["rank"] <= 50 and hit["url"] != "#"]
-    assert_same_rows(crawl.crawl_index_search(spark, data_dir), shown)
+    assert_same_rows(run(crawl.crawl_index_search, spark, data_dir), shown)
 
 
 def test_fetch_levels(spark, data_dir, plain):
-    assert_same_rows(crawl.crawl_fetch_levels(spark, data_dir), request_outcomes(plain))
+    assert_same_rows(run(crawl.crawl_fetch_levels, spark, data_dir), request_outcomes(plain))
+
+
+def test_fetch_chunks(spark, data_dir, plain):
+    def fetched(site: PlainCrawl, chunk: int | None, attempt: int) -> list[dict]:
+        site.countries = [row for row in earlier.countries if row["chunk"] == chunk]
+        rows = [row | {"attempt": attempt} for row in request_outcomes(site)]
+        return [row for row in rows if row["chunk"] == chunk]
+
+    cutoff = datetime(2024, 4, 6, tzinfo=UTC)
+    first_log = [r if r["fetched_at"] < cutoff else r | {"html": None} for r in plain.fetches]
+    earlier = PlainCrawl(first_log)
+    expected = fetched(PlainCrawl(first_log), None, 1) + fetched(PlainCrawl(first_log), 1, 1)
+    for chunk in {row["chunk"] for row in earlier.countries} - {1}:
+        expected += fetched(PlainCrawl(plain.fetches), chunk, 2 if chunk else 3)
+    assert_same_rows(run(crawl.crawl_fetch_chunks, spark, data_dir), expected)
+
+
+def test_refreshed_search(spark, data_dir, plain, hotels):
+    def hits(records, age: str) -> dict:
+        names = ("url", "name", "city", "country", "description")
+        schema = pa.schema(dict.fromkeys(("doc_id", *names), pa.string()))
+        docs = pa.Table.from_pylist([row | {"doc_id": row["url"]} for row in records], schema)
+        ranked = duckdb.connect().register("docs", docs).execute(
+            f"""WITH saved AS (FROM '{data_dir}/saved_queries.parquet'),
+            {ranking_of("docs", "saved")} SELECT query_id, doc_id, rank, score
+            FROM saved JOIN docs_ranking USING (text) WHERE rank <= 50"""
+        ).fetchall()
+        return {row[:2]: {f"{age}_rank": row[2], f"{age}_score": row[3]} for row in ranked}
+
+    merged = {hotel["url"]: hotel for hotel in hotels} | one_record_per_url(plain)
+    old, new = hits(hotels, "old"), hits(merged.values(), "new")
+    unranked = dict.fromkeys(("old_rank", "old_score", "new_rank", "new_score"))
+    expected = [
+        dict(zip(("query_id", "url"), key)) | unranked | old.get(key, {}) | new.get(key, {})
+        for key in old.keys() | new.keys()
+    ]
+    assert_same_rows(run(crawl.crawl_refresh_search, spark, data_dir), expected)
+
+
+def test_retired_hotels(spark, data_dir, plain, hotels):
+    listed = {link["url"] for link in plain.hotel_links}
+    read = {(link["country"], link["city"]) for link in plain.hotel_links} - {
+        (city["country"], city["city"])
+        for city in plain.cities
+        if not plain_crawl.links(plain.html("CITIES", city["url"]), "hotel_link")
+    }
+    docs, expected = Counter(row["url"] for row in read_rows(data_dir, "hotel_docs")), []
+    for hotel in hotels:
+        url, place = hotel["url"], (hotel["country"], hotel["city"])
+        retired = url not in listed and None not in place and place in read
+        verdict = "listed" if url in listed else "retired" if retired else "unverified"
+        counts = {"docs_kept": docs[url] * (not retired), "docs_archived": docs[url] * retired}
+        expected.append(hotel | counts | {"verdict": verdict})
+    assert_same_rows(run(crawl.retire_delisted_hotels, spark, data_dir), expected)
 
 
 def test_rebalanced_frontier_is_whole_and_even(spark, data_dir, plain):
-    result = frontier.rebalance_frontier(spark, data_dir)
+    result = run(frontier.rebalance_frontier, spark, data_dir)
     assert_same_rows(result.drop("worker", "worker_rows"), plain.hotel_links)
     rows = rows_of(result)
     loads = Counter(row["worker"] for row in rows)
@@ -252,7 +311,7 @@ def test_rebalanced_frontier_is_whole_and_even(spark, data_dir, plain):
 
 def test_partition_sizes_add_up(spark, data_dir, plain):
     totals = Counter()
-    for row in rows_of(frontier.partition_sizes(spark, data_dir)):
+    for row in rows_of(run(frontier.partition_sizes, spark, data_dir)):
         totals[row["frontier"], row["phase"]] += row["rows"]
     sizes = {"countries": plain.countries, "cities": plain.cities, "hotels": plain.hotel_links}
     for name, rows in sizes.items():
@@ -279,7 +338,7 @@ def test_lost_subtrees(spark, data_dir, plain, hotels):
         for stage, url, country, city in linked
         if not plain_crawl.links(plain.html(stage, url), CHILD_LINKS[stage])
     ]
-    assert_same_rows(frontier.lost_subtrees(spark, data_dir), expected)
+    assert_same_rows(run(frontier.lost_subtrees, spark, data_dir), expected)
 
 
 def test_orphan_pages(spark, data_dir, plain):
@@ -294,7 +353,7 @@ def test_orphan_pages(spark, data_dir, plain):
         for key, page in plain.pages.items()
         if key not in plain.requested and page["stage"] != "REVIEWS"
     ]
-    assert_same_rows(frontier.orphan_pages(spark, data_dir), expected)
+    assert_same_rows(run(frontier.orphan_pages, spark, data_dir), expected)
 
 
 def test_link_depths(spark, data_dir, plain):
@@ -311,7 +370,7 @@ def test_link_depths(spark, data_dir, plain):
         level = {url: up for up in parents for url in targets.get(up, ()) if url not in found}
     unreached = {"depth": None, "parent_url": None}
     expected = [{"url": url, **found.get(url, unreached)} for url in targets]
-    assert_same_rows(links.link_depths(spark, data_dir), expected)
+    assert_same_rows(run(links.link_depths, spark, data_dir), expected)
 
 
 def test_hotel_link_rank(spark, data_dir, plain):
@@ -325,7 +384,7 @@ def test_hotel_link_rank(spark, data_dir, plain):
     for _ in range(150):
         spread = importance[out_links == 0].sum() / max(len(nodes), 1)
         importance = 0.15 + 0.85 * (importance / np.maximum(out_links, 1) @ linked + spread)
-    rows = rows_of(links.hotel_link_rank(spark, data_dir))
+    rows = rows_of(run(links.hotel_link_rank, spark, data_dir))
     assert sorted(row["url"] for row in rows) == sorted(nodes)
     for row in rows:
         number = nodes[row["url"]]
@@ -344,4 +403,4 @@ def test_streamed_review_pairs(spark, data_dir, plain):
             partner = next((r for r in reviews[url] if start <= r["fetched_at"] <= end), {})
             pair = {"reviews_url": url, "review_fetch_id": partner.get("fetch_id")}
             expected.append(row | pair | review_scores(partner.get("html")))
-    assert_same_rows(stream_review_join(spark, data_dir), expected)
+    assert_same_rows(run(stream_review_join, spark, data_dir), expected)

@@ -20,6 +20,7 @@ from stayatlas.plans.search import search_top_hotels
 from stayatlas.site_profile import SITE_PREFIX
 from stayatlas.sources.http import HttpClient, web_opener
 from stayatlas.sources.inputs import read_input
+from tests.support.jobs import run
 from tests.support.odd_rows import hotel_page, link_list, review_page, root_page
 from tests.support.tables import at, doc, write_tables
 
@@ -79,7 +80,7 @@ def test_live_crawl_can_be_loaded_and_searched(spark, tmp_path):
     }
     folder, client = str(tmp_path / "out"), client_for(script, tmp_path)
     for _ in range(2):
-        result = crawl_live_site(spark, folder, SITE_PREFIX, folder, "/", 2, 1000.0, client)
+        result = run(crawl_live_site, spark, folder, SITE_PREFIX, folder, "/", 2, 1000.0, client)
     statuses = {row.url.removeprefix(SITE_PREFIX): row.status for row in result.collect()}
     failures = {"/busy": 503, "/gone": 404, "/slow": None, ".other.example/": None}
     assert statuses == dict.fromkeys(["/", "/a", "/città", "/h.en-us", "/r"], 200) | failures
@@ -92,7 +93,7 @@ def test_live_crawl_can_be_loaded_and_searched(spark, tmp_path):
     errors = {row.error for row in read_input(spark, folder, "fetches").collect()}
     assert errors == {None, "TimeoutError: timed out", "outside the site"}
 
-    crawl_and_load(spark, folder, out_dir=folder)
+    run(crawl_and_load, spark, folder, out_dir=folder)
     hits = search_top_hotels(spark, folder, "inn")
     assert hits.select("city", "hotel_clean").collect() == [("Città", 9.0)] * 2
     assert [row.hotel_pages for row in chunk_progress(spark, folder).collect()] == [2]
@@ -124,9 +125,25 @@ def test_publishing(spark, tmp_path, item, status, rejected):
     script = {"/_bulk": (200, json.dumps({"items": [{"index": item}]})), "/write": (status, "")}
     urls = "https://search.example/_bulk", "https://series.example/write"
     client = client_for(script, tmp_path)
-    totals = publish_to_servers(spark, data_dir, *urls, str(secrets), client=client)
+    totals = run(publish_to_servers, spark, data_dir, *urls, str(secrets), client=client)
     assert sorted(totals.collect()) == [("search", 1, 1, rejected), ("series", 1, 1, rejected)]
     search, series = requests_in(tmp_path)
     assert search["body"] == '{"index":{"_id":"7"}}\n{"name":"A\\nB","url":"u7"}\n'
     assert series["body"] == "crawl_activity,run_id=3 odd\\,\\ name=4 1712361000500000000\n"
     assert (search["Authorization"], series.get("Authorization")) == ("Basic made-up", None)
+
+
+def test_rejected_records_can_be_sent_again_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", hotel_docs=[doc(1), doc(2), doc(3)])
+    urls = "https://search.example/_bulk", "https://series.example/write"
+
+    def publish(items: list[dict], **options):
+        answer = json.dumps({"items": [{"index": item} for item in items]})
+        client = client_for({"/_bulk": (200, answer)}, tmp_path)
+        options |= {"out_dir": str(tmp_path / "out"), "client": client}
+        return run(publish_to_servers, spark, data_dir, *urls, **options).collect()
+
+    assert publish([{}, {"error": "busy"}, {}], connections=1) == [("search", 1, 3, 1)]
+    assert publish([{}], only_rejected=True) == [("search", 1, 1, 0)]
+    bodies = [note["body"] for note in requests_in(tmp_path)]
+    assert '{"index":{"_id":"2"}}\n{"url":"u2"}\n' in bodies

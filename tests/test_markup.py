@@ -77,7 +77,8 @@ def test_attributes():
     assert link.attributes() == {"href": "?a=1&b&copy=2", "hidden": "", "title": 'a>"b', "n": "1/"}
 
 
-_PIECES = "< > / </ <! <!-- --> a p li b div script svg td table template <b> </b> <p> = ' \" & &# 9 ; \0 \n".split(" ")
+_PIECES = "< > / </ <! <!-- --> a p li b div script svg td = ' \" & &# 9 ; \0 \n".split(" ")
+_PIECES += [f"<{end}{tag}>" for end in ("", "/") for tag in "a b p td tr table template".split()]
 
 
 @given(st.lists(st.sampled_from([*_PIECES, " "]) | st.text(max_size=3), max_size=60).map("".join))

@@ -2,8 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
-from random import Random
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,6 +16,7 @@ from stayatlas.plans.traffic_sql import SERVE_SEARCH_REQUESTS
 from stayatlas.schemas import SCORES
 from stayatlas.sources.inputs import read_input
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of
+from tests.support.jobs import run
 from tests.support.tables import doc, frame
 
 SPLIT = "if({} % 5 = 0, 'test', 'train')"
@@ -31,7 +32,7 @@ def test_daily_reach(spark, data_dir, sql):
                 AS week_visitors
         FROM days d GROUP BY day ORDER BY day"""
     ).to_pylist()
-    estimates = rows_of(traffic.approx_daily_reach(spark, data_dir).orderBy("day"))
+    estimates = rows_of(run(traffic.approx_daily_reach, spark, data_dir).orderBy("day"))
     for estimate, truth in zip(estimates, exact, strict=True):
         assert (estimate.pop("day"), estimate["searches"]) == (truth.pop("day"), truth["searches"])
         assert estimate == pytest.approx(truth, rel=0.05, abs=2)
@@ -41,7 +42,7 @@ def test_price_quantiles(spark, data_dir, sql):
     amounts = defaultdict(list)
     for hotel in sql(f"WITH {HOTELS} FROM hotels WHERE dollars >= 0 ORDER BY dollars").to_pylist():
         amounts[hotel["country"]].append(hotel["dollars"])
-    bands = destinations.approx_price_quantiles(spark, data_dir).collect()
+    bands = run(destinations.approx_price_quantiles, spark, data_dir).collect()
     assert {row.country: row.priced for row in bands} == {c: len(a) for c, a in amounts.items()}
     for country, count, *estimates in bands:
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
@@ -57,23 +58,25 @@ def error_ratio(rows: pd.DataFrame, truth: pd.Series, predicted: pd.Series, leas
 
 
 def test_held_out_ratings(spark, data_root):
-    rows = models.learn_ratings(spark, str(data_root / "sf0.1")).toPandas()
+    rows = run(models.learn_ratings, spark, str(data_root / "sf0.1")).toPandas()
     assert error_ratio(rows, rows.rate, rows.predicted_rate) <= 0.6
 
 
 def test_held_out_prices(spark, data_root):
-    rows = models.learn_prices(spark, str(data_root / "sf0.1")).where("dollars > 0").toPandas()
+    rows = run(models.learn_prices, spark, str(data_root / "sf0.1")).where("dollars > 0").toPandas()
     assert error_ratio(rows, np.log(rows.dollars), np.log(rows.predicted_dollars)) <= 0.8
 
 
 def test_prices_beat_the_mean_in_a_small_store(spark, data_root):
-    rows = models.learn_prices(spark, str(data_root / "sf0.01")).where("dollars > 0").toPandas()
+    rows = run(models.learn_prices, spark, str(data_root / "sf0.01"))
+    rows = rows.where("dollars > 0").toPandas()
     assert error_ratio(rows, np.log(rows.dollars), np.log(rows.predicted_dollars), 50) < 1
 
 
 def test_held_out_ranking(spark, data_root):
-    cards = models.learn_ranking(spark, str(data_root / "sf0.1")).where("role = 'test' AND opened")
-    best = cards.toPandas().groupby("request_id")[["base_rank", "new_rank"]].min()
+    cards = run(models.learn_ranking, spark, str(data_root / "sf0.1"))
+    opened = cards.where("role = 'test' AND opened").toPandas()
+    best = opened.groupby("request_id")[["base_rank", "new_rank"]].min()
     assert len(best) >= 200
     assert (1 / best.new_rank).mean() >= 1.05 * (1 / best.base_rank).mean()
 
@@ -114,7 +117,7 @@ def test_predictions_ignore_held_out_labels_and_layout(
 
 
 def test_reranking_keeps_every_card(spark, data_dir, sql):
-    result = models.learn_ranking(spark, data_dir)
+    result = run(models.learn_ranking, spark, data_dir)
     cards = sql(
         f"""SELECT request_id, doc_id, {SPLIT.format("request_id")} AS role,
             seen IS NOT NULL AS opened, rank AS base_rank
@@ -140,7 +143,7 @@ def test_too_few_rows_to_learn_from(spark):
 
 def test_segments_are_settled_and_repeatable(spark, data_dir, sql):
     hotels = sql(f"WITH {HOTELS} FROM hotels WHERE {' AND '.join(KNOWN_SCORES)} ORDER BY doc_id")
-    result = models.score_segments(spark, data_dir)
+    result = run(models.score_segments, spark, data_dir)
     rows, points = result.orderBy("doc_id").toPandas(), np.array(hotels.select(SCORES), float)
     assert list(rows.doc_id) == hotels["doc_id"].to_pylist()
     if len(rows):
@@ -186,18 +189,23 @@ def share_of_best(result, hotels: list[dict]) -> float:
 
 def test_similar_hotels_are_exact_in_small_countries(spark, data_dir, sql):
     hotels = sql(f"WITH {HOTELS} SELECT *, {tokens('description')} AS words FROM hotels")
-    result = models.similar_hotels(spark, data_dir)
+    result = run(models.similar_hotels, spark, data_dir)
     assert share_of_best(result, hotels.to_pylist()) == pytest.approx(1, abs=1e-5)
 
 
-def test_a_weak_search_of_a_large_country_is_widened(spark, as_if_large):
-    random, words = Random(10), [f"w{n}" for n in range(1500)]
-    weights = [1 / n for n in range(1, 1501)]
-    hotels = [
-        doc(n, country="Hot" if n % 9 else "Small", words=random.choices(words, weights, k=12))
-        for n in range(700)
-    ]
-    docs = frame(spark, "hotel_docs", [h | {"description": " ".join(h["words"])} for h in hotels])
-    unaudited = similarity.similar_hotels(docs, least_quality=0, key_terms=1, stripe_size=32)
-    audited = similarity.similar_hotels(docs, key_terms=1, stripe_size=32)
-    assert share_of_best(unaudited, hotels) < 0.9 <= share_of_best(audited, hotels)
+def test_similar_hotels_in_one_large_country(spark, data_root, as_if_large):
+    docs = read_input(spark, str(data_root / "sf0.1"), "hotel_docs", spread=True)
+    docs = docs.withColumn("country", F.lit("One"))
+    connection = duckdb.connect().register("hotel_docs", docs.toArrow())
+    hotels = connection.sql(f"WITH {HOTELS} SELECT *, {tokens('description')} AS words FROM hotels")
+    found = similarity.similar_hotels(docs)
+    assert share_of_best(found, hotels.to_arrow_table().to_pylist()) >= 0.95
+
+
+def test_every_word_counts_towards_a_price(spark):
+    common = " ".join(f"w{n}" for n in range(600))
+    rows = [doc(n, description=common, price="From $100") for n in range(10, 60)]
+    rows += [doc(n, description=f"{common} rare", price="From $900") for n in (1, 2, 5)]
+    prices = learning.predict_prices(frame(spark, "hotel_docs", rows)).where("role = 'test'")
+    with_the_word, without, *_ = prices.orderBy("doc_id").collect()
+    assert with_the_word.predicted_dollars > 1.02 * without.predicted_dollars

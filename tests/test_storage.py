@@ -7,12 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stayatlas.plans import crawl, store, traffic
+from stayatlas.plans import crawl, frontier, search, store, traffic
+from stayatlas.plans.fetcher import Fetcher
 from stayatlas.plans.loader import Loader
-from stayatlas.site_profile import SiteProfile
+from stayatlas.site_profile import SITE_PREFIX, SiteProfile
+from stayatlas.sources.hotel_store import HotelStore
 from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.scratch import shared_folder
 from stayatlas.sources.table import Workspace
+from stayatlas.sources.transports import RecordedTransport
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_rows import hotel_page, link_list, root_page, search_body
 from tests.support.tables import at, doc, fetch, frame, write_tables
@@ -157,3 +160,93 @@ def test_refused_input_is_kept_with_its_body(spark, tmp_path, workspace):
     assert refused("refused_lines") == [("not_object", "{")]
     assert refused("refused_requests") == [("denied", "{}"), ("malformed", "q=spa")]
     assert [workspace.table(name).read().count() for name in ("loaded_docs", "searches")] == [1, 1]
+
+
+def test_loading_again_adds_only_new_lines(spark, tmp_path, workspace):
+    lines = [{"line_id": n, "sent_at": at(0), "body": "{}" if n % 2 else "{"} for n in range(6)]
+    for delivery in (lines[:3], lines[3:], lines[1:4]):
+        data_dir = write_tables(tmp_path, doc_lines=delivery)
+        loaded = store.load_document_lines(spark, data_dir, workspace.folder)
+        assert_same_rows(loaded.select("line_id"), delivery)
+    for name, stored in (("loaded_docs", lines[1::2]), ("refused_lines", lines[::2])):
+        assert_same_rows(workspace.table(name).read().select("line_id"), stored)
+
+
+def test_an_index_update_notices_new_docs_of_a_known_run(spark, tmp_path, workspace):
+    docs = [doc(2, name="first"), doc(1, name="second")]
+    for count in (1, 2, 2):
+        data_dir = write_tables(tmp_path, hotel_docs=docs[:count])
+        terms = search.update_search_index(spark, data_dir, workspace.folder)
+        assert dict(terms.select("term", "df").collect()) == {d["name"]: 1 for d in docs[:count]}
+
+
+def test_every_crawl_is_appended_but_a_stopped_one_is_completed(spark, tmp_path, workspace):
+    def appended(fetches: list[dict]) -> tuple:
+        data_dir = write_tables(tmp_path, fetches=fetches, hotel_docs=[doc(1, run_id=4)])
+        report = crawl.crawl_rerun_append(spark, data_dir, workspace.folder)
+        return report.agg(F.sum("docs_before"), F.sum("docs_added")).first()
+
+    longer = link_list("hotels", {"/h": "Inn", "/gone": "Gone", "/new": "New"})
+    grown = [*SITE, fetch(7, "CITIES", "/t", longer, seconds=1)]
+    assert appended(SITE) == (1, 6)
+    stopped = Loader(workspace, SiteProfile(countries_per_chunk=1))
+    stopped.load(frame(spark, "fetches", grown), stopped.store.next_run_id(), stop_at_chunk=1)
+    assert appended(grown) == (7, 9)
+    assert stopped.store.next_run_id() == 7
+
+
+def test_all_jobs_follow_a_saved_profile(spark, tmp_path, workspace):
+    prefix = "https://rooms.example"
+    moved = [row | {"url": row["url"].replace(SITE_PREFIX, prefix)} for row in SITE]
+    data_dir = write_tables(tmp_path, fetches=moved)
+    crawl.crawl_and_load(spark, data_dir, workspace.folder, site_prefix=prefix)
+    jobs = {crawl.crawl_resume: 3, crawl.crawl_redo_chunk: 3, crawl.upsert_crawl: 1}
+    for job, hotels in jobs.items():
+        result = job(spark, data_dir, workspace.folder)
+        assert result.where(result.url == f"{prefix}/h").count() == hotels
+    set_aside = workspace.table("placeholders").read().select("country", "name", "url")
+    assert sorted(set_aside.collect()) == [(country, "Gone", "#") for country in "ABC"]
+    (tmp_path / "site.json").write_text(json.dumps({"prefix": prefix}))
+    assert frontier.hotel_frontier(spark, data_dir).count() == 6
+
+
+def test_a_fetch_stopped_within_a_level_asks_only_for_unsaved_chunks(spark, workspace):
+    pages = [fetch(1, "WORLD", "/", root_page([("/a", "A"), ("/b", "B"), ("/c", "C")]))]
+    log, asked = frame(spark, "fetches", pages), []
+
+    def failing_once(stage, requests):
+        asked.extend(row.url.removeprefix(SITE_PREFIX) for row in requests.collect())
+        if asked == ["/", "/a", "/b"]:
+            raise OSError("network down")
+        return RecordedTransport(log)(stage, requests)
+
+    with pytest.raises(OSError):
+        Fetcher(workspace, failing_once, SiteProfile(countries_per_chunk=1), 1).by_level(log)
+    Fetcher(workspace, failing_once, chunks_per_write=1).by_level(log)
+    assert asked == ["/", "/a", "/b", "/b", "/c"]
+    stored = workspace.table("fetches").read().orderBy("fetch_id")
+    assert stored.select("chunk", "attempt").collect() == [(None, 1), (0, 1), (1, 2), (2, 2)]
+
+
+def test_retiring_survives_a_stop_and_a_repeat(spark, tmp_path, workspace, monkeypatch):
+    docs = [doc(n, url="closed", country="A", city="T") for n in (1, 2)] + [doc(3), doc(4, url="#")]
+    data_dir = write_tables(tmp_path, fetches=SITE, hotel_docs=docs)
+    crawl.crawl_rerun_append(spark, data_dir, workspace.folder)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(HotelStore, "remove")
+        crawl.retire_delisted_hotels(spark, data_dir, workspace.folder)
+    for _ in range(2):
+        report = crawl.retire_delisted_hotels(spark, data_dir, workspace.folder)
+        assert sorted(report.select("verdict", "docs_kept", "docs_archived").collect()) == [
+            ("listed", 3, 0),
+            ("retired", 0, 2),
+            ("unverified", 1, 0),
+        ]
+    assert_same_rows(workspace.table("archived_docs").read().select(*docs[0]), docs[:2])
+    assert (HotelStore(workspace).read().count(), HotelStore(workspace).next_run_id()) == (8, 3)
+
+
+def test_compacting_sets_docs_without_a_url_aside(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path, hotel_docs=[doc(1), doc(2, url="#"), doc(3, url=None)])
+    store.compact_store(spark, data_dir, workspace.folder)
+    assert ids(workspace.table("docs_without_url").read().selectExpr("doc_id AS id")) == [2, 3]
