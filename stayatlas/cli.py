@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,13 @@ from stayatlas.session import build_session
 
 Job = Callable[..., DataFrame]
 
+HOTEL_JOBS = (plans, streaming)
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that take a session and a data folder."""
+
+def find_jobs(packages: Sequence[ModuleType] = HOTEL_JOBS) -> dict[str, Job]:
+    """The public functions in some packages' modules that take a session and a data folder."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
@@ -28,11 +31,11 @@ def find_jobs() -> dict[str, Job]:
     return {name: job for name, job in sorted(jobs.items()) if not name.startswith("_")}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = HOTEL_JOBS) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="stayatlas")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -55,8 +58,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = HOTEL_JOBS
+) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stayatlas").setLevel(logging.INFO)
