@@ -15,11 +15,16 @@ from os.path import commonprefix
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers.pre_tokenizers import ByteLevel
 
 from stayatlas.llm.arrays import unpack
 from stayatlas.llm.staging import with_mapped
-from stayatlas.llm.token_cache import ID_TYPE, load_tokenizer, share_tokenizer, with_token_ids
+from stayatlas.llm.token_cache import (
+    ID_TYPE,
+    byte_symbols,
+    load_tokenizer,
+    share_tokenizer,
+    with_token_ids,
+)
 
 _NO_TOKEN = -1
 # A word's last symbol is spelled this much higher, so every word ends at a leaf of the trie.
@@ -90,7 +95,7 @@ class TrieEncoder:
         if model["type"] != "BPE" or any(map(model.get, unsupported)):
             raise ValueError("Only plain byte-level BPE models are supported.")
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self.symbols = {symbol: vocabulary[symbol] for symbol in ByteLevel.alphabet()}
+        self.symbols = {symbol: vocabulary[symbol] for symbol in byte_symbols()}
         self.symbols |= {_closed(symbol): vocabulary[symbol + suffix] for symbol in self.symbols}
         self.merges = _Merges(vocabulary, self.symbols.values(), model["merges"])
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
@@ -165,7 +170,7 @@ class Decoder:
             raise ValueError(f"The {self.kind} decoder is not supported.")
         spellings = {number: token for token, number in parsed["model"]["vocab"].items()}
         if self.kind:
-            byte_of = _byte_alphabet()
+            byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
             spellings = {n: bytes(map(byte_of.get, token)) for n, token in spellings.items()}
         spellings |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
         self.tokens = pa.array([spellings[n] for n in range(len(spellings))], pa.binary())
@@ -180,10 +185,3 @@ class Decoder:
             return pc.binary_join(tokens, b" ").view(pa.string())
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """Printable bytes stand for themselves; the others are the characters from U+0100 on."""
-    plain = {symbol: ord(symbol) for symbol in ByteLevel.alphabet() if ord(symbol) < 256}
-    others = sorted(set(range(256)) - set(plain.values()))
-    return plain | {chr(256 + place): byte for place, byte in enumerate(others)}

@@ -8,6 +8,7 @@ verified on their whole shingle sets, so no link is below the threshold.
 
 import math
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,7 @@ class JaccardMatcher:
         if not (0 < threshold <= 1 and 0 < tolerance < 1 and shingle_words >= 1):
             raise ValueError("Threshold and tolerance lie between 0 and 1; shingles hold words.")
         self.threshold, self.shingle_words = threshold, shingle_words
-        for self.band_bytes in range(8, 0, -1):
-            missed = max(1 - threshold**self.band_bytes, tolerance)
-            self.bands = math.ceil(math.log(tolerance) / min(math.log(missed), -1e-12))
-            if self.bands * self.band_bytes <= _MOST_VALUES:
-                break
+        self.bands, self.band_bytes = _banding(threshold, tolerance)
         values = self.bands * self.band_bytes
         self.multipliers = mix(np.arange(1, values + 1, dtype=np.uint64)).astype(np.uint32) | 1
         looks = [*range(_VALUES_PER_LOOK, values, _VALUES_PER_LOOK), values]
@@ -74,7 +71,7 @@ class JaccardMatcher:
         least = np.empty((len(self.multipliers), len(counts)), np.uint32)
         # A few texts at a time stay in the processor's cache for all hash functions.
         portions = run_offsets(offsets[:-1] // _SHINGLES_AT_ONCE)
-        for low, high in zip(portions, portions[1:]):
+        for low, high in pairwise(portions):
             part, starts = short[offsets[low] : offsets[high]], offsets[low:high] - offsets[low]
             for row, multiplier in zip(least, self.multipliers):
                 np.minimum.reduceat(part * multiplier, starts, out=row[low:high])
@@ -107,10 +104,20 @@ class JaccardMatcher:
         return common / (sizes[:, None] + sizes - common) >= self.threshold
 
 
+def _banding(threshold: float, tolerance: float) -> tuple[int, int]:
+    """The number and width of the widest bands that meet the tolerance with a short signature."""
+    for width in range(8, 0, -1):
+        log_missed = math.log1p(-min(threshold**width, 1 - tolerance))
+        bands = math.ceil(math.log(tolerance) / log_missed)
+        if bands * width <= _MOST_VALUES:
+            break
+    return bands, width
+
+
 def near_duplicates(
     docs: DataFrame, matcher: JaccardMatcher | None = None, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_links`` to other rows, ``class_id`` and ``kept``.
+    """Per row: ``doc_id``, ``class_id``, ``n_links`` to other rows and ``kept``.
 
     By default two rows are linked if their sets of five consecutive words have a Jaccard
     similarity of 0.8 or more. A class is what links connect, and its least id names it and is
@@ -127,7 +134,7 @@ def near_duplicates(
     schema = "id long, version long, content binary, sketch binary, bytes long"
     sketched = map_batches(texts, partial(_sketch, matcher=matcher), schema)
     classes = link_classes(sketched, texts, matcher, block_items)
-    return classes.selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
+    return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id <=> class_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, matcher: JaccardMatcher | None = None) -> DataFrame:

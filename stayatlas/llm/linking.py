@@ -55,8 +55,8 @@ def link_classes(
     """
     rows = stage(sketched.withColumn("content", F.when(F.col("id").isNotNull(), F.col("content"))))
     first = F.min(F.struct("id", "version", "sketch", "bytes")).alias("first")
-    items = rows.dropna(subset="content").groupBy("content").agg(first, F.count("*").alias("copies"))
-    item = F.monotonically_increasing_id().alias("item")
+    item, copies = F.monotonically_increasing_id().alias("item"), F.count("*").alias("copies")
+    items = rows.dropna(subset="content").groupBy("content").agg(first, copies)
     items = stage(items.select(item, "content", "copies", "first.*"))
 
     seats = _seats(items, matcher, block_items)
@@ -175,4 +175,5 @@ def _verify(batches: Batches, matcher: Matcher) -> Batches:
             ends, partners = np.append(one, other), np.append(other, one)
             links = np.bincount(ends, copies[partners], len(seats)).astype(np.int64)
             roots = item[least_connected(len(seats), one, other)]
-            yield pa.record_batch({"source": item, "target": roots, "links": links}).filter(links > 0)
+            forest = pa.record_batch({"source": item, "target": roots, "links": links})
+            yield forest.filter(links > 0)

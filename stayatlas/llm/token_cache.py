@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stayatlas.llm.arrays import offsets_of, pack, unpack
 from stayatlas.llm.staging import with_mapped
@@ -49,7 +50,8 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast the JSON of a tokenizer, whose file only the calling process needs to see."""
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
-    probe = _PROBE.join(["", *(t.content for t in tokenizer.get_added_tokens_decoder().values()), ""])
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = _PROBE.join(["", *specials, ""])
     whole, *parts = (
         tokenizer.encode(text, add_special_tokens=False).ids
         for text in [probe, *_chunks(pa.array([probe]))[0].to_pylist()]
@@ -66,6 +68,13 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def byte_symbols() -> str:
+    """The character for each byte: itself if it is printable, or else the next from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
+    return "".join(each if each in alphabet else next(stand_ins) for each in map(chr, range(256)))
+
+
 def with_token_ids(
     docs: DataFrame, path: str, encoder_of: Callable[[str], ChunkEncoder]
 ) -> DataFrame:

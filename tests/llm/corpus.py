@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     " one ",
     "12 345 --",
-    "ÉTÉ İstanbul ΟΔΟΣ straße é ﬁn",
-    "no break em\u0085next\x1cseparator\x00nul",
+    "ÉTÉ İstanbul ΟΔΟΣ straße e\u0301 ﬁn",
+    "no\xa0break\u2003em\u0085next\x1cseparator\x00nul",
     "漢字とかな 😀 🇩🇪 𝒳",
     "x" * 30_000,
     "ha " * 400,
@@ -42,7 +42,8 @@ def with_odd_rows(texts: Sequence[str]) -> list[Doc]:
     everything = [*texts, *ODD_TEXTS, *ODD_TEXTS]
     ids = random.Random(0).sample(range(-50, 10 * len(everything)), len(everything))
     docs = list(zip(ids, everything))
-    return [*docs, docs[0], (ids[1], prose(-1, 70)), (None, texts[0]), (None, None), (2**62, texts[-1])]
+    repeated, nameless = [docs[0], (ids[1], prose(-1, 70))], [(None, texts[0]), (None, None)]
+    return [*docs, *repeated, *nameless, (2**62, texts[-1])]
 
 
 def frame(spark: SparkSession, docs: Sequence[Doc], **constants) -> DataFrame:

@@ -17,8 +17,9 @@ from tests.llm.corpus import bag, frame, prose, with_odd_rows
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 FRAGMENTS = [
-    *" \n\t\r  \u0085　\x1c.,!?'1éΣİ́",
-    *("  ", "'s", "'LL", "a", "aa", "ing", "the", "The", "<|endoftext|>", "<|startoftext|>", "</w>"),
+    *" \n\t\r\xa0\u2003\u0085\u3000\x1c.,!?'1éΣİ\u0301",
+    *("  ", "'s", "'LL", "a", "aa", "ing", "the", "The"),
+    *("<|endoftext|>", "<|startoftext|>", "</w>"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join)
 
@@ -63,7 +64,8 @@ def test_unknown_ids_and_broken_characters_decode_as_in_the_library():
 
 
 def test_byte_level_round_trip_is_exact_on_odd_rows(spark, tiny_batches):
-    docs, path = with_odd_rows([prose(1, 30_000), "a <|endoftext|> b"]), tokenizer_path(BYTE_TOKENIZER)
+    docs = with_odd_rows([prose(1, 30_000), "a <|endoftext|> b"])
+    path = tokenizer_path(BYTE_TOKENIZER)
     result = bpe.decode(bpe.encode(frame(spark, docs, token_ids=1, decoded=2), path), path)
     assert bag(result.select("doc_id", "decoded")) == bag((n, text or "") for n, text in docs)
 

@@ -39,7 +39,8 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tiny_batches):
     for _ in range(2):
         chain.append(turned(chain[-1], 0.94, random))
     misses = turned(scattered[10:40], 0.899, random)
-    usable = np.vstack([scattered, crowd, *chain, misses, *[scattered[2:4]] * 9, 1e30 * scattered[5]])
+    copies = [*[scattered[2:4]] * 9, 1e30 * scattered[5]]
+    usable = np.vstack([scattered, crowd, *chain, misses, *copies])
     odd = [None, [], [0.0] * 32, [math.nan] * 32, [math.inf] * 32, [None, *scattered[0][1:]]]
     vectors = [*usable.tolist(), *odd, *odd, scattered[0][:31].tolist()]
     ids = random.permutation(len(vectors)).tolist()
@@ -62,7 +63,8 @@ def test_recall_right_at_the_threshold(spark, dimensions, shift):
 def test_learning_lowers_the_quantisation_error_of_a_rotation():
     random = np.random.default_rng(2)
     hidden, _ = np.linalg.qr(random.normal(size=(8, 8)))
-    sample = unit(np.sign(random.normal(size=(2000, 8))) + random.normal(0, 0.2, (2000, 8))) @ hidden
+    corners = np.sign(random.normal(size=(2000, 8)))
+    sample = unit(corners + random.normal(0, 0.2, corners.shape)) @ hidden
     rotation = learn_rotation(sample, random)
     assert np.allclose(rotation @ rotation.T, np.eye(8))
     assert np.abs(sample @ rotation).mean() > 1.05 * np.abs(sample).mean()

@@ -19,7 +19,8 @@ def brute_force(docs, threshold=0.8, width=5):
         for (row, one), (partner, other) in combinations(sets, 2)
         if (shared := len(one & other)) / (len(one) + len(other) - shared) >= threshold
     ]
-    return classes_of([doc_id for doc_id, _ in docs], links)
+    classes = classes_of([doc_id for doc_id, _ in docs], links).elements()
+    return bag((doc_id, least, degree, kept) for doc_id, degree, least, kept in classes)
 
 
 @pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.6, 3)])

@@ -20,7 +20,7 @@ COLUMNS = {
     queries.embedding_dedup: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     queries.lm_scores: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,"
     "train_tokens:bigint,base_score:double,score:double,perplexity:double",
-    queries.jaccard_classes: "doc_id:bigint,n_links:bigint,class_id:bigint,kept:boolean",
+    queries.jaccard_classes: "doc_id:bigint,class_id:bigint,n_links:bigint,kept:boolean",
     queries.personal_data: "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,"
     "base_sha256:string,spans:string",
     queries.exact_dedup: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,"

@@ -18,7 +18,8 @@ def network(spark, corpus_dir):
 def test_held_out_documents_are_identified(spark, corpus_dir, documents):
     truth = {doc["doc_id"]: doc["lang"] for doc in documents}
     rows = language_id(spark, corpus_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth}
+    folds = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == folds
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 

@@ -56,7 +56,7 @@ def test_configurations_beat_plain_best_fit():
 
 def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
     draw = random.Random(0)
-    counts = {length: draw.randrange(10**6, 2 * 10**6) * (1500 - length) for length in range(1, 1025)}
+    counts = {size: draw.randrange(10**6, 2 * 10**6) * (1500 - size) for size in range(1, 1025)}
     runs = plan_packing(counts, 1024)
     sequences = max(run.first_sequence + run.pieces // run.per_sequence for run in runs)
     assert sum(run.pieces for run in runs) == sum(counts.values()) and len(runs) < 20_000

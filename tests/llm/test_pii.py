@@ -28,7 +28,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits_of(match)) <= 15),
 }
-FRAGMENTS = [*"a.@_+- ()1é", "b.c", "@x.y", "25", "256", "0001", "1.2.", "4242424242424242", "+1 555"]
+FRAGMENTS = [*"a.@_+- ()1é", "b.c", "@x.y", "25", "256", "0001", "1.2.", "42" * 8, "+1 555"]
 
 
 def plain_spans(text):

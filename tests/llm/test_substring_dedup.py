@@ -27,7 +27,8 @@ def brute_force(docs, window):
 
 
 def summary(cut):
-    return bag((r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in cut.collect())
+    rows = cut.select("doc_id", "n_words", "n_removed", "text").collect()
+    return bag((*counts, " ".join(words_of(text))) for *counts, text in rows)
 
 
 @pytest.mark.parametrize("subtree_suffixes", [3, 1024])
