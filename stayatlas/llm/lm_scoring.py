@@ -29,8 +29,9 @@ _BLOCK = (
     "doc_ids array<long>, trains array<boolean>, lengths array<long>, n_tokens long, "
     "vocabulary binary, tokens binary"
 )
-_QUESTION = "block long, shard long, keys binary, counts binary"
-_ANSWER = "block long, shard long, totals binary, train_types long, train_tokens long"
+_MESSAGE = "block long, shard long, counts binary, large_counts binary"
+_QUESTION = f"{_MESSAGE}, keys binary"
+_ANSWER = f"{_MESSAGE}, train_types long, train_tokens long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -95,11 +96,10 @@ def score_documents(
     types, tokens = answers.agg(F.sum("train_types"), F.sum("train_tokens")).first()
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        totals, _ = unpack(answered.sort_by("shard")["totals"], np.int64)
+        totals = _unpack_counts(answered.sort_by("shard"))
         return _score(_Block.of(block), totals, order, smoothing, types, tokens)
 
-    by_block = answers.select("block", "shard", "totals").groupBy("block")
-    scores = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES)
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -132,6 +132,34 @@ class _Block:
         return keys[1:]
 
 
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """One byte per count; the few that need more are repeated in full."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "counts": pack(np.minimum(counts, 255).astype(np.uint8), offsets),
+        "large_counts": pack(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack_counts(messages: pa.Table) -> np.ndarray:
+    counts = unpack(messages["counts"])[0].astype(np.int64)
+    counts[counts == 255] = unpack(messages["large_counts"], np.int64)[0]
+    return counts
+
+
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the number of each hash among them."""
+    # A plain sort with the position in the low bits is far quicker than an argsort, and leaves
+    # the argsort next to nothing to do.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    rough = hashes[order]
+    exact = np.argsort(rough, kind="stable")
+    runs, numbers = run_offsets(rough[exact]), np.empty(len(hashes), np.int64)
+    numbers[order[exact]] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return rough[exact[runs[:-1]]], numbers
+
+
 def _tokenize(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         words = Words.of(batch["text"], lower=True)
@@ -161,15 +189,15 @@ def _ask(batches: Batches, order: int, shards: int, first: int, last: int) -> Ba
         flagged = np.sort(flagged.ravel().compress(served.ravel()))
         runs = run_offsets(flagged & ~_TRAINING)
         keys = flagged[runs[:-1]] & ~_TRAINING
-        counts = run_sums((flagged & _TRAINING).view(np.int64), runs).astype(np.int32)
+        counts = run_sums((flagged & _TRAINING).view(np.int64), runs)
         shard = shard_of(keys)
         offsets = run_offsets(shard)
         yield pa.record_batch(
             {
                 "block": pa.repeat(row["block"][0], len(offsets) - 1),
                 "shard": shard[offsets[:-1]],
+                **_pack_counts(counts, offsets),
                 "keys": pack(keys, offsets),
-                "counts": pack(counts, offsets),
             }
         )
 
@@ -177,14 +205,14 @@ def _ask(batches: Batches, order: int, shards: int, first: int, last: int) -> Ba
 def _answer(questions: pa.Table) -> pa.Table:
     """Answer every block. The shard's share of the corpus totals rides on the first answer."""
     asked, offsets = unpack(questions["keys"], np.uint64)
-    keys, gram = np.unique(asked, return_inverse=True)
-    totals = np.bincount(gram, unpack(questions["counts"], np.int32)[0]).astype(np.int64)
+    keys, gram = _numbered(asked)
+    totals = np.bincount(gram, _unpack_counts(questions)).astype(np.int64)
     of_words, is_first = totals[keys & _SINGLE != 0], np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": pack(totals[gram], offsets),
+            **_pack_counts(totals[gram], offsets),
             "train_types": is_first * np.count_nonzero(of_words),
             "train_tokens": is_first * of_words.sum(),
         }
@@ -215,7 +243,11 @@ class _Automaton:
             self.target[gram] = np.where(is_history, gram, self.target[shorter])
         if len(grams) == 1:
             self.target[:] = 0
-        self.keys, self.memory = keys, len(grams) - 1
+        self.keys, self.memory = np.append(keys, ~np.uint64(0)), len(grams) - 1
+        # Keys are evenly spread, so their leading bits tell within a step or two where one is.
+        self.shift = 64 - len(keys).bit_length()
+        slots = (keys >> self.shift).view(np.int64)
+        self.first_in_slot = offsets_of(np.bincount(slots, minlength=1 << 64 - self.shift))
         self.arc_weight, self.failure_weight = np.log10(probability), np.log10(reserved / mass)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -224,7 +256,9 @@ class _Automaton:
         while len(waiting):
             state = states[waiting]
             wanted = _extend(self.keys[state], words[waiting])
-            arc = np.searchsorted(self.keys, wanted, "right") - 1
+            arc = self.first_in_slot[(wanted >> self.shift).view(np.int64)]
+            while (behind := self.keys[arc] < wanted).any():
+                arc += behind
             found = (self.keys[arc] == wanted) & self.has_arc[arc]
             paid[waiting] += np.where(found, self.arc_weight[arc], self.failure_weight[state])
             states[waiting] = np.where(found, self.target[arc], self.failure[state])
@@ -250,7 +284,7 @@ class _Automaton:
 def _score(
     block: _Block, totals: np.ndarray, order: int, smoothing: Smoothing, types: int, tokens: int
 ) -> pa.Table:
-    keys, grams = np.unique(np.append(block.grams(order), np.uint64(0)), return_inverse=True)
+    keys, grams = _numbered(np.append(block.grams(order), np.uint64(0)))
     grams, counts = grams[:-1].reshape(order, -1), np.append(0, totals)
     seen = counts[grams[0]]
     alone = (seen + smoothing.additive) / (tokens + smoothing.additive * (types + 1))
