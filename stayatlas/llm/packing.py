@@ -4,16 +4,27 @@ Only the histogram of piece lengths, at most ``capacity`` rows, leaves the clust
 its place in the plan for that histogram by its rank among the pieces of its length.
 """
 
+import codecs
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stayatlas.llm.packing_plan import Run, plan_packing
 from stayatlas.llm.staging import stage
-from stayatlas.llm.token_cache import ID_TYPE, ChunkEncoder, load_tokenizer, with_token_ids
+from stayatlas.llm.token_cache import (
+    ID_TYPE,
+    ChunkEncoder,
+    byte_symbols,
+    load_tokenizer,
+    with_token_ids,
+)
 from stayatlas.operators.ordered import numbered
 
 _ID_BYTES = ID_TYPE.itemsize
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -22,8 +33,23 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _library_encoder(definition: str) -> ChunkEncoder:
-    encode = load_tokenizer(definition).encode
-    return lambda chunks: [encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    tokenizer, symbols = load_tokenizer(definition), byte_symbols()
+    splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    keeps_words_whole = (
+        isinstance(splitter, ByteLevel)
+        and not (splitter.add_prefix_space or tokenizer.normalizer)
+        and not any(map(_LATIN_WORD.fullmatch, specials))
+    )
+
+    def encode(chunk: str) -> list[int]:
+        # Most chunks are one word, and finding that out is most of the library's work on them.
+        if keeps_words_whole and _LATIN_WORD.fullmatch(chunk):
+            word, _ = codecs.charmap_decode(chunk.encode(), "strict", symbols)
+            return [token.id for token in merge(word)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    return lambda chunks: list(map(encode, chunks))
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
