@@ -51,13 +51,20 @@ _PHRASES_PER_SCAN = 2_000_000
 class Bootstrap:
     """A pattern counts once it has ``least_support`` known values and ``least_confidence``.
 
-    Each of the ``turns`` can reach one step further from the seeds.
+    Every use next to an ordinary word counts fully against it, and every unknown identifier by
+    ``doubt``. Each of the ``turns`` can reach one step further from the seeds.
     """
 
     least_support: int = 3
     least_confidence: float = 0.5
+    doubt: float = 0.1
     turns: int = 4
 
+    def confidence(self, ordinary_uses: Column) -> Column:
+        """Values count once however often they are copied, and one unseen use counts against."""
+        known, unknown = F.col("support"), F.col("instances") - F.col("support")
+        return F.round(F.col("evidence") / (known + self.doubt * unknown + ordinary_uses + 1), 9)
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -126,12 +133,12 @@ def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[Data
         # are counted just for the patterns that would pass without them.
         promising = stage(
             scored.where(F.col("support") >= rule.least_support).where(
-                _confidence(F.lit(0)) >= rule.least_confidence
+                rule.confidence(F.lit(0)) >= rule.least_confidence
             )
         )
         uncounted = promising.select("phrase").subtract(uses.select("phrase"))
         uses = reduce(DataFrame.union, _count_phrases(texts, uncounted), uses)
-        confidence = _confidence(F.greatest(F.col("uses") - F.col("mentions"), F.lit(0)))
+        confidence = rule.confidence(F.greatest(F.col("uses") - F.col("mentions"), F.lit(0)))
         patterns = promising.join(uses, "phrase").select(*_PATTERN, confidence.alias("confidence"))
         patterns = stage(patterns.where(F.col("confidence") >= rule.least_confidence))
         if patterns.isEmpty():
@@ -144,11 +151,6 @@ def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[Data
     return patterns, known
 
 
-def _confidence(ordinary_uses: Column) -> Column:
-    """Values count once however often they are copied, and one unseen use counts against."""
-    return F.round(F.col("evidence") / (F.col("instances") + ordinary_uses + 1), 9)
-
-
 def _count_phrases(texts: DataFrame, phrases: DataFrame) -> Iterator[DataFrame]:
     """The ``uses`` of each ``phrase`` in all texts, for a bounded number of phrases per scan."""
     phrases = stage(phrases)
@@ -184,7 +186,7 @@ def _count_uses(batches: Batches, sought: Broadcast) -> Batches:
 
 def _find_mentions(batches: Batches) -> Batches:
     for batch in batches:
-        suspects = batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]")).to_pylist()
+        suspects = batch.filter(pc.match_substring_regex(batch["text"], "[0-9@_]")).to_pylist()
         found = ({"row_key": r["row_key"], **m} for r in suspects for m in _mentions(r["text"]))
         while some := list(islice(found, _MENTIONS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _MENTION)

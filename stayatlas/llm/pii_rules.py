@@ -15,7 +15,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_FROM_A_DIGIT = re.compile(r"[0-9][A-Za-z0-9_./-]*+")
+_FROM_A_MARK = re.compile(r"[0-9@_](?:(?<=[0-9])|(?=[A-Za-z0-9]))[A-Za-z0-9@_./-]*+")
 _JOINERS = "_./-"
 _LEAST_IDENTIFIER_LENGTH = 5
 
@@ -53,9 +53,9 @@ def phone_numbers(text: str) -> Iterator[Span]:
 
 
 def identifiers(text: str) -> Iterator[Span]:
-    """Tokens of five or more letters, digits and joining marks, with a digit among them."""
+    """Tokens of five or more letters, digits and joining marks that a digit, @ or _ sets apart."""
     floor = 0
-    for match in _FROM_A_DIGIT.finditer(text):
+    for match in _FROM_A_MARK.finditer(text):
         start = floor + len(text[floor : match.start()].rstrip(_ALPHANUMERIC + _JOINERS))
         start = match.start() - len(text[start : match.start()].lstrip(_JOINERS))
         end, floor = match.start() + len(match[0].rstrip(_JOINERS)), match.end()

@@ -48,12 +48,25 @@ def test_rules_find_what_plain_expressions_find(text):
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "1 ", "1.", "a.", "@a", "+1(", "a@b.c_"):
+    for unit in ("a", "1", "1 ", "1.", "a.", "@a", "+1(", "a@b.c_", "_"):
         for rule in (*RULES.values(), identifiers):
             list(rule(unit * 100_000))
     assert time.process_time() - started < 5
 
 
+def test_identifiers_are_tokens_that_no_plain_word_looks_like():
+    text = "ask @ann_b, (ann@intranet) or --AB-12/7... not ______, x12 or well-known @"
+    found = [text[start:end] for start, end in identifiers(text)]
+    assert found == ["@ann_b", "ann@intranet", "AB-12/7"]
+
+
+def test_a_few_seeds_expose_many_identifiers(spark):
+    texts = [f"reach me at user{n}@mail.example" for n in range(6)]
+    texts += [f"reach me at member_{n}" for n in range(40)]
+    found = find_personal_data(frame(spark, list(enumerate(texts))))
+    assert dict(found.mentions.groupBy("kind").count().collect()) == {"email": 6, "identifier": 40}
+
+
 def test_patterns_lead_from_seeds_to_unseen_identifiers(spark, tiny_batches):
     texts = [
         *(f"Customer contact: user{n}@mail.example" for n in range(30)),
