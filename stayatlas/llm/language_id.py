@@ -2,7 +2,8 @@
 
 Bytes are embedded, filters of several widths slide over a fixed window, each filter's strongest
 response is kept, and a softmax layer names the language (Kim, 2014). The network is trained in
-numpy on a bounded sample. Every window of every text is then classified, and votes by its length.
+numpy on a bounded sample, with random bytes as one more class that stands for unknown scripts.
+Every window of every text is then classified, and votes with the number of its letters.
 """
 
 from collections.abc import Iterator
@@ -26,9 +27,10 @@ _WIDTHS, _FILTERS_PER_WIDTH, _EMBEDDING = (2, 3, 4), 16, 8
 # Filters start at this many places of a window, which reaches on into the next window.
 _STRIDE = 64
 _WINDOW = _STRIDE + max(_WIDTHS) - 1
-_WINDOWS_AT_ONCE = 64
+_WINDOWS_AT_ONCE, _NOISE_WINDOWS = 64, 8
 _EXCERPT_CHARACTERS = 512
 _MOST_LANGUAGES = 2000
+_VERDICT = ("lang_pred", "score", "known_share")
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ class LanguageNetwork:
             random.normal(0, 1, (256, _EMBEDDING)),
             random.normal(0, 1, within.shape) * within / np.sqrt(reach),
             np.zeros(len(reach)),
-            random.normal(0, 0.05, (len(reach), len(languages))),
-            np.zeros(len(languages)),
+            random.normal(0, 0.05, (len(reach), len(languages) + 1)),
+            np.zeros(len(languages) + 1),
         )
         return cls(languages, *(each.astype(np.float32) for each in weights))
 
@@ -60,7 +62,7 @@ class LanguageNetwork:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its share of the windows' votes."""
+        """The likeliest language of each text, its share of the votes, and that of all languages."""
         data, offsets = _spaced_bytes(texts)
         counts = -(-np.diff(offsets) // _STRIDE)
         text, place = expand(counts)
@@ -69,12 +71,12 @@ class LanguageNetwork:
         pooled = np.concatenate([self._convolve(part)[-1].max(axis=0) for part in parts])
         lettering = ((windows - np.uint8(ord("a")) < 26) | (windows > 127)).sum(axis=1)
         votes = self._decide(pooled)[-1] * lettering[:, None]
-        votes = np.add.reduceat(votes, offsets_of(counts)[:-1])
         has_letter = np.asarray(_has_letter(texts))
-        best = np.where(has_letter, votes.argmax(axis=1), len(self.languages))
-        share = has_letter * votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
+        votes = np.add.reduceat(votes, offsets_of(counts)[:-1]) * has_letter[:, None]
+        shares = votes[:, :-1] / np.maximum(votes.sum(axis=1, keepdims=True), 1e-9)
+        best = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, share], ["language", "share"])
+        return pa.StructArray.from_arrays([names, shares.max(axis=1), shares.sum(axis=1)], _VERDICT)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy for each of `weights`."""
@@ -121,19 +123,15 @@ def train_network(
     """
     sample, random = _sample(labelled, sample_rows, seed), np.random.default_rng(seed)
     if not len(sample):
-        return LanguageNetwork.untrained([UNDETERMINED], random)
+        network = LanguageNetwork.untrained([UNDETERMINED], random)
+        network.output_bias[-1] = -np.inf
+        return network
     labels = sample["lang"].combine_chunks().dictionary_encode()
     network = LanguageNetwork.untrained(labels.dictionary.to_pylist(), random)
-    data, offsets = _spaced_bytes(sample["excerpt"].combine_chunks())
+    batches = _training_batches(sample["excerpt"].combine_chunks(), labels, random)
     means, squares = ([np.zeros_like(each) for each in network.weights] for _ in range(2))
     for step in range(1, steps + 1):
-        rows = random.integers(len(sample), size=_WINDOWS_AT_ONCE)
-        # Some windows are cut short, as those of short texts are.
-        sizes = np.minimum(random.integers(6, 2 * _WINDOW, len(rows)), _WINDOW)
-        latest = np.maximum(offsets[rows + 1] - sizes, offsets[rows])
-        starts = random.integers(offsets[rows], latest + 1)
-        windows = _windows(data, starts, np.minimum(starts + sizes, offsets[rows + 1]))
-        gradients = network.gradients(windows, labels.indices.to_numpy()[rows])
+        gradients = network.gradients(*next(batches))
         # Adam (Kingma and Ba, 2015), with a rate that falls to zero.
         rate = 0.02 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weight, gradient, mean, square in zip(network.weights, gradients, means, squares):
@@ -146,16 +144,35 @@ def train_network(
 def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the whole ``text`` alone.
 
-    A text that is null or has no letter gets `UNDETERMINED` and 0. A tie goes to the language
-    that sorts first.
+    ``known_share`` adds up the scores of all learned languages, so it stays high for a mixture of
+    them. A text that is null or has no letter gets `UNDETERMINED` and zeros. A tie goes to the
+    language that sorts first.
     """
 
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(network.classify, batches)
 
-    judged = with_mapped(docs, "lang_pred", "language string, share double", classify, "text")
-    verdict = F.col("lang_pred")
-    return judged.withColumns({"lang_pred": verdict["language"], "score": verdict["share"]})
+    kind = "{} string, {} double, {} double".format(*_VERDICT)
+    judged = with_mapped(docs, "lang_pred", kind, classify, "text")
+    return judged.withColumns({name: F.col("lang_pred")[name] for name in _VERDICT})
+
+
+def _training_batches(
+    excerpts: pa.Array, labels: pa.DictionaryArray, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Random windows and their classes. Some are cut short, as those of short texts are."""
+    data, offsets = _spaced_bytes(excerpts)
+    while True:
+        rows = random.integers(len(excerpts), size=_WINDOWS_AT_ONCE)
+        sizes = np.minimum(random.integers(6, 2 * _WINDOW, len(rows)), _WINDOW)
+        firsts, ends = offsets[rows], offsets[rows + 1]
+        starts = random.integers(firsts, np.maximum(ends - sizes, firsts) + 1)
+        windows = _windows(data, starts, np.minimum(starts + sizes, ends))
+        # Noise keeps the spaces and the length of a real window, so only its letters differ.
+        noise = windows[:_NOISE_WINDOWS]
+        noise = np.where(noise > ord(" "), random.integers(128, 256, noise.shape, np.uint8), noise)
+        classes = np.append(labels.indices.take(rows), [len(labels.dictionary)] * len(noise))
+        yield np.vstack([windows, noise]), classes
 
 
 def _sample(labelled: DataFrame, rows: int, seed: int) -> pa.Table:

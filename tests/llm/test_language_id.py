@@ -29,7 +29,13 @@ def test_the_whole_text_votes(network, documents):
     )
     mixed = f"{english[:20_000]} {german[:60_000]} {english[:20_000]}"
     [verdict] = network.classify(pa.array([mixed])).to_pylist()
-    assert verdict == {"language": "de", "share": pytest.approx(0.6, abs=0.05)}
+    assert verdict.pop("lang_pred") == "de"
+    assert verdict == pytest.approx({"score": 0.6, "known_share": 1}, abs=0.05)
+
+
+def test_unknown_scripts_get_low_scores(network):
+    texts = ["Это предложение написано по-русски.", "这句话是用中文写的。", "Αυτό είναι στα ελληνικά."]
+    assert max(network.classify(pa.array(texts)).field("known_share").to_pylist()) < 0.2
 
 
 def test_texts_without_letters_are_undetermined(spark, tiny_batches, network):
@@ -63,14 +69,14 @@ def test_without_labels_no_language_is_known(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    start = LanguageNetwork.untrained(["a", "b"], random)
+    start = LanguageNetwork.untrained(["a"], random)
     network = LanguageNetwork(start.languages, *(each.astype(float) for each in start.weights))
     text = b"the quick brown fox"
     window = np.frombuffer((b" " + text).ljust(67, b"\0"), np.uint8)[None]
 
     def loss():
         [verdict] = network.classify(pa.array([text.decode()])).to_pylist()
-        return -np.log(verdict["share"] if verdict["language"] == "a" else 1 - verdict["share"])
+        return -np.log(verdict["score"])
 
     for weight, gradient in zip(network.weights, network.gradients(window, np.array([0]))):
         before, nudge = loss(), 1e-7 * random.normal(size=weight.shape) * (gradient != 0)
