@@ -11,22 +11,21 @@ from stayatlas.llm.exact_dedup import drop_exact_duplicates
 from stayatlas.llm.jaccard_join import drop_near_duplicates
 from stayatlas.llm.language_id import identify_languages, train_network
 from stayatlas.llm.pii import find_personal_data
-from stayatlas.llm.queries import packing_manifest, read_table
+from stayatlas.llm.queries import packing_manifest
 from stayatlas.llm.staging import stage
 from stayatlas.sources.inputs import spread_small
 
-# Low enough for a text that is half in one known language and half in another.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_KNOWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language of ``lang``.
+    """Drop texts that are null, have no letter, or are mostly unlike all languages in ``lang``.
 
     A row's own label plays no part in its verdict. If no row has one, texts with letters stay.
     """
     rows = docs.select("text", F.struct("*").alias("row"))
     judged = identify_languages(rows, train_network(docs))
-    return judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    return judged.where(F.col("known_share") >= LEAST_KNOWN_SHARE).select("row.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder; each is stored before the next begins."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, apply in STAGES:
-        docs = spread_small(stage(apply(spark, docs, sf_dir)))
+        docs = stage(apply(spark, spread_small(docs), sf_dir))
     return docs
