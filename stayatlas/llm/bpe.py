@@ -10,6 +10,8 @@ The ``tokenizers`` library supplies only the Unicode normalisation and the split
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -106,10 +108,14 @@ class TrieEncoder:
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
         pieces = list(map(self._pieces, texts))
-        trie: dict[str, list] = {}
-        for word in {piece for found in pieces for piece in found if isinstance(piece, str)}:
-            _insert(trie, word)
-        ids = dict(self._walk(trie)) | {token: [token] for token in self.specials.values()}
+        words = {piece for found in pieces for piece in found if isinstance(piece, str)}
+        ids = {token: (token,) for token in self.specials.values()}
+        # Only one branch of the trie is held at a time.
+        for _, branch in groupby(sorted(words), itemgetter(slice(2))):
+            trie: dict[str, list] = {}
+            for word in branch:
+                _insert(trie, word)
+            ids.update(self._walk(trie))
         return [[token for piece in found for token in ids[piece]] for found in pieces]
 
     def _pieces(self, text: str) -> list[str | int]:
@@ -122,7 +128,7 @@ class TrieEncoder:
                 pieces += [word for word, _ in self.split(self.normalize(part))]
         return pieces
 
-    def _walk(self, trie: dict) -> Iterator[tuple[str, list[int]]]:
+    def _walk(self, trie: dict) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Each word with its ids. ``last[n]`` is the last token of the path's first n symbols."""
         symbols, merges, lengths = self.symbols, self.merges, self.merges.lengths
         last, pending = [_NO_TOKEN], [(1, edge) for edge in trie.values()]
@@ -141,7 +147,7 @@ class TrieEncoder:
             while end:
                 ids.append(last[end])
                 end -= lengths[last[end]]
-            yield below, ids[::-1]
+            yield below, tuple(ids[::-1])
 
 
 def _closed(word: str) -> str:
