@@ -128,9 +128,9 @@ def crawl_redo_chunk(
     ``redone`` marks the replaced rows.
     """
     fetches, loader = _fetches(spark, data_dir), _loader(spark, data_dir, out_dir)
-    if (run_id := loader.store.next_run_id()) == 1:
-        loader.load(_before(fetches, loaded_at), run_id)
-        run_id += 1
+    if loader.store.next_run_id() == 1:
+        loader.load(_before(fetches, loaded_at), run_id=1)
+    run_id = loader.store.new_run_id()
     loader.redo(fetches, run_id, chunk)
     redone = (F.col("run_id") == run_id).alias("redone")
     return loader.store.read().select(*_LINK, "rate", "address", "hotel_clean", "price", redone)

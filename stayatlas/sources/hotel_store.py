@@ -40,12 +40,18 @@ class HotelStore:
         return {int(s["chunk"]): int(s["attempt"]) for s in saved if int(s["run"]) == run_id}
 
     def next_run_id(self) -> int:
-        """The id of the latest run if that was stopped, or else one above all runs in the store."""
+        """The id of a run that was stopped, if there is one, or else a new one."""
         segments = self._table.segments()
-        runs = [int(saved["run"]) for saved in filter(None, map(_SAVED_CHUNK.fullmatch, segments))]
-        if runs and f"run {max(runs)} complete" not in segments:
-            return max(runs)
-        return max([self._table.first_free_id("run_id"), *(run + 1 for run in runs)])
+        stopped = [run for run in self._runs() if f"run {run} complete" not in segments]
+        return max(stopped) if stopped else self.new_run_id()
+
+    def new_run_id(self) -> int:
+        """An id above those of all runs, even of runs that left no doc."""
+        return max([self._table.first_free_id("run_id"), *(run + 1 for run in self._runs())])
+
+    def _runs(self) -> set[int]:
+        saved = filter(None, map(_SAVED_CHUNK.fullmatch, self._table.segments()))
+        return {int(each["run"]) for each in saved}
 
     def finish_run(self, run_id: int) -> None:
         if (label := f"run {run_id} complete") not in (segments := self._table.segments()):
