@@ -119,9 +119,9 @@ class _Block:
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> "_Block":
-        doc_ids, trains, lengths = (row[name][0].values for name in ("doc_ids", "trains", "lengths"))
+        trains, lengths = (np.asarray(row[name][0].values) for name in ("trains", "lengths"))
         words = unpack(row["vocabulary"], np.uint64)[0][unpack(row["tokens"], np.int32)[0]]
-        return cls(doc_ids, np.asarray(trains), np.asarray(lengths), words)
+        return cls(row["doc_ids"][0].values, trains, lengths, words)
 
     def grams(self, order: int) -> np.ndarray:
         """Row n has the key of the n + 1 tokens up to each; 0 if they'd span two texts."""

@@ -102,7 +102,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 512) -> DataFram
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: ``token_ids``, and each piece's id and offset in lists."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
