@@ -85,8 +85,7 @@ def _configurations(demands: Mapping[int, int], capacity: int) -> Iterator[tuple
     sizes, wanted = np.array(sorted(demands.items())).T
     # Equal demands would tie in every ratio test, so they are nudged apart.
     wanted = wanted + np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
-    basis, uses = _greedy_basis(sizes, wanted, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, uses, inverse = _greedy_basis(sizes, wanted, capacity)
     prices = inverse.sum(axis=0)
     for _ in range(_MOST_PRICINGS):
         offers = _richest_fillings(sizes, prices, capacity)
@@ -112,18 +111,26 @@ def _configurations(demands: Mapping[int, int], capacity: int) -> Iterator[tuple
 
 
 def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int):
-    """One largest-first filling per size, each used until it exhausts a size, and those uses."""
+    """One largest-first filling per size, each used until it exhausts a size.
+
+    Returns the fillings, their uses, and the inverse that maps any demands to uses. That is built
+    along the way, since `np.linalg.inv` can deadlock in a process that has forked to start Spark.
+    """
     left, open_sizes = wanted.copy(), list(range(len(sizes)))
     basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    inverse, left_per_demand = np.empty_like(basis), np.eye(len(sizes))
     for step, filling in enumerate(basis):
         room = capacity
         while fitting := bisect_right(open_sizes, room, key=sizes.item):
             largest = open_sizes[fitting - 1]
             filling[largest], room = divmod(room, sizes[largest])
-        uses[step], exhausted = min((left[n] / filling[n], n) for n in filling.nonzero()[0])
+        held = filling.nonzero()[0]
+        uses[step], exhausted = min((left[n] / filling[n], n) for n in held)
+        inverse[step] = left_per_demand[exhausted] / filling[exhausted]
+        left_per_demand[held] -= np.outer(filling[held], inverse[step])
         left = np.maximum(left - uses[step] * filling, 0)
         open_sizes.remove(exhausted)
-    return basis, uses
+    return basis, uses, inverse
 
 
 def _richest_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
