@@ -10,7 +10,7 @@ contact" followed by e-mail addresses in most places exposes the account numbers
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -42,9 +42,9 @@ _MENTION = pa.schema(
     }
 )
 _CONTEXT_WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
-_CONTEXT_WORDS, _CONTEXT_CHARACTERS = 2, 80
+_PHRASE_WIDTHS, _CONTEXT_CHARACTERS = (1, 2), 80
 _MENTIONS_PER_BATCH = 10_000
-_PHRASES_PER_SCAN = 2_000_000
+_MOST_SIEVE_WORDS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[Data
     uses = edges.select("phrase", F.col("mentions").alias("uses")).limit(0)
     patterns = edges.select(*_PATTERN, F.lit(1.0).alias("confidence")).limit(0)
     for _ in range(rule.turns):
-        scored = skew_join(edges, known, "value", "left").groupBy(_PATTERN).agg(
+        judged = skew_join(edges, known, "value", "left")
+        scored = judged.groupBy(_PATTERN).agg(
             F.count("confidence").alias("support"),
             F.sum("confidence").alias("evidence"),
             F.count("*").alias("instances"),
@@ -131,13 +132,11 @@ def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[Data
         )
         # Its uses before or after ordinary words can only lower a pattern's confidence, so they
         # are counted just for the patterns that would pass without them.
-        promising = stage(
-            scored.where(F.col("support") >= rule.least_support).where(
-                rule.confidence(F.lit(0)) >= rule.least_confidence
-            )
-        )
+        supported = scored.where(F.col("support") >= rule.least_support)
+        promising = stage(supported.where(rule.confidence(F.lit(0)) >= rule.least_confidence))
         uncounted = promising.select("phrase").subtract(uses.select("phrase"))
-        uses = reduce(DataFrame.union, _count_phrases(texts, uncounted), uses)
+        if not uncounted.isEmpty():
+            uses = uses.union(_count_phrases(texts, uncounted))
         confidence = rule.confidence(F.greatest(F.col("uses") - F.col("mentions"), F.lit(0)))
         patterns = promising.join(uses, "phrase").select(*_PATTERN, confidence.alias("confidence"))
         patterns = stage(patterns.where(F.col("confidence") >= rule.least_confidence))
@@ -151,15 +150,20 @@ def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[Data
     return patterns, known
 
 
-def _count_phrases(texts: DataFrame, phrases: DataFrame) -> Iterator[DataFrame]:
-    """The ``uses`` of each ``phrase`` in all texts, for a bounded number of phrases per scan."""
-    phrases = stage(phrases)
-    scans = -(-phrases.count() // _PHRASES_PER_SCAN)
-    for scan in range(scans):
-        sought = phrases.where(salt("phrase", scans) == scan).toArrow()["phrase"].combine_chunks()
-        count = partial(_count_uses, sought=texts.sparkSession.sparkContext.broadcast(sought))
-        counted = map_batches(texts, count, "phrase string, uses long")
-        yield stage(counted.groupBy("phrase").agg(F.sum("uses").alias("uses")))
+def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``phrase`` in all texts, from one scan however many phrases there are.
+
+    A bitmap of bounded size stands for the phrases, and only what it lets through is shuffled.
+    """
+    keyed = stage(with_mapped(phrases, "key", "long", _phrase_keys, "phrase"))
+    sieve = np.zeros(min(1 << (16 * keyed.count()).bit_length(), _MOST_SIEVE_WORDS), np.int64)
+    word = F.shiftright("key", 6).bitwiseAND(len(sieve) - 1)
+    filled = keyed.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow()
+    sieve[filled[0].to_numpy()] = filled[1].to_numpy()
+    count = partial(_count_uses, sieve=texts.sparkSession.sparkContext.broadcast(sieve))
+    counted = map_batches(texts, count, "key long, uses long")
+    totals = counted.groupBy("key").agg(F.sum("uses").alias("uses"))
+    return stage(keyed.join(totals, "key").drop("key"))
 
 
 def _context_words(texts: pa.Array) -> Words:
@@ -169,19 +173,24 @@ def _context_words(texts: pa.Array) -> Words:
     return Words.of(texts, lower=True, in_word=in_word)
 
 
-def _count_uses(batches: Batches, sought: Broadcast) -> Batches:
-    phrases, widths = _context_words(sought.value), range(1, _CONTEXT_WORDS + 1)
-    keys, uses = np.zeros(len(sought.value), np.uint64), np.zeros(len(sought.value), np.int64)
-    for width in widths:
-        whole = phrases.counts == width
-        keys[whole] = slide(phrases.hashes(), width)[phrases.bounds[:-1][whole]]
+def _phrase_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for words in map(_context_words, batches):
+        keys = np.zeros(len(words.counts), np.uint64)
+        for width in _PHRASE_WIDTHS:
+            whole = words.counts == width
+            keys[whole] = slide(words.hashes(), width)[words.bounds[:-1][whole]]
+        yield pa.array(keys.view(np.int64))
+
+
+def _count_uses(batches: Batches, sieve: Broadcast) -> Batches:
     for batch in batches:
-        words = _context_words(batch["text"])
+        words, bits = _context_words(batch["text"]), sieve.value
         hashes = words.hashes()
-        for width in widths:
-            found = pc.index_in(slide(hashes, width)[words.runs(width)[1]], pa.array(keys))
-            uses += np.bincount(found.drop_null(), minlength=len(uses))
-    yield pa.record_batch({"phrase": sought.value, "uses": uses}).filter(uses > 0)
+        for width in _PHRASE_WIDTHS:
+            keys = slide(hashes, width)[words.runs(width)[1]].view(np.int64)
+            sought = (bits[(keys >> 6) & (len(bits) - 1)] >> (keys & 63)) & 1
+            keys, uses = np.unique(keys[sought == 1], return_counts=True)
+            yield pa.record_batch({"key": keys, "uses": uses})
 
 
 def _find_mentions(batches: Batches) -> Batches:
@@ -201,9 +210,8 @@ def _mentions(text: str) -> Iterator[dict]:
     for kind, start, end in ruled + others:
         before = _words_of(text[max(start - _CONTEXT_CHARACTERS, 0) : start])
         after = _words_of(text[end : end + _CONTEXT_CHARACTERS])
-        widths = range(1, _CONTEXT_WORDS + 1)
-        patterns = [("before", b" ".join(before[-n:])) for n in widths if n <= len(before)]
-        patterns += [("after", b" ".join(after[:n])) for n in widths if n <= len(after)]
+        patterns = [("before", b" ".join(before[-n:])) for n in _PHRASE_WIDTHS if n <= len(before)]
+        patterns += [("after", b" ".join(after[:n])) for n in _PHRASE_WIDTHS if n <= len(after)]
         yield dict(kind=kind, start=start, end=end, value=text[start:end], patterns=patterns)
 
 
