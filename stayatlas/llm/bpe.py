@@ -17,11 +17,13 @@ from os.path import commonprefix
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import unpack
 from stayatlas.llm.staging import with_mapped
 from stayatlas.llm.token_cache import (
     ID_TYPE,
+    TokenCache,
     byte_symbols,
     load_tokenizer,
     share_tokenizer,
@@ -57,6 +59,19 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_mapped(rows, "decoded", "string", spell, "token_ids")
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`encode` and then `decode` in one step, which needs only one Python worker per task."""
+    definition, names = share_tokenizer(docs.sparkSession, tokenizer_file), ["token_ids", "decoded"]
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache, decoder = TokenCache(TrieEncoder(definition.value)), Decoder(definition.value)
+        for ids in map(cache.encode, batches):
+            yield pa.StructArray.from_arrays([ids, decoder(ids)], names)
+
+    rows = with_mapped(docs, "token_ids", "token_ids binary, decoded string", both, "text")
+    return rows.withColumns({name: F.col("token_ids")[name] for name in names})
+
+
 class _Merges(dict):
     """Maps (last token of a prefix, token after it) to what the latter grows into, or None.
 
