@@ -107,12 +107,16 @@ class TokenCache:
         # Values are numbered by first appearance, so known chunks keep their numbers.
         numbered = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
         known, self.chunks = len(self.chunks), numbered.dictionary
-        fresh = self.encoder(self.chunks[known:].to_pylist())
-        flat = np.fromiter(chain.from_iterable(fresh), ID_TYPE)
-        self.ids = pa.concat_arrays([self.ids, pack(flat, offsets_of(list(map(len, fresh))))])
+        # Arrow would keep the pages of that hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        self.ids = pa.concat_arrays([self.ids, self._encoded(self.chunks[known:])])
         ids, offsets = unpack(pc.take(self.ids, numbered.indices[known:]))
         return pack(ids, offsets[bounds])
 
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        ids = self.encoder(chunks.to_pylist())
+        return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in order, and the offsets of each text's chunks."""
