@@ -250,3 +250,13 @@ def test_compacting_sets_docs_without_a_url_aside(spark, tmp_path, workspace):
     data_dir = write_tables(tmp_path, hotel_docs=[doc(1), doc(2, url="#"), doc(3, url=None)])
     store.compact_store(spark, data_dir, workspace.folder)
     assert ids(workspace.table("docs_without_url").read().selectExpr("doc_id AS id")) == [2, 3]
+
+
+def test_refreshing_replaces_old_text_and_a_repeat_moves_nothing(spark, tmp_path, workspace):
+    url = f"{SITE_PREFIX}/h"
+    queries = [{"query_id": 1, "text": "tavern"}, {"query_id": 2, "text": "inn"}]
+    docs = [doc(1, url=url, name="Tavern")]
+    data_dir = write_tables(tmp_path, fetches=SITE, hotel_docs=docs, saved_queries=queries)
+    for expected in ([(1, url, 1, None), (2, url, None, 1)], [(2, url, 1, 1)]):
+        moves = crawl.crawl_refresh_search(spark, data_dir, workspace.folder)
+        assert sorted(moves.drop("old_score", "new_score").collect()) == expected
