@@ -43,7 +43,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and report its tokens and the digests of both forms."""
     path = tokenizer_file or tokenizer_path(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), path), path).select(
+    return bpe.round_trip(_texts(spark, data_dir), path).select(
         "doc_id",
         F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
