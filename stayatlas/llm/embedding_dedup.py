@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import expand, pack
-from stayatlas.llm.linking import BLOCK_ITEMS, link_classes
+from stayatlas.llm.linking import BLOCK_ITEMS, ROUNDING_MARGIN, link_classes
 from stayatlas.llm.staging import with_mapped
 
 _BUCKET_VECTORS = 64
@@ -57,6 +57,14 @@ class HammingMatcher:
         cosines = vectors @ vectors.T / np.outer(norms, norms)
         return (cosines >= self.threshold) & (lengths[:, None] == lengths)
 
+    def central(self, anchors: pa.Array, payloads: pa.Array) -> np.ndarray:
+        """The centre is the anchors' mean direction, and the angle between vectors is a metric."""
+        width, lengths = len(self.planes), np.asarray(pc.list_value_length(payloads))
+        [centre] = _unit(_unit(_matrix(anchors, width)).sum(axis=0, keepdims=True))
+        least = math.cos(math.acos(self.threshold) / 2) + ROUNDING_MARGIN
+        comparable = lengths == pc.max(pc.list_value_length(anchors)).as_py()
+        return comparable & (_unit(_matrix(payloads, width)) @ centre > least)
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,

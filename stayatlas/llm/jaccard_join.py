@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import expand, offsets_of, pack, run_offsets, unpack
-from stayatlas.llm.linking import BLOCK_ITEMS, link_classes
+from stayatlas.llm.linking import BLOCK_ITEMS, ROUNDING_MARGIN, link_classes
 from stayatlas.llm.staging import Batches, map_batches
 from stayatlas.llm.words import Words, mix, slide
 from stayatlas.operators.joins import skew_join
@@ -86,23 +86,35 @@ class JaccardMatcher:
         return alive
 
     def verify(self, payloads: pa.Array) -> np.ndarray:
-        shingles, counts = self.shingles(payloads)
-        order = np.argsort(shingles, kind="stable")
-        shingles, text = shingles[order], np.repeat(np.arange(len(counts)), counts)[order]
-        distinct = run_offsets(shingles, text)[:-1]
-        text, holders = text[distinct], np.diff(run_offsets(shingles[distinct]))
-        sizes = np.bincount(text, minlength=len(counts))
+        shingles, text = self._sets(payloads)
+        sizes, holders = np.bincount(text), np.diff(run_offsets(shingles))
         text, holders = text[np.repeat(holders > 1, holders)], holders[holders > 1]
         # Intersections are products of the texts' rows in a table of the shingles they share.
-        common, step = np.zeros((len(counts), len(counts))), _MATRIX_CELLS // len(counts)
+        common, step = np.zeros((len(sizes), len(sizes))), _MATRIX_CELLS // len(sizes)
         offsets = offsets_of(holders)
         for low in range(0, len(holders), step):
             high = min(low + step, len(holders))
-            table = np.zeros((len(counts), high - low), np.float32)
+            table = np.zeros((len(sizes), high - low), np.float32)
             table[text[offsets[low] : offsets[high]], expand(holders[low:high])[0]] = 1
             common += table @ table.T
         return common / (sizes[:, None] + sizes - common) >= self.threshold
 
+    def central(self, anchors: pa.Array, payloads: pa.Array) -> np.ndarray:
+        """The centre is the shingles that most anchors have, and 1 - similarity is a metric."""
+        offered, holders = np.unique(self._sets(anchors)[0], return_counts=True)
+        centre, (shingles, text) = offered[2 * holders > len(anchors)], self._sets(payloads)
+        common = np.bincount(text, np.isin(shingles, centre))
+        similarity = common / (np.bincount(text) + len(centre) - common)
+        return similarity > (1 + self.threshold) / 2 + ROUNDING_MARGIN
+
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of shingle and text, in that order; all texts must have a shingle."""
+        shingles, counts = self.shingles(texts)
+        order = np.argsort(shingles, kind="stable")
+        shingles, text = shingles[order], np.repeat(np.arange(len(counts)), counts)[order]
+        distinct = run_offsets(shingles, text)[:-1]
+        return shingles[distinct], text[distinct]
+
 
 def _banding(threshold: float, tolerance: float) -> tuple[int, int]:
     """The number and width of the widest bands that meet the tolerance with a short signature."""

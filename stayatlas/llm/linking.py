@@ -4,10 +4,13 @@ Two items meet if their sketches agree on a whole band, and are compared only in
 band. No pair ever becomes a row:
 
 1. Identical rows collapse into one item that counts its copies.
-2. A bucket, the items with one value of one band, is cut into blocks of bounded size. Every pair
-   of blocks is a tile, so the work of a crowded bucket spreads over many tasks.
-3. Tiles screen their pairs on sketches. Only items with a surviving pair fetch their payload.
-4. Tiles verify those pairs on payloads, and report link counts and a spanning forest.
+2. A bucket holds the items with one value of one band. Those of a crowded bucket are measured
+   once, against a centre. The ones within half the allowed distance of it are a clique: by the
+   triangle inequality all of them are linked, so their pairs are counted and never compared.
+3. A bucket is cut into blocks of bounded size. Every pair of blocks is a tile, unless both lie in
+   the bucket's largest clique, so the remaining work spreads over many tasks.
+4. Tiles screen their pairs on sketches. Only items with a surviving pair fetch their payload.
+5. Tiles verify those pairs on payloads, and report link counts and a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -17,18 +20,24 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import expand, offsets_of, run_offsets, unpack, whole_groups
 from stayatlas.llm.staging import Batches, map_batches, stage
 from stayatlas.operators.graph import connected_components, least_connected
-from stayatlas.operators.groups import salt
+from stayatlas.operators.groups import salt, top_k
 from stayatlas.operators.joins import skew_join
 
 BLOCK_ITEMS = 384
+# A central item is this much nearer than it has to be, so that rounding cannot make a false link.
+ROUNDING_MARGIN = 1e-9
 _BLOCK_BYTES = 2 << 20
+# Loads are whole numbers so that a repeated task arrives at the same number of blocks.
+_BLOCK_LOAD = 1 << 20
 _PAIRS_AT_ONCE = 50_000
+_ANCHORS = 5
+_SEAT = "tile long, band int, side int, clique long, item long"
 
 
 class Matcher(Protocol):
@@ -43,6 +52,9 @@ class Matcher(Protocol):
     def verify(self, payloads: pa.Array) -> np.ndarray:
         """The square matrix that says exactly which payloads are similar."""
 
+    def central(self, anchors: pa.Array, payloads: pa.Array) -> np.ndarray:
+        """Which payloads are so near the centre of the anchors that any two of them are similar."""
+
 
 def link_classes(
     sketched: DataFrame, payloads: DataFrame, matcher: Matcher, block_items: int = BLOCK_ITEMS
@@ -59,18 +71,14 @@ def link_classes(
     items = rows.dropna(subset="content").groupBy("content").agg(first, copies)
     items = stage(items.select(item, "content", "copies", "first.*"))
 
-    seats = _seats(items, matcher, block_items)
-    screen = partial(_screen, matcher=matcher)
-    hopeful = stage(map_batches(_tiles(seats), screen, "tile long, band int, side int, item long"))
-    loaded = (
-        _gathered(hopeful, "tile", "band", "side")
-        .join(items.drop("content", "bytes"), "item")
-        .join(payloads, ["id", "version"])
-        .dropDuplicates(["id", "version"])
-        .select(F.inline("seats"), "item", "copies", "sketch", "payload")
-    )
-    verify = partial(_verify, matcher=matcher)
+    entries = _shared_entries(items, matcher, block_items)
+    cliques = _cliques(entries.where(F.col("size") > block_items // 2), items, payloads, matcher)
+    entries = entries.join(cliques.drop("links"), "item", "left")
+    screen, verify = partial(_screen, matcher=matcher), partial(_verify, matcher=matcher)
+    hopeful = stage(map_batches(_tiles(_seats(entries, items)), screen, _SEAT))
+    loaded = _with_payloads(hopeful, items, payloads)
     forest = stage(map_batches(_tiles(loaded), verify, "source long, target long, links long"))
+    forest = forest.union(cliques.select("item", "clique", "links"))
 
     degrees = forest.groupBy(F.col("source").alias("item")).agg(F.sum("links").alias("links"))
     components = connected_components(forest).withColumnRenamed("node", "item")
@@ -89,38 +97,112 @@ def link_classes(
     )
 
 
-def _seats(items: DataFrame, matcher: Matcher, block_items: int) -> DataFrame:
-    """A row with the sketch for each tile that an item belongs to.
-
-    ``side`` is 0 in a block's tile with itself, and else tells the tile's two blocks apart.
-    """
+def _shared_entries(items: DataFrame, matcher: Matcher, block_items: int) -> DataFrame:
+    """An item's ``load`` in each ``bucket`` that it shares, with the bucket's band and size."""
     width = matcher.band_bytes
     load = F.least(F.greatest(F.lit(1 / block_items), F.col("bytes") / _BLOCK_BYTES), F.lit(1))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width))
     entries = items.withColumn("band", F.explode(F.lit(list(range(matcher.bands))))).select(
-        "item", "band", bucket.alias("bucket"), F.ceil(load * 2**20).alias("load")
+        "item", "band", bucket.alias("bucket"), F.ceil(load * _BLOCK_LOAD).alias("load")
+    )
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stage(skew_join(entries, shared.hint("merge"), "bucket"))
+
+
+def _cliques(
+    crowded: DataFrame, items: DataFrame, payloads: DataFrame, matcher: Matcher
+) -> DataFrame:
+    """Each ``item`` near the centre of its crowd, the least as ``clique``, and ``links`` there.
+
+    A crowd's most typical items are its anchors. They go to each of its blocks, so that all blocks
+    measure against the same centre.
+    """
+    if crowded.isEmpty():
+        return crowded.selectExpr("item", "item AS clique", "size AS links").limit(0)
+    members = _crowds(crowded)
+    crowds = members.groupBy("crowd").agg(_blocks(F.sum("load")).alias("blocks"))
+    anchors = top_k(members, ["crowd"], [F.desc("company")], "item", _ANCHORS).join(crowds, "crowd")
+    anchors = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = skew_join(members, crowds, "crowd")
+    members = members.withColumn("block", salt(F.col("item"), F.col("blocks")))
+    seat = ["item", "crowd", "xxhash64(crowd, bigint(block)) AS tile"]
+    seats = anchors.selectExpr(*seat, "0 AS side").union(members.selectExpr(*seat, "1 AS side"))
+    tiles = _tiles(_with_payloads(stage(seats), items, payloads))
+    measure = partial(_find_central, matcher=matcher)
+    central = stage(map_batches(tiles, measure, "crowd long, item long, copies long"))
+    totals = central.groupBy("crowd").agg(F.min("item").alias("clique"), F.sum("copies").alias("n"))
+    central = skew_join(central, totals, "crowd")
+    return stage(central.selectExpr("item", "clique", "n - copies AS links"))
+
+
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """Put each item in one ``crowd``: that of the most typical item in its largest bucket.
+
+    The more ``company`` an item has over all its buckets, the more typical it is. One item thus
+    leads most buckets of a group of near copies, and the group stays together.
+    """
+    members = crowded.groupBy("item", "load").agg(
+        F.sum("size").alias("company"),
+        F.collect_list("bucket").alias("buckets"),
+        F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"),
     )
-    # Loads are whole numbers so that a repeated task arrives at the same number of blocks.
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("load") / 2**20).alias("blocks")
+    leader = F.max(F.struct("company", "item"))["item"].alias("crowd")
+    leaders = members.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(leader)
+    return stage(skew_join(members, leaders, "bucket").select("item", "load", "company", "crowd"))
+
+
+def _seats(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """A row with the sketch for each tile that an item belongs to.
+
+    A bucket's largest clique is its core, whose blocks are numbered after the outer ones and meet
+    only those. ``side`` is 0 in a block's tile with itself, and else tells its two blocks apart.
+    """
+    loads = entries.groupBy("bucket", "clique").agg(F.sum("load").alias("load"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    core_load = F.coalesce(core["load"], F.lit(0))
+    buckets = loads.groupBy("bucket").agg(
+        core["clique"].alias("core"),
+        _blocks(core_load).alias("inner"),
+        _blocks(F.sum("load") - core_load).alias("outer"),
+    )
+    item, inner, outer, own, other = map(F.col, ("item", "inner", "outer", "own", "other"))
+    in_core = F.col("clique") == F.col("core")
+    placed = skew_join(entries, buckets.where(outer > 0).hint("merge"), "bucket").withColumns(
+        {
+            "own": F.when(in_core, outer + salt(item, inner)).otherwise(salt(item, outer)),
+            "meets": F.when(in_core, outer).otherwise(outer + inner),
+        }
     )
-    shared = buckets.where("size > 1").drop("size").hint("merge")
-    members = _gathered(skew_join(entries, shared, "bucket"), "band", "bucket", "blocks")
-    own, other = salt(F.struct("id", "version"), F.col("blocks")), F.col("other")
     return (
-        members.join(items, "item")
-        .select("item", "id", "version", "sketch", F.inline("seats"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        _gathered(placed, "band", "bucket", "clique", "own", "meets")
+        .join(items, "item")
+        .select("item", "sketch", F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             "band",
             F.signum(own - other).cast("int").alias("side"),
+            F.coalesce("clique", "item").alias("clique"),
             "item",
             "sketch",
         )
     )
 
 
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / _BLOCK_LOAD)
+
+
+def _with_payloads(seats: DataFrame, items: DataFrame, payloads: DataFrame) -> DataFrame:
+    return (
+        _gathered(seats, *seats.drop("item").columns)
+        .join(items.drop("content", "bytes"), "item")
+        .join(payloads, ["id", "version"])
+        .dropDuplicates(["id", "version"])
+        .select(F.inline("seats"), "item", "copies", "sketch", "payload")
+    )
+
+
 def _gathered(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per item, so that its wide columns are joined once and not once per seat."""
     return rows.groupBy("item").agg(F.collect_list(F.struct(*columns)).alias("seats"))
@@ -134,7 +216,7 @@ def _tiles(seats: DataFrame) -> DataFrame:
 
 def _candidates(seats: pa.RecordBatch, matcher: Matcher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that first meet in their tile and pass the screen, some tiles at a time."""
-    tile, band, side = (seats[name].to_numpy() for name in ("tile", "band", "side"))
+    tile, band, side, clique = (seats[n].to_numpy() for n in ("tile", "band", "side", "clique"))
     sketches = unpack(seats["sketch"])[0].reshape(len(seats), -1)
     keys = np.zeros((len(seats), matcher.bands, 8), np.uint8)
     keys[..., : matcher.band_bytes] = sketches.reshape(len(seats), matcher.bands, -1)
@@ -148,12 +230,24 @@ def _candidates(seats: pa.RecordBatch, matcher: Matcher) -> Iterator[tuple[np.nd
         one, place = expand(partners[low:high])
         one += low
         other = first_partner[one] + place
+        undecided = clique[one] != clique[other]
+        one, other = one[undecided], other[undecided]
         met_here = (keys.take(one, 0) == keys.take(other, 0)).argmax(axis=1) == band[one]
         one, other = one[met_here], other[met_here]
         passed = matcher.screen(sketches, one, other)
         yield one[passed], other[passed]
 
 
+def _find_central(batches: Batches, matcher: Matcher) -> Batches:
+    for seats in whole_groups(batches, "tile"):
+        side = seats["side"].to_numpy()
+        for low, high in pairwise(run_offsets(seats["tile"].to_numpy())):
+            first = low + np.searchsorted(side[low:high], 1)
+            if len(members := seats[first:high]):
+                central = matcher.central(seats["payload"][low:first], members["payload"])
+                yield members.select(["crowd", "item", "copies"]).filter(central)
+
+
 def _screen(batches: Batches, matcher: Matcher) -> Batches:
     for seats in whole_groups(batches, "tile"):
         hopeful = np.zeros(len(seats), bool)

@@ -49,6 +49,17 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tiny_batches):
     assert bag(found) == classes_of(ids, true_links(usable))
 
 
+def test_neighbouring_cliques_and_their_fringe_match_brute_force(spark, tiny_batches):
+    random = np.random.default_rng(3)
+    first = unit(random.normal(size=(1, 32)))
+    centres = [(first, 0.999), (first, 0.98), (first, 0.94), (turned(first, 0.89, random), 0.999)]
+    vectors = np.vstack([turned(np.tile(c, (60, 1)), cosine, random) for c, cosine in centres])
+    ids = random.permutation(len(vectors)).tolist()
+    rows = frame(spark, ids, vectors.tolist())
+    found = near_duplicate_vectors(rows, recall=1 - 1e-9, block_items=32)
+    assert bag(found) == classes_of(ids, true_links(vectors))
+
+
 @pytest.mark.parametrize(("dimensions", "shift"), [(64, 0.0), (64, 1.0), (6, 0.0)])
 def test_recall_right_at_the_threshold(spark, dimensions, shift):
     random = np.random.default_rng(1)

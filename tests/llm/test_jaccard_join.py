@@ -37,6 +37,24 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tiny_batches, thresho
     assert bag(found) == brute_force(docs, threshold, width)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_any_pair(spark, tiny_batches):
+    def refuse(*pairs):
+        raise AssertionError("The members of a clique met in a tile.")
+
+    matcher = JaccardMatcher()
+    matcher.screen = matcher.verify = refuse
+    docs = [(n, mutated(prose(0, 300), n % 450, 2)) for n in range(500)]
+    found = near_duplicates(frame(spark, docs), matcher, block_items=16)
+    assert bag(found) == bag((n, 0, 499, n == 0) for n in range(500))
+
+
+def test_any_two_central_texts_are_similar():
+    matcher = JaccardMatcher()
+    texts = pa.array([mutated(prose(0, 200), seed, 1 + seed % 4) for seed in range(200)])
+    central = matcher.central(texts[:5], texts)
+    assert 50 <= central.sum() < 150 and matcher.verify(texts.filter(central)).all()
+
+
 def test_the_posterior_drops_distant_pairs_and_keeps_close_ones():
     matcher, originals = JaccardMatcher(), [prose(seed, 200) for seed in range(300)]
     close, distant = ([mutated(t, 0, changes) for t in originals] for changes in (4, 30))
