@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import whole_groups
-from stayatlas.llm.staging import Batches, map_batches, stage, write_table
+from stayatlas.llm.staging import Batches, map_batches, write_table
 from stayatlas.llm.words import single_spaced
 from stayatlas.operators.groups import with_computed
 from stayatlas.operators.joins import skew_join
@@ -82,11 +82,12 @@ class TextIndex:
         self.spark, self.folder = spark, folder or fresh_folder(spark, "text-index")
         self.bucket_bytes, self.key_bits = bucket_bytes, key_bits
         self.version = next(n for n in count() if not files.exists(spark, self._path(n + 1)))
-        stored = {"local_depths": [0], "files": {}}
+        stored = {"local_depths": [0], "files": {}, "rolls": []}
         if self.version:
             stored = json.loads(files.read_text(spark, self._path(self.version)))
         self.directory = Directory(np.array(stored["local_depths"]))
         self.files = {int(bucket): path for bucket, path in stored["files"].items()}
+        self.rolls = stored["rolls"]
 
     def entries(self) -> DataFrame:
         """One row per distinct text, with the least id and the number of rows that had it."""
@@ -95,20 +96,13 @@ class TextIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Index documents and return their groups, as `exact_duplicates` does.
 
-        Groups include the documents of earlier additions, and every addition counts anew.
+        Groups include the documents of earlier additions. A row whose id and text one of those
+        had does not count again, so a batch can be repeated, or a table added after it has grown.
         """
-        arrivals = self._as_entries(docs)
-        roll = stage(arrivals.drop("text"))
-        old_loads, new_loads = self._loads(roll)
-        directory = self.directory.split_overfull(old_loads + new_loads, self.bucket_bytes)
-        reached = directory.buckets[directory.by_slot(new_loads) > 0]
-        unchanged = self.files.keys() & set(np.setdiff1d(directory.buckets, reached).tolist())
-        moved = self._read(path for bucket, path in self.files.items() if bucket not in unchanged)
-        written = self._write(_merged(arrivals).unionByName(moved), directory)
-        filled = set(directory.buckets[directory.by_slot(old_loads + new_loads) > 0].tolist())
-        paths = {n: self.files[n] if n in unchanged else f"{written}/bucket={n}" for n in filled}
-        self._commit(directory, paths)
-
+        arrivals, roll_name = self._as_entries(docs), f"roll-{uuid.uuid4().hex}"
+        write_table(arrivals.drop("text"), f"{self.folder}/{roll_name}")
+        roll = self._read([roll_name]).drop("text")
+        self._insert(self._unseen(arrivals), self._unseen(roll), roll_name)
         members = roll.select(F.col("keep_id").alias("doc_id"), "text_sha256")
         return skew_join(members, self.entries(), "text_sha256").select(
             "doc_id",
@@ -118,6 +112,27 @@ class TextIndex:
             F.lower(F.hex("text_sha256")).alias("text_sha256"),
         )
 
+    def _unseen(self, entries: DataFrame) -> DataFrame:
+        """The arriving entries that are not on the roll of an earlier addition."""
+        if not self.rolls:
+            return entries
+        member = F.struct("keep_id", "text_sha256").alias("member")
+        seen = self._read(self.rolls).select(member).distinct()
+        return skew_join(entries.select("*", member), seen, "member", "left_anti").drop("member")
+
+    def _insert(self, arrivals: DataFrame, roll: DataFrame, roll_name: str) -> None:
+        old_loads, new_loads = self._loads(roll)
+        if not new_loads.any():
+            return
+        directory = self.directory.split_overfull(old_loads + new_loads, self.bucket_bytes)
+        reached = directory.buckets[directory.by_slot(new_loads) > 0]
+        unchanged = self.files.keys() & set(np.setdiff1d(directory.buckets, reached).tolist())
+        moved = self._read(path for bucket, path in self.files.items() if bucket not in unchanged)
+        written = self._write(_merged(arrivals).unionByName(moved), directory)
+        filled = set(directory.buckets[directory.by_slot(old_loads + new_loads) > 0].tolist())
+        paths = {n: self.files[n] if n in unchanged else f"{written}/bucket={n}" for n in filled}
+        self._commit(directory, paths, [*self.rolls, roll_name])
+
     def _as_entries(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("raw"))
         spare_bits = _KEY_BITS - self.key_bits
@@ -162,10 +177,11 @@ class TextIndex:
         write_table(merged, f"{self.folder}/{written}", "bucket")
         return written
 
-    def _commit(self, directory: Directory, paths: dict[int, str]) -> None:
-        stored = {"local_depths": directory.local_depths.tolist(), "files": paths}
+    def _commit(self, directory: Directory, paths: dict[int, str], rolls: list[str]) -> None:
+        stored = {"local_depths": directory.local_depths.tolist(), "files": paths, "rolls": rolls}
         files.create_text(self.spark, self._path(self.version + 1), json.dumps(stored))
-        self.version, self.directory, self.files = self.version + 1, directory, paths
+        self.version += 1
+        self.directory, self.files, self.rolls = directory, paths, rolls
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/directory-{version}.json"

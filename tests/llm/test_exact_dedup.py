@@ -53,6 +53,17 @@ def test_a_reopened_index_grows_and_rewrites_only_what_changes(spark, tmp_path):
     assert reopened().entries().count() == 160
 
 
+def test_rows_that_are_added_again_count_once(spark, tmp_path):
+    def added(docs):
+        return bag(TextIndex(spark, str(tmp_path)).add(frame(spark, docs)))
+
+    first = [(5, "a"), (5, "a"), (6, "a"), (None, "a"), (7, None)]
+    grown = [*first, (1, "a"), (5, "b"), (8, "")]
+    assert added(first) == added(first) == bag(brute_force(first))
+    assert added(grown) == bag(brute_force(grown))
+    assert TextIndex(spark, str(tmp_path)).version == 2
+
+
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     docs = [(2, "a  b"), (2, "a  b"), (3, "a b"), (2, "c"), (None, "c"), (None, "d"), (4, None)]
     kept = drop_exact_duplicates(frame(spark, [*docs, (5, "")], identity=1, copy=2))
