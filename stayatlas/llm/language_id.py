@@ -6,6 +6,7 @@ numpy on a bounded sample, with random bytes as one more class that stands for u
 Every window of every text is then classified, and votes with the number of its letters.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.llm.arrays import expand, offsets_of, unpack
 from stayatlas.llm.staging import with_mapped
 from stayatlas.llm.words import ascii_lower
 from stayatlas.operators.joins import collect_if_small
+from stayatlas.sources import files
 
 UNDETERMINED = "und"
 
@@ -57,6 +59,16 @@ class LanguageNetwork:
         )
         return cls(languages, *(each.astype(np.float32) for each in weights))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageNetwork":
+        stored = json.loads(files.read_text(spark, path))
+        return cls(stored["languages"], *(np.array(each, np.float32) for each in stored["weights"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file on any file system that Spark reaches."""
+        stored = {"languages": self.languages, "weights": [each.tolist() for each in self.weights]}
+        files.create_text(spark, path, json.dumps(stored))
+
     @property
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]

@@ -1,10 +1,11 @@
 """Personal data, found by fixed rules and by the contexts that the corpus itself suggests.
 
-What the rules find are the seeds. The words just before or after a seed are a pattern, and every
-identifier-like token in the same context is an instance of that pattern. Patterns and instances
-then score each other in turns (Agichtein and Gravano, 2000): a pattern is as good as the share of
-its uses that hold known personal data, and an instance as good as its best pattern. So "customer
-contact" followed by e-mail addresses in most places exposes the account numbers in the others.
+What the rules find, and what the caller knows, are the seeds. The words just before or after a seed
+are a pattern, and every identifier-like token in the same context is an instance of that pattern.
+Patterns and instances then score each other in turns (Agichtein and Gravano, 2000): a pattern is as
+good as the share of its uses that hold known personal data, and an instance as good as its best
+pattern. So "customer contact" followed by e-mail addresses in most places exposes the account
+numbers in the others.
 """
 
 import re
@@ -94,18 +95,26 @@ class PersonalData:
         return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> PersonalData:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> PersonalData:
     """Find e-mail and IP addresses, card and phone numbers, and identifiers used like them.
 
     All matches of the rules are reported, and spans of different kinds may overlap. A learned
     identifier is reported wherever it stands outside them. A null text has no spans, and rows
     with null or repeated ids each get the spans of their own text.
+
+    ``seeds`` has the ``value`` of identifiers that are known to be personal but follow no rule,
+    such as some account numbers. Null and repeated ones, and those that no text has, do no harm.
     """
     texts = docs.select(_row_key(), "text")
     mentions = stage(map_batches(texts, _find_mentions, from_arrow_schema(_MENTION)))
-    patterns, known = _learn(mentions, texts.select("text"), bootstrap)
-    found = mentions.select("row_key", "kind", "start", "end", "value")
     is_learned = F.col("kind") == LEARNED
+    certain = mentions.where(~is_learned).select("value")
+    if seeds is not None:
+        certain = certain.union(seeds.select(F.col("value").cast("string")))
+    patterns, known = _learn(mentions, certain, texts.select("text"), bootstrap)
+    found = mentions.select("row_key", "kind", "start", "end", "value")
     learned = skew_join(found.where(is_learned), known, "value", "left_semi")
     return PersonalData(docs, found.where(~is_learned).unionByName(learned), patterns)
 
@@ -114,12 +123,13 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")
 
 
-def _learn(mentions: DataFrame, texts: DataFrame, rule: Bootstrap) -> tuple[DataFrame, DataFrame]:
+def _learn(
+    mentions: DataFrame, seeds: DataFrame, texts: DataFrame, rule: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the known values, each with its ``confidence``."""
     edges = mentions.select("value", F.inline("patterns")).groupBy("value", *_PATTERN)
     edges = stage(edges.agg(F.count("*").alias("mentions")))
-    seeds = mentions.where(F.col("kind") != LEARNED).select("value", F.lit(1.0).alias("confidence"))
-    known = stage(seeds.distinct())
+    known = stage(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     uses = edges.select("phrase", F.col("mentions").alias("uses")).limit(0)
     patterns = edges.select(*_PATTERN, F.lit(1.0).alias("confidence")).limit(0)
     for _ in range(rule.turns):

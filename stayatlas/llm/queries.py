@@ -10,7 +10,7 @@ from stayatlas.llm import bpe, packing
 from stayatlas.llm.embedding_dedup import near_duplicate_vectors
 from stayatlas.llm.exact_dedup import exact_duplicates
 from stayatlas.llm.jaccard_join import JaccardMatcher, near_duplicates
-from stayatlas.llm.language_id import identify_languages, train_network
+from stayatlas.llm.language_id import LanguageNetwork, identify_languages, train_network
 from stayatlas.llm.lm_scoring import score_documents
 from stayatlas.llm.pii import find_personal_data
 from stayatlas.llm.pii_rules import RULES
@@ -18,6 +18,7 @@ from stayatlas.llm.sharding import assign_shards, regular_tree, shard_of
 from stayatlas.llm.substring_dedup import remove_repeats
 from stayatlas.llm.token_cache import ID_TYPE, tokenizer_path
 from stayatlas.llm.words import single_spaced
+from stayatlas.sources import files
 from stayatlas.sources.inputs import spread_small
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -68,10 +69,11 @@ def jaccard_classes(
     return near_duplicates(_texts(spark, data_dir), JaccardMatcher(threshold, shingle_words))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str, seed_file: str | None = None) -> DataFrame:
     """List the personal data in each document, as comma-separated ``kind:start:end``.
 
     The counts and ``base_sha256`` cover what the fixed rules find; ``spans`` adds what was learned.
+    ``seed_file`` lists identifiers that are known to be personal, one per line, to learn from too.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -81,7 +83,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spelled, ",")
 
-    found = find_personal_data(_texts(spark, data_dir)).spans()
+    seeds = spark.read.text(seed_file) if seed_file else None
+    found = find_personal_data(_texts(spark, data_dir), seeds=seeds).spans()
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
@@ -93,16 +96,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Group the documents that differ only in white space, and keep the least id of each group.
 
-    With ``index_dir``, the documents join those that earlier runs have indexed there.
+    With ``index_dir``, the documents join those that earlier runs have indexed there, once each.
     """
     return exact_duplicates(_texts(spark, data_dir), index_dir)
 
 
-def language_id(spark: SparkSession, data_dir: str, sample_rows: int = 8000) -> DataFrame:
-    """Predict each document's language with a network learned from four in five of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    network = train_network(docs.where(~_held_out(5)), sample_rows)
-    judged = identify_languages(docs, network)
+def language_id(
+    spark: SparkSession, data_dir: str, sample_rows: int = 8000, model_file: str | None = None
+) -> DataFrame:
+    """Predict each document's language with a network learned from four in five of them.
+
+    The network is saved as ``model_file``. If that file exists already, the network in it is used
+    instead, and the documents need no labels.
+    """
+    if model_file and files.exists(spark, model_file):
+        network = LanguageNetwork.load(spark, model_file)
+    else:
+        labelled = read_table(spark, data_dir, "documents").where(~_held_out(5))
+        network = train_network(labelled, sample_rows)
+        if model_file:
+            network.save(spark, model_file)
+    judged = identify_languages(_texts(spark, data_dir), network)
     return judged.select("doc_id", _held_out(5).alias("held_out"), "lang_pred", "score")
 
 

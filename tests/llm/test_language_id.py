@@ -23,6 +23,17 @@ def test_held_out_documents_are_identified(spark, corpus_dir, documents):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
+def test_a_saved_network_judges_documents_without_labels(spark, corpus_dir, tmp_path):
+    unlabelled = read_table(spark, corpus_dir, "documents").drop("lang")
+    unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    model_file = str(tmp_path / "model.json")
+    trained, loaded = (
+        language_id(spark, folder, model_file=model_file).sort("doc_id").toPandas()
+        for folder in (corpus_dir, str(tmp_path))
+    )
+    assert trained.lang_pred.equals(loaded.lang_pred) and np.allclose(trained.score, loaded.score)
+
+
 def test_the_whole_text_votes(network, documents):
     english, german = (
         " ".join(doc["text"] for doc in documents if doc["lang"] == lang) for lang in ("en", "de")

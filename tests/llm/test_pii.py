@@ -112,3 +112,14 @@ def test_job_lists_the_spans_and_leaves_clean_documents_alone(spark, corpus_dir,
         return doc["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed
 
     assert bag(personal_data(spark, corpus_dir)) == bag(map(report, documents))
+
+
+def test_a_few_known_access_tokens_expose_all_others(spark, corpus_dir, documents, tmp_path):
+    token = re.compile("[0-9a-f]{40}")
+    found = [(doc["doc_id"], match) for doc in documents for match in token.finditer(doc["text"])]
+    values, seed_file = sorted({match[0] for _, match in found}), tmp_path / "seeds.txt"
+    seed_file.write_text("\n".join([*values[:4], values[0], "", "in-no-text-1"]))
+    rows = personal_data(spark, corpus_dir, str(seed_file)).collect()
+    learned = {(row.doc_id, s) for row in rows for s in row.spans.split(",") if "identifier" in s}
+    assert len(values) > 8
+    assert learned == {(doc_id, f"identifier:{m.start()}:{m.end()}") for doc_id, m in found}
