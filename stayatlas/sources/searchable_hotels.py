@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayatlas.concurrency import together
 from stayatlas.operators.ranking import PAGE_SIZE, Queries, search_records
 from stayatlas.operators.records import merge_by_url
-from stayatlas.schemas import FIELD_TYPES, FIELDS, STRING, struct_of
+from stayatlas.schemas import FIELD_TYPES, FIELDS, SEARCHED_FIELDS, STRING, struct_of
 from stayatlas.sources.index_store import IndexStore
 from stayatlas.sources.table import Workspace
 
@@ -26,12 +26,18 @@ class SearchableHotels:
         return bool(self._merges.segments())
 
     def merge(self, records: DataFrame) -> None:
-        """Insert records that are unique by real url, or put them in place of older ones."""
+        """Insert records that are unique by real url, or put them in place of older ones.
+
+        A record whose searched fields are as they were keeps its postings.
+        """
         self._apply_last_merge()
+        wording = F.sha2(F.to_json(F.struct("url", *SEARCHED_FIELDS)), 256).alias("wording")
+        indexed = self.table.read().select(wording, F.lit(True).alias("was_indexed"))
+        records = records.select(*FIELDS, wording).join(indexed, "wording", "left").drop("wording")
         # With one time for all, the index takes the greater id for the newer version.
         epoch = F.timestamp_seconds(F.lit(0))
         stamps = {"doc_id": self._merges.new_ids("doc_id"), "stored_at": epoch}
-        self._merges.append(records.select(*FIELDS).withColumns(stamps))
+        self._merges.append(records.fillna({"was_indexed": False}).withColumns(stamps))
         self._apply_last_merge()
 
     def search(self, queries: Queries, size: int = PAGE_SIZE) -> DataFrame:
@@ -51,4 +57,5 @@ class SearchableHotels:
             if label not in self.table.segments():
                 self.table.replace(merge_by_url(self.table.read(), changes), label)
 
-        together(changes.sparkSession, update_table, lambda: self.index.upsert(changes, label))
+        reworded = changes.where("NOT was_indexed")
+        together(changes.sparkSession, update_table, lambda: self.index.upsert(reworded, label))

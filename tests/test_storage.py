@@ -257,6 +257,9 @@ def test_refreshing_replaces_old_text_and_a_repeat_moves_nothing(spark, tmp_path
     queries = [{"query_id": 1, "text": "tavern"}, {"query_id": 2, "text": "inn"}]
     docs = [doc(1, url=url, name="Tavern")]
     data_dir = write_tables(tmp_path, fetches=SITE, hotel_docs=docs, saved_queries=queries)
+    stored_postings = []
     for expected in ([(1, url, 1, None), (2, url, None, 1)], [(2, url, 1, 1)]):
         moves = crawl.crawl_refresh_search(spark, data_dir, workspace.folder)
         assert sorted(moves.drop("old_score", "new_score").collect()) == expected
+        stored_postings.append(workspace.table("index/postings").read().count())
+    assert stored_postings[0] == stored_postings[1]
