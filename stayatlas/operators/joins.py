@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayatlas.sources.scratch import materialize
 
 MOST_BROADCAST_ROWS = 300_000
+_MOST_LISTED_KEYS = 200
 
 
 def skew_join(
@@ -62,6 +63,19 @@ def within_range_of(batch: DataFrame, column: str) -> Column:
     return F.col(column).between(F.lit(least), F.lit(greatest))
 
 
+def look_up(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` a stored batch has. A null key matches nothing.
+
+    A few keys are listed in the scan's filter. More narrow the scan to their range and are then
+    joined, which shuffles the table only if they are too many to broadcast.
+    """
+    keys = batch.select(key).dropna().distinct()
+    if (few := collect_if_small(keys, _MOST_LISTED_KEYS)) is not None:
+        return table.where(F.col(key).isin(few[key].to_pylist()))
+    in_range = table.where(within_range_of(batch, key))
+    return skew_join(in_range, sized(keys), key, "left_semi").select(table.columns)
+
+
 def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
     """All rows if there are at most ``most_rows``; otherwise None, having fetched just one more."""
     head = rows.limit(most_rows + 1).toArrow()

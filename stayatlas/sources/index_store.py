@@ -9,7 +9,7 @@ from stayatlas.concurrency import together
 from stayatlas.functions.record import has_real_url
 from stayatlas.operators.groups import latest
 from stayatlas.operators.index import SearchIndex, build_postings, field_totals
-from stayatlas.operators.joins import within_range_of
+from stayatlas.operators.joins import look_up
 from stayatlas.operators.records import STORE_ORDER
 from stayatlas.schemas import LONG, SEARCHED_FIELDS, STRING, TIMESTAMP, struct_of
 from stayatlas.sources.incremental import IncrementalTable
@@ -117,10 +117,9 @@ class IndexStore:
         accepted, dropped = offered.withColumn("replaced_id", F.lit(None).cast("long")), None
         if self._versions.segments():
             version = F.struct(*STORE_ORDER)
-            held = self._versions.read().where(within_range_of(offered, "url"))
-            newest = held.join(offered, "url", "left_semi").groupBy("url")
+            held = look_up(self._versions.read(), offered, "url")
             accepted = materialize(
-                offered.join(newest.agg(F.max(version).alias("held")), "url", "left")
+                offered.join(held.groupBy("url").agg(F.max(version).alias("held")), "url", "left")
                 .where(F.col("held").isNull() | (version > F.col("held")))
                 .select(*offered.columns, F.col("held.doc_id").alias("replaced_id"))
             )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayatlas.functions.record import dollars, has_real_url
 from stayatlas.operators.documents import validate_lines
 from stayatlas.operators.groups import latest
-from stayatlas.operators.joins import skew_join
+from stayatlas.operators.joins import look_up
 from stayatlas.operators.ordered import OrderedGroups
 from stayatlas.operators.records import STORE_ORDER, compact
 from stayatlas.schemas import FIELDS, OK, SEARCHED_FIELDS
@@ -83,7 +83,9 @@ class PriceChanges(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self._prices = IncrementalTable(workspace, "prices")
+        self._prices = IncrementalTable(
+            workspace, "prices", lambda rows: rows.sortWithinPartitions("url")
+        )
         self._steps = IncrementalTable(
             workspace, "steps", lambda rows: latest(rows, ["doc_id"], ["previous"])
         )
@@ -95,8 +97,8 @@ class PriceChanges(StreamJob):
         return stream.where(has_real_url()).select("url", *STORE_ORDER, dollars()).dropna()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        urls = self._prices.add(batch.withColumn("arrival", F.lit(label)), label).select("url")
-        history = skew_join(self._prices.read(), urls.distinct(), "url", "left_semi")
+        arrived = self._prices.add(batch.withColumn("arrival", F.lit(label)), label)
+        history = look_up(self._prices.read(), arrived, "url")
         timeline = OrderedGroups.of(history, ["url"], STORE_ORDER)
         steps = timeline.with_running(previous=timeline.previous("dollars", "arrival")).rows
         is_news = (F.col("arrival") == label) | (F.col("previous.arrival") == label)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayatlas.operators.co_opening import also_opened
 from stayatlas.operators.crawl_reports import partition_sizes, rebalance
 from stayatlas.operators.groups import latest, top_k
-from stayatlas.operators.joins import collect_if_small, skew_join
+from stayatlas.operators.joins import collect_if_small, look_up, skew_join
 from stayatlas.operators.ordered import OrderedGroups, after, before, exact_medians
 from stayatlas.operators.sessions import as_spans, merge_spans, sessionize
 from stayatlas.plans.traffic_sql import ALSO_OPENED_HOTELS
@@ -147,3 +147,14 @@ def test_requests_that_open_hundreds_of_hotels_count_exactly(spark):
     connection = duckdb.connect().register("hotel_docs", docs.toArrow())
     expected = connection.register("card_views", views.toArrow()).sql(ALSO_OPENED_HOTELS)
     assert_same_table(also_opened(views, docs, most_listed=5), expected.to_arrow_table())
+
+
+@pytest.mark.parametrize(("keys", "pushed"), [(0, ""), (3, "In(key"), (500, "LessThanOrEqual(key")])
+def test_a_look_up_filters_the_scan_and_shuffles_nothing(spark, tmp_path, keys, pushed):
+    folder = str(tmp_path / "table")
+    spark.range(3000).selectExpr("id", "nullif(id % 1000, 999) AS key").write.parquet(folder)
+    batch = spark.range(-1, 2 * keys).selectExpr("if(id < 0, NULL, id DIV 2) AS key")
+    found = look_up(spark.read.parquet(folder), batch, "key")
+    assert sorted(found.collect()) == [(n, n % 1000) for n in range(3000) if n % 1000 < keys]
+    plan = final_plan(found)
+    assert "hashpartitioning" not in plan and pushed in plan
