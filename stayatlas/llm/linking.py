@@ -4,13 +4,14 @@ Two items meet if their sketches agree on a whole band, and are compared only in
 band. No pair ever becomes a row:
 
 1. Identical rows collapse into one item that counts its copies.
-2. A bucket holds the items with one value of one band. Those of a crowded bucket are measured
-   once, against a centre. The ones within half the allowed distance of it are a clique: by the
-   triangle inequality all of them are linked, so their pairs are counted and never compared.
-3. A bucket is cut into blocks of bounded size. Every pair of blocks is a tile, unless both lie in
+2. A bucket holds the items with one value of one band. Only items that share a bucket go on.
+3. Those of a crowded bucket are measured once, against a centre. The ones within half the allowed
+   distance of it are a clique: by the triangle inequality all of them are linked, so their pairs
+   are counted and never compared.
+4. A bucket is cut into blocks of bounded size. Every pair of blocks is a tile, unless both lie in
    the bucket's largest clique, so the remaining work spreads over many tasks.
-4. Tiles screen their pairs on sketches. Only items with a surviving pair fetch their payload.
-5. Tiles verify those pairs on payloads, and report link counts and a spanning forest.
+5. Tiles screen their pairs on sketches. Only items with a surviving pair fetch their payload.
+6. Tiles verify those pairs on payloads, and report link counts and a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -71,12 +72,13 @@ def link_classes(
     items = rows.dropna(subset="content").groupBy("content").agg(first, copies)
     items = stage(items.select(item, "content", "copies", "first.*"))
 
-    entries = _shared_entries(items, matcher, block_items)
-    cliques = _cliques(entries.where(F.col("size") > block_items // 2), items, payloads, matcher)
-    entries = entries.join(cliques.drop("links"), "item", "left")
+    sharing = _sharing(items, matcher, block_items)
+    fetched = _fetched(items.join(sharing, "item", "left_semi"), payloads)
+    cliques = _cliques(_spread(sharing).where(F.col("size") > block_items // 2), fetched, matcher)
+    entries = _spread(sharing.join(cliques.drop("links"), "item", "left"))
     screen, verify = partial(_screen, matcher=matcher), partial(_verify, matcher=matcher)
-    hopeful = stage(map_batches(_tiles(_seats(entries, items)), screen, _SEAT))
-    loaded = _with_payloads(hopeful, items, payloads)
+    hopeful = stage(map_batches(_tiles(_seats(entries, fetched)), screen, _SEAT))
+    loaded = _with_payloads(hopeful, fetched)
     forest = stage(map_batches(_tiles(loaded), verify, "source long, target long, links long"))
     forest = forest.union(cliques.select("item", "clique", "links"))
 
@@ -97,8 +99,8 @@ def link_classes(
     )
 
 
-def _shared_entries(items: DataFrame, matcher: Matcher, block_items: int) -> DataFrame:
-    """An item's ``load`` in each ``bucket`` that it shares, with the bucket's band and size."""
+def _sharing(items: DataFrame, matcher: Matcher, block_items: int) -> DataFrame:
+    """The items that share buckets, with each such bucket's band and size and their load in it."""
     width = matcher.band_bytes
     load = F.least(F.greatest(F.lit(1 / block_items), F.col("bytes") / _BLOCK_BYTES), F.lit(1))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width))
@@ -106,12 +108,18 @@ def _shared_entries(items: DataFrame, matcher: Matcher, block_items: int) -> Dat
         "item", "band", bucket.alias("bucket"), F.ceil(load * _BLOCK_LOAD).alias("load")
     )
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return stage(skew_join(entries, shared.hint("merge"), "bucket"))
+    entries = skew_join(entries, shared.hint("merge"), "bucket")
+    return stage(_gathered(entries, "band", "bucket", "size", "load"))
 
 
-def _cliques(
-    crowded: DataFrame, items: DataFrame, payloads: DataFrame, matcher: Matcher
-) -> DataFrame:
+def _fetched(items: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Some items with their payloads. No later step reads or shuffles those of the others."""
+    loaded = items.join(payloads, ["id", "version"]).dropDuplicates(["id", "version"])
+    # Near copies compress so well that Spark would broadcast a table far too large for it.
+    return stage(loaded.select("item", "copies", "sketch", "payload")).hint("merge")
+
+
+def _cliques(crowded: DataFrame, fetched: DataFrame, matcher: Matcher) -> DataFrame:
     """Each ``item`` near the centre of its crowd, the least as ``clique``, and ``links`` there.
 
     A crowd's most typical items are its anchors. They go to each of its blocks, so that all blocks
@@ -127,7 +135,7 @@ def _cliques(
     members = members.withColumn("block", salt(F.col("item"), F.col("blocks")))
     seat = ["item", "crowd", "xxhash64(crowd, bigint(block)) AS tile"]
     seats = anchors.selectExpr(*seat, "0 AS side").union(members.selectExpr(*seat, "1 AS side"))
-    tiles = _tiles(_with_payloads(stage(seats), items, payloads))
+    tiles = _tiles(_with_payloads(seats, fetched))
     measure = partial(_find_central, matcher=matcher)
     central = stage(map_batches(tiles, measure, "crowd long, item long, copies long"))
     totals = central.groupBy("crowd").agg(F.min("item").alias("clique"), F.sum("copies").alias("n"))
@@ -151,7 +159,7 @@ def _crowds(crowded: DataFrame) -> DataFrame:
     return stage(skew_join(members, leaders, "bucket").select("item", "load", "company", "crowd"))
 
 
-def _seats(entries: DataFrame, items: DataFrame) -> DataFrame:
+def _seats(entries: DataFrame, fetched: DataFrame) -> DataFrame:
     """A row with the sketch for each tile that an item belongs to.
 
     A bucket's largest clique is its core, whose blocks are numbered after the outer ones and meet
@@ -175,7 +183,7 @@ def _seats(entries: DataFrame, items: DataFrame) -> DataFrame:
     )
     return (
         _gathered(placed, "band", "bucket", "clique", "own", "meets")
-        .join(items, "item")
+        .join(fetched, "item")
         .select("item", "sketch", F.inline("seats"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(
@@ -193,14 +201,8 @@ def _blocks(load: Column) -> Column:
     return F.ceil(load / _BLOCK_LOAD)
 
 
-def _with_payloads(seats: DataFrame, items: DataFrame, payloads: DataFrame) -> DataFrame:
-    return (
-        _gathered(seats, *seats.drop("item").columns)
-        .join(items.drop("content", "bytes"), "item")
-        .join(payloads, ["id", "version"])
-        .dropDuplicates(["id", "version"])
-        .select(F.inline("seats"), "item", "copies", "sketch", "payload")
-    )
+def _with_payloads(seats: DataFrame, fetched: DataFrame) -> DataFrame:
+    return _spread(_gathered(seats, *seats.drop("item").columns).join(fetched, "item"))
 
 
 def _gathered(rows: DataFrame, *columns: str) -> DataFrame:
@@ -208,6 +210,10 @@ def _gathered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("item").agg(F.collect_list(F.struct(*columns)).alias("seats"))
 
 
+def _spread(gathered: DataFrame) -> DataFrame:
+    return gathered.select("*", F.inline("seats")).drop("seats")
+
+
 def _tiles(seats: DataFrame) -> DataFrame:
     # Tiles take far more work than their bytes suggest, so their tasks must not be merged.
     tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
