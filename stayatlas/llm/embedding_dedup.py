@@ -90,7 +90,8 @@ def near_duplicate_vectors(
         F.xxhash64("embedding").alias("version"),
         F.when(_usable(F.col("embedding")), F.col("embedding")).alias("payload"),
     )
-    count, sample = _sample(rows.dropna(subset="payload"), sample_rows)
+    usable = rows.dropna(subset="payload")
+    count, sample = _sample(usable, sample_rows)
     matcher = fit_matcher(sample, count, threshold, recall)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -104,7 +105,7 @@ def near_duplicate_vectors(
         "sketch",
         (8 * F.size("payload")).alias("bytes"),
     )
-    return link_classes(sketched, rows, matcher, block_items).selectExpr(
+    return link_classes(sketched, usable, matcher, block_items).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
 

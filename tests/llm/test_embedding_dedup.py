@@ -60,6 +60,13 @@ def test_neighbouring_cliques_and_their_fringe_match_brute_force(spark, tiny_bat
     assert bag(found) == classes_of(ids, true_links(vectors))
 
 
+def test_an_unusable_vector_does_not_stand_in_for_another_of_its_id(spark):
+    # Spark's hash skips nulls, so the vectors of id 1 all hash alike.
+    vectors = [[1.0, None, 2.0], [1.0, 2.0], [None, 1.0, 2.0], [1.0, 2.1]]
+    rows = frame(spark, [1, 1, 1, 2], vectors).coalesce(1).sortWithinPartitions("embedding")
+    assert bag(near_duplicate_vectors(rows)) == classes_of([1, 1, 1, 2], [(1, 3)])
+
+
 @pytest.mark.parametrize(("dimensions", "shift"), [(64, 0.0), (64, 1.0), (6, 0.0)])
 def test_recall_right_at_the_threshold(spark, dimensions, shift):
     random = np.random.default_rng(1)
