@@ -7,6 +7,7 @@ the columns that they were given. An empty table stays empty throughout.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayatlas.llm.datasets import recounted
 from stayatlas.llm.exact_dedup import drop_exact_duplicates
 from stayatlas.llm.jaccard_join import drop_near_duplicates
 from stayatlas.llm.language_id import identify_languages, train_network
@@ -40,10 +41,7 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders in place of personal data, and recount ``n_chars``. Every row stays."""
-    masked = find_personal_data(docs).redacted()
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return recounted(find_personal_data(docs).redacted())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
