@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -10,6 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from stayatlas.functions.css import compile_selector, select
 from stayatlas.functions.dom import read_elements
+from stayatlas.functions.portions import portions
 from stayatlas.operators.joins import collect_if_small
 from stayatlas.schemas import STRING, struct_of
 
@@ -19,6 +21,8 @@ Selectors = Mapping[str, Mapping[str, str]]
 _ELEMENT = struct_of(tag=STRING, lead_text=STRING, text=STRING, attrs=MapType(STRING, STRING))
 _MATCHES = MapType(STRING, ArrayType(_ELEMENT))
 _MOST_SELECTORS = 10_000
+# As Python objects, pages and their matches take several times the room that they do in a batch.
+_HTML_BYTES_AT_ONCE = 512 << 10
 
 
 def match_selectors(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
@@ -36,7 +40,7 @@ def match_stage_selectors(pages: DataFrame, selectors: Selectors) -> DataFrame:
 
 
 def _match(pages: DataFrame, kind: Column, selectors: Selectors) -> DataFrame:
-    """Pages are read where they are scanned; equal bodies in a batch, like error pages, once."""
+    """Pages are read where they are scanned; equal bodies in a portion, like error pages, once."""
     compiled = {
         key: {name: compile_selector(css) for name, css in named.items()}
         for key, named in selectors.items()
@@ -51,12 +55,16 @@ def _match(pages: DataFrame, kind: Column, selectors: Selectors) -> DataFrame:
             for name, steps in compiled[key].items()
         }
 
+    def read_portion(some: pa.RecordBatch) -> pa.RecordBatch:
+        bodies = list(zip(some["_kind"].to_pylist(), some["html"].to_pylist()))
+        found = {body: matches_in(*body) for body in set(bodies)}
+        matches = pa.array([found[body] for body in bodies], arrow_type)
+        return some.append_column("matches", matches).drop_columns(["_kind", "html"])
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = list(zip(batch["_kind"].to_pylist(), batch["html"].to_pylist()))
-            found = {body: matches_in(*body) for body in set(bodies)}
-            matches = pa.array([found[body] for body in bodies], arrow_type)
-            yield batch.append_column("matches", matches).drop_columns(["_kind", "html"])
+            for rows in portions(pc.binary_length(batch["html"]).to_numpy(), _HTML_BYTES_AT_ONCE):
+                yield read_portion(batch[rows])
 
     answered = pages.where(F.col("html").isNotNull()).withColumn("_kind", kind)
     schema = StructType([*pages.drop("html").schema, StructField("matches", _MATCHES)])
