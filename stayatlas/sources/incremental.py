@@ -16,13 +16,19 @@ class IncrementalTable(Table):
     ``merge`` keeps the columns and must not care how rows are grouped or ordered, like "latest
     per key", which makes `add` an upsert, or "sum per key". Whenever ``fan_in`` folders of one
     size have piled up, they are merged into one, so their number stays logarithmic.
+    ``divide`` deals their rows out to tasks first, for a ``merge`` that does not shuffle.
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, merge: Merge = lambda rows: rows, fan_in: int = 16
+        self,
+        workspace: Workspace,
+        name: str,
+        merge: Merge = lambda rows: rows,
+        fan_in: int = 16,
+        divide: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         super().__init__(workspace.spark, workspace.path(name))
-        self._merge, self._fan_in = merge, fan_in
+        self._merge, self._fan_in, self._divide = merge, fan_in, divide
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Store a batch and return it as stored. Adding the latest batch again changes nothing."""
@@ -45,7 +51,7 @@ class IncrementalTable(Table):
             due = [label for label in list(segments)[:-1] if _tier(label) == tier]
             if len(due) < self._fan_in:
                 return
-            folder = self.stage(self._merge(self.read(*due)))
+            folder = self.stage(self._merge(self._divide(self.read(*due))))
             rest = {label: kept for label, kept in segments.items() if label not in due}
             self.commit({f"tier {tier + 1} {folder}": folder, **rest})
 

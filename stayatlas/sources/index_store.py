@@ -2,7 +2,7 @@
 
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayatlas.concurrency import together
@@ -16,6 +16,9 @@ from stayatlas.sources.incremental import IncrementalTable
 from stayatlas.sources.scratch import materialize
 from stayatlas.sources.table import Workspace
 
+# A task sorts about this many postings, or those of this much text, in some 200 MB.
+_POSTINGS_PER_TASK = 1_200_000
+_TEXT_BYTES_PER_TASK = 8 << 20
 _PURGED = "purged up to here"
 _VERSIONS = struct_of(
     url=STRING,
@@ -31,6 +34,27 @@ def _by_term(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term")
 
 
+def _divide_by_doc(rows: DataFrame, size: Column, most: int) -> DataFrame:
+    """Deal the docs out anew if the ``size`` of any one task's rows adds up to over ``most``."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    largest, total = per_task.agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) <= most:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(total // most + 1, cores), "doc_id")
+
+
+def _divide_postings(postings: DataFrame) -> DataFrame:
+    return _divide_by_doc(postings, F.lit(1), _POSTINGS_PER_TASK)
+
+
+def _new_postings(docs: DataFrame) -> DataFrame:
+    """Postings in parts small enough to sort. Texts are shuffled for that, being far fewer rows."""
+    text_bytes = F.octet_length(F.concat_ws(" ", *SEARCHED_FIELDS))
+    divided = _divide_by_doc(docs, text_bytes, _TEXT_BYTES_PER_TASK)
+    return build_postings(divided, keep=["stored_at"])
+
+
 def _sum_terms(rows: DataFrame) -> DataFrame:
     return rows.groupBy("field", "term").agg(
         F.sum("df").alias("df"),
@@ -58,7 +82,9 @@ class IndexStore:
     """Postings and statistics in a workspace. Repeat an interrupted call to complete it."""
 
     def __init__(self, workspace: Workspace):
-        self._postings = IncrementalTable(workspace, "index/postings", _by_term)
+        self._postings = IncrementalTable(
+            workspace, "index/postings", _by_term, divide=_divide_postings
+        )
         self._terms = IncrementalTable(workspace, "index/terms", _sum_terms)
         self._fields = IncrementalTable(workspace, "index/fields", _sum_fields)
         self._versions = workspace.table("index/versions", _VERSIONS)
@@ -82,7 +108,7 @@ class IndexStore:
 
     def rebuild(self, docs: DataFrame) -> "IndexStore":
         """Index exactly these docs."""
-        postings = self._postings.restart_with(build_postings(docs, keep=["stored_at"]))
+        postings = self._postings.restart_with(_new_postings(docs))
         together(
             docs.sparkSession,
             lambda: self._terms.restart_with(_term_changes(postings)),
@@ -93,7 +119,7 @@ class IndexStore:
 
     def add(self, docs: DataFrame, label: str, dropped: DataFrame | None = None) -> None:
         """Index a batch of new docs; the postings in ``dropped`` leave the statistics."""
-        changes = self._postings.add(build_postings(docs, keep=["stored_at"]), label)
+        changes = self._postings.add(_new_postings(docs), label)
         if dropped is not None:
             changes = changes.unionByName(dropped.withColumn("tf", -F.col("tf")))
         together(
@@ -132,7 +158,7 @@ class IndexStore:
     def purge(self) -> None:
         """Rewrite the postings without those of superseded docs."""
         if self._unpurged():
-            self._postings.restart_with(self.read().postings)
+            self._postings.restart_with(_divide_postings(self.read().postings))
             batches = self._versions.segments()
             batches.pop(_PURGED, None)
             self._versions.commit({**batches, _PURGED: None})
