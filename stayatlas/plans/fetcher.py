@@ -43,13 +43,20 @@ class Fetcher:
     def by_level(self, roots: DataFrame) -> None:
         """Request the ``url`` of each root and all below it, a url once under its least chunk."""
         self._fetch_roots(roots)
+        free_id, cores = self._free_id(), roots.sparkSession.sparkContext.defaultParallelism
         for above, stage in zip(STAGES, STAGES[1:]):
             labels = [label for label in self.responses.segments() if label.startswith(above)]
-            links = self._onward_links(self.responses.read(WORLD, *labels), above)
+            # A scan would give the largest files, and so all of the largest chunks, to one task.
+            answers = self.responses.read(WORLD, *labels).repartition(2 * cores, "url")
+            links = self._onward_links(answers, above)
             requests = materialize(links.groupBy("url").agg(F.min("chunk").alias("chunk")))
             for chunks in self._unfinished(requests, stage):
                 asked = requests.where(F.col("chunk").isin(chunks))
-                self._finish(chunks, {stage: self._request(stage, asked, self._free_id())})
+                folder = self._request(stage, asked, free_id)
+                self._finish(chunks, {stage: folder})
+                # The newest write holds the greatest id, so the older ones are not read again.
+                (greatest,) = self.responses.read_folders([folder]).agg(F.max("fetch_id")).first()
+                free_id = free_id if greatest is None else greatest + 1
 
     def by_chunk(self, roots: DataFrame, stop_in_chunk: int | None = None) -> None:
         """Request each chunk from its countries down to its reviews, a url once in every chunk.

@@ -57,7 +57,9 @@ class HttpClient:
 
         def send(url: str, body: bytes | None = None, content_type: str | None = None) -> Answer:
             for attempt in range(self.attempts):
-                time.sleep(self.backoff_seconds * (2**attempt - 1))
+                # Even a sleep of no length gives up the core, and that adds up over a crawl.
+                if backoff := self.backoff_seconds * (2**attempt - 1):
+                    time.sleep(backoff)
                 try:
                     answer = self._exchange(opener, url, body, content_type)
                 except (OSError, HTTPException, ValueError) as error:

@@ -73,7 +73,8 @@ class HttpTransport:
                 "elapsed_ms": int(elapsed * 1000),
                 "html": answer.body,
             }
-            time.sleep(max(0.0, pause - elapsed))
+            if elapsed < pause:
+                time.sleep(pause - elapsed)
             return response
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
