@@ -3,14 +3,13 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayatlas.operators.batches import limit_batches
 from stayatlas.sources.scratch import fresh_folder
 
-BATCH_BYTES = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes long, so the writer has to look at its buffers after each of the first.
 _PARQUET = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
@@ -40,8 +39,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` on batches that exceed `BATCH_BYTES` by one row at most."""
-    _limit_batches(rows.sparkSession)
+    """``mapInArrow`` on batches that exceed `batches.BATCH_BYTES` by one row at most."""
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -49,14 +48,7 @@ def with_mapped(
     rows: DataFrame, name: str, kind: str, function: Callable, *inputs: Column | str
 ) -> DataFrame:
     """Add a column that ``function`` yields for a task's iterator of bounded input arrays."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     mapped = F.arrow_udf(function, kind)
     # Catalyst would copy a deterministic call into each filter and projection that uses it.
     return rows.withColumn(name, mapped.asNondeterministic()(*inputs))
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    """Lower the session's limit on Arrow batches; a worker needs many times a batch's size."""
-    limit = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(_BATCH_SETTING))
-    if not 0 < limit <= BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

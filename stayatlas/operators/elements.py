@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 from stayatlas.functions.css import compile_selector, select
 from stayatlas.functions.dom import read_elements
 from stayatlas.functions.portions import portions
+from stayatlas.operators.batches import limit_batches
 from stayatlas.operators.joins import collect_if_small
 from stayatlas.schemas import STRING, struct_of
 
@@ -66,6 +67,7 @@ def _match(pages: DataFrame, kind: Column, selectors: Selectors) -> DataFrame:
             for rows in portions(pc.binary_length(batch["html"]).to_numpy(), _HTML_BYTES_AT_ONCE):
                 yield read_portion(batch[rows])
 
+    limit_batches(pages.sparkSession)
     answered = pages.where(F.col("html").isNotNull()).withColumn("_kind", kind)
     schema = StructType([*pages.drop("html").schema, StructField("matches", _MATCHES)])
     return answered.mapInArrow(read_batches, schema)
