@@ -17,3 +17,8 @@ def test_fetching_by_chunk(spark, site_dir):
     answered = crawl.crawl_fetch_chunks(spark, site_dir).where("NOT failed")
     counts = dict(answered.groupBy("stage").count().collect())
     assert counts == {"WORLD": 1, "COUNTRIES": 1, "CITIES": 1, "HOTELS": PAGES, "REVIEWS": 1}
+
+
+def test_appending_a_run(spark, site_dir):
+    report = crawl.crawl_rerun_append(spark, site_dir)
+    assert report.select("real_urls", "new_urls", "placeholders").collect() == [(PAGES, PAGES, 0)]
