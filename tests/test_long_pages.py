@@ -22,3 +22,9 @@ def test_fetching_by_chunk(spark, site_dir):
 def test_appending_a_run(spark, site_dir):
     report = crawl.crawl_rerun_append(spark, site_dir)
     assert report.select("real_urls", "new_urls", "placeholders").collect() == [(PAGES, PAGES, 0)]
+
+
+def test_storing_typed_records(spark, site_dir):
+    records = crawl.crawl_typed_records(spark, site_dir).select("url", "rate", "hotel_clean")
+    found = {(url.rpartition("/")[2], rate, clean) for url, rate, clean in records.collect()}
+    assert found == {(str(n), 8.5, 9.0) for n in range(PAGES)}
