@@ -3,7 +3,10 @@
 import pyarrow as pa
 
 from stayatlas.operators.elements import list_elements, match_selectors
+from stayatlas.plans.pages import select_foreign_elements
+from tests.support.long_pages import PADDING, PAGES, refuse_large_batches
 from tests.support.memory import with_peak_bytes
+from tests.support.tables import write_tables
 
 
 def test_a_task_unpacks_only_a_small_part_of_its_batch(spark, monkeypatch):
@@ -28,3 +31,10 @@ def test_long_empty_and_repeated_pages_are_read_whole(spark):
     assert found.select("id", "kept.tags", "text").collect() == [
         (n, [str(n)] * n, text) for n, text in enumerate(texts)
     ]
+
+
+def test_foreign_pages_reach_a_task_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    refuse_large_batches(spark, monkeypatch)
+    pages = [{"page_id": n, "html": f"{PADDING}<nav><a href=/{n}>Go"} for n in range(PAGES)]
+    found = select_foreign_elements(spark, write_tables(tmp_path, pages=pages))
+    assert sorted(found.collect()) == [(n, "nav_link", 0, "Go", f"/{n}") for n in range(PAGES)]
