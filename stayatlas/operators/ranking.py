@@ -21,6 +21,8 @@ from stayatlas.sources.scratch import materialize
 PAGE_SIZE = 50
 MOST_RESULTS = 10_000
 MOST_BROADCAST_TERMS = 2_000
+# A task adds up about this many shares of scores, one for each posting and query with its term.
+_SHARES_PER_TASK = 250_000
 
 
 def count_terms(queries: DataFrame, *keep: str) -> DataFrame:
@@ -70,8 +72,7 @@ class Queries:
 
 def score_matches(index: SearchIndex, queries: Queries, *details: Column) -> DataFrame:
     """The ``score`` of every query_id and doc_id that share a term, and further aggregates."""
-    wanted = queries.terms if queries.few_terms is None else queries.few_terms
-    shares = queries.attach(index.term_scores(wanted))
+    shares = queries.attach(_term_scores(index, queries))
     return (
         shares.withColumn("share", F.col("weight") * F.col("score"))
         .groupBy("query_id", "doc_id")
@@ -79,6 +80,23 @@ def score_matches(index: SearchIndex, queries: Queries, *details: Column) -> Dat
     )
 
 
+def _term_scores(index: SearchIndex, queries: Queries) -> DataFrame:
+    """The scored postings of the queries' terms, in parts whose matches a task can add up.
+
+    Broadcast queries multiply the postings where they are scanned, unseen by Spark's sizing of
+    tasks. The terms' ``df`` tells by how much. Once dealt out by doc, sums need no other shuffle.
+    """
+    if queries.few_terms is None:
+        return index.term_scores(queries.terms)
+    scores = index.term_scores(queries.few_terms)
+    asked = queries.attach(index.terms.where(F.col("term").isin(queries.few_terms)))
+    shares = asked.agg(F.sum("df")).first()[0] or 0
+    if shares <= _SHARES_PER_TASK:
+        return scores
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    return scores.repartition(max(shares // _SHARES_PER_TASK + 1, cores), "doc_id")
+
+
 def explain_matches(docs: DataFrame, text: str, index: SearchIndex | None = None) -> DataFrame:
     """Every doc that matches a text, with each field's share of its score."""
     queries = Queries.of_text(docs.sparkSession, text)

@@ -2,7 +2,9 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from stayatlas.operators import ranking
 from stayatlas.operators.index import build_postings
 from stayatlas.sources import index_store
 from stayatlas.sources.index_store import IndexStore
@@ -41,3 +43,13 @@ def test_updates_and_purges_divide_a_large_partition(spark, docs, request):
     assert_whole_and_in_small_files(store, docs)
     store.purge()
     assert_whole_and_in_small_files(store, docs)
+
+
+def test_the_matches_of_common_words_are_added_up_in_parts(spark, docs, monkeypatch):
+    monkeypatch.setattr(ranking, "_SHARES_PER_TASK", _MOST_POSTINGS, raising=False)
+    texts = [{"query_id": n, "text": "a"} for n in range(20)]
+    queries = ranking.Queries.of(frame(spark, "saved_queries", texts))
+    matches = ranking.score_matches(IndexStore(Workspace(spark)).read_or_build(docs), queries)
+    per_task = [count for _, count in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(texts) * docs.count()
+    assert max(per_task) <= 2 * _MOST_POSTINGS
