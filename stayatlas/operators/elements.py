@@ -26,21 +26,28 @@ _MOST_SELECTORS = 10_000
 _HTML_BYTES_AT_ONCE = 512 << 10
 
 
-def match_selectors(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
+def match_selectors(
+    pages: DataFrame, selectors: Mapping[str, str], later_texts: bool = True
+) -> DataFrame:
     """Replace ``html`` by ``matches``: for each named selector, the elements that it finds.
 
     An element has ``tag``, ``lead_text``, ``text`` and ``attrs``. Rows without html are left out.
+
+    Unclosed elements nest, and their texts add up to the square of the page's length. A caller
+    that reads no ``text`` after a selector's first turns ``later_texts`` off; they are then null.
     """
-    return _match(pages, F.lit(""), {"": selectors})
+    return _match(pages, F.lit(""), {"": selectors}, later_texts)
 
 
-def match_stage_selectors(pages: DataFrame, selectors: Selectors) -> DataFrame:
+def match_stage_selectors(
+    pages: DataFrame, selectors: Selectors, later_texts: bool = True
+) -> DataFrame:
     """`match_selectors` with the selectors of each row's ``stage``; other stages are left out."""
     stage = F.col("stage")
-    return _match(pages.where(stage.isin(list(selectors))), stage, selectors)
+    return _match(pages.where(stage.isin(list(selectors))), stage, selectors, later_texts)
 
 
-def _match(pages: DataFrame, kind: Column, selectors: Selectors) -> DataFrame:
+def _match(pages: DataFrame, kind: Column, selectors: Selectors, later_texts: bool) -> DataFrame:
     """Pages are read where they are scanned; equal bodies in a portion, like error pages, once."""
     compiled = {
         key: {name: compile_selector(css) for name, css in named.items()}
@@ -52,7 +59,10 @@ def _match(pages: DataFrame, kind: Column, selectors: Selectors) -> DataFrame:
     def matches_in(key: str, html: str) -> dict[str, list[tuple]]:
         page = read_elements(html)
         return {
-            name: [(e.tag, e.lead_text(), e.text(), e.attributes()) for e in select(page, steps)]
+            name: [
+                (e.tag, e.lead_text(), e.text() if later_texts or not pos else None, e.attributes())
+                for pos, e in enumerate(select(page, steps))
+            ]
             for name, steps in compiled[key].items()
         }
 

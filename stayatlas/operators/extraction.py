@@ -51,7 +51,8 @@ def extract_responses(
     if REVIEWS in stages:
         outputs.append(F.when(stage == REVIEWS, _review_scores()).alias("review"))
     selectors = {name: site.selectors(name) for name in stages}
-    return match_stage_selectors(fetches.select(*inputs), selectors).select(*outputs)
+    matched = match_stage_selectors(fetches.select(*inputs), selectors, later_texts=False)
+    return matched.select(*outputs)
 
 
 def links(selector: str) -> Column:

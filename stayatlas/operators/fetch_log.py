@@ -93,7 +93,7 @@ def selector_drift(fetches: DataFrame, selectors: Selectors) -> DataFrame:
         "fetch_id", "stage", utc_day("fetched_at").alias("day"), "html"
     )
     checks = (
-        match_stage_selectors(good, selectors)
+        match_stage_selectors(good, selectors, later_texts=False)
         .select("fetch_id", "day", F.explode("matches").alias("selector", "found"))
         .withColumn("found", F.size("found") > 0)
         .distinct()

@@ -13,7 +13,7 @@ from stayatlas.sources.scratch import materialize
 
 
 def _pages_with_hrefs(fetches: DataFrame) -> DataFrame:
-    matched = match_selectors(fetches.select(*RESPONSE, "html"), {"anchor": "a"})
+    matched = match_selectors(fetches.select(*RESPONSE, "html"), {"anchor": "a"}, later_texts=False)
     hrefs = F.array_distinct(links("anchor")["href"]).alias("hrefs")
     return latest_pages(matched.select(*RESPONSE, hrefs)).select("stage", "url", "hrefs")
 

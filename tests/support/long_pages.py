@@ -24,6 +24,31 @@ def long_site() -> list[dict]:
     return [fetch(n, *page) for n, page in enumerate(pages)]
 
 
+def unclosed_site() -> list[dict]:
+    """`long_site`, whose hotel pages have no padding but end in ratings that are never closed."""
+    ratings = '<span class="average">9.9 from one guest' * 2000
+    return [
+        row | {"html": row["html"].removeprefix(PADDING) + ratings * (row["stage"] == "HOTELS")}
+        for row in long_site()
+    ]
+
+
+def refuse_large_results(spark: SparkSession, monkeypatch) -> None:
+    """Fail any task that returns more than the bytes of six long pages at once."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > _MOST_BYTES:
+            raise MemoryError(f"a result holds {batch.nbytes} bytes")
+        return batch
+
+    def guarded(rows: DataFrame, task, schema) -> DataFrame:
+        return map_in_arrow(rows, lambda batches: map(checked, task(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", guarded)
+
+
 def refuse_large_batches(spark: SparkSession, monkeypatch) -> None:
     """Start from Spark's own limit, and fail any task that is handed over six long pages."""
     frames = type(spark.range(0))
