@@ -26,3 +26,9 @@ def test_every_nested_element_is_found_and_the_first_text_is_whole(spark, option
 def test_appending_a_run(spark, site_dir):
     report = crawl.crawl_rerun_append(spark, site_dir)
     assert report.select("real_urls", "new_urls", "placeholders").collect() == [(PAGES, PAGES, 0)]
+
+
+def test_storing_typed_records(spark, site_dir):
+    records = crawl.crawl_typed_records(spark, site_dir).select("url", "rate", "page_status")
+    found = [(int(url.rpartition("/")[2]), rate, status) for url, rate, status in records.collect()]
+    assert sorted(found) == [(n, 8.5, "ok") for n in range(PAGES)]
